@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.values import finite, quoted
-from metricloom.operators.series import TARGET, described, of_metrics, of_targets
+from metricloom.operators.series import TARGET, described, of_metrics
 
 MODES = ("chain", "anchor", "outer")
 
@@ -85,10 +85,13 @@ def anchored(wide: DataFrame, metric: str) -> DataFrame:
 
 
 def target_readings(
-    samples: DataFrame, series: DataFrame, metrics: Sequence[str], keys: Sequence[str] = TARGET
+    samples: DataFrame, series: DataFrame, metrics: Sequence[str], keys: Sequence[str] = TARGET, cell: str = "value"
 ) -> DataFrame:
-    """A row per target and scrape with each metric's finite value from the lowest series that has one."""
-    chosen = described(samples, of_targets(of_metrics(series, *metrics)), "metric", *keys)
+    """A row per target and scrape with each metric's finite value from the lowest series that has one.
+
+    ``cell`` is ``value`` for the number or ``value_text`` for its text.
+    """
+    chosen = described(samples, of_metrics(series, *metrics), "metric", *keys)
     numbers = chosen.withColumn("value", finite(F.col("value_text")))
     numbers = numbers.withColumn("series_id", F.when(F.col("value").isNotNull(), F.col("series_id")))
-    return side_by_side(numbers, keys, metrics, F.col("value"))
+    return side_by_side(numbers, keys, metrics, F.col(cell))

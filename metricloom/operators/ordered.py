@@ -56,7 +56,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
     return in_blocks(rows, before=within).withColumns(previous).where("is_own").drop("is_own")
 
 
-def neighbour_pairs(
+def with_predecessor(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
@@ -64,10 +64,10 @@ def neighbour_pairs(
     columns: Sequence[str] = (),
     keep: Column | None = None,
 ) -> DataFrame:
-    """Every row that has a predecessor, however far back, with ``previous_<column>`` added.
+    """Add ``previous_<column>`` for ``order`` and ``columns``, however far back that row lies.
 
-    ``order`` must be unique within a key and ``block`` must rise with it. Pairs that fail ``keep``
-    are dropped early, so that the second pass shuffles little but the blocks' ends.
+    ``order`` must be unique within a key and ``block`` must rise with it. Only rows that satisfy
+    ``keep`` are returned; the others go early, so the second pass shuffles little but the blocks' ends.
     """
     carried = (order, *columns)
     keep = F.lit(True) if keep is None else keep
@@ -85,7 +85,39 @@ def neighbour_pairs(
         f"previous_{name}": F.when(is_paired, F.col(f"previous_{name}")).otherwise(F.lag(name).over(across))
         for name in carried
     }
-    return local.withColumns(linked).where(is_paired & keep).drop("_block", "_is_end")
+    return local.withColumns(linked).where(keep).drop("_block", "_is_end")
+
+
+def running_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Add, for each entry of ``totals``, its sum over the key's rows up to and including this ``ts``."""
+    blocked = rows.withColumn("_block", period_index("ts", BLOCK))
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocked.groupBy(*keys, "_block")
+        .agg(*(F.sum(term).alias(name) for name, term in totals.items()))
+        .select(*keys, "_block", *(F.sum(name).over(earlier_blocks).alias(name) for name in totals))
+    )
+    so_far = Window.partitionBy(*keys, "_block").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.coalesce(name, F.lit(0)) + F.sum(term).over(so_far) for name, term in totals.items()}
+    return blocked.join(carried, [*keys, "_block"]).withColumns(sums).drop("_block")
+
+
+def trailing_mean(value: Column, keys: Sequence[str], length: timedelta) -> Column:
+    """The mean over the last ``length`` of time, for rows :func:`in_blocks` with that much lead-in.
+
+    It is the difference of two running sums, so its cost does not grow with the density of the rows.
+    """
+    block = Window.partitionBy(*keys, "block").orderBy(F.unix_millis("ts"))
+    now, then = (block.rangeBetween(Window.unboundedPreceding, end) for end in (0, -ms(length)))
+    total = F.sum(value).over(now) - F.coalesce(F.sum(value).over(then), F.lit(0.0))
+    return F.try_divide(total, F.count(value).over(now) - F.count(value).over(then))
+
+
+def last_known(value: Column, keys: Sequence[str], within: timedelta) -> Column:
+    """The latest value at most ``within`` old, for rows :func:`in_blocks` with that much lead-in."""
+    so_far = Window.partitionBy(*keys, "block").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    known_at = F.max(F.when(value.isNotNull(), F.col("ts"))).over(so_far)
+    return F.when(millis_between(known_at, "ts") <= ms(within), F.last(value, ignorenulls=True).over(so_far))
 
 
 def runs(

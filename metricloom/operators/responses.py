@@ -122,6 +122,17 @@ def is_usable() -> Column:
     return F.col("verdict").isin(*USABLE_VERDICTS)
 
 
+def unreadable(answers: DataFrame, kind: Kind) -> DataFrame:
+    """A report of the responses whose ``verdict`` makes them unusable."""
+    return answers.where(~is_usable()).select(
+        F.lit(kind.name).alias("kind"), "response_id", "server_id", "http_status", "verdict"
+    )
+
+
+def unreadable_catalogs(catalog_responses: DataFrame) -> DataFrame:
+    return unreadable(unwrap(catalog_responses, CATALOG).withColumn("verdict", verdict()), CATALOG)
+
+
 def range_samples(range_responses: DataFrame) -> DataFrame:
     """Every sample of every series in the history responses in use."""
     series = listed_series(last_readable(range_responses, RANGE), *RANGE.request)

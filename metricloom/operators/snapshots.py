@@ -22,8 +22,9 @@ def assemble(readings: DataFrame, order: str = "metric", *extra_keys: str) -> Da
     """Gather (server_id, tick, metric, ts, value_text) into a map ``values`` per server and tick.
 
     Keys follow ``order``, and ``snapshot_ts`` is the time of the first. Each metric may come once.
+    Readings without a value are left out; a tick that has no others gets a null time.
     """
-    entry = F.struct(F.col(order).alias("place"), "metric", "value_text", "ts")
+    entry = F.when(F.col("value_text").isNotNull(), F.struct(F.col(order).alias("place"), "metric", "value_text", "ts"))
     ticks = readings.groupBy("server_id", "tick", *extra_keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return ticks.select(
         "server_id",
@@ -34,7 +35,10 @@ def assemble(readings: DataFrame, order: str = "metric", *extra_keys: str) -> Da
 
 
 def encode(snapshots: DataFrame) -> DataFrame:
-    """Messages of (server_id, tick, payload): the time as a JSON number, every value as a string."""
+    """Messages of (server_id, tick, payload): the time as a JSON number, every value as a string.
+
+    A snapshot without a time gets no payload, which withdraws its tick.
+    """
     metrics = F.substr(F.to_json("values"), F.lit(2))
     payload = F.concat(F.lit(f'{{"{TIME_KEY}":'), to_epoch_seconds("snapshot_ts"), F.lit(","), metrics)
     return snapshots.select("server_id", "tick", payload.alias("payload"))

@@ -1,0 +1,8 @@
+SELECT server_id, partition_no, msg_offset, snapshot_ts,
+       object ->> '$.java_os_cpu_load' AS java_os_cpu_load,
+       object ->> '$.jvm_heap_used_bytes' AS jvm_heap_used_bytes,
+       object ->> '$.jvm_threads_live' AS jvm_threads_live,
+       object ->> '$.process_started_seconds' AS process_started_seconds,
+       object ->> '$.scrape_took_seconds' AS scrape_took_seconds,
+       object ->> '$.up' AS up
+FROM messages

@@ -1,0 +1,9 @@
+SELECT server_id, partition_no, msg_offset, any_value(m.snapshot_ts) AS snapshot_ts,
+       max(whole) FILTER (metric = 'java_classes_loaded') AS java_classes_loaded,
+       max(num) FILTER (metric = 'java_os_cpu_load') AS java_os_cpu_load,
+       max(value_text) FILTER (metric = 'jvm_gc_gain_ratio') AS jvm_gc_gain_ratio,
+       max(whole) FILTER (metric = 'jvm_heap_used_bytes') AS jvm_heap_used_bytes,
+       max(whole) FILTER (metric = 'jvm_threads_live') AS jvm_threads_live,
+       max(whole) FILTER (metric = 'up') AS up
+FROM messages m LEFT JOIN message_values USING (server_id, partition_no, msg_offset)
+GROUP BY server_id, partition_no, msg_offset

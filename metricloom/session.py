@@ -68,6 +68,16 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         copy.filesystem.delete(copy.location, True)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in memory or on disk for a block that reads them repeatedly."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from metricloom.functions.json_text import from_json_string, json_string
 from metricloom.functions.times import from_epoch_seconds, to_epoch_seconds
@@ -17,8 +18,9 @@ COLUMNS_SCHEMA = "server_id bigint, column_names array<string>"
 
 _NEEDS_QUOTES = r'[,"\\\x00-\x1f]|\A\z'
 _FIELD = r',("(?:[^"\\]|\\.)*+"|[^,]*)'
+_WIDE_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Servers differ in width, so each line is put together beforehand and written as it is.
-_VERBATIM = {"sep": "\x01", "quote": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_VERBATIM = {**_WIDE_CSV, "sep": "\x01", "quote": ""}
 
 
 class CsvExport:
@@ -123,3 +125,16 @@ def csv_fields(line: Column) -> Column:
         fields,
         lambda field: F.when(~field.startswith('"'), field).when(field != UNFILLED, from_json_string(field)),
     )
+
+
+def write_wide_csv(wide: DataFrame, path: str, header: bool = True) -> None:
+    """Write a table of fixed columns as plain CSV, ``ts`` in epoch seconds. The path must be new."""
+    table = wide.withColumn("ts", to_epoch_seconds("ts"))
+    table.write.options(**_WIDE_CSV, header=header, nullValue=UNFILLED, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+
+
+def read_wide_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
+    """Read what :func:`write_wide_csv` wrote from a table of this schema."""
+    stored = StructType([StructField("ts", StringType()) if field.name == "ts" else field for field in schema])
+    table = spark.read.schema(stored).options(**_WIDE_CSV, header=header, multiLine=True, mode="FAILFAST").csv(path)
+    return table.withColumn("ts", from_epoch_seconds(F.col("ts")))

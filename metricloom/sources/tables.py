@@ -67,20 +67,22 @@ class Table:
         kept = [piece for piece in (state or {}).get("pieces", []) if piece["day"] not in replaced]
         self.log.commit({**(state or {}), "schema": rows.schema.jsonValue(), "pieces": kept + written}, state)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows that are already merged among themselves, and return them as stored.
 
-        Batch ids must rise. The last batch may be offered again, which changes nothing.
+        A stream passes its batch id. The last batch may then be offered again, which changes nothing.
         """
         state = self.log.latest()
-        if state is None or state.get("batch_id") is None or batch_id > state["batch_id"]:
-            pieces = self._folded(state) if state else []
-            written = self._write(rows)
-            entry = {"schema": rows.schema.jsonValue(), "pieces": pieces + written}
-            state = self.log.commit({**entry, "batch_id": batch_id, "batch": written}, state)
-        elif batch_id < state["batch_id"]:
-            raise ValueError(f"{self.path} already holds batch {state['batch_id']}, so batch {batch_id} is out of turn")
-        return self._scan(state, state["batch"])
+        last_id = state.get("batch_id") if state else None
+        if None not in (batch_id, last_id) and batch_id <= last_id:
+            if batch_id < last_id:
+                raise ValueError(f"{self.path} already holds batch {last_id}, so batch {batch_id} is out of turn")
+            return self._scan(state, state["batch"])
+        pieces, written = self._folded(state) if state else [], self._write(rows)
+        entry = {**(state or {}), "schema": rows.schema.jsonValue(), "pieces": pieces + written}
+        if batch_id is not None:
+            entry.update(batch_id=batch_id, batch=written)
+        return self._scan(self.log.commit(entry, state), written)
 
     def unused_folders(self) -> list[str]:
         """Superseded or unfinished data, which can go once no job reads or writes the table."""

@@ -103,10 +103,12 @@ class FolderTopic:
     """A folder with one writer that stands in for a broker.
 
     Each writing task acts as a partition. Offsets rise from one ``send`` to the next, with holes.
+    Readers begin at ``starting_offset`` in every partition; :meth:`end_offset` skips the backlog.
     """
 
     path: str
     name: str = DEFAULT_TOPIC
+    starting_offset: int | None = None
     batch_bytes: int = BATCH_BYTES
 
     def send(self, messages: DataFrame) -> None:
@@ -129,9 +131,18 @@ class FolderTopic:
         """Add records that already have their offsets, such as those of an archive."""
         records.write.mode("append").parquet(self.path)
 
+    def end_offset(self, spark: SparkSession) -> int:
+        """An offset above all that were sent so far, and at or below all that will be."""
+        last_send = CommitLog(spark, self.path).latest()
+        return ((last_send["version"] if last_send else 0) + 1) * _ROWS_PER_TASK
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(RECORD_SCHEMA).parquet(self.path).where(F.col("topic") == self.name)
+        return self._wanted(spark.read.schema(RECORD_SCHEMA).parquet(self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(RECORD_SCHEMA).option("maxBytesPerTrigger", self.batch_bytes)
-        return reader.option("maxFileAge", "36500d").parquet(self.path).where(F.col("topic") == self.name)
+        return self._wanted(reader.option("maxFileAge", "36500d").parquet(self.path))
+
+    def _wanted(self, records: DataFrame) -> DataFrame:
+        records = records.where(F.col("topic") == self.name)
+        return records if self.starting_offset is None else records.where(F.col("msg_offset") >= self.starting_offset)
