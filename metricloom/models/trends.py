@@ -7,11 +7,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.values import finite
 from metricloom.metrics import CPU_LOAD, HEAP_USED, PROCESS_START, THREADS
 from metricloom.operators.align import target_readings
 from metricloom.operators.series import TARGET, of_targets
-from metricloom.operators.snapshots import MESSAGE_ID, SNAPSHOT_ID, first_copies
+from metricloom.operators.snapshots import SNAPSHOT_ID, first_copies, snapshot_numbers
 from metricloom.session import materialize
 
 # Below this, a server's correlation matrix is too close to singular to be inverted.
@@ -49,16 +48,16 @@ def heap_trends(samples: DataFrame, series: DataFrame, min_points: int = 20, min
     )
 
 
-def anomaly_scores(snapshots: DataFrame, threshold: float = 16.0, min_points: int = 30) -> DataFrame:
+def anomaly_scores(messages: DataFrame, threshold: float = 16.0, min_points: int = 30) -> DataFrame:
     """Each snapshot's squared Mahalanobis distance from its server's usual CPU load, heap and threads.
 
     With three metrics the inverse of the correlation matrix is written out, so the whole model
     is one aggregation and one join. Servers whose matrix cannot be inverted give no rows.
     """
     metrics = {"x": CPU_LOAD, "y": HEAP_USED, "z": THREADS}
-    values = (finite(F.col("fields")[metric]).alias(axis) for axis, metric in metrics.items())
-    points = first_copies(snapshots.select(*MESSAGE_ID, "snapshot_ts", *values)).dropna()
-    points = materialize(points.select(*SNAPSHOT_ID, *metrics), "points")
+    points = first_copies(snapshot_numbers(messages, list(metrics.values())))
+    points = points.select(*SNAPSHOT_ID, *(F.col(metric).alias(axis) for axis, metric in metrics.items()))
+    points = materialize(points.dropna(), "points")
 
     models = points.groupBy("server_id").agg(
         F.count("*").alias("n_points"),

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from metricloom.functions.json_text import parse_json
 from metricloom.functions.values import INT32_RANGE, any_double, finite, quoted, whole
 from metricloom.operators.series import in_job, is_reserved
-from metricloom.operators.snapshots import MESSAGE_ID, TIME_KEY, payload_text, snapshot_time
+from metricloom.operators.snapshots import MESSAGE_ID, TIME_KEY, decode_keys
 
 # Each field becomes a column of one plan. Wider streams belong in the long table.
 MAX_FIELDS = 5_000
 
 ENVELOPE = (*MESSAGE_ID, "snapshot_ts", "misfits")
+_MISFIT = "struct<name: string, text: string>"
 
 READERS = {
     "int": lambda text: whole(text, "int"),
@@ -36,6 +36,10 @@ class Field:
     name: str
     type: str
 
+    def __post_init__(self) -> None:
+        if self.type not in READERS:
+            raise ValueError(f"the type of {self.name} must be one of {sorted(READERS)}, not {self.type!r}")
+
     def read(self, text: Column) -> Column:
         """The typed value, null if the text does not fit."""
         return READERS[self.type](text)
@@ -102,50 +106,64 @@ def decode_wide(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     Keys match exactly. An absent key is null, an undeclared one is dropped, and a message that is no
     JSON object is a row of nulls. A value that does not fit its type is null too, but its text is
-    kept in the map ``misfits``, which is null only for such a message.
+    kept in the map ``misfits``.
     """
-    keys = [TIME_KEY, *(field.name for field in fields)]
-    slots = [f"text_{place}" for place in range(len(keys))]
-    parsed = messages.withColumn("parsed", parse_json(payload_text(), _texts(keys)))
-    # Struct fields are looked up without regard to case, so they are renamed by position first.
-    parsed = parsed.withColumn("parsed", F.col("parsed").cast(_texts(slots)))
-    texts = [F.col(f"parsed.{slot}") for slot in slots]
-
-    names = column_names(fields)
-    values = [field.read(text).alias(f"value_{place}") for place, (field, text) in enumerate(zip(fields, texts[1:]))]
-    typed = parsed.select(*MESSAGE_ID, "parsed", snapshot_time(texts[0]).alias("snapshot_ts"), *values)
-    unread = [f"if(value_{place} is null, parsed.{slot}, null)" for place, slot in enumerate(slots[1:])]
-    by_name = F.map_from_arrays(
-        F.lit([field.name for field in fields]).cast("array<string>"),
-        F.expr(f"cast(array({', '.join(unread)}) as array<string>)"),
-    )
-    misfits = F.when(F.col("parsed").isNotNull(), F.map_filter(by_name, lambda _, text: text.isNotNull()))
-    renamed = (f"value_{place} as {quoted(name)}" for place, name in enumerate(names))
-    return typed.withColumn("misfits", misfits).selectExpr(*MESSAGE_ID, "snapshot_ts", *renamed, "misfits")
+    # Fields of one type are read as one list, so the plan does not grow a branch per field.
+    places = {kind: [place for place, field in enumerate(fields) if field.type == kind] for kind in READERS}
+    places = {kind: group for kind, group in places.items() if group}
+    texts = {f"{kind}_texts": _list([f"texts.key_{place}" for place in group], "string") for kind, group in places.items()}
+    values = {f"{kind}_values": F.transform(f"{kind}_texts", _reader(kind)) for kind in places}
+    misfits = [_misfits(kind, [fields[place].name for place in group]) for kind, group in places.items() if kind != "string"]
+
+    decoded = decode_keys(messages, [field.name for field in fields]).withColumns(texts).withColumns(values)
+    decoded = decoded.withColumn("misfits", F.map_from_entries(F.concat(_list([], _MISFIT), *misfits)))
+    cells = {place: f"{kind}_values[{index}]" for kind, group in places.items() for index, place in enumerate(group)}
+    columns = (f"{cells[place]} as {quoted(name)}" for place, name in enumerate(column_names(fields)))
+    return decoded.selectExpr(*MESSAGE_ID, "snapshot_ts", *columns, "misfits")
 
 
 def typed_values(wide: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The wide table in long form: a row per message and field that the message had."""
-    longs, doubles, present = [], [], []
-    for field, name in zip(fields, map(quoted, column_names(fields))):
-        longs.append(name if field.type in ("int", "bigint") else "null")
-        doubles.append(name if field.type in ("double", "finite") else "null")
-        present.append(f"{name} is not null")
-    cells = F.arrays_zip(
-        F.lit([field.name for field in fields]).cast("array<string>").alias("field_name"),
-        F.lit([field.type for field in fields]).cast("array<string>").alias("field_type"),
-        F.expr(f"cast(array({', '.join(present)}) as array<boolean>)").alias("fits"),
-        F.expr(f"cast(array({', '.join(longs)}) as array<bigint>)").alias("long_value"),
-        F.expr(f"cast(array({', '.join(doubles)}) as array<double>)").alias("double_value"),
-    )
-    values = wide.select(*MESSAGE_ID, "misfits", F.inline(cells))
-    number = F.col("double_value")
-    return (
-        values.where(F.col("fits") | F.map_contains_key("misfits", F.col("field_name")))
-        .withColumn("double_value", F.when(F.abs(number) < float("inf"), number))
-        .drop("misfits")
+    columns = [(quoted(name), field.type) for field, name in zip(fields, column_names(fields))]
+    lists = wide.select(
+        *MESSAGE_ID,
+        F.map_keys("misfits").alias("misfit_names"),
+        _list([f"{name} is not null" for name, _ in columns], "boolean").alias("fitting"),
+        _list([name if kind in ("int", "bigint") else "null" for name, kind in columns], "bigint").alias("longs"),
+        _list([name if kind in ("double", "finite") else "null" for name, kind in columns], "double").alias("doubles"),
     )
+    names, types = _constants([field.name for field in fields]), _constants([field.type for field in fields])
+
+    def cell(fits: Column, place: Column) -> Column:
+        number = F.col("doubles")[place]
+        value = F.struct(
+            names[place].alias("field_name"),
+            types[place].alias("field_type"),
+            fits.alias("fits"),
+            F.col("longs")[place].alias("long_value"),
+            F.when(F.abs(number) < float("inf"), number).alias("double_value"),
+        )
+        return F.when(fits | F.array_contains("misfit_names", names[place]), value)
+
+    return lists.select(*MESSAGE_ID, F.inline(F.array_compact(F.transform("fitting", cell))))
+
+
+def _reader(kind: str) -> Callable[[Column], Column]:
+    return lambda text: F.when(text.isNotNull(), READERS[kind](text))
+
+
+def _misfits(kind: str, names: Sequence[str]) -> Column:
+    def entry(text: Column, index: Column) -> Column:
+        is_misfit = text.isNotNull() & F.col(f"{kind}_values")[index].isNull()
+        return F.when(is_misfit, F.struct(_constants(names)[index].alias("name"), text.alias("text")))
+
+    return F.array_compact(F.transform(f"{kind}_texts", entry))
+
+
+def _list(items: Sequence[str], item_type: str) -> Column:
+    return F.expr(f"cast(array({', '.join(items)}) as array<{item_type}>)")
 
 
-def _texts(names: Iterable[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+def _constants(texts: Sequence[str]) -> Column:
+    """A list of strings as one literal."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

@@ -192,7 +192,6 @@ def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
 
     The rows are sorted into ranges and stored; only the ranges' sizes are collected.
     """
-    rows = materialize(rows, "unnumbered")
     ranged = materialize(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()), "ranges")
     sizes = sorted(ranged.groupBy("_range").count().collect())
     starts = accumulate((size for _, size in sizes), initial=0)

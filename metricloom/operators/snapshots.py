@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from metricloom.functions.json_text import STRICT, is_json, parse_json
 from metricloom.functions.times import from_epoch_seconds, to_epoch_seconds
+from metricloom.functions.values import finite
 from metricloom.operators.ordered import keep_first
 from metricloom.sources.topics import DEFAULT_TOPIC
 
@@ -59,10 +62,25 @@ def decode(messages: DataFrame) -> DataFrame:
     ``fields`` is a map, so any key is kept and keys that differ by case stay apart.
     """
     parsed = messages.withColumn("fields", parse_json(payload_text(), MapType(StringType(), StringType())))
-    return parsed.withColumn("snapshot_ts", snapshot_time(F.col("fields")[TIME_KEY]))
+    return parsed.withColumn("snapshot_ts", _snapshot_time(F.col("fields")[TIME_KEY]))
+
+
+def decode_keys(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`decode`, but faster: only these keys are read, as ``texts.key_0``, ``texts.key_1``, ...
+
+    They are renamed because Spark could not tell apart fields that differ only by case.
+    """
+    slots = [f"key_{place}" for place in range(len(keys))]
+    parsed = messages.withColumn("texts", parse_json(payload_text(), _strings([TIME_KEY, *keys])))
+    parsed = parsed.withColumn("texts", F.col("texts").cast(_strings([TIME_KEY, *slots])))
+    return parsed.withColumn("snapshot_ts", _snapshot_time(F.col("texts")[TIME_KEY]))
 
 
-def snapshot_time(time_text: Column) -> Column:
+def _strings(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _snapshot_time(time_text: Column) -> Column:
     """The time of a message whose time key was read as ``time_text``; null unless a JSON number."""
     text = F.col("payload").cast("string")
     # Read as text, 12 and "12" look alike. The usual layout settles it without a second parse.
@@ -83,9 +101,16 @@ def rejection() -> Column:
     )
 
 
-def snapshots(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """The decoded messages of the topic that are snapshots, re-sent ones included."""
-    return decode(on_topic(messages, topic)).where(F.col("snapshot_ts").isNotNull())
+def snapshots(messages: DataFrame) -> DataFrame:
+    """The decoded messages that are snapshots, re-sent ones included."""
+    return decode(messages).where(F.col("snapshot_ts").isNotNull())
+
+
+def snapshot_numbers(messages: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`snapshots`, with a column per metric in place of ``fields``: its value if finite."""
+    numbers = (finite(F.col(f"texts.key_{place}")).alias(metric) for place, metric in enumerate(metrics))
+    decoded = decode_keys(messages, metrics).where(F.col("snapshot_ts").isNotNull())
+    return decoded.select(*MESSAGE_ID, "broker_ts", "snapshot_ts", *numbers)
 
 
 def first_copies(snapshots: DataFrame) -> DataFrame:

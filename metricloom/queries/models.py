@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metricloom.metrics import CPU_LOAD
 from metricloom.models import column_names, correlation, forecast, levels, root_cause, trends, workloads
 from metricloom.operators.series import finite_samples, of_metrics
-from metricloom.operators.snapshots import snapshots
+from metricloom.operators.snapshots import on_topic
 from metricloom.queries.settings import CUTOVER, JOB, NAMES_LEARNED_BEFORE
 from metricloom.sources.inputs import Inputs
 
@@ -45,7 +45,7 @@ def heap_leak_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each snapshot's mix of CPU load, heap use and threads is for its server."""
-    return trends.anomaly_scores(snapshots(Inputs(spark, data_dir).messages))
+    return trends.anomaly_scores(on_topic(Inputs(spark, data_dir).messages))
 
 
 def cpu_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

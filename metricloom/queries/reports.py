@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricloom.operators.snapshots import on_topic, snapshots
+from metricloom.operators.snapshots import on_topic
 from metricloom.queries.settings import JOB, last_day
 from metricloom.reports import catalog, delivery, health, values
 from metricloom.sources.inputs import Inputs
@@ -61,7 +61,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each publisher strays from its ten-second period."""
-    return delivery.cadence(snapshots(Inputs(spark, data_dir).messages))
+    return delivery.cadence(on_topic(Inputs(spark, data_dir).messages))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +72,13 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots shrunk to a history of changes with validity intervals."""
-    return delivery.value_changes(snapshots(Inputs(spark, data_dir).messages))
+    return delivery.value_changes(on_topic(Inputs(spark, data_dir).messages))
 
 
 def snapshot_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the published values agree with stored history."""
     inputs = Inputs(spark, data_dir)
-    return delivery.reconcile(snapshots(inputs.messages), inputs.samples, inputs.series)
+    return delivery.reconcile(on_topic(inputs.messages), inputs.samples, inputs.series)
 
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

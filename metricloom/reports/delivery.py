@@ -11,7 +11,7 @@ from metricloom.functions.times import HOUR, MINUTE, floor_to, millis_between, m
 from metricloom.functions.values import whole
 from metricloom.operators.asof import PUBLISH_PERIOD, STALENESS, look_up
 from metricloom.operators.ordered import BLOCK, runs, with_predecessor
-from metricloom.operators.snapshots import TIME_KEY, decode, first_copies, snapshot_values
+from metricloom.operators.snapshots import TIME_KEY, decode, first_copies, snapshot_numbers, snapshot_values, snapshots
 
 OFFSETS_PER_BLOCK = 65_536
 
@@ -71,13 +71,13 @@ def skipped_offsets(messages: DataFrame) -> DataFrame:
     )
 
 
-def cadence(snapshots: DataFrame, period: timedelta = PUBLISH_PERIOD) -> DataFrame:
+def cadence(messages: DataFrame, period: timedelta = PUBLISH_PERIOD) -> DataFrame:
     """Per publisher: re-sends, the median and longest interval, stalls, drift and the worst delay.
 
     An interval of more than two periods is a stall. The exact median comes from a histogram of
     the intervals, which stays short: different intervals cannot add up to more than the time covered.
     """
-    times = snapshots.groupBy("server_id", F.col("snapshot_ts").alias("ts")).agg(
+    times = snapshot_numbers(messages).groupBy("server_id", F.col("snapshot_ts").alias("ts")).agg(
         F.count("*").alias("n_snapshots"), F.max(millis_between("snapshot_ts", "broker_ts")).alias("max_delay_ms")
     )
     histogram = (
@@ -146,9 +146,9 @@ def schema_drift(messages: DataFrame, declared: DataFrame) -> DataFrame:
     )
 
 
-def value_changes(snapshots: DataFrame) -> DataFrame:
+def value_changes(messages: DataFrame) -> DataFrame:
     """The snapshots as a history of changes: a row per run of equal text, valid until the next run."""
-    values = snapshot_values(first_copies(snapshots), "server_id", F.col("snapshot_ts").alias("ts"))
+    values = snapshot_values(first_copies(snapshots(messages)), "server_id", F.col("snapshot_ts").alias("ts"))
     changes = runs(values.withColumn("n_snapshots", F.lit(1)), ["server_id", "metric"], "value_text", {"n_snapshots": F.sum})
     return changes.select(
         "server_id",
@@ -161,10 +161,10 @@ def value_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(snapshots: DataFrame, samples: DataFrame, series: DataFrame, staleness: timedelta = STALENESS) -> DataFrame:
+def reconcile(messages: DataFrame, samples: DataFrame, series: DataFrame, staleness: timedelta = STALENESS) -> DataFrame:
     """Per server and metric, how many published values equal what the store held at their time."""
     # Re-sent copies are counted while they are still one row each, so a flood of them stays small.
-    copies = snapshots.groupBy("server_id", F.col("snapshot_ts").alias("ts"), F.map_entries("fields").alias("entries"))
+    copies = snapshots(messages).groupBy("server_id", F.col("snapshot_ts").alias("ts"), F.map_entries("fields").alias("entries"))
     copies = copies.agg(F.count("*").alias("n")).withColumn("fields", F.map_from_entries("entries"))
     answered = look_up(snapshot_values(copies, "server_id", "ts", "n"), samples, series, staleness)
     stored, published = F.col("stored_text"), F.col("value_text")

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from metricloom.functions.json_text import from_json_string, json_string
-from metricloom.functions.times import from_epoch_seconds, to_epoch_seconds
+from metricloom.functions.times import HOUR, from_epoch_seconds, period_index, to_epoch_seconds
 from metricloom.sources.files import CommitLog
 
 UNFILLED = '""'
+# A file holds at most this much time and this many rows of one server.
+FILE_SPAN = 6 * HOUR
 ROWS_PER_FILE = 500_000
 COLUMNS_SCHEMA = "server_id bigint, column_names array<string>"
 
@@ -60,9 +62,11 @@ class CsvExport:
         self.check_writable(overwrite)
         previous, name = self.log.latest(), self.log.new_folder()
         folder = f"{self.log.root.path}/{name}"
+        # Opening a file costs more than filling it, so small partitions must not be merged.
+        n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
             rows.select("server_id", "ts", csv_line("ts", F.col("cells")).alias("line"))
-            .hint("rebalance", "server_id")
+            .repartition(n_tasks, "server_id", period_index("ts", FILE_SPAN))
             .sortWithinPartitions("server_id", "ts")
             .drop("ts")
             .write.options(**_VERBATIM, maxRecordsPerFile=ROWS_PER_FILE)

@@ -14,7 +14,7 @@ from metricloom.metrics import HEAP_LIMIT, HEAP_PRESSURE, HEAP_USED
 from metricloom.operators.ordered import BLOCK, Measures, run_fragments, stitch_runs
 from metricloom.operators.rates import MAX_STEP, counter_rates
 from metricloom.operators.series import finite_samples, in_job
-from metricloom.operators.snapshots import MESSAGE_ID, SNAPSHOT_ID, first_copies, snapshot_values, snapshots
+from metricloom.operators.snapshots import MESSAGE_ID, SNAPSHOT_ID, first_copies, snapshot_numbers, snapshot_values, snapshots
 from metricloom.sources.tables import Table
 from metricloom.streaming.job import AppendJob, UpsertJob, newest_batch, placed, read_near, replacing
 
@@ -38,8 +38,8 @@ class SlotJob(UpsertJob):
         self.slots = self.table("slots", newest_batch(*SLOT))
 
     @abstractmethod
-    def extract(self) -> Column:
-        """The one column that the job keeps of a snapshot."""
+    def extract(self, messages: DataFrame) -> DataFrame:
+        """The message id, ``snapshot_ts`` and whatever else the job keeps of each snapshot."""
 
     @abstractmethod
     def compute(self, inputs: DataFrame) -> DataFrame:
@@ -49,8 +49,8 @@ class SlotJob(UpsertJob):
         return first_copies(inputs)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        slot = period_index("snapshot_ts", self.slot_length).alias("slot")
-        return placed(snapshots(stream).select(*MESSAGE_ID, "snapshot_ts", slot, self.extract()), "snapshot_ts")
+        inputs = self.extract(stream).withColumn("slot", period_index("snapshot_ts", self.slot_length))
+        return placed(inputs, "snapshot_ts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.update_slots(self.inputs.upsert(self.merge(batch), batch_id), batch_id)
@@ -84,8 +84,8 @@ class WindowStats(SlotJob):
         super().__init__(spark, folder)
         self.slots_after = minutes - 1
 
-    def extract(self) -> Column:
-        return F.col("fields")
+    def extract(self, messages: DataFrame) -> DataFrame:
+        return snapshots(messages).select(*MESSAGE_ID, "snapshot_ts", "fields")
 
     def compute(self, inputs: DataFrame) -> DataFrame:
         minutes = _numbers(inputs, "slot").groupBy(*SLOT, "metric")
@@ -115,8 +115,9 @@ class CounterRates(SlotJob):
 
     slots_before = MAX_STEP // MINUTE
 
-    def extract(self) -> Column:
-        return F.map_filter("fields", lambda metric, _: is_counter(metric)).alias("fields")
+    def extract(self, messages: DataFrame) -> DataFrame:
+        counters = F.map_filter("fields", lambda metric, _: is_counter(metric))
+        return snapshots(messages).select(*MESSAGE_ID, "snapshot_ts", counters.alias("fields"))
 
     def compute(self, inputs: DataFrame) -> DataFrame:
         rates = counter_rates(_numbers(inputs, F.col("snapshot_ts").alias("ts")), ["server_id", "metric"], MINUTE)
@@ -183,9 +184,9 @@ class HeapAlerts(EpisodeJob):
         self.threshold = threshold
         self.hold = hold
 
-    def extract(self) -> Column:
-        used, limit = finite(F.col("fields")[HEAP_USED]), finite(F.col("fields")[HEAP_LIMIT])
-        return F.when(limit > 0, used / limit).alias("ratio")
+    def extract(self, messages: DataFrame) -> DataFrame:
+        ratio = F.when(F.col(HEAP_LIMIT) > 0, F.col(HEAP_USED) / F.col(HEAP_LIMIT))
+        return snapshot_numbers(messages, [HEAP_USED, HEAP_LIMIT]).select(*MESSAGE_ID, "snapshot_ts", ratio.alias("ratio"))
 
     def points(self, inputs: DataFrame) -> DataFrame:
         is_high = F.col("ratio") > self.threshold
@@ -220,8 +221,8 @@ class PublisherSessions(EpisodeJob):
         super().__init__(spark, folder)
         self.max_gap = timeout - MILLISECOND
 
-    def extract(self) -> Column:
-        return F.lit(1).alias("n_messages")
+    def extract(self, messages: DataFrame) -> DataFrame:
+        return snapshot_numbers(messages).select(*MESSAGE_ID, "snapshot_ts", F.lit(1).alias("n_messages"))
 
     def merge(self, inputs: DataFrame) -> DataFrame:
         return inputs.groupBy(*SNAPSHOT_ID, "slot", "hour", "day").agg(F.sum("n_messages").alias("n_messages"))
