@@ -7,11 +7,15 @@ Here the text is parsed inside an envelope whose end is reached only if the text
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The envelope's last key is random, so that no text can close the envelope by itself.
+_END = f"end_{uuid.uuid4().hex[:12]}"
 
 
 def parse_json(text: Column, data_type: DataType) -> Column:
@@ -40,11 +44,11 @@ def from_json_string(literal: Column) -> Column:
 
 
 def _envelope(text: Column, data_type: DataType) -> Column:
-    schema = StructType().add("items", ArrayType(data_type)).add("closed", BooleanType()).add("broken", StringType())
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    schema = StructType().add("items", ArrayType(data_type)).add(_END, BooleanType()).add("broken", StringType())
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f'],"{_END}":true}}'))
     return F.array(F.from_json(wrapped, schema, {**STRICT, "columnNameOfCorruptRecord": "broken"}))
 
 
 def _is_whole(envelope: Column) -> Column:
-    whole = envelope["broken"].isNull() & envelope["closed"] & (F.size(envelope["items"]) == 1)
+    whole = envelope["broken"].isNull() & envelope[_END] & (F.size(envelope["items"]) == 1)
     return F.coalesce(whole, F.lit(False))

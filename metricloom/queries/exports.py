@@ -7,29 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from metricloom.plans.archive import ExportArchive, read_back
 from metricloom.plans.export import DailyExports, export_responses, export_rows, export_store
 from metricloom.queries.selections import align_wide
-from metricloom.queries.settings import JOB, STORE_END, last_day
+from metricloom.queries.settings import JOB, STORE_END, last_day, open_inputs
 from metricloom.reports.export_loss import chain_losses, first_series_losses
 from metricloom.session import work_folder
 from metricloom.sources.csv_export import read_wide_csv, write_wide_csv
-from metricloom.sources.inputs import Inputs
 
 
 def history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each server's day of responses as a wide CSV table, and read the rows back."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     output = work_folder(spark, "export")
     return export_rows(export_responses(inputs.catalog_responses, inputs.range_responses, JOB, output))
 
 
 def history_export_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the last day of stored samples as a wide CSV table per server, and read the rows back."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return export_rows(export_store(inputs.samples, inputs.series, JOB, work_folder(spark, "export"), end=STORE_END))
 
 
 def history_export_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill an export for every stored day, and sum up what the finished folders hold."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     exports = DailyExports(spark, work_folder(spark, "daily-exports"))
     exports.backfill(inputs.samples, inputs.series, JOB)
     return exports.summary()
@@ -44,25 +43,25 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_series_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job's samples that the export loses by taking only each metric's first series."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return first_series_losses(last_day(inputs), inputs.series, JOB)
 
 
 def chain_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exported column, the samples that alignment keeps, blanks and drops."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return chain_losses(last_day(inputs), inputs.series, JOB)
 
 
 def export_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read headerless exports back into long samples with names and exact times."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return read_back(inputs.export_lines, inputs.export_runs, work_folder(spark, "read-back")).read()
 
 
 def export_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge overlapping exports into one archive in which the newest export wins."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     archive = ExportArchive(spark, work_folder(spark, "archive"))
     archive.load(inputs.export_lines, inputs.export_runs)
     return archive.read()

@@ -11,15 +11,14 @@ from metricloom.operators.fields import Field, collect_fields, decode_wide, type
 from metricloom.operators.responses import catalog_names
 from metricloom.operators.snapshots import MESSAGE_ID, on_topic
 from metricloom.plans.publish import polled_answers, polled_snapshots, publish_responses, replay_store
-from metricloom.queries.settings import JOB, STATUS_METRICS
+from metricloom.queries.settings import JOB, STATUS_METRICS, open_inputs
 from metricloom.session import work_folder
-from metricloom.sources.inputs import Inputs
 from metricloom.sources.topics import FolderTopic
 
 
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a JSON snapshot for every polled tick, and read the messages back."""
-    inputs, folder = Inputs(spark, data_dir), work_folder(spark, "publish")
+    inputs, folder = open_inputs(spark, data_dir), work_folder(spark, "publish")
     topic = FolderTopic(f"{folder}/topic")
     publish_responses(
         inputs.instant_responses, JOB, topic, catalog_responses=inputs.catalog_responses, reports=f"{folder}/reports"
@@ -29,20 +28,20 @@ def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_publish_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the store as the ten-second snapshots that would have been sent, and read them back."""
-    inputs, topic = Inputs(spark, data_dir), FolderTopic(work_folder(spark, "topic"))
+    inputs, topic = open_inputs(spark, data_dir), FolderTopic(work_folder(spark, "topic"))
     replay_store(inputs.samples, inputs.series, JOB, topic)
     return snapshots.summarize(topic.read(spark)).drop("snapshot_ts")
 
 
 def snapshot_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of each polled tick's snapshot, a row per metric in the snapshot's order."""
-    assembled = polled_snapshots(polled_answers(Inputs(spark, data_dir).instant_responses, JOB))
+    assembled = polled_snapshots(polled_answers(open_inputs(spark, data_dir).instant_responses, JOB))
     return assembled.select("server_id", "tick", F.posexplode("values").alias("place", "metric", "value_text"))
 
 
 def snapshot_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of each snapshot, the metric that gave it, and how long after the tick that was."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     assembled = polled_snapshots(polled_answers(inputs.instant_responses, JOB), catalog_names(inputs.catalog_responses))
     return assembled.select(
         "server_id",
@@ -55,13 +54,13 @@ def snapshot_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polled tick's snapshot as JSON text."""
-    return snapshots.encode(polled_snapshots(polled_answers(Inputs(spark, data_dir).instant_responses, JOB)))
+    return snapshots.encode(polled_snapshots(polled_answers(open_inputs(spark, data_dir).instant_responses, JOB)))
 
 
 def message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the polled snapshots to a topic, and list the records that it then holds."""
     topic = FolderTopic(work_folder(spark, "topic"))
-    publish_responses(Inputs(spark, data_dir).instant_responses, JOB, topic)
+    publish_responses(open_inputs(spark, data_dir).instant_responses, JOB, topic)
     return topic.read(spark).select(
         "server_id", "topic", "tick", F.col("msg_key").isNotNull().alias("has_key"), F.length("payload").alias("n_bytes")
     )
@@ -69,12 +68,12 @@ def message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's payload as text, null where it is not UTF-8."""
-    return on_topic(Inputs(spark, data_dir).messages).select(*MESSAGE_ID, snapshots.payload_text().alias("payload_text"))
+    return on_topic(open_inputs(spark, data_dir).messages).select(*MESSAGE_ID, snapshots.payload_text().alias("payload_text"))
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its time and number of keys, or the reason why it is no snapshot."""
-    decoded = snapshots.decode(on_topic(Inputs(spark, data_dir).messages))
+    decoded = snapshots.decode(on_topic(open_inputs(spark, data_dir).messages))
     n_keys = F.array_size(F.map_keys("fields"))
     return decoded.select(*MESSAGE_ID, "snapshot_ts", n_keys.alias("n_keys"), snapshots.rejection().alias("reason"))
 
@@ -82,11 +81,11 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row per message with the status metrics as text columns; a corrupt message is all nulls."""
     fields = [Field(metric, "string") for metric in STATUS_METRICS]
-    return decode_wide(on_topic(Inputs(spark, data_dir).messages), fields).drop("misfits")
+    return decode_wide(on_topic(open_inputs(spark, data_dir).messages), fields).drop("misfits")
 
 
 def typed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value under a declared field, read as the declared type, and whether it fitted."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     fields = collect_fields(inputs.declared_fields)
     return typed_values(decode_wide(on_topic(inputs.messages), fields), fields).drop("double_value")

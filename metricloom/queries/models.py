@@ -8,71 +8,70 @@ from metricloom.metrics import CPU_LOAD
 from metricloom.models import column_names, correlation, forecast, levels, root_cause, trends, workloads
 from metricloom.operators.series import finite_samples, of_metrics
 from metricloom.operators.snapshots import on_topic
-from metricloom.queries.settings import CUTOVER, JOB, NAMES_LEARNED_BEFORE
-from metricloom.sources.inputs import Inputs
+from metricloom.queries.settings import CUTOVER, JOB, NAMES_LEARNED_BEFORE, open_inputs
 
 
 def metric_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of metrics that move together within each target."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return correlation.correlated_pairs(inputs.samples, inputs.series)
 
 
 def redundant_metric_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target's metrics grouped by the signal they carry, so that an export can keep one per group."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return correlation.redundant_groups(inputs.samples, inputs.series)
 
 
 def cpu_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CPU load series cut into stretches of steady level."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return levels.level_segments(finite_samples(inputs.samples, of_metrics(inputs.series, CPU_LOAD), "server_id"))
 
 
 def smoothed_cpu_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CPU load series smoothed exponentially, with sudden spikes marked."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     smoothed = levels.smooth(finite_samples(inputs.samples, of_metrics(inputs.series, CPU_LOAD)))
     return smoothed.withColumnRenamed("value", "cpu_load")
 
 
 def heap_leak_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of heap use in every run of every process."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return trends.heap_trends(inputs.samples, inputs.series)
 
 
 def snapshot_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each snapshot's mix of CPU load, heap use and threads is for its server."""
-    return trends.anomaly_scores(on_topic(Inputs(spark, data_dir).messages))
+    return trends.anomaly_scores(on_topic(open_inputs(spark, data_dir).messages))
 
 
 def cpu_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each process's predicted and actual CPU load at its next scrape, after the cutover."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return forecast.forecast_load(inputs.samples, inputs.series, CUTOVER)
 
 
 def outage_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that a running target fails a scrape within two minutes, after the cutover."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return forecast.outage_risk(inputs.samples, inputs.series, JOB, CUTOVER)
 
 
 def outage_root_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each outage, the target's metrics ranked by how well they explain it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return root_cause.rank_causes(inputs.samples, inputs.series)
 
 
 def target_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's processes in four kinds of workload."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return workloads.workload_clusters(inputs.samples, inputs.series)
 
 
 def export_column_naming(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names of headerless exports, learned from exports whose names were noted."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return column_names.name_columns(inputs.export_lines, inputs.export_runs, NAMES_LEARNED_BEFORE)

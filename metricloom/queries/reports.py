@@ -5,113 +5,112 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.operators.snapshots import on_topic
-from metricloom.queries.settings import JOB, last_day
+from metricloom.queries.settings import JOB, last_day, open_inputs
 from metricloom.reports import catalog, delivery, health, values
-from metricloom.sources.inputs import Inputs
 
 
 def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metric name in the fleet, with the servers that advertise it and its stored series."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return catalog.fleet_catalog(inputs.catalog_responses, inputs.series, JOB)
 
 
 def active_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which catalog names had samples in the last day, and which are dead weight."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return catalog.catalog_activity(inputs.catalog_responses, last_day(inputs), inputs.series)
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric names that appeared or vanished between catalog fetches."""
-    return catalog.changed_names(Inputs(spark, data_dir).catalog_responses)
+    return catalog.changed_names(open_inputs(spark, data_dir).catalog_responses)
 
 
 def label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which labels multiply a metric's series, and which have very long values."""
-    return catalog.label_spread(Inputs(spark, data_dir).series)
+    return catalog.label_spread(open_inputs(spark, data_dir).series)
 
 
 def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of active series per hour, per day and overall."""
-    return catalog.active_series(Inputs(spark, data_dir).samples)
+    return catalog.active_series(open_inputs(spark, data_dir).samples)
 
 
 def metric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric: constant series, unknown markers, non-numbers and values beyond 32 bits."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return values.value_profile(inputs.samples, inputs.series)
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tails of every metric per job and day."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return values.daily_quantiles(inputs.samples, inputs.series)
 
 
 def late_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late, repeated and out of order samples arrive, per server and hour."""
-    return delivery.sample_lateness(Inputs(spark, data_dir).samples)
+    return delivery.sample_lateness(open_inputs(spark, data_dir).samples)
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of messages that a consumer skipped."""
-    return delivery.skipped_offsets(Inputs(spark, data_dir).messages)
+    return delivery.skipped_offsets(open_inputs(spark, data_dir).messages)
 
 
 def publish_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each publisher strays from its ten-second period."""
-    return delivery.cadence(on_topic(Inputs(spark, data_dir).messages))
+    return delivery.cadence(on_topic(open_inputs(spark, data_dir).messages))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that really arrive, compared with the declared schema."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return delivery.schema_drift(on_topic(inputs.messages), inputs.declared_fields)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots shrunk to a history of changes with validity intervals."""
-    return delivery.value_changes(on_topic(Inputs(spark, data_dir).messages))
+    return delivery.value_changes(on_topic(open_inputs(spark, data_dir).messages))
 
 
 def snapshot_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the published values agree with stored history."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return delivery.reconcile(on_topic(inputs.messages), inputs.samples, inputs.series)
 
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a target was not scraped at all."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return health.gaps(inputs.samples, inputs.series)
 
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed scrapes as outages with a start, a recovery and a length."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return health.outages(inputs.samples, inputs.series)
 
 
 def target_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of successful scrapes per job and day, with totals."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return health.availability(inputs.samples, inputs.series)
 
 
 def process_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restart, with how long the old process had run and how full its heap last was."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return health.restarts(inputs.samples, inputs.series)
 
 
 def fleet_heap_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heap use against heap limits across each job's targets, minute by minute."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return health.heap_usage(inputs.samples, inputs.series)
 
 
 def gc_overhead_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten targets that spend the largest share of their time in collection pauses."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return health.worst_gc_overhead(inputs.samples, inputs.series)

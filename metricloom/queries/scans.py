@@ -11,13 +11,13 @@ from metricloom.functions.values import finite
 from metricloom.operators import responses
 from metricloom.operators.responses import CATALOG, INSTANT, RANGE
 from metricloom.plans.validation import validate_responses
+from metricloom.queries.settings import open_inputs
 from metricloom.session import work_folder
-from metricloom.sources.inputs import Inputs
 
 
 def range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample of every series in the history responses."""
-    samples = responses.range_samples(Inputs(spark, data_dir).range_responses)
+    samples = responses.range_samples(open_inputs(spark, data_dir).range_responses)
     return samples.select(
         *RANGE.request,
         "series_pos",
@@ -32,7 +32,7 @@ def range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current sample of every series at every tick, and how long after the tick it was taken."""
-    samples = responses.instant_samples(Inputs(spark, data_dir).instant_responses)
+    samples = responses.instant_samples(open_inputs(spark, data_dir).instant_responses)
     return samples.select(
         *INSTANT.request,
         "series_pos",
@@ -47,13 +47,13 @@ def instant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names in every readable catalog response, with their places from 0."""
-    catalogs = responses.unwrap(Inputs(spark, data_dir).catalog_responses, CATALOG)
+    catalogs = responses.unwrap(open_inputs(spark, data_dir).catalog_responses, CATALOG)
     return catalogs.select("response_id", "server_id", F.posexplode("entries").alias("place", "metric"))
 
 
 def label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, job, instance and team of every series in every readable history response."""
-    series = responses.listed_series(responses.unwrap(Inputs(spark, data_dir).range_responses, RANGE), "response_id")
+    series = responses.listed_series(responses.unwrap(open_inputs(spark, data_dir).range_responses, RANGE), "response_id")
     columns = {NAME_LABEL: "metric", "job": "job", "instance": "instance", "team": "team"}
     return series.select(
         "response_id", "series_pos", *(F.col("labels")[label].alias(column) for label, column in columns.items())
@@ -62,13 +62,13 @@ def label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and value text of every sample in every readable polled response, retries included."""
-    series = responses.listed_series(responses.unwrap(Inputs(spark, data_dir).instant_responses, INSTANT), "response_id")
+    series = responses.listed_series(responses.unwrap(open_inputs(spark, data_dir).instant_responses, INSTANT), "response_id")
     return responses.unpack_samples(series, F.array("entry.value"), "response_id", "series_pos")
 
 
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every response a verdict, pass on those in use and quarantine the unusable ones."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     tables = {CATALOG: inputs.catalog_responses, RANGE: inputs.range_responses, INSTANT: inputs.instant_responses}
     verdicts = validate_responses(tables, work_folder(spark, "responses")).read()
     return verdicts.select("kind", "response_id", "server_id", "http_status", "verdict", "n_entries", "is_used")

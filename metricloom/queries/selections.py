@@ -13,31 +13,31 @@ from metricloom.operators import series as select
 from metricloom.operators.align import align, anchored, name_cells, side_by_side
 from metricloom.operators.series import TARGET
 from metricloom.plans.export import store_cells, store_columns
-from metricloom.queries.settings import JOB, OVERVIEW_METRICS, RESOURCE_METRICS, STORE_END, last_day
+from metricloom.queries.settings import JOB, OVERVIEW_METRICS, RESOURCE_METRICS, STORE_END, last_day, open_inputs
 from metricloom.session import materialize
 from metricloom.sources.inputs import Inputs
 
 
 def lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample of the last day once."""
-    return last_day(Inputs(spark, data_dir)).select("series_id", "ts", "value_text").distinct()
+    return last_day(open_inputs(spark, data_dir)).select("series_id", "ts", "value_text").distinct()
 
 
 def first_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server and metric, the first series with a sample in the last day, and its job."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return select.first_series(select.with_samples(inputs.series, last_day(inputs)))
 
 
 def job_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first series that belong to the job; a later series never steps in."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return select.exported_series(inputs.series, last_day(inputs), JOB)
 
 
 def series_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's heap use over the last day, in a column named after the metric."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     samples = last_day(inputs)
     chosen = select.exported_series(select.of_metrics(inputs.series, HEAP_USED), samples, JOB)
     table = select.distinct_samples(samples, chosen, "server_id")
@@ -46,7 +46,7 @@ def series_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_by_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day of the job's young-generation collection counters, for all teams but search."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     counters = select.in_job(select.of_metrics(inputs.series, "jvm_gc_runs_total", GC_PAUSE_TOTAL), JOB)
     chosen = counters.where(select.label_equals("gc", "young") & ~select.label_equals("team", "search"))
     columns = ("server_id", "metric", "instance", "team")
@@ -56,13 +56,13 @@ def select_by_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heap use beside every scrape result of the job's targets, so that outages stay visible."""
-    samples = _target_samples(Inputs(spark, data_dir), HEAP_USED, UP)
+    samples = _target_samples(open_inputs(spark, data_dir), HEAP_USED, UP)
     return anchored(side_by_side(samples, TARGET, [HEAP_USED, UP], F.col("value_text")), UP)
 
 
 def align_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview metrics of the last day as named columns, aligned like the export."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     samples = last_day(inputs)
     columns = materialize(store_columns(samples, select.of_metrics(inputs.series, *OVERVIEW_METRICS), JOB), "columns")
     return name_cells(align(store_cells(samples, columns)), columns, OVERVIEW_METRICS)
@@ -70,7 +70,7 @@ def align_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_wide_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview metrics from the job's own first series, at the times of its scrape results."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     samples = last_day(inputs)
     chosen = select.exported_series(select.of_metrics(inputs.series, *OVERVIEW_METRICS), samples, JOB, job_first=True)
     cells = select.described(samples, chosen, "server_id", "metric")
@@ -79,19 +79,19 @@ def align_wide_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_wide_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resource metrics of every target of the job as numbers, at every time that has any."""
-    samples = _target_samples(Inputs(spark, data_dir), *RESOURCE_METRICS)
+    samples = _target_samples(open_inputs(spark, data_dir), *RESOURCE_METRICS)
     return side_by_side(samples, TARGET, RESOURCE_METRICS, finite(F.col("value_text")))
 
 
 def latest_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' current value at the end of the store, as an instant request would give it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return asof.latest_as_of(inputs.samples, inputs.series, STORE_END)
 
 
 def periodic_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' current value every ten seconds, over the whole store."""
-    return asof.values_on_ticks(Inputs(spark, data_dir).samples)
+    return asof.values_on_ticks(open_inputs(spark, data_dir).samples)
 
 
 def _target_samples(inputs: Inputs, *metrics: str) -> DataFrame:

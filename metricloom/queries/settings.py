@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from metricloom import metrics
 from metricloom.functions.times import DAY
 from metricloom.operators.fields import Field
 from metricloom.operators.series import lookback
+from metricloom.session import tune
 from metricloom.sources.inputs import Inputs
 
 JOB = "app"
@@ -59,6 +60,11 @@ DASHBOARD_FIELDS = (
 )
 
 
+def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The input tables, in a session tuned for them."""
+    return Inputs(tune(spark), data_dir)
+
+
 def last_day(inputs: Inputs) -> DataFrame:
     """The samples of the day up to :data:`STORE_END`."""
     return lookback(inputs.samples, STORE_END, DAY)

@@ -11,9 +11,8 @@ from metricloom.operators.fields import collect_fields
 from metricloom.operators.series import in_job
 from metricloom.operators.snapshots import MESSAGE_ID, SNAPSHOT_ID, on_topic
 from metricloom.plans.publish import publish_responses, resend
-from metricloom.queries.settings import CUTOVER, DASHBOARD_FIELDS, JOB, STATUS_METRICS
+from metricloom.queries.settings import CUTOVER, DASHBOARD_FIELDS, JOB, STATUS_METRICS, open_inputs
 from metricloom.session import work_folder
-from metricloom.sources.inputs import Inputs
 from metricloom.sources.topics import FolderTopic, KafkaTopic
 from metricloom.streaming import consumers, derived
 from metricloom.streaming.job import Projection
@@ -51,14 +50,14 @@ def stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the snapshot stream into a typed column for every field of the declared schema."""
-    fields = collect_fields(Inputs(spark, data_dir).declared_fields)
+    fields = collect_fields(open_inputs(spark, data_dir).declared_fields)
     table = consumers.WideTable(spark, work_folder(spark, "decoded"), fields)
     return table.catch_up(_messages(spark, data_dir)).result().drop("misfits")
 
 
 def stream_decode_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every snapshot value exactly once, with the consumer down while the later messages arrive."""
-    messages, folder = Inputs(spark, data_dir).messages, work_folder(spark, "long-table")
+    messages, folder = open_inputs(spark, data_dir).messages, work_folder(spark, "long-table")
     topic = FolderTopic(f"{folder}/topic")
     is_early = F.col("broker_ts") < instant(CUTOVER)
     for arrivals in (messages.where(is_early), messages.where(~is_early)):
@@ -69,7 +68,7 @@ def stream_decode_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_with_history_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the snapshot stream with a schema learned from history, and list each typed value."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     table = consumers.WideTable.from_history(work_folder(spark, "decoded"), inputs.samples, inputs.series, JOB)
     return table.catch_up(_messages(spark, data_dir)).values()
 
@@ -83,7 +82,7 @@ def snapshot_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish continuously from arriving responses, and read back the messages that stand."""
     folder = work_folder(spark, "publisher")
     publisher = Publisher(spark, f"{folder}/job", JOB, FolderTopic(f"{folder}/topic"))
-    return snapshots.summarize(publisher.catch_up(Inputs(spark, data_dir).stream("instant_responses")).result())
+    return snapshots.summarize(publisher.catch_up(open_inputs(spark, data_dir).stream("instant_responses")).result())
 
 
 def publish_decode_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +94,7 @@ def publish_decode_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     folder = work_folder(spark, "live-path")
     topic = FolderTopic(f"{folder}/topic")
-    publish_responses(Inputs(spark, data_dir).instant_responses, JOB, topic)
+    publish_responses(open_inputs(spark, data_dir).instant_responses, JOB, topic)
     return Projection(spark, f"{folder}/consumer", dashboard).catch_up(topic.stream(spark)).result()
 
 
@@ -104,7 +103,7 @@ def broker_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The topic is in Kafka if the session names brokers, and otherwise a folder.
     """
-    inputs, folder = Inputs(spark, data_dir), work_folder(spark, "relay")
+    inputs, folder = open_inputs(spark, data_dir), work_folder(spark, "relay")
     brokers = spark.conf.get(BROKERS_SETTING, None)
     if brokers:
         topic = KafkaTopic(brokers, starting_offsets=spark.conf.get(STARTING_OFFSETS_SETTING, "earliest"))
@@ -119,19 +118,19 @@ def broker_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_periodic_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample every series every ten seconds from the stream of raw samples, setting aside late ones."""
     sampler = TickSampler(spark, work_folder(spark, "ticks"))
-    return sampler.catch_up(Inputs(spark, data_dir).stream("metric_samples")).finish().result()
+    return sampler.catch_up(open_inputs(spark, data_dir).stream("metric_samples")).finish().result()
 
 
 def stream_align_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a wide table of the job's status metrics per target from the stream of raw samples."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     table = TargetTable(spark, work_folder(spark, "targets"), in_job(inputs.series, JOB), STATUS_METRICS)
     return table.catch_up(inputs.stream("metric_samples")).result()
 
 
 def history_then_live_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One long table of stored history up to the cutover, extended from the snapshot stream after it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     table = consumers.HistoryThenLive(spark, work_folder(spark, "values"), CUTOVER)
     return table.load_history(inputs.samples, inputs.series, JOB).catch_up(_messages(spark, data_dir)).result()
 
@@ -168,10 +167,10 @@ def stream_publisher_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published gauge values that lie far from their server's stored history."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     job = derived.BaselineDeviations(spark, work_folder(spark, "deviations")).learn(inputs.samples, inputs.series, JOB)
     return job.catch_up(_messages(spark, data_dir)).result()
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_topic(Inputs(spark, data_dir).stream("snapshot_messages"))
+    return on_topic(open_inputs(spark, data_dir).stream("snapshot_messages"))

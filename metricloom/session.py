@@ -11,21 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.sources.files import SharedPath
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even when the next step then has to shuffle again.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+TUNING = {
+    # Split a hot join key even when the next step then has to shuffle again. Without this, a window
+    # or aggregate after a join with the series index would get a hot series in one task.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Every job also runs in a session of your own."""
-    builder = SparkSession.builder.appName("metricloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with the recommended settings. For a session of your own, see :func:`tune`."""
+    builder = SparkSession.builder.appName("metricloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of :data:`TUNING` that the session does not set itself. No result depends on them."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

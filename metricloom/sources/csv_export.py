@@ -18,7 +18,7 @@ FILE_SPAN = 6 * HOUR
 ROWS_PER_FILE = 500_000
 COLUMNS_SCHEMA = "server_id bigint, column_names array<string>"
 
-_NEEDS_QUOTES = r'[,"\\\x00-\x1f]|\A\z'
+_NEEDS_QUOTES = r'[,"\\\x00-\x1f]'
 _FIELD = r',("(?:[^"\\]|\\.)*+"|[^,]*)'
 _WIDE_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Servers differ in width, so each line is put together beforehand and written as it is.
@@ -87,8 +87,8 @@ class CsvExport:
 
     def rows(self) -> DataFrame:
         """The files read back: server_id, ts and ``cells``, a list with null for an unfilled cell."""
-        lines = self.spark.read.schema("value string, server_id bigint").text(f"{self.folder()}/rows")
-        fields = lines.select("server_id", csv_fields(F.col("value")).alias("fields"))
+        lines = self.spark.read.schema("line string, server_id bigint").options(**_VERBATIM).csv(f"{self.folder()}/rows")
+        fields = lines.select("server_id", csv_fields(F.col("line")).alias("fields"))
         return fields.select(
             "server_id",
             from_epoch_seconds(F.get("fields", 0)).alias("ts"),
@@ -113,7 +113,7 @@ class CsvExport:
 
 def csv_line(ts: Column | str, cells: Column) -> Column:
     """One line of an export. A cell that is not a plain word is quoted, with backslash escapes."""
-    is_plain = ~F.array_join(cells, "x").rlike(_NEEDS_QUOTES) & ~F.coalesce(F.array_contains(cells, ""), F.lit(False))
+    is_plain = ~F.array_join(cells, "").rlike(_NEEDS_QUOTES)
     escaped = F.transform(cells, lambda cell: F.when(cell.rlike(_NEEDS_QUOTES), json_string(cell)).otherwise(cell))
     fields = F.when(is_plain, cells).otherwise(escaped)
     return F.concat(to_epoch_seconds(ts), F.lit(","), F.array_join(fields, ",", UNFILLED))

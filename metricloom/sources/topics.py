@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.sources.files import CommitLog
@@ -20,6 +20,7 @@ from metricloom.sources.inputs import BATCH_BYTES, SCHEMAS
 
 DEFAULT_TOPIC = "snapshots"
 RECORD_SCHEMA = f"{SCHEMAS['snapshot_messages']}, tick timestamp"
+SERVER_HEADER = "server_id"
 TICK_HEADER = "tick"
 
 # Kafka's code for a record time that the broker set.
@@ -42,6 +43,9 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic per server, named ``<name>.<server_id>``. Needs Spark's Kafka connector.
 
+    With ``shared_partitions``, all servers share the one topic ``name``, which must have that many
+    partitions. A record of another producer, which names no server, is then read as server 0.
+
     ``starting_offsets`` is ``earliest``, ``latest`` or Spark's JSON form; a stream uses it only until
     it has a checkpoint. ``options`` go to the connector, for example ``kafka.security.protocol``.
     """
@@ -49,6 +53,7 @@ class KafkaTopic:
     brokers: str
     name: str = DEFAULT_TOPIC
     starting_offsets: str = "earliest"
+    shared_partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def send(self, messages: DataFrame) -> None:
@@ -64,29 +69,34 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all", **self.options}
 
     def reader_options(self) -> dict[str, str]:
+        per_server = {"subscribePattern": rf"{re.escape(self.name)}\.[0-9]+"}
         return {
             "kafka.bootstrap.servers": self.brokers,
-            "subscribePattern": rf"{re.escape(self.name)}\.[0-9]+",
+            **({"subscribe": self.name} if self.shared_partitions else per_server),
             "startingOffsets": self.starting_offsets,
             "includeHeaders": "true",
             **self.options,
         }
 
     def to_records(self, messages: DataFrame) -> DataFrame:
-        """Messages in the connector's columns. One partition per topic keeps a server's in order."""
-        tick = F.unix_millis("tick").cast("string").cast("binary")
+        """Messages in the connector's columns. A server always gets the same partition, which keeps its order."""
+        server = F.col("server_id")
+        topic = F.lit(self.name) if self.shared_partitions else F.concat(F.lit(f"{self.name}."), server.cast("string"))
         return messages.select(
-            F.concat(F.lit(f"{self.name}."), F.col("server_id").cast("string")).alias("topic"),
-            F.lit(0).alias("partition"),
+            topic.alias("topic"),
+            F.pmod(server, self.shared_partitions or 1).cast("int").alias("partition"),
             F.col("payload").cast("binary").alias("value"),
-            F.array(F.struct(F.lit(TICK_HEADER).alias("key"), tick.alias("value"))).alias("headers"),
+            F.array(_header(SERVER_HEADER, server), _header(TICK_HEADER, F.unix_millis("tick"))).alias("headers"),
         )
 
     def from_records(self, records: DataFrame) -> DataFrame:
         """The connector's columns as messages."""
-        tick = F.get(F.filter("headers", lambda header: header["key"] == TICK_HEADER), 0)["value"]
+        if self.shared_partitions:
+            server = F.coalesce(_header_number(SERVER_HEADER), F.lit(0))
+        else:
+            server = F.substring_index("topic", ".", -1).try_cast("bigint")
         return records.select(
-            F.substring_index("topic", ".", -1).try_cast("bigint").alias("server_id"),
+            server.alias("server_id"),
             F.lit(self.name).alias("topic"),
             F.col("partition").alias("partition_no"),
             F.col("offset").alias("msg_offset"),
@@ -94,10 +104,19 @@ class KafkaTopic:
             F.col("timestampType").alias("ts_type"),
             F.col("key").alias("msg_key"),
             F.col("value").alias("payload"),
-            F.timestamp_millis(tick.cast("string").try_cast("bigint")).alias("tick"),
+            F.timestamp_millis(_header_number(TICK_HEADER)).alias("tick"),
         )
 
 
+def _header(key: str, number: Column) -> Column:
+    return F.struct(F.lit(key).alias("key"), number.cast("string").cast("binary").alias("value"))
+
+
+def _header_number(key: str) -> Column:
+    value = F.get(F.filter("headers", lambda header: header["key"] == key), 0)["value"]
+    return value.cast("string").try_cast("bigint")
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A folder with one writer that stands in for a broker.

@@ -134,7 +134,8 @@ class LatestValues(UpsertJob):
         return self.merge(values.withColumns({"newest": newest, "first_ts": F.col("snapshot_ts")}))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.values.upsert(batch, batch_id)
+        # A replayed batch must be read for Spark to commit its state. Merging it again changes nothing.
+        self.values.upsert(batch)
 
     def result(self) -> DataFrame:
         values = self.values.read().select("server_id", "metric", "newest.snapshot_ts", "first_ts", "newest.value_text")

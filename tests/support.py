@@ -5,13 +5,15 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,18 +53,25 @@ def write_table(folder: Path, name: str, rows: Iterable[Sequence], part: int = 0
     pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet" / f"part-{part:03d}.parquet")
 
 
-def series_row(series_id: int, metric: str, job: str | None = "app", instance: str | None = "a:1", server: int = 1, labels=()):
+def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write all input tables; those that are not given are empty."""
+    for name in SCHEMAS:
+        write_table(folder, name, tables.get(name, []))
+    return str(folder)
+
+
+def series_row(series_id, metric, job="app", instance="a:1", server=1, labels=()) -> tuple:
     return (series_id, server, metric, job, instance, [{"label_name": n, "label_value": v} for n, v in labels])
 
 
-def sample_row(series_id: int, seconds: float, value: object, server: int = 1, delay: float | None = 1):
+def sample_row(series_id, seconds, value, server=1, delay=1) -> tuple:
     return (series_id, server, at(seconds), str(value), None if delay is None else at(seconds + delay))
 
 
-def message_row(offset: int, payload: object, server: int = 1, partition: int = 0, arrival: float = 0, topic: str = "snapshots"):
-    if isinstance(payload, dict):
-        payload = json.dumps(payload)
-    return (server, topic, partition, offset, at(arrival), 0, None, payload.encode() if isinstance(payload, str) else payload)
+def message_row(offset, payload, server=1, partition=0, arrival=0, topic="snapshots") -> tuple:
+    """``payload`` is an object to encode as JSON, text, bytes or ``None``."""
+    text = json.dumps(payload) if isinstance(payload, dict) else payload
+    return (server, topic, partition, offset, at(arrival), 0, None, text.encode() if isinstance(text, str) else text)
 
 
 def catalog_body(*names: str) -> str:
@@ -101,10 +110,24 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) -> int:
+    """The same columns and rows as the statement; returns the number of rows."""
     expected = run_sql(statement, folder)
     assert result.columns == expected.column_names
     assert_rows(result, rows_of(expected))
+    return expected.num_rows
+
+
+def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[object, Future]]:
+    """For a module's fixture: start ``check`` for every selected ``case``, a few at a time.
+
+    On small input a Spark job is mostly waiting, so running cases side by side saves most of the time.
+    """
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params["case"] for item in selected if "case" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(check, case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 def _ordered(rows: Iterable[tuple]) -> list[tuple]:
