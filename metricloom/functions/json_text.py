@@ -11,11 +11,11 @@ import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# The envelope's last key is random, so that no text can close the envelope by itself.
-_END = f"end_{uuid.uuid4().hex[:12]}"
+# The envelope's key is random, so that no text can close the envelope, or open another, by itself.
+_SEAL = f"k{uuid.uuid4().hex[:12]}"
 
 
 def parse_json(text: Column, data_type: DataType) -> Column:
@@ -24,7 +24,7 @@ def parse_json(text: Column, data_type: DataType) -> Column:
     The result is a generator of exactly one row. Filters cannot be pushed through a generator,
     so the text is parsed once however often the result is tested.
     """
-    parsed = F.transform(_envelope(text, data_type), lambda it: F.when(_is_whole(it), F.get(it["items"], 0)))
+    parsed = F.transform(_envelope(text, data_type), lambda it: F.when(_is_whole(it), F.get(it[_SEAL]["items"], 0)))
     return F.explode(parsed)
 
 
@@ -44,11 +44,12 @@ def from_json_string(literal: Column) -> Column:
 
 
 def _envelope(text: Column, data_type: DataType) -> Column:
-    schema = StructType().add("items", ArrayType(data_type)).add(_END, BooleanType()).add("broken", StringType())
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f'],"{_END}":true}}'))
+    schema = StructType().add(_SEAL, MapType(StringType(), ArrayType(data_type))).add("broken", StringType())
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"items":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
     return F.array(F.from_json(wrapped, schema, {**STRICT, "columnNameOfCorruptRecord": "broken"}))
 
 
 def _is_whole(envelope: Column) -> Column:
-    whole = envelope["broken"].isNull() & envelope[_END] & (F.size(envelope["items"]) == 1)
-    return F.coalesce(whole, F.lit(False))
+    lists = envelope[_SEAL]
+    is_sealed = envelope["broken"].isNull() & (F.size(lists) == 2) & lists[_SEAL].isNotNull()
+    return F.coalesce(is_sealed & (F.size(lists["items"]) == 1), F.lit(False))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
@@ -33,6 +34,11 @@ def start_of(day: date) -> datetime:
     return datetime.combine(day, time(), timezone.utc)
 
 
+def days_of(hours: Iterable[int]) -> set[date]:
+    """The UTC dates of these hours, which are numbered as by :func:`period_index`."""
+    return {(EPOCH + hour * HOUR).date() for hour in hours}
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.timestamp_millis(F.lit(epoch_ms(moment)))

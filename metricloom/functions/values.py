@@ -40,9 +40,15 @@ def any_double(text: Column) -> Column:
     return F.when(is_decimal(text) | text.isin(*NON_FINITE_KINDS), text.try_cast("double"))
 
 
-def whole(text: Column, data_type: str = "bigint") -> Column:
-    """The value as an integer if it is a whole number that fits ``data_type``, else null."""
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(data_type))
+def whole(text: Column) -> Column:
+    """The value as a bigint if it is a whole number within 64 bits, else null."""
+    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint"))
+
+
+def whole_int32(text: Column) -> Column:
+    """Like :func:`whole`, within 32 bits. Overflows are common, and too slow to leave to the cast."""
+    fits = (F.length(text) < 10) | text.try_cast("double").between(*INT32_RANGE)
+    return F.when(text.rlike(WHOLE_NUMBER) & fits, text.try_cast("int"))
 
 
 def value_kind(text: Column, number: Column) -> Column:
@@ -53,6 +59,16 @@ def value_kind(text: Column, number: Column) -> Column:
     return kind.otherwise("invalid")
 
 
+def is_constant(text: Column) -> Column:
+    """An aggregate: whether all texts are the same. It compares 64-bit digests, since texts would need a sort."""
+    return F.min(F.xxhash64(text)) == F.max(F.xxhash64(text))
+
+
+def spread_of(column: str) -> Column:
+    """An aggregate: the population standard deviation, null where all values are equal."""
+    return F.when(F.min(column) < F.max(column), F.stddev_pop(column))
+
+
 def is_counter(metric: Column) -> Column:
     """Whether a metric only grows until its process restarts, which its name tells."""
     return metric.endswith("_total")

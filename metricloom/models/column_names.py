@@ -44,7 +44,9 @@ def name_columns(lines: DataFrame, runs: DataFrame, learn_before: datetime) -> D
 def _profiles(lines: DataFrame) -> DataFrame:
     """Per export and column, what its values look like in the lines of the commonest width."""
     cells = split_lines(lines).where("has_time").select(
-        "export_id", (F.size("fields") - 1).alias("width"), F.posexplode_outer(cells_of(F.col("fields"))).alias("place", "cell")
+        "export_id",
+        (F.size("fields") - 1).alias("width"),
+        F.posexplode_outer(cells_of(F.col("fields"))).alias("place", "cell"),
     )
     text = F.when(is_filled(F.col("cell")), F.col("cell"))
     value = F.col("value")
@@ -120,4 +122,5 @@ def _learn(examples: DataFrame) -> DataFrame:
         F.max("count").alias("n_right"),
         F.sum("count").alias("n_seen"),
     )
-    return clues.select("clue", "name", F.log1p(F.col("n_right") / (F.col("n_seen") - F.col("n_right") + 1)).alias("weight"))
+    odds = F.col("n_right") / (F.col("n_seen") - F.col("n_right") + 1)
+    return clues.select("clue", "name", F.log1p(odds).alias("weight"))

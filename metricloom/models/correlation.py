@@ -1,25 +1,27 @@
 """Which of a target's metrics move together.
 
-Joining the metrics pair by pair would multiply every sample by the target's width. Instead each
-target and block of time is reduced to one matrix of moments, and these matrices are added up.
+Joining the metrics pair by pair would multiply every sample by the target's width. Instead a target's
+times are dealt into parts of bounded size, each part is reduced to one matrix of moments, and these
+matrices are added up.
 """
 
 from collections.abc import Callable, Iterator
-from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.times import period_index
+from metricloom.functions.values import is_constant
 from metricloom.models import kernels
 from metricloom.operators.series import TARGET, finite_samples, of_targets
 from metricloom.session import materialize
 
-MOMENT_BLOCK = timedelta(hours=6)
 MIN_COMMON = 30
+# About this many values are reduced at a time, however large their target is.
+PART_VALUES = 250_000
 
 _TARGET_SCHEMA = "server_id bigint, instance string"
+_MOMENTS_SCHEMA = f"{_TARGET_SCHEMA}, names array<string>, origin array<double>, stats binary"
 
 
 def correlated_pairs(
@@ -36,7 +38,7 @@ def redundant_groups(
 ) -> DataFrame:
     """Each target's metrics, grouped by chains of near-perfect correlation, with one to keep per group."""
     schema = "metric string, representative string, group_size int"
-    chosen = materialize(_first_series(samples, series, min_common), "series")
+    chosen = _first_series(samples, series, min_common)
     groups = _per_target(samples, chosen, kernels.linked_groups, schema, min_common, min_strength)
     return chosen.join(groups, [*TARGET, "metric"], "left").select(
         *TARGET,
@@ -47,28 +49,33 @@ def redundant_groups(
 
 
 def _first_series(samples: DataFrame, series: DataFrame, min_common: int) -> DataFrame:
-    """Each target's first series per metric. Short or constant ones cannot correlate with anything."""
-    digest = F.xxhash64("value_text")
-    may_correlate = (F.count("*") >= min_common) & (F.min(digest) < F.max(digest))
-    stored = samples.groupBy("series_id").agg(may_correlate.alias("may_correlate"))
-    return (
+    """Each target's first series per metric, with its ``n_values`` and the target's ``n_parts``.
+
+    A short or constant series cannot correlate with anything, so it counts as having no values.
+    """
+    may_correlate = (F.count("*") >= min_common) & ~is_constant(F.col("value_text"))
+    stored = samples.groupBy("series_id").agg(F.when(may_correlate, F.count("*")).otherwise(0).alias("n_values"))
+    firsts = (
         of_targets(series)
         .join(stored, "series_id")
         .groupBy(*TARGET, "metric")
-        .agg(F.min("series_id").alias("series_id"), F.min_by("may_correlate", "series_id").alias("may_correlate"))
+        .agg(F.min("series_id").alias("series_id"), F.min_by("n_values", "series_id").alias("n_values"))
     )
+    n_parts = F.ceil(F.sum("n_values").over(Window.partitionBy(*TARGET)) / PART_VALUES)
+    return materialize(firsts.withColumn("n_parts", n_parts), "series")
 
 
 def _per_target(
     samples: DataFrame, chosen: DataFrame, kernel: Callable, schema: str, min_common: int, min_strength: float
 ) -> DataFrame:
-    def finish(key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from kernel(key, blocks, min_common, min_strength).to_batches()
+    def finish(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from kernel(key, parts, min_common, min_strength).to_batches()
 
-    values = finite_samples(samples, chosen.where("may_correlate"), *TARGET, "metric").select(
-        *TARGET, period_index("ts", MOMENT_BLOCK).alias("block"), "metric", F.unix_millis("ts").alias("millis"), "value"
-    )
-    moments = values.groupBy(*TARGET, "block").applyInArrow(
-        kernels.block_moments, f"{_TARGET_SCHEMA}, names array<string>, origin array<double>, stats binary"
+    values = finite_samples(samples, chosen.where(F.col("n_values") > 0), *TARGET, "metric", "n_parts")
+    part = F.pmod(F.xxhash64("ts"), "n_parts").alias("part")
+    moments = (
+        values.select(*TARGET, part, "metric", F.unix_millis("ts").alias("millis"), "value")
+        .groupBy(*TARGET, "part")
+        .applyInArrow(kernels.part_moments, _MOMENTS_SCHEMA)
     )
     return moments.groupBy(*TARGET).applyInArrow(finish, f"{_TARGET_SCHEMA}, {schema}")

@@ -46,7 +46,8 @@ def forecast_load(samples: DataFrame, series: DataFrame, split: datetime, horizo
         F.lead("ts").over(ahead).alias("next_ts"),
         F.array(*(_bounded(pull, 2.0) for pull in pulls)).alias("features"),
     )
-    examples = materialize(examples.where(F.col("is_own") & (millis_between("ts", "next_ts") <= ms(horizon))), "examples")
+    has_outcome = millis_between("ts", "next_ts") <= ms(horizon)
+    examples = materialize(examples.where(F.col("is_own") & has_outcome), "examples")
 
     change = F.lit(0.0)
     learning = examples.where(F.col("next_ts") < instant(split))
@@ -82,7 +83,8 @@ def outage_risk(
     share = learning.agg(F.avg(F.col("outage_follows").cast("double"))).first()[0] or 0.0
     risk = F.lit(share)
     if 0 < share < 1:
-        model = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4).fit(_labelled(learning, F.col("outage_follows")))
+        labelled = _labelled(learning, F.col("outage_follows"))
+        model = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4).fit(labelled)
         risk = 1 / (1 + F.exp(-_weighted(model.coefficients, model.intercept)))
     return examples.where(F.col("ts") >= instant(split)).select("series_id", "ts", "outage_follows", risk.alias("risk"))
 

@@ -56,7 +56,7 @@ class Moments:
         return cls(names, origin, stats)
 
     def __add__(self, other: Moments) -> Moments:
-        """The moments of two stretches of time together (Chan, Golub and LeVeque, 1979)."""
+        """The moments of two sets of times together (Chan, Golub and LeVeque, 1979)."""
         origins = {**dict(zip(other.names, other.origin)), **dict(zip(self.names, self.origin))}
         names = sorted(origins)
         origin = np.array([origins[name] for name in names])
@@ -98,8 +98,8 @@ def _no_moments(width: int) -> np.ndarray:
     return stats
 
 
-def block_moments(key: tuple, values: pa.Table) -> pa.Table:
-    """One row with the :class:`Moments` of a target's (metric, millis, value) in one block of time."""
+def part_moments(key: tuple, values: pa.Table) -> pa.Table:
+    """One row with the :class:`Moments` of a target's (metric, millis, value) at some of its times."""
     encoded = values["metric"].combine_chunks().dictionary_encode()
     names, places = np.unique(encoded.dictionary.to_numpy(zero_copy_only=False), return_inverse=True)
     times, rows = np.unique(values["millis"].to_numpy(), return_inverse=True)
@@ -109,18 +109,20 @@ def block_moments(key: tuple, values: pa.Table) -> pa.Table:
     return _for_target(key, 1, names=[moments.names], origin=[moments.origin], stats=[moments.stats.tobytes()])
 
 
-def strong_pairs(key: tuple, blocks: Iterable[pa.RecordBatch], min_common: int, min_strength: float) -> pa.Table:
-    moments = _total(blocks)
+def strong_pairs(key: tuple, parts: Iterable[pa.RecordBatch], min_common: int, min_strength: float) -> pa.Table:
+    moments = _total(parts)
     r = moments.correlations(min_common)
     a, b = np.nonzero(np.triu(np.abs(r) >= min_strength, k=1))
     names = pa.array(moments.names)
     n_common = moments.stats[0, a, b].astype(np.int64)
-    return _for_target(key, len(a), metric_a=names.take(a), metric_b=names.take(b), n_common=n_common, correlation=r[a, b])
+    return _for_target(
+        key, len(a), metric_a=names.take(a), metric_b=names.take(b), n_common=n_common, correlation=r[a, b]
+    )
 
 
-def linked_groups(key: tuple, blocks: Iterable[pa.RecordBatch], min_common: int, min_strength: float) -> pa.Table:
+def linked_groups(key: tuple, parts: Iterable[pa.RecordBatch], min_common: int, min_strength: float) -> pa.Table:
     """Each metric with the first name, and the size, of its connected group."""
-    moments = _total(blocks)
+    moments = _total(parts)
     width = len(moments.names)
     links = np.triu(np.abs(moments.correlations(min_common)) >= min_strength, k=1)
     links = links | links.T | np.eye(width, dtype=bool)
@@ -136,8 +138,8 @@ def _total(batches: Iterable[pa.RecordBatch]) -> Moments:
     for batch in batches:
         for row in batch.select(["names", "origin", "stats"]).to_pylist():
             stats = np.frombuffer(row["stats"]).reshape(6, len(row["names"]), -1)
-            block = Moments(row["names"], np.array(row["origin"]), stats)
-            total = block if total is None else total + block
+            part = Moments(row["names"], np.array(row["origin"]), stats)
+            total = part if total is None else total + part
     return total
 
 

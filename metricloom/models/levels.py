@@ -20,7 +20,9 @@ NEGLIGIBLE = 1e-30
 TASK_VALUES = 250_000
 
 _SEGMENT = ["series_id", "segment"]
-_SEGMENT_SCHEMA = "series_id bigint, first_ts timestamp, last_ts timestamp, server_id bigint, n_values bigint, mean_load double"
+_SEGMENT_SCHEMA = (
+    "series_id bigint, first_ts timestamp, last_ts timestamp, server_id bigint, n_values bigint, mean_load double"
+)
 
 
 def smooth(values: DataFrame, alpha: float = 0.2, spike: float = 0.25, max_gap: timedelta = MAX_STEP) -> DataFrame:
@@ -34,6 +36,7 @@ def smooth(values: DataFrame, alpha: float = 0.2, spike: float = 0.25, max_gap:
     decay = 1 - alpha
     memory = math.ceil(math.log(NEGLIGIBLE) / math.log(decay))
     value, afresh, age = F.col("value"), F.col("previous_ts").isNull(), F.col("age")
+    intake = F.when(afresh, value).otherwise(alpha * value)
 
     in_block = Window.partitionBy("series_id", "block").orderBy("ts")
     in_piece = Window.partitionBy("series_id", "block", "piece").orderBy("ts")
@@ -44,7 +47,7 @@ def smooth(values: DataFrame, alpha: float = 0.2, spike: float = 0.25, max_gap:
         .withColumn("age", F.row_number().over(in_piece) - 1)
         .withColumns(
             {
-                "own": F.pow(decay, age) * F.sum(F.when(afresh, value).otherwise(alpha * value) / F.pow(decay, age)).over(in_piece),
+                "own": F.pow(decay, age) * F.sum(intake / F.pow(decay, age)).over(in_piece),
                 "inherited_share": F.when(F.first(afresh).over(in_piece), 0.0).otherwise(F.pow(decay, age)),
             }
         )
@@ -111,5 +114,6 @@ def _best_cuts(points: DataFrame, min_values: int, min_gain: float) -> DataFrame
     totals = running_totals(points, _SEGMENT, {"left": F.lit(1), "excess": F.col("value") - F.col("mean_load")})
     n, left, excess = F.col("n_values"), F.col("left"), F.col("excess")
     gain = F.round(F.try_divide(excess * excess * n / left, n - left), GAIN_DECIMALS)
-    places = totals.withColumn("gain", gain).where(left.between(min_values, n - min_values) & (F.col("gain") > min_gain))
+    is_worthwhile = left.between(min_values, n - min_values) & (F.col("gain") > min_gain)
+    places = totals.withColumn("gain", gain).where(is_worthwhile)
     return places.groupBy(*_SEGMENT).agg(F.max_by("ts", F.struct("gain", -left)).alias("cut_ts"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.times import MINUTE, millis_between, ms, period_index
-from metricloom.functions.values import is_counter
+from metricloom.functions.values import is_counter, spread_of
 from metricloom.metrics import PROCESS_START, UP
 from metricloom.operators.rates import counter_steps
 from metricloom.operators.series import TARGET, finite_samples, of_targets
@@ -28,13 +28,11 @@ def rank_causes(samples: DataFrame, series: DataFrame, lead_up: timedelta = 2 *
     odd before most outages. Metrics that never vary, or have no value in the lead-up, are not listed.
     """
     episodes = materialize(outages(samples, of_targets(series)).select(*_OUTAGE).distinct(), "outages")
-    suspects = of_targets(series).where(~F.col("metric").isin(UP, PROCESS_START)).join(episodes, list(TARGET), "left_semi")
+    suspects = of_targets(series).where(~F.col("metric").isin(UP, PROCESS_START))
+    suspects = suspects.join(episodes, list(TARGET), "left_semi")
     signals = materialize(_signals(samples, suspects), "signals")
 
-    norms = signals.groupBy("series_id").agg(
-        F.avg("value").alias("usual_mean"),
-        F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).alias("spread"),
-    )
+    norms = signals.groupBy("series_id").agg(F.avg("value").alias("usual_mean"), spread_of("value").alias("spread"))
     # Equal blocks of time keep a sample from meeting any outage but those right after it.
     block = period_index("down_from", lead_up)
     nearby = episodes.withColumn("block", F.explode(F.array(block - 1, block)))
@@ -57,7 +55,15 @@ def rank_causes(samples: DataFrame, series: DataFrame, lead_up: timedelta = 2 *
     scored = leads.join(fleet, "metric").withColumn("score", F.abs("shift") * F.col("agreement"))
     place = F.row_number().over(Window.partitionBy(*_OUTAGE).orderBy(F.desc("score"), "metric"))
     return scored.select(
-        *_OUTAGE, place.alias("place"), "metric", "series_id", "usual_mean", "mean_before", "shift", "agreement", "score"
+        *_OUTAGE,
+        place.alias("place"),
+        "metric",
+        "series_id",
+        "usual_mean",
+        "mean_before",
+        "shift",
+        "agreement",
+        "score",
     )
 
 
@@ -66,4 +72,5 @@ def _signals(samples: DataFrame, series: DataFrame) -> DataFrame:
     counts = is_counter(F.col("metric"))
     gauges = finite_samples(samples, series.where(~counts), *TARGET, "metric")
     steps = counter_steps(finite_samples(samples, series.where(counts), *TARGET, "metric"), ["series_id"])
-    return gauges.unionByName(steps.withColumn("value", F.col("increase") * 1000 / F.col("step_ms")).select(*gauges.columns))
+    rates = steps.withColumn("value", F.col("increase") * 1000 / F.col("step_ms"))
+    return gauges.unionByName(rates.select(*gauges.columns))

@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.functions.values import spread_of
 from metricloom.metrics import CPU_LOAD, HEAP_USED, PROCESS_START, THREADS
 from metricloom.operators.align import target_readings
 from metricloom.operators.series import TARGET, of_targets
@@ -62,7 +63,7 @@ def anomaly_scores(messages: DataFrame, threshold: float = 16.0, min_points: int
     models = points.groupBy("server_id").agg(
         F.count("*").alias("n_points"),
         *(F.avg(axis).alias(f"mean_{axis}") for axis in metrics),
-        *(F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).alias(f"spread_{axis}") for axis in metrics),
+        *(spread_of(axis).alias(f"spread_{axis}") for axis in metrics),
         *(
             F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)).alias(a + b)
             for a, b in combinations(metrics, 2)

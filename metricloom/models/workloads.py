@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.functions.values import spread_of
 from metricloom.metrics import CPU_LOAD, HEAP_USED, THREADS
 from metricloom.operators.series import TARGET, finite_samples, of_metrics, of_targets
 from metricloom.session import cached, materialize
@@ -27,7 +28,7 @@ def workload_clusters(samples: DataFrame, series: DataFrame, k: int = 4) -> Data
 
     spread = targets.agg(
         F.count_distinct(*FEATURES).alias("n_points"),
-        *(F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))).alias(name) for name in FEATURES),
+        *(F.struct(F.avg(name), spread_of(name)).alias(name) for name in FEATURES),
     ).first()
     if spread.n_points < 2:
         return targets.withColumn("cluster_no", F.lit(0))

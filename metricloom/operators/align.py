@@ -13,9 +13,9 @@ from metricloom.operators.series import TARGET, described, of_metrics
 MODES = ("chain", "anchor", "outer")
 
 
-def number_columns(metrics: DataFrame, order: str = "metric") -> DataFrame:
+def number_columns(metrics: DataFrame, order: str = "metric", per: Sequence[str] = ("server_id",)) -> DataFrame:
     """Add ``column_no``, from 1 in ``order``, and ``n_columns`` to one row per server and metric."""
-    server = Window.partitionBy("server_id")
+    server = Window.partitionBy(*per)
     return metrics.withColumns(
         {"column_no": F.row_number().over(server.orderBy(order)), "n_columns": F.count("*").over(server).cast("int")}
     )

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.values import INT32_RANGE, any_double, finite, quoted, whole
+from metricloom.functions.values import any_double, finite, quoted, whole, whole_int32
 from metricloom.operators.series import in_job, is_reserved
 from metricloom.operators.snapshots import MESSAGE_ID, TIME_KEY, decode_keys
 
@@ -19,9 +19,11 @@ MAX_FIELDS = 5_000
 
 ENVELOPE = (*MESSAGE_ID, "snapshot_ts", "misfits")
 _MISFIT = "struct<name: string, text: string>"
+# The kinds of value, each of which the next can hold too.
+_INT32, _INT64, _DOUBLE, _TEXT = range(4)
 
 READERS = {
-    "int": lambda text: whole(text, "int"),
+    "int": whole_int32,
     "bigint": whole,
     "double": any_double,
     "finite": finite,
@@ -45,34 +47,33 @@ class Field:
         return READERS[self.type](text)
 
 
-def judge_metrics(samples: DataFrame, series: DataFrame, job: str) -> DataFrame:
+def judge_metrics(samples: DataFrame, series: DataFrame, job: str, count_samples: bool = True) -> DataFrame:
     """Per metric of the job, the narrowest type that holds all its samples.
 
     ``left_out`` says why a metric cannot be a field: its name is ``reserved``, or it ``clashes``
-    with a name that differs only by case, of which the last in byte order is kept.
+    with a name that differs only by case, of which the last in byte order is kept. Counting each
+    sample once takes a shuffle of them all; without ``count_samples``, ``n_samples`` is null.
     """
-    text, number = F.col("value_text"), F.col("number")
-    per_series = (
-        samples.select("series_id", "ts", "value_text")
-        .distinct()
-        .withColumn("number", whole(text))
-        .groupBy("series_id")
-        .agg(
-            F.count("*").alias("n_samples"),
-            F.bool_and(number.isNotNull()).alias("is_whole"),
-            F.bool_and(number.isNotNull() & number.between(*INT32_RANGE)).alias("fits_int"),
-            F.bool_and(number.isNotNull() | any_double(text).isNotNull()).alias("is_numeric"),
-        )
+    text, widest = F.col("value_text"), F.max("width")
+    width = (
+        F.when(whole_int32(text).isNotNull(), _INT32)
+        .when(whole(text).isNotNull(), _INT64)
+        .when(any_double(text).isNotNull(), _DOUBLE)
+        .otherwise(_TEXT)
     )
-    field_type = F.when(F.bool_and("is_whole"), "bigint").when(F.bool_and("is_numeric"), "double").otherwise("string")
+    field_type = F.when(widest <= _INT64, "bigint").when(widest == _DOUBLE, "double").otherwise("string")
+    widths = samples.select("series_id", "ts", width.alias("width"))
+    n_samples = F.count("*") if count_samples else F.lit(None).cast("bigint")
+    per_series = (widths.distinct() if count_samples else widths).groupBy("series_id")
     metrics = (
-        per_series.join(in_job(series, job).select("series_id", "server_id", "metric"), "series_id")
+        per_series.agg(widest.alias("width"), n_samples.alias("n_samples"))
+        .join(in_job(series, job), "series_id")
         .groupBy("metric")
         .agg(
             field_type.alias("field_type"),
             F.sum("n_samples").alias("n_samples"),
             F.count_distinct("server_id").alias("n_servers"),
-            F.bool_and("fits_int").alias("fits_int"),
+            (widest == _INT32).alias("fits_int"),
         )
     )
     spellings = Window.partitionBy(F.translate("metric", string.ascii_uppercase, string.ascii_lowercase))
@@ -108,16 +109,18 @@ def decode_wide(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     JSON object is a row of nulls. A value that does not fit its type is null too, but its text is
     kept in the map ``misfits``.
     """
+    decoded = decode_keys(messages, [field.name for field in fields])
+    cells, misfits = {}, [_list([], _MISFIT)]
     # Fields of one type are read as one list, so the plan does not grow a branch per field.
-    places = {kind: [place for place, field in enumerate(fields) if field.type == kind] for kind in READERS}
-    places = {kind: group for kind, group in places.items() if group}
-    texts = {f"{kind}_texts": _list([f"texts.key_{place}" for place in group], "string") for kind, group in places.items()}
-    values = {f"{kind}_values": F.transform(f"{kind}_texts", _reader(kind)) for kind in places}
-    misfits = [_misfits(kind, [fields[place].name for place in group]) for kind, group in places.items() if kind != "string"]
-
-    decoded = decode_keys(messages, [field.name for field in fields]).withColumns(texts).withColumns(values)
-    decoded = decoded.withColumn("misfits", F.map_from_entries(F.concat(_list([], _MISFIT), *misfits)))
-    cells = {place: f"{kind}_values[{index}]" for kind, group in places.items() for index, place in enumerate(group)}
+    for kind in sorted({field.type for field in fields}):
+        places = [place for place, field in enumerate(fields) if field.type == kind]
+        decoded = decoded.withColumn(f"{kind}_texts", _list([f"texts.key_{place}" for place in places], "string"))
+        decoded = decoded.withColumn(f"{kind}_values", F.transform(f"{kind}_texts", _reader(kind)))
+        cells.update({place: f"{kind}_values[{index}]" for index, place in enumerate(places)})
+        if kind != "string":
+            misfits.append(_misfits(kind, [fields[place].name for place in places]))
+
+    decoded = decoded.withColumn("misfits", F.map_from_entries(F.concat(*misfits)))
     columns = (f"{cells[place]} as {quoted(name)}" for place, name in enumerate(column_names(fields)))
     return decoded.selectExpr(*MESSAGE_ID, "snapshot_ts", *columns, "misfits")
 

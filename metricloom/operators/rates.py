@@ -70,7 +70,9 @@ def rollup(samples: DataFrame, resolutions: Sequence[timedelta]) -> DataFrame:
     )
     windows = F.array(
         *(
-            F.struct(F.lit(length // SECOND).alias("resolution_s"), floor_to("pane_start", length).alias("window_start"))
+            F.struct(
+                F.lit(length // SECOND).alias("resolution_s"), floor_to("pane_start", length).alias("window_start")
+            )
             for length in sorted(set(resolutions))
         )
     )

@@ -82,7 +82,8 @@ def sample_text(pair: Column) -> Column:
 
 def catalog_names(catalog_responses: DataFrame) -> DataFrame:
     """Each server's current catalog: server_id, metric and ``catalog_pos``, from 1."""
-    names = last_readable(catalog_responses, CATALOG).select("server_id", F.posexplode("entries").alias("pos", "metric"))
+    catalogs = last_readable(catalog_responses, CATALOG)
+    names = catalogs.select("server_id", F.posexplode("entries").alias("pos", "metric"))
     return names.select("server_id", "metric", (F.col("pos") + 1).alias("catalog_pos"))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from metricloom.functions.times import utc_day
 from metricloom.operators.export_lines import LINE_ID, bad_lines, check_lines, filled_cells
 from metricloom.operators.ordered import keep_first
-from metricloom.session import staged
-from metricloom.sources.tables import Table
+from metricloom.session import staged, together
+from metricloom.sources.tables import Table, replace_all
 
 CELL = ("server_id", "metric", "ts")
 
@@ -22,12 +22,11 @@ def read_back(lines: DataFrame, runs: DataFrame, output: str) -> Table:
     ``unnamed``     the exports whose column names nobody noted
     """
     spark = lines.sparkSession
-    samples = Table(spark, f"{output}/samples")
+    unnamed = runs.where(F.col("column_names").isNull()).drop("column_names")
     with staged(check_lines(lines, runs), "lines") as checked:
-        samples.replace(filled_cells(checked, runs).drop("run_at"))
-        Table(spark, f"{output}/quarantine").replace(bad_lines(checked))
-    Table(spark, f"{output}/unnamed").replace(runs.where(F.col("column_names").isNull()).drop("column_names"))
-    return samples
+        samples = filled_cells(checked, runs).drop("run_at")
+        replace_all(spark, output, samples=samples, quarantine=bad_lines(checked), unnamed=unnamed)
+    return Table(spark, f"{output}/samples")
 
 
 class ExportArchive:
@@ -44,8 +43,9 @@ class ExportArchive:
     def load(self, lines: DataFrame, runs: DataFrame) -> None:
         with staged(check_lines(lines, runs), "lines") as checked:
             cells = filled_cells(checked, runs).where(F.col("metric").isNotNull())
-            self.cells.upsert(_per_export(cells.withColumns({"least_text": F.col("value_text"), "day": utc_day("ts")})))
-            self.quarantine.upsert(bad_lines(checked))
+            cells = _per_export(cells.withColumns({"least_text": F.col("value_text"), "day": utc_day("ts")}))
+            rejected = bad_lines(checked)
+            together(lines.sparkSession, lambda: self.cells.upsert(cells), lambda: self.quarantine.upsert(rejected))
 
     def read(self) -> DataFrame:
         """A row per cell, with the number of exports that fill it and whether they disagree."""

@@ -6,22 +6,24 @@ A metric becomes a column if the first of its series belongs to the job. Rows ar
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.times import DAY, MILLISECOND, start_of, utc_day
+from metricloom.functions.times import DAY, instant, start_of, utc_day
 from metricloom.operators import responses
 from metricloom.operators.align import align, number_columns
 from metricloom.operators.responses import RANGE
-from metricloom.operators.series import accept, described, exported_series, is_reserved, lookback
-from metricloom.session import staged
+from metricloom.operators.series import accept, described, exported_series, first_series, is_reserved, lookback
+from metricloom.session import staged, together
 from metricloom.sources.csv_export import CsvExport
 from metricloom.sources.files import SharedPath
 
+# A backfill reads the samples once for this many days.
+DAYS_PER_PASS = 31
 DAILY_SUMMARY = (
     "server_id bigint, export_day date, column_names string, n_rows bigint, n_filled bigint, "
     "first_ts timestamp, last_ts timestamp"
@@ -127,12 +129,8 @@ class DailyExports:
         if days is None:
             days = [row.day for row in samples.select(utc_day("ts").alias("day")).distinct().collect()]
         due = sorted((set(days) - set(self.finished())) | set(rerun))
-        for day in due:
-            last_moment = start_of(day) + DAY - MILLISECOND
-            output = self.of_day(day).log.root.path
-            export_store(
-                samples, series, job, output, end=last_moment, length=DAY - MILLISECOND, mode=mode, overwrite=True
-            )
+        for start in range(0, len(due), DAYS_PER_PASS):
+            self._export(due[start : start + DAYS_PER_PASS], samples, series, job, mode)
         return due
 
     def summary(self) -> DataFrame:
@@ -140,6 +138,22 @@ class DailyExports:
         empty = self.spark.createDataFrame([], DAILY_SUMMARY).limit(0)
         return reduce(DataFrame.unionByName, (_summarize(*item) for item in self.finished().items()), empty)
 
+    def _export(self, days: Sequence[date], samples: DataFrame, series: DataFrame, job: str, mode: str) -> None:
+        """Align these days in one pass over the samples, and then write and commit each on its own."""
+        day = F.col("day")
+        in_span = (F.col("ts") >= instant(start_of(days[0]))) & (F.col("ts") < instant(start_of(days[-1]) + DAY))
+        dated = samples.where(in_span).select("series_id", "ts", "value_text", utc_day("ts").alias("day"))
+        active = dated.where(day.isin(*days)).select("series_id", "day").distinct().join(series, "series_id")
+        chosen = accept(first_series(active, ["server_id", "day", "metric"]), job)
+        with staged(number_columns(chosen, per=["server_id", "day"]), "columns") as columns:
+            aligned = align(dated.join(columns, ["series_id", "day"]), mode).withColumn("day", utc_day("ts"))
+            with staged(aligned, "rows", split_by="day") as rows:
+
+                def write(one: date) -> None:
+                    self.of_day(one).write(rows.where(day == one), columns.where(day == one), overwrite=True)
+
+                together(self.spark, *(partial(write, one) for one in days))
+
 
 def _summarize(day: date, export: CsvExport) -> DataFrame:
     totals = export.rows().groupBy("server_id").agg(

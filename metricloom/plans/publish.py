@@ -12,8 +12,8 @@ from metricloom.operators.asof import PUBLISH_PERIOD, STALENESS, first_series_on
 from metricloom.operators.responses import INSTANT
 from metricloom.operators.series import accept, is_reserved
 from metricloom.operators.snapshots import assemble, encode
-from metricloom.session import staged
-from metricloom.sources.tables import Table
+from metricloom.session import staged, together
+from metricloom.sources.tables import replace_all
 from metricloom.sources.topics import Topic
 
 
@@ -68,13 +68,15 @@ def publish_responses(
         topic.send(encode(polled_snapshots(answers, catalog)))
         return
     with staged(answers, "answers") as answers:
-        topic.send(encode(polled_snapshots(answers, catalog)))
         unreadable = responses.unreadable(answers, INSTANT)
         if catalog_responses is not None:
             unreadable = unreadable.union(responses.unreadable_catalogs(catalog_responses))
         reserved = answers.where(is_reserved()).groupBy("server_id", "metric").agg(F.count("*").alias("n_responses"))
-        Table(answers.sparkSession, f"{reports}/unreadable").replace(unreadable)
-        Table(answers.sparkSession, f"{reports}/reserved").replace(reserved)
+        together(
+            answers.sparkSession,
+            lambda: topic.send(encode(polled_snapshots(answers, catalog))),
+            lambda: replace_all(answers.sparkSession, reports, unreadable=unreadable, reserved=reserved),
+        )
 
 
 def replay_store(

@@ -18,8 +18,8 @@ class LearnedSchema:
         self.fields = Table(spark, f"{path}/fields")
         self.left_out = Table(spark, f"{path}/left_out")
 
-    def learn(self, samples: DataFrame, series: DataFrame, job: str) -> None:
-        with staged(judge_metrics(samples, series, job), "metrics") as metrics:
+    def learn(self, samples: DataFrame, series: DataFrame, job: str, count_samples: bool = True) -> None:
+        with staged(judge_metrics(samples, series, job, count_samples), "metrics") as metrics:
             is_field = F.col("left_out").isNull()
             self.left_out.replace(metrics.where(~is_field).select("field_name", F.col("left_out").alias("reason")))
             fields = number_rows(metrics.where(is_field), "field_name", "field_pos")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from metricloom.operators.responses import Kind, is_usable, unwrap, verdict
 from metricloom.session import staged
-from metricloom.sources.tables import Table
+from metricloom.sources.tables import Table, replace_all
 
 _RESPONSE_ID = ["kind", "response_id"]
 
@@ -33,8 +33,8 @@ def validate_responses(responses: Mapping[Kind, DataFrame], output: str) -> Tabl
 
     bodies = _union(rows.withColumn("kind", F.lit(kind.name)) for kind, rows in responses.items())
     rejected = verdicts.read().where(~is_usable()).select(*_RESPONSE_ID, F.col("verdict").alias("reason"))
-    Table(spark, f"{output}/quarantine").replace(bodies.join(rejected, _RESPONSE_ID))
-    Table(spark, f"{output}/in_use").replace(bodies.join(verdicts.read().where("not is_used"), _RESPONSE_ID, "left_anti"))
+    in_use = bodies.join(verdicts.read().where("not is_used"), _RESPONSE_ID, "left_anti")
+    replace_all(spark, output, quarantine=bodies.join(rejected, _RESPONSE_ID), in_use=in_use)
     return verdicts
 
 
@@ -51,5 +51,5 @@ def _judged(responses: DataFrame, kind: Kind) -> DataFrame:
     )
 
 
-def _union(frames) -> DataFrame:
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -62,13 +62,18 @@ def message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(work_folder(spark, "topic"))
     publish_responses(open_inputs(spark, data_dir).instant_responses, JOB, topic)
     return topic.read(spark).select(
-        "server_id", "topic", "tick", F.col("msg_key").isNotNull().alias("has_key"), F.length("payload").alias("n_bytes")
+        "server_id",
+        "topic",
+        "tick",
+        F.col("msg_key").isNotNull().alias("has_key"),
+        F.length("payload").alias("n_bytes"),
     )
 
 
 def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's payload as text, null where it is not UTF-8."""
-    return on_topic(open_inputs(spark, data_dir).messages).select(*MESSAGE_ID, snapshots.payload_text().alias("payload_text"))
+    messages = on_topic(open_inputs(spark, data_dir).messages)
+    return messages.select(*MESSAGE_ID, snapshots.payload_text().alias("payload_text"))
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:

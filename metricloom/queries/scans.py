@@ -53,7 +53,8 @@ def response_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, job, instance and team of every series in every readable history response."""
-    series = responses.listed_series(responses.unwrap(open_inputs(spark, data_dir).range_responses, RANGE), "response_id")
+    answers = responses.unwrap(open_inputs(spark, data_dir).range_responses, RANGE)
+    series = responses.listed_series(answers, "response_id")
     columns = {NAME_LABEL: "metric", "job": "job", "instance": "instance", "team": "team"}
     return series.select(
         "response_id", "series_pos", *(F.col("labels")[label].alias(column) for label, column in columns.items())
@@ -62,7 +63,8 @@ def label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and value text of every sample in every readable polled response, retries included."""
-    series = responses.listed_series(responses.unwrap(open_inputs(spark, data_dir).instant_responses, INSTANT), "response_id")
+    answers = responses.unwrap(open_inputs(spark, data_dir).instant_responses, INSTANT)
+    series = responses.listed_series(answers, "response_id")
     return responses.unpack_samples(series, F.array("entry.value"), "response_id", "series_pos")
 
 

@@ -162,7 +162,8 @@ def stream_heap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_publisher_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which each publisher was alive."""
-    return derived.PublisherSessions(spark, work_folder(spark, "sessions")).catch_up(_messages(spark, data_dir)).result()
+    sessions = derived.PublisherSessions(spark, work_folder(spark, "sessions"))
+    return sessions.catch_up(_messages(spark, data_dir)).result()
 
 
 def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.times import HOUR, MINUTE, floor_to, millis_between, ms, period_index
-from metricloom.functions.values import whole
+from metricloom.functions.values import whole_int32
 from metricloom.operators.asof import PUBLISH_PERIOD, STALENESS, look_up
 from metricloom.operators.ordered import BLOCK, runs, with_predecessor
 from metricloom.operators.snapshots import TIME_KEY, decode, first_copies, snapshot_numbers, snapshot_values, snapshots
@@ -28,10 +28,11 @@ def sample_lateness(samples: DataFrame, late_after: timedelta = MINUTE) -> DataF
         "next_arrival", F.min("received_at").over(in_hour.rowsBetween(Window.unboundedPreceding, -1))
     )
     later_hours = Window.partitionBy("series_id").orderBy(F.desc("hour_start"))
+    later_hours = later_hours.rowsBetween(Window.unboundedPreceding, -1)
     beyond = (
         samples.groupBy("series_id", floor_to("ts", HOUR).alias("hour_start"))
         .agg(F.min("received_at").alias("first_arrival"))
-        .withColumn("later_arrival", F.min("first_arrival").over(later_hours.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("later_arrival", F.min("first_arrival").over(later_hours))
     )
     delay = millis_between("ts", "received_at")
     return (
@@ -115,7 +116,7 @@ def schema_drift(messages: DataFrame, declared: DataFrame) -> DataFrame:
         values.groupBy("field_name", "server_id")
         .agg(
             F.count("*").alias("n_messages"),
-            F.count_if(whole(F.col("value_text"), "int").isNull()).alias("n_not_int"),
+            F.count_if(whole_int32(F.col("value_text")).isNull()).alias("n_not_int"),
             F.min("broker_ts").alias("first_seen"),
             F.max("broker_ts").alias("last_seen"),
         )
@@ -142,14 +143,22 @@ def schema_drift(messages: DataFrame, declared: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return fields.select(
-        "field_name", field_type, status.alias("status"), "n_messages", "n_servers", "n_misfits", "first_seen", "last_seen"
+        "field_name",
+        field_type,
+        status.alias("status"),
+        "n_messages",
+        "n_servers",
+        "n_misfits",
+        "first_seen",
+        "last_seen",
     )
 
 
 def value_changes(messages: DataFrame) -> DataFrame:
     """The snapshots as a history of changes: a row per run of equal text, valid until the next run."""
     values = snapshot_values(first_copies(snapshots(messages)), "server_id", F.col("snapshot_ts").alias("ts"))
-    changes = runs(values.withColumn("n_snapshots", F.lit(1)), ["server_id", "metric"], "value_text", {"n_snapshots": F.sum})
+    values = values.withColumn("n_snapshots", F.lit(1))
+    changes = runs(values, ["server_id", "metric"], "value_text", {"n_snapshots": F.sum})
     return changes.select(
         "server_id",
         "metric",
@@ -161,10 +170,13 @@ def value_changes(messages: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(messages: DataFrame, samples: DataFrame, series: DataFrame, staleness: timedelta = STALENESS) -> DataFrame:
+def reconcile(
+    messages: DataFrame, samples: DataFrame, series: DataFrame, staleness: timedelta = STALENESS
+) -> DataFrame:
     """Per server and metric, how many published values equal what the store held at their time."""
     # Re-sent copies are counted while they are still one row each, so a flood of them stays small.
-    copies = snapshots(messages).groupBy("server_id", F.col("snapshot_ts").alias("ts"), F.map_entries("fields").alias("entries"))
+    entries = F.map_entries("fields").alias("entries")
+    copies = snapshots(messages).groupBy("server_id", F.col("snapshot_ts").alias("ts"), entries)
     copies = copies.agg(F.count("*").alias("n")).withColumn("fields", F.map_from_entries("entries"))
     answered = look_up(snapshot_values(copies, "server_id", "ts", "n"), samples, series, staleness)
     stored, published = F.col("stored_text"), F.col("value_text")

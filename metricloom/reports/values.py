@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.times import utc_day
-from metricloom.functions.values import INT32_RANGE, UNKNOWN_TEXT, finite
+from metricloom.functions.values import INT32_RANGE, UNKNOWN_TEXT, finite, is_constant
 from metricloom.operators.series import finite_samples
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -16,31 +16,28 @@ QUANTILE_ACCURACY = 1_000
 
 def value_profile(samples: DataFrame, series: DataFrame) -> DataFrame:
     """Per metric: constant series, unknown markers, non-numbers, 32-bit overflows and the range."""
-    texts = samples.select("series_id", "ts", "value_text").distinct()
-    # Most series repeat a few texts, so each is parsed once per series.
-    texts = texts.groupBy("series_id", "value_text").count().withColumn("value", finite(F.col("value_text")))
-    value, is_unknown = F.col("value"), F.col("value_text") == UNKNOWN_TEXT
+    text, value, is_unknown = F.col("value_text"), F.col("value"), F.col("value_text") == UNKNOWN_TEXT
     counted = {
-        "n_samples": F.lit(True),
         "n_not_finite": value.isNull(),
         "n_unknown": is_unknown,
         "n_over_int32": ~value.between(*INT32_RANGE),
     }
-    per_series = texts.groupBy("series_id").agg(
-        F.count("*").alias("n_texts"),
-        *(F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name) for name, test in counted.items()),
+    once = samples.select("series_id", "ts", text).distinct().withColumn("value", finite(text))
+    per_series = once.groupBy("series_id").agg(
+        F.count("*").alias("n_samples"),
+        is_constant(text).alias("is_constant"),
+        *(F.count_if(test).alias(name) for name, test in counted.items()),
         F.min(F.when(~is_unknown, value)).alias("min_value"),
         F.max(F.when(~is_unknown, value)).alias("max_value"),
     )
-    totals = {name: F.sum(name).alias(name) for name in counted}
     return (
         per_series.join(series, "series_id")
         .groupBy("metric")
         .agg(
             F.count("*").alias("n_series"),
-            totals.pop("n_samples"),
-            F.count_if(F.col("n_texts") == 1).alias("n_constant_series"),
-            *totals.values(),
+            F.sum("n_samples").alias("n_samples"),
+            F.count_if("is_constant").alias("n_constant_series"),
+            *(F.sum(name).alias(name) for name in counted),
             F.min("min_value").alias("min_value"),
             F.max("max_value").alias("max_value"),
         )
@@ -56,4 +53,5 @@ def daily_quantiles(samples: DataFrame, series: DataFrame) -> DataFrame:
         F.max("value").alias("max_value"),
         F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates"),
     )
-    return summary.withColumns({name: F.col("estimates")[place] for place, name in enumerate(QUANTILES)}).drop("estimates")
+    estimates = {name: F.col("estimates")[place] for place, name in enumerate(QUANTILES)}
+    return summary.withColumns(estimates).drop("estimates")

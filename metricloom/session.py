@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.sources.files import SharedPath
@@ -21,10 +23,21 @@ TUNING = {
     # Split a hot join key even when the next step then has to shuffle again. Without this, a window
     # or aggregate after a join with the series index would get a hot series in one task.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where the index is too large to broadcast, an 8 MB Bloom filter of the chosen series still keeps
+    # the other series' samples out of the shuffle. Beyond 1 GB of index it would be too full to help.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(64 * 2**20),
+    # Metrics compress so well that a partition of the default 1 MB is a lot of work for one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # An export has a folder per server, and listing one is far less work than starting a task.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+MAX_WRITES = 4
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. For a session of your own, see :func:`tune`."""
@@ -70,11 +83,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, purpose: str, split_by: str | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy made here is removed when the block ends."""
     folder = work_folder(rows.sparkSession, purpose)
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, split_by)
     finally:
         copy = SharedPath(rows.sparkSession, folder)
         copy.filesystem.delete(copy.location, True)
@@ -90,6 +103,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def together(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run independent writes at once, so that the small ones fill the cores that the large one leaves."""
+    with ThreadPoolExecutor(MAX_WRITES) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in running:
+        write.result()
+
+
+def _write_and_read(rows: DataFrame, folder: str, split_by: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

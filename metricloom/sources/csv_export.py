@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from metricloom.functions.json_text import from_json_string, json_string
-from metricloom.functions.times import HOUR, from_epoch_seconds, period_index, to_epoch_seconds
+from metricloom.functions.times import from_epoch_seconds, to_epoch_seconds
+from metricloom.session import together
 from metricloom.sources.files import CommitLog
 
 UNFILLED = '""'
-# A file holds at most this much time and this many rows of one server.
-FILE_SPAN = 6 * HOUR
 ROWS_PER_FILE = 500_000
 COLUMNS_SCHEMA = "server_id bigint, column_names array<string>"
 
@@ -62,21 +62,22 @@ class CsvExport:
         self.check_writable(overwrite)
         previous, name = self.log.latest(), self.log.new_folder()
         folder = f"{self.log.root.path}/{name}"
-        # Opening a file costs more than filling it, so small partitions must not be merged.
-        n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (
+        # Rebalancing gathers a server into one file, but splits one that is too large for a task.
+        lines = (
             rows.select("server_id", "ts", csv_line("ts", F.col("cells")).alias("line"))
-            .repartition(n_tasks, "server_id", period_index("ts", FILE_SPAN))
+            .hint("rebalance", "server_id")
             .sortWithinPartitions("server_id", "ts")
             .drop("ts")
-            .write.options(**_VERBATIM, maxRecordsPerFile=ROWS_PER_FILE)
-            .partitionBy("server_id")
-            .csv(f"{folder}/rows")
         )
-        names = F.sort_array(F.collect_list(F.struct("column_no", "metric")))["metric"]
-        columns.groupBy("server_id").agg(names.alias("column_names")).write.json(f"{folder}/columns")
-        for report_name, report in (reports or {}).items():
-            report.write.parquet(f"{folder}/reports/{report_name}")
+        files = lines.write.options(**_VERBATIM, maxRecordsPerFile=ROWS_PER_FILE).partitionBy("server_id")
+        in_order = F.sort_array(F.collect_list(F.struct("column_no", "metric")))
+        names = columns.groupBy("server_id").agg(in_order["metric"].alias("column_names"))
+        together(
+            self.spark,
+            partial(files.csv, f"{folder}/rows"),
+            partial(names.write.json, f"{folder}/columns"),
+            *(partial(report.write.parquet, f"{folder}/reports/{title}") for title, report in (reports or {}).items()),
+        )
         self.log.commit({"folder": name}, previous)
 
     def folder(self) -> str:
@@ -87,8 +88,8 @@ class CsvExport:
 
     def rows(self) -> DataFrame:
         """The files read back: server_id, ts and ``cells``, a list with null for an unfilled cell."""
-        lines = self.spark.read.schema("line string, server_id bigint").options(**_VERBATIM).csv(f"{self.folder()}/rows")
-        fields = lines.select("server_id", csv_fields(F.col("line")).alias("fields"))
+        reader = self.spark.read.schema("line string, server_id bigint").options(**_VERBATIM)
+        fields = reader.csv(f"{self.folder()}/rows").select("server_id", csv_fields(F.col("line")).alias("fields"))
         return fields.select(
             "server_id",
             from_epoch_seconds(F.get("fields", 0)).alias("ts"),

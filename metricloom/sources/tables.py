@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from metricloom.functions.values import quoted
+from metricloom.session import together
 from metricloom.sources.files import CommitLog
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -24,6 +26,8 @@ class Table:
     ``merge`` reduces the versions of each key to the one that counts. It must be associative and
     keep the columns, and all versions of a key must lie in the same day. An upsert then writes
     only the rows it brings, and ``merge`` is applied when they are read or folded together.
+
+    With ``sort_by``, replaced and folded rows are shuffled into sorted files, which filters can skip.
     """
 
     def __init__(
@@ -62,7 +66,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table or, in a table split by day, the whole of their days."""
         state = self.log.latest()
-        written = self._write(self._clustered(rows))
+        written = self._write(self._clustered(rows) if self.sort_by else rows)
         replaced = {piece["day"] for piece in written}
         kept = [piece for piece in (state or {}).get("pieces", []) if piece["day"] not in replaced]
         self.log.commit({**(state or {}), "schema": rows.schema.jsonValue(), "pieces": kept + written}, state)
@@ -97,15 +101,16 @@ class Table:
             while len(pieces) >= FOLD_WIDTH and len({piece["level"] for piece in pieces[-FOLD_WIDTH:]}) == 1:
                 pieces, tail = pieces[:-FOLD_WIDTH], pieces[-FOLD_WIDTH:]
                 rows = self._scan(state, tail)
-                pieces += self._write(self._clustered(self.merge(rows) if self.merge else rows), tail[0]["level"] + 1)
+                rows = self.merge(rows) if self.merge else rows
+                rows = self._clustered(rows) if self.sort_by else rows.hint("rebalance")
+                pieces += self._write(rows, tail[0]["level"] + 1)
             result += pieces
         return result
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each day into files of the advised size; a large day is split over many tasks."""
+        """Gather each day into sorted files of the advised size; a large day is split over many tasks."""
         split = [self.day] if self.day else []
-        rows = rows.hint("rebalance", *split) if split else rows
-        return rows.sortWithinPartitions(*split, *self.sort_by) if self.sort_by else rows
+        return rows.hint("rebalance", *split).sortWithinPartitions(*split, *self.sort_by)
 
     def _write(self, rows: DataFrame, level: int = 0) -> list[dict]:
         folder = self.log.new_folder()
@@ -122,6 +127,11 @@ class Table:
         return rows.selectExpr(*map(quoted, schema.names))
 
 
+def replace_all(spark: SparkSession, folder: str, **contents: DataFrame) -> None:
+    """Replace several plain tables under ``folder`` at once, each named by its keyword."""
+    together(spark, *(partial(Table(spark, f"{folder}/{name}").replace, rows) for name, rows in contents.items()))
+
+
 def _by_day(pieces: list[dict]) -> dict[str | None, list[dict]]:
     grouped = defaultdict(list)
     for piece in pieces:

@@ -51,7 +51,7 @@ class WideTable(AppendJob):
         """Learn the fields on the first start; later starts keep them, whatever the history says by then."""
         schema = LearnedSchema(samples.sparkSession, f"{folder}/schema")
         if not schema.is_learned():
-            schema.learn(samples, series, job)
+            schema.learn(samples, series, job, count_samples=False)
         return cls(samples.sparkSession, folder, schema.load())
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -71,9 +71,8 @@ class Quarantine(UpsertJob):
         self.dead_letters = self.table("dead_letters")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return decode(stream).select(
-            *MESSAGE_ID, "broker_ts", "payload", "snapshot_ts", rejection().alias("reason"), utc_day("broker_ts").alias("day")
-        )
+        judged = decode(stream).withColumns({"reason": rejection(), "day": utc_day("broker_ts")})
+        return judged.select(*MESSAGE_ID, "broker_ts", "payload", "snapshot_ts", "reason", "day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -105,7 +104,8 @@ class UniqueSnapshots(UpsertJob):
         self.snapshots.upsert(self.merge(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.snapshots.read().select(*SNAPSHOT_ID, "partition_no", "msg_offset", "broker_ts", "n_metrics", "n_copies")
+        unique = self.snapshots.read()
+        return unique.select(*SNAPSHOT_ID, "partition_no", "msg_offset", "broker_ts", "n_metrics", "n_copies")
 
 
 class LatestValues(UpsertJob):
@@ -124,7 +124,8 @@ class LatestValues(UpsertJob):
 
     @staticmethod
     def merge(values: DataFrame) -> DataFrame:
-        return values.groupBy("server_id", "metric").agg(F.min("newest").alias("newest"), F.min("first_ts").alias("first_ts"))
+        per_metric = values.groupBy("server_id", "metric")
+        return per_metric.agg(F.min("newest").alias("newest"), F.min("first_ts").alias("first_ts"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # The time key stays in as a metric: its row is the server's newest snapshot.
@@ -170,7 +171,8 @@ class HistoryThenLive(UpsertJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         if not self.values.exists():
             raise RuntimeError("load the history before starting the stream")
-        return snapshots(stream).where(F.col("snapshot_ts") >= self.cutover).select(*MESSAGE_ID, "snapshot_ts", "fields")
+        live = snapshots(stream).where(F.col("snapshot_ts") >= self.cutover)
+        return live.select(*MESSAGE_ID, "snapshot_ts", "fields")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The time key is stored too, so that a snapshot without metrics can still replace a copy.
@@ -183,4 +185,5 @@ class HistoryThenLive(UpsertJob):
 
     @staticmethod
     def _stored(values: DataFrame, source: str) -> DataFrame:
-        return values.select(*MESSAGE_ID, "metric", "ts", "value_text", F.lit(source).alias("source"), utc_day("ts").alias("day"))
+        stored = values.select(*MESSAGE_ID, "metric", "ts", "value_text")
+        return stored.withColumns({"source": F.lit(source), "day": utc_day("ts")})

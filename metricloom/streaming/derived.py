@@ -9,12 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.times import MILLISECOND, MINUTE, millis_between, ms, period_index, period_start, utc_day
-from metricloom.functions.values import finite, is_counter
+from metricloom.functions.values import finite, is_counter, spread_of
 from metricloom.metrics import HEAP_LIMIT, HEAP_PRESSURE, HEAP_USED
 from metricloom.operators.ordered import BLOCK, Measures, run_fragments, stitch_runs
 from metricloom.operators.rates import MAX_STEP, counter_rates
 from metricloom.operators.series import finite_samples, in_job
-from metricloom.operators.snapshots import MESSAGE_ID, SNAPSHOT_ID, first_copies, snapshot_numbers, snapshot_values, snapshots
+from metricloom.operators.snapshots import (
+    MESSAGE_ID,
+    SNAPSHOT_ID,
+    first_copies,
+    snapshot_numbers,
+    snapshot_values,
+    snapshots,
+)
 from metricloom.sources.tables import Table
 from metricloom.streaming.job import AppendJob, UpsertJob, newest_batch, placed, read_near, replacing
 
@@ -106,7 +113,13 @@ class WindowStats(SlotJob):
     def result(self) -> DataFrame:
         windows = self.slots.read().where(F.col("metric").isNotNull())
         return windows.select(
-            "server_id", "metric", self.slot_start().alias("window_start"), "n_values", "min_value", "max_value", "mean_value"
+            "server_id",
+            "metric",
+            self.slot_start().alias("window_start"),
+            "n_values",
+            "min_value",
+            "max_value",
+            "mean_value",
         )
 
 
@@ -186,7 +199,8 @@ class HeapAlerts(EpisodeJob):
 
     def extract(self, messages: DataFrame) -> DataFrame:
         ratio = F.when(F.col(HEAP_LIMIT) > 0, F.col(HEAP_USED) / F.col(HEAP_LIMIT))
-        return snapshot_numbers(messages, [HEAP_USED, HEAP_LIMIT]).select(*MESSAGE_ID, "snapshot_ts", ratio.alias("ratio"))
+        readings = snapshot_numbers(messages, [HEAP_USED, HEAP_LIMIT])
+        return readings.select(*MESSAGE_ID, "snapshot_ts", ratio.alias("ratio"))
 
     def points(self, inputs: DataFrame) -> DataFrame:
         is_high = F.col("ratio") > self.threshold
@@ -201,7 +215,10 @@ class HeapAlerts(EpisodeJob):
     def measures(self) -> Measures:
         # An alert fires within one gap of being due, so only the start of a run is kept.
         is_early = millis_between("run_start", "first_ts") <= ms(self.hold + self.max_gap)
-        return {"peak_ratio": F.max, "early_times": lambda name: F.flatten(F.collect_list(F.when(is_early, F.col(name))))}
+        return {
+            "peak_ratio": F.max,
+            "early_times": lambda name: F.flatten(F.collect_list(F.when(is_early, F.col(name)))),
+        }
 
     def describe(self, runs: DataFrame) -> DataFrame:
         fired_at = F.array_min(F.filter("early_times", lambda ts: millis_between("first_ts", ts) >= ms(self.hold)))
@@ -235,7 +252,11 @@ class PublisherSessions(EpisodeJob):
 
     def describe(self, runs: DataFrame) -> DataFrame:
         return runs.select(
-            "server_id", F.col("first_ts").alias("session_start"), F.col("last_ts").alias("session_end"), "n_times", "n_messages"
+            "server_id",
+            F.col("first_ts").alias("session_start"),
+            F.col("last_ts").alias("session_end"),
+            "n_times",
+            "n_messages",
         )
 
 
@@ -256,17 +277,15 @@ class BaselineDeviations(AppendJob):
         baselines = (
             finite_samples(samples, gauges, "server_id", "metric")
             .groupBy("server_id", "metric")
-            .agg(
-                F.avg("value").alias("mean"),
-                F.stddev_pop("value").alias("spread"),
-                ((F.count("*") >= min_values) & (F.min("value") < F.max("value"))).alias("is_usable"),
-            )
+            .agg(F.count("*").alias("n_values"), F.avg("value").alias("mean"), spread_of("value").alias("spread"))
         )
-        self.baselines.replace(baselines.where("is_usable").drop("is_usable"))
+        self.baselines.replace(baselines.where((F.col("n_values") >= min_values) & F.col("spread").isNotNull()))
         return self
 
     def transform(self, stream: DataFrame) -> DataFrame:
         values = snapshot_values(snapshots(stream), *MESSAGE_ID, "snapshot_ts")
-        judged = values.join(self.baselines.read(), ["server_id", "metric"]).withColumn("value_num", finite(F.col("value_text")))
+        judged = values.join(self.baselines.read(), ["server_id", "metric"])
+        judged = judged.withColumn("value_num", finite(F.col("value_text")))
         scored = judged.withColumn("z_score", F.try_divide(F.col("value_num") - F.col("mean"), F.col("spread")))
-        return scored.where(F.abs("z_score") > self.max_z).select(*MESSAGE_ID, "metric", "snapshot_ts", "value_num", "z_score")
+        far = scored.where(F.abs("z_score") > self.max_z)
+        return far.select(*MESSAGE_ID, "metric", "snapshot_ts", "value_num", "z_score")

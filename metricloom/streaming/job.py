@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from metricloom.functions.times import EPOCH, HOUR, ms, period_index, utc_day
+from metricloom.functions.times import HOUR, days_of, ms, period_index, utc_day
 from metricloom.operators.ordered import keep_best
 from metricloom.sources.tables import Table, Transform
 
@@ -132,8 +132,7 @@ def read_near(timeline: Table, fresh: DataFrame, wanted: DataFrame, reach: timed
     touched = [row.hour for row in fresh.select("hour").distinct().collect()]
     hours = sorted({hour + step for hour in touched for step in range(-margin, margin + 1)})
     return timeline.read(
-        {(EPOCH + hour * HOUR).date() for hour in hours},
-        lambda rows: rows.where(F.col("hour").isin(hours)).join(wanted, wanted.columns, "left_semi"),
+        days_of(hours), lambda rows: rows.where(F.col("hour").isin(hours)).join(wanted, wanted.columns, "left_semi")
     )
 
 

@@ -176,7 +176,8 @@ def _instants(rng: random.Random, series: list[tuple]) -> list[tuple]:
             sample = [epoch(tick + rng.randrange(900) / 1000), rng.choice(["12", "0.5", "8000000000", *ODD_VALUES])]
             full = result_body(*({"metric": json.loads(labels), "value": sample} for labels in listed))
             # A retry takes away every metric of server 4 at the last tick.
-            bodies = [full, result_body()] if (server, tick) == (4, 100_810.7) else _with_retries(rng, full, result_body())
+            is_withdrawn = (server, tick) == (4, 100_810.7)
+            bodies = [full, result_body()] if is_withdrawn else _with_retries(rng, full, result_body())
             rows += [(len(rows) + place, server, at(tick), metric, 200, body) for place, body in enumerate(bodies)]
     return rows
 

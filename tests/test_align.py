@@ -36,7 +36,8 @@ def random_columns(seed, width):
     ],
 )
 def test_the_modes_differ_in_what_a_gap_costs(spark, mode, expected):
-    columns = [{t: f"{name}{t}" for t in times} for name, times in {"a": (1, 2, 3), "b": (1, 3, 4), "c": (1, 2, 4)}.items()]
+    sampled = {"a": (1, 2, 3), "b": (1, 3, 4), "c": (1, 2, 4)}
+    columns = [{t: f"{name}{t}" for t in times} for name, times in sampled.items()]
     assert_rows(align(cells_of(spark, {1: columns}), mode), [(1, at(t), cells) for t, cells in expected.items()])
 
 
@@ -62,7 +63,9 @@ def test_outcomes_account_for_every_sample(spark):
     columns = random_columns(4, 5)
 
     def outcome(place, t):
-        return "filled" if all(t in later for later in columns[place:]) else "blanked" if t in columns[-1] else "dropped"
+        if t not in columns[-1]:
+            return "dropped"
+        return "filled" if all(t in later for later in columns[place:]) else "blanked"
 
     expected = [(1, place + 1, outcome(place, t)) for place, column in enumerate(columns) for t in column]
     assert_rows(chain_outcomes(cells_of(spark, {1: columns})), expected)

@@ -59,7 +59,7 @@ def tiny(tmp_path):
 
 
 def test_export_takes_job_end_and_lookback_and_refuses_to_overwrite(spark, tiny, tmp_path):
-    line = f"export-store --job shop --input-dir {tiny} --output-dir {tmp_path}/out --end 2025-03-02T00:00 --lookback 1h"
+    line = f"export-store --job shop --input-dir {tiny} --output-dir {tmp_path}/out --end 2025-03-02 --lookback 1h"
     run(line)
     assert_rows(CsvExport(spark, f"{tmp_path}/out").rows(), [(1, at(0), ["1"])])
     with pytest.raises(SystemExit, match="already exists"):

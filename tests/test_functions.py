@@ -30,7 +30,7 @@ def test_any_double_keeps_the_three_spellings_of_non_numbers(spark):
 def test_whole_numbers_must_fit_their_type(spark):
     others = dict.fromkeys(["+1", "1.0", "1e3", " 1", "9223372036854775808"])
     assert_maps(spark, values.whole, {"007": 7, "-9223372036854775808": -(2**63), **others})
-    assert_maps(spark, lambda text: values.whole(text, "int"), {"2147483647": 2**31 - 1, "2147483648": None})
+    assert_maps(spark, values.whole_int32, {"2147483647": 2**31 - 1, "2147483648": None, "-0000000001": -1, **others})
 
 
 def test_epoch_seconds_are_exact_to_the_millisecond(spark):
@@ -56,8 +56,9 @@ def test_periods_are_aligned_to_the_epoch_in_utc(spark):
 
 
 def test_json_must_be_valid_as_a_whole(spark):
-    # Made-up broken documents; the last two try to close the parser's own envelope.
-    broken = ['{"a":"1"', '{"a":"1"} x', '{"a":"1"},{}', "{'a':'1'}", '{"a":NaN}', "", " ", '{}],"x":[', '{}],"closed":true}']
+    # Made-up broken documents; those in the second line try to break out of the parser's own envelope.
+    broken = ['{"a":"1"', '{"a":"1"} x', '{"a":"1"},{}', "{'a':'1'}", '{"a":NaN}', "", " "]
+    broken += ['{}],"x":[', '{}],"closed":true}', '{}],"items":[', '{}],"x":[]}}', '{}]},"x":{"items":[{}']
     valid = ['{"a":"1"}', " {} ", "[1]", '"text"', "12", "null"]
     assert_maps(spark, json_text.is_json, {**dict.fromkeys(broken, False), **dict.fromkeys(valid, True)})
 
@@ -82,7 +83,12 @@ def test_label_matchers_read_an_absent_label_as_empty_text(spark):
     matchers = [label_equals("team", "search"), label_equals("team", ""), label_matches("team", "[Ss]ea.*|ad")]
     assert_rows(
         frame(spark, "metric_series", rows).select("series_id", *matchers, label_equals("job", "app")),
-        [(1, True, False, True, True), (2, False, False, True, True), (3, False, True, False, False), (4, False, True, False, True)],
+        [
+            (1, True, False, True, True),
+            (2, False, False, True, True),
+            (3, False, True, False, False),
+            (4, False, True, False, True),
+        ],
     )
 
 
@@ -90,5 +96,5 @@ def test_stored_and_fetched_labels_give_the_same_identity(spark):
     stored = frame(spark, "metric_series", [series_row(1, "m", labels=[("zone", "é"), ("area", "heap"), ("x", None)])])
     fetched = {"__name__": "m", "zone": "é", "job": "app", "instance": "a:1", "area": "heap"}
     as_map = F.create_map(*(F.lit(part) for pair in fetched.items() for part in pair))
-    identities = stored.select(labels.label_text(labels.stored_labels()), labels.label_text(labels.response_labels(as_map)))
+    identities = stored.select(*map(labels.label_text, (labels.stored_labels(), labels.response_labels(as_map))))
     assert_rows(identities, [("area=heap,instance=a:1,job=app,zone=é",) * 2])

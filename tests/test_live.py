@@ -23,7 +23,7 @@ STORED = {
 
 
 def made_up_servers(spark):
-    stored = {name: [(labels, [epoch(t) for t in times]) for labels, times in listed] for name, listed in STORED.items()}
+    stored = {name: [(labels, list(map(epoch, ts))) for labels, ts in listed] for name, listed in STORED.items()}
 
     def answer(url, timeout):
         request = urlsplit(url)
@@ -34,6 +34,10 @@ def made_up_servers(spark):
         query = {key: value for key, [value] in parse_qs(request.query).items()}
         name, length = re.fullmatch(r'\{__name__="(\w+)"\}(?:\[(\d+)ms\])?', query["query"]).groups()
         end = float(query["time"])
+
+        def is_asked(t):
+            return 0 <= round((end - t) * 1000) < int(length)
+
         if length is None:
             result = [{"metric": labels, "value": [end, "1"]} for labels, _ in stored[name]]
         elif name == "broken" and end > stored[name][0][1][0] + 3600:
@@ -42,7 +46,7 @@ def made_up_servers(spark):
             result = [
                 {"metric": labels, "values": values}
                 for labels, times in stored[name]
-                if (values := [[t, labels.get("pool", "1")] for t in times if 0 <= round((end - t) * 1000) < int(length)])
+                if (values := [[t, labels.get("pool", "1")] for t in times if is_asked(t)])
             ]
         return 200, json.dumps({"data": {"result": result}})
 

@@ -104,11 +104,13 @@ def test_smoothing_in_pieces_equals_the_recurrence(spark):
     assert_rows(levels.smooth(frame(spark, VALUES, rows)).select("ts", "smoothed", "is_spike"), expected)
 
 
-def test_correlation_survives_large_offsets_and_groups_follow_chains(spark):
+def test_correlation_in_parts_survives_large_offsets_and_groups_follow_chains(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "PART_VALUES", 40)
     x, y = np.random.default_rng(6).normal(size=(2, 200))
     turned = {f"m{step}": x * np.cos(step / 9) + y * np.sin(step / 9) for step in range(4)}
     columns = {**turned, "far": 2.0**40 - np.round(x * 1000), "flat": np.ones(200), "noise": y}
-    inputs = store(spark, {"a:1": {name: dict(zip(range(0, 200_000, 1000), values)) for name, values in columns.items()}})
+    times = range(0, 200_000, 1000)
+    inputs = store(spark, {"a:1": {name: dict(zip(times, values)) for name, values in columns.items()}})
 
     pairs = {(a, b): r for *_, a, b, _, r in rows_of(correlation.correlated_pairs(*inputs))}
     assert pairs["far", "m1"] == pytest.approx(np.corrcoef(-np.round(x * 1000), turned["m1"])[0, 1], abs=1e-12)
@@ -127,8 +129,13 @@ def test_anomaly_scores_are_mahalanobis_distances(spark):
     def snapshot(step, values):
         return {"timestamp": epoch(step), **dict(zip((CPU_LOAD, HEAP_USED, THREADS), map(str, values)))}
 
-    rows = [message_row(step, snapshot(step, point), server) for server, points in servers.items() for step, point in enumerate(points)]
-    rows += [message_row(900, snapshot(0, [9, 9, 9])), message_row(901, snapshot(500, ["NaN", 1, 1])), message_row(902, "{")]
+    rows = [
+        message_row(step, snapshot(step, point), server)
+        for server, points in servers.items()
+        for step, point in enumerate(points)
+    ]
+    ignored = [snapshot(0, [9, 9, 9]), snapshot(500, ["NaN", 1, 1]), "{"]
+    rows += [message_row(*message) for message in enumerate(ignored, start=900)]
     scaled = (healthy - healthy.mean(axis=0)) / healthy.std(axis=0)
     scores = np.einsum("ij,jk,ik->i", scaled, np.linalg.inv(np.corrcoef(healthy.T)), scaled)
     expected = [(1, at(step), float(score), bool(score > 16)) for step, score in enumerate(scores)]
@@ -150,7 +157,9 @@ def test_the_load_forecast_never_looks_ahead(spark):
         return forecast.forecast_load(*store(spark, {"a:1": {CPU_LOAD: values}}), split)
 
     other_future = {**loads, **{seconds: "0.99" for seconds in loads if seconds > 600}}
-    known, changed = (predictions(values, at(0)).where(F.col("ts") <= at(600)).drop("actual") for values in (loads, other_future))
+    known, changed = (
+        predictions(values, at(0)).where(F.col("ts") <= at(600)).drop("actual") for values in (loads, other_future)
+    )
     assert_rows(changed, rows_of(known))
     untrained = predictions({0: 0.25, 15: "NaN", 60: 0.5, 120.001: 1}, at(0))
     assert_rows(untrained, [(1, at(0), 0.25, 0.5, 0.25)])

@@ -48,7 +48,10 @@ def test_predecessors_are_found_across_any_number_of_empty_blocks(points, rows):
     changed = F.col("value") != F.col("previous_value")
     found = ordered.with_predecessor(rows, ["key"], "ts", period_index("ts", HOUR), ["value"], keep=changed)
     expected = [
-        (key, ts, before[0]) for key, series in points.items() for before, (ts, value) in pairwise(series) if before[1] != value
+        (key, ts, before[0])
+        for key, series in points.items()
+        for before, (ts, value) in pairwise(series)
+        if before[1] != value
     ]
     assert_rows(found.select("key", "ts", "previous_ts"), expected)
 
@@ -79,7 +82,8 @@ def test_running_totals_carry_over_blocks(points, rows):
 
 def test_trailing_means_see_into_the_previous_block(points, rows):
     length = 15 * MINUTE
-    means = ordered.in_blocks(rows, before=length).withColumn("mean", ordered.trailing_mean(F.col("value"), ["key"], length))
+    trailing = ordered.trailing_mean(F.col("value"), ["key"], length)
+    means = ordered.in_blocks(rows, before=length).withColumn("mean", trailing)
     expected = [
         (key, ts, mean(value for then, value in series if ts - length < then <= ts))
         for key, series in points.items()
@@ -95,7 +99,11 @@ def test_rows_are_numbered_in_byte_order_over_many_ranges(spark):
 
 
 def stored(points):
-    return [sample_row(key, (ts - at(0)).total_seconds(), f"{key}@{ts}") for key, series in points.items() for ts, _ in series]
+    return [
+        sample_row(key, (ts - at(0)).total_seconds(), f"{key}@{ts}")
+        for key, series in points.items()
+        for ts, _ in series
+    ]
 
 
 def current(points, key, moment, staleness):
@@ -108,7 +116,12 @@ def test_values_on_ticks_for_any_period_and_staleness(spark, points, period, sta
     first = at(-(at(0).timestamp() % period.total_seconds()))
     last = max(ts for series in points.values() for ts, _ in series) + staleness
     ticks = [first + step * period for step in range((last - first) // period + 1)]
-    expected = [(key, tick, ts, f"{key}@{ts}") for key in points for tick in ticks if (ts := current(points, key, tick, staleness))]
+    expected = [
+        (key, tick, ts, f"{key}@{ts}")
+        for key in points
+        for tick in ticks
+        if (ts := current(points, key, tick, staleness))
+    ]
     assert_rows(asof.values_on_ticks(frame(spark, "metric_samples", stored(points) * 2), period, staleness), expected)
 
 

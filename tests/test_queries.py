@@ -14,7 +14,8 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, fleet_dir, tmp_path_factory):
-    folders = {"dirty": fleet_dir, "sf0.01": data_dir("sf0.01"), "empty": write_tables(tmp_path_factory.mktemp("e"), {})}
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+    folders = {"dirty": fleet_dir, "sf0.01": data_dir("sf0.01"), "empty": empty_dir}
 
     def check(case):
         name, tables = case

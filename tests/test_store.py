@@ -13,7 +13,8 @@ from tests.support import assert_rows, at, epoch, frame, result_body, rows_of, s
 
 def test_loading_twice_gives_one_file_per_day_and_quarantines_unknown_series(spark, tmp_path):
     rows = [sample_row(1, -1, "NaN"), sample_row(1, 0, "2"), sample_row(1, 0, "2"), sample_row(9, 0, "3")]
-    samples, series = frame(spark, "metric_samples", rows).repartition(4), frame(spark, "metric_series", [series_row(1, "m")])
+    samples = frame(spark, "metric_samples", rows).repartition(4)
+    series = frame(spark, "metric_series", [series_row(1, "m")])
     for _ in range(2):
         loaded = load_samples(samples, series, str(tmp_path)).read()
     assert_rows(
@@ -38,9 +39,10 @@ def test_a_rerun_replaces_summaries_and_doubles_none(spark, tmp_path):
 
 
 def test_merging_again_changes_no_value(spark, tmp_path):
-    samples = [sample_row(1, -10, "old day"), sample_row(1, 0, "replaced id"), sample_row(2, 0, "a"), sample_row(2, 15, "b")]
+    samples = [sample_row(*sample) for sample in [(1, -10, "old day"), (1, 0, "old id"), (2, 0, "a"), (2, 15, "b")]]
+    series = [series_row(1, "m"), series_row(2, "m")]
     history = History(spark, str(tmp_path))
-    history.load(frame(spark, "metric_samples", samples), frame(spark, "metric_series", [series_row(1, "m"), series_row(2, "m")]))
+    history.load(frame(spark, "metric_samples", samples), frame(spark, "metric_series", series))
     known = {"metric": {"job": "app", "instance": "a:1"}, "values": [[epoch(t), "a"] for t in (0, 15, 30)]}
     body = result_body(known, {"metric": {"__name__": "m"}, "values": [[epoch(0), "new"]]})
     fetched = frame(spark, "range_responses", [(1, 1, "m", at(0), at(60), 200, body)])
@@ -65,7 +67,7 @@ def test_merging_again_changes_no_value(spark, tmp_path):
 def test_a_learned_schema_can_be_loaded_and_says_what_it_left_out(spark, tmp_path):
     texts = {"Heap": "1", "heap": "8000000000", "load": "NaN", "state": "ok", "time": "1", "wide": "9" * 20}
     series = frame(spark, "metric_series", [series_row(number, metric) for number, metric in enumerate(texts)])
-    samples = frame(spark, "metric_samples", [sample_row(number, 0, text) for number, text in enumerate(texts.values())])
+    samples = frame(spark, "metric_samples", [sample_row(n, 0, text) for n, text in enumerate(texts.values())])
     LearnedSchema(spark, str(tmp_path)).learn(samples, series, "app")
 
     schema = LearnedSchema(spark, str(tmp_path))

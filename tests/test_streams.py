@@ -47,6 +47,10 @@ def with_baselines(inputs, folder):
     return derived.BaselineDeviations(inputs.spark, folder).learn(inputs.samples, inputs.series, JOB)
 
 
+def with_learned_fields(inputs, folder):
+    return consumers.WideTable.from_history(folder, inputs.samples, inputs.series, JOB)
+
+
 JOBS = {
     "stream_decode_restart": plain(consumers.LongTable),
     "message_quarantine": plain(consumers.Quarantine),
@@ -59,7 +63,7 @@ JOBS = {
     "stream_periodic_snapshots": plain(TickSampler),
     "history_then_live_table": with_history,
     "stream_baseline_deviation": with_baselines,
-    "decode_with_history_schema": lambda it, folder: consumers.WideTable.from_history(folder, it.samples, it.series, JOB),
+    "decode_with_history_schema": with_learned_fields,
     "snapshot_publish_stream": lambda it, folder: Publisher(it.spark, folder, JOB, FolderTopic(f"{folder}/topic")),
     "stream_align_wide": lambda it, folder: TargetTable(it.spark, folder, in_job(it.series, JOB), STATUS_METRICS),
 }
@@ -134,7 +138,8 @@ def test_a_late_low_reading_withdraws_an_alert(spark, tmp_path):
 
 def test_a_learned_schema_survives_a_restart_with_other_history(spark, tmp_path):
     def start(metric, text):
-        history = frame(spark, "metric_samples", [sample_row(1, 0, text)]), frame(spark, "metric_series", [series_row(1, metric)])
+        samples, series = [sample_row(1, 0, text)], [series_row(1, metric)]
+        history = frame(spark, "metric_samples", samples), frame(spark, "metric_series", series)
         return consumers.WideTable.from_history(str(tmp_path), *history, JOB)
 
     assert start("up", "1").fields == start("other", "text").fields
@@ -148,7 +153,8 @@ def test_dead_letters_keep_their_bytes(spark, tmp_path):
 
 
 def test_samples_that_come_too_late_go_to_a_side_table(spark, tmp_path):
-    write_table(tmp_path, "metric_samples", [sample_row(1, 0, "in time", delay=600), sample_row(1, 15, "late", delay=600.001)])
+    samples = [sample_row(1, 0, "in time", delay=600), sample_row(1, 15, "late", delay=600.001)]
+    write_table(tmp_path, "metric_samples", samples)
     sampler = TickSampler(spark, f"{tmp_path}/job").catch_up(Inputs(spark, tmp_path).stream("metric_samples"))
     assert_rows(sampler.too_late.read().select("value_text"), [("late",)])
     assert_rows(sampler.finish().result(), [(1, at(tick), at(0), "in time") for tick in range(0, 300, 10)])
