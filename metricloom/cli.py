@@ -8,13 +8,14 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.functions.times import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from metricloom.operators.align import MODES
 from metricloom.operators.asof import PUBLISH_PERIOD, STALENESS
 from metricloom.operators.fields import Field, collect_fields, decode_wide
 from metricloom.operators.responses import CATALOG, INSTANT, RANGE
+from metricloom.operators.series import in_job
 from metricloom.plans import archive, export, live, publish, store, validation
 from metricloom.plans.schema import LearnedSchema
 from metricloom.queries.index import all_queries
@@ -67,10 +68,12 @@ OPTIONS = {
     "input_dir": {"required": True, "help": "the folder of input tables"},
     "output_dir": {"required": True, "help": "the folder to write to; a stream also keeps its progress there"},
     "mode": {"choices": MODES, "default": "chain", "help": "how gaps are aligned (default: chain)"},
+    "job_first": {"action": "store_true", "help": "take the job's own first series, whatever other jobs have"},
     "overwrite": {"action": "store_true", "help": "replace an existing export"},
     "end": {"type": moment, "default": "now", "help": "the last moment to export (default: now)"},
     "lookback": {"type": duration, "default": DAY, "help": "how far back to export (default: 1d)"},
     "slice_length": {"type": duration, "default": SLICE, "help": "the history per request (default: 6h)"},
+    "days": {"type": date.fromisoformat, "nargs": "+", "help": "the UTC days to export (default: all stored)"},
     "rerun": {"type": date.fromisoformat, "nargs": "*", "default": [], "help": "finished days to export again"},
     "servers": {"type": server, "nargs": "+", "required": True, "metavar": "ID=URL", "help": "monitoring servers"},
     "sink": {"required": True, "help": _BROKER},
@@ -106,20 +109,18 @@ def export_responses(spark, job, input_dir, output_dir, mode, overwrite):
 
 
 @command
-def export_store(spark, job, input_dir, output_dir, end, lookback, mode, overwrite):
+def export_store(spark, job, job_first, input_dir, output_dir, end, lookback, mode, overwrite):
     """Export stored samples as a wide CSV table per server."""
-    inputs = Inputs(spark, input_dir)
-    written = export.export_store(
-        inputs.samples, inputs.series, job, output_dir, end=end, length=lookback, mode=mode, overwrite=overwrite
-    )
+    stored = _store(spark, input_dir, job, job_first)
+    written = export.export_store(*stored, job, output_dir, end=end, length=lookback, mode=mode, overwrite=overwrite)
     print(written.folder())
 
 
 @command
-def export_daily(spark, job, input_dir, output_dir, rerun, mode):
+def export_daily(spark, job, job_first, input_dir, output_dir, days, rerun, mode):
     """Export every stored day that is not finished yet."""
-    inputs, exports = Inputs(spark, input_dir), export.DailyExports(spark, output_dir)
-    for day in exports.backfill(inputs.samples, inputs.series, job, rerun=rerun, mode=mode):
+    exports = export.DailyExports(spark, output_dir)
+    for day in exports.backfill(*_store(spark, input_dir, job, job_first), job, days=days, rerun=rerun, mode=mode):
         print(day, exports.of_day(day).folder())
 
 
@@ -141,10 +142,10 @@ def publish_responses(spark, job, input_dir, sink, topic, shared_partitions, rep
 
 
 @command
-def publish_store(spark, job, input_dir, sink, topic, shared_partitions, period, staleness):
+def publish_store(spark, job, job_first, input_dir, sink, topic, shared_partitions, period, staleness):
     """Replay stored samples as periodic snapshots."""
-    inputs, target = Inputs(spark, input_dir), _topic(sink, topic, shared_partitions)
-    publish.replay_store(inputs.samples, inputs.series, job, target, period=period, staleness=staleness)
+    stored, target = _store(spark, input_dir, job, job_first), _topic(sink, topic, shared_partitions)
+    publish.replay_store(*stored, job, target, period=period, staleness=staleness)
 
 
 @command
@@ -279,6 +280,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(str(refusal)) from None
 
 
+def _store(spark: SparkSession, folder: str, job: str, job_first: bool) -> tuple[DataFrame, DataFrame]:
+    """The samples, and the series among which a metric's first is chosen."""
+    inputs = Inputs(spark, folder)
+    return inputs.samples, in_job(inputs.series, job) if job_first else inputs.series
+
+
 def _servers(spark: SparkSession, addresses: Sequence[tuple[int, str]]) -> Servers:
     return Servers(spark.createDataFrame(addresses, "server_id bigint, address string"))
 

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.models.kernels import GAIN_DECIMALS, cut_segment
-from metricloom.operators.ordered import running_totals, with_previous
+from metricloom.operators.ordered import BLOCK, running_totals, with_previous
 from metricloom.operators.rates import MAX_STEP
 from metricloom.session import materialize
 
 # A weight this small no longer shows in a double.
 NEGLIGIBLE = 1e-30
 # The most values that one task is given to cut on its own.
-TASK_VALUES = 250_000
+TASK_VALUES = 4_000_000
 
 _SEGMENT = ["series_id", "segment"]
 _SEGMENT_SCHEMA = (
@@ -55,7 +55,9 @@ def smooth(values: DataFrame, alpha: float = 0.2, spike: float = 0.25, max_gap:
     ends = pieces.groupBy("series_id", "block", "piece").agg(
         F.struct(F.max_by("own", "ts").alias("own"), (decay * F.min("inherited_share")).alias("share")).alias("end")
     )
-    earlier = F.collect_list("end").over(Window.partitionBy("series_id").orderBy("piece").rowsBetween(-memory, -1))
+    # A block without a fresh start holds a value every max_gap, so this many pieces span the memory.
+    reach = math.ceil(memory / max(1, BLOCK // max_gap)) + 1
+    earlier = F.collect_list("end").over(Window.partitionBy("series_id").orderBy("piece").rowsBetween(-reach, -1))
     inherited = ends.withColumn("earlier", earlier).select(
         "series_id",
         "block",

@@ -7,23 +7,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.times import MINUTE, millis_between, ms, period_index
+from metricloom.functions.times import MINUTE, period_index
 from metricloom.functions.values import is_counter, spread_of
 from metricloom.metrics import PROCESS_START, UP
+from metricloom.operators.ordered import in_blocks, trailing_mean
 from metricloom.operators.rates import counter_steps
 from metricloom.operators.series import TARGET, finite_samples, of_targets
 from metricloom.reports.health import outages
 from metricloom.session import materialize
 
 _OUTAGE = [*TARGET, "down_from"]
+_SUSPECT = [*TARGET, "metric"]
+_EVIDENCE = ("usual_mean", "mean_before", "shift")
 
 
 def rank_causes(samples: DataFrame, series: DataFrame, lead_up: timedelta = 2 * MINUTE) -> DataFrame:
     """For each outage, the target's metrics by how far they stood from their norm in the ``lead_up``.
 
-    ``shift`` is the distance of the lead-up's mean from the series' overall mean, in the series'
-    standard deviations; counters are judged by their rate. ``agreement`` says how consistently the
-    metric shifts the same way before the fleet's outages, from 0 to 1. ``score`` is the size of the
+    ``shift`` is the mean distance of the lead-up's values from their series' overall mean, in the
+    series' standard deviations; counters are judged by their rate. ``agreement`` says how consistently
+    the metric shifts the same way before the fleet's outages, from 0 to 1. ``score`` is the size of the
     shift weighted by that agreement, so a metric that merely happened to be odd ranks below one that is
     odd before most outages. Metrics that never vary, or have no value in the lead-up, are not listed.
     """
@@ -31,46 +34,44 @@ def rank_causes(samples: DataFrame, series: DataFrame, lead_up: timedelta = 2 *
     suspects = of_targets(series).where(~F.col("metric").isin(UP, PROCESS_START))
     suspects = suspects.join(episodes, list(TARGET), "left_semi")
     signals = materialize(_signals(samples, suspects), "signals")
-
-    norms = signals.groupBy("series_id").agg(F.avg("value").alias("usual_mean"), spread_of("value").alias("spread"))
-    # Equal blocks of time keep a sample from meeting any outage but those right after it.
-    block = period_index("down_from", lead_up)
-    nearby = episodes.withColumn("block", F.explode(F.array(block - 1, block)))
-    before = (
-        signals.withColumn("block", period_index("ts", lead_up))
-        .join(nearby, [*TARGET, "block"])
-        .where(millis_between("ts", "down_from").between(1, ms(lead_up)))
-        .groupBy(*_OUTAGE, "metric", "series_id")
-        .agg(F.avg("value").alias("mean_before"))
-    )
-    shifts = before.join(norms.where(F.col("spread") > 0), "series_id").withColumn(
-        "shift", (F.col("mean_before") - F.col("usual_mean")) / F.col("spread")
-    )
-    strongest = F.max(F.struct(F.abs("shift"), "series_id", "usual_mean", "mean_before", "shift")).alias("lead")
-    leads = shifts.groupBy(*_OUTAGE, "metric").agg(strongest)
-    leads = leads.select(*_OUTAGE, "metric", "lead.series_id", "lead.usual_mean", "lead.mean_before", "lead.shift")
+    questions = episodes.join(suspects.select(*_SUSPECT).distinct(), list(TARGET))
+    leads = materialize(_lead_ups(_deviations(signals, episodes, lead_up), questions, lead_up), "leads")
 
     # The added 1 keeps a metric that was seen before few outages from looking consistent.
     fleet = leads.groupBy("metric").agg((F.abs(F.sum("shift")) / (F.sum(F.abs("shift")) + 1)).alias("agreement"))
     scored = leads.join(fleet, "metric").withColumn("score", F.abs("shift") * F.col("agreement"))
     place = F.row_number().over(Window.partitionBy(*_OUTAGE).orderBy(F.desc("score"), "metric"))
-    return scored.select(
-        *_OUTAGE,
-        place.alias("place"),
-        "metric",
-        "series_id",
-        "usual_mean",
-        "mean_before",
-        "shift",
-        "agreement",
-        "score",
-    )
+    return scored.select(*_OUTAGE, place.alias("place"), "metric", *_EVIDENCE, "agreement", "score")
 
 
 def _signals(samples: DataFrame, series: DataFrame) -> DataFrame:
     """Gauges as they are, and counters as their rate per second."""
     counts = is_counter(F.col("metric"))
-    gauges = finite_samples(samples, series.where(~counts), *TARGET, "metric")
-    steps = counter_steps(finite_samples(samples, series.where(counts), *TARGET, "metric"), ["series_id"])
+    gauges = finite_samples(samples, series.where(~counts), *_SUSPECT)
+    steps = counter_steps(finite_samples(samples, series.where(counts), *_SUSPECT), ["series_id"])
     rates = steps.withColumn("value", F.col("increase") * 1000 / F.col("step_ms"))
     return gauges.unionByName(rates.select(*gauges.columns))
+
+
+def _deviations(signals: DataFrame, episodes: DataFrame, lead_up: timedelta) -> DataFrame:
+    """The values shortly before any outage of their target, each against its series' norm."""
+    norms = signals.groupBy("series_id").agg(F.avg("value").alias("usual_mean"), spread_of("value").alias("spread"))
+    period = period_index("down_from", lead_up)
+    periods = episodes.select(*TARGET, F.explode(F.array(period - 1, period)).alias("period")).distinct()
+    nearby = signals.withColumn("period", period_index("ts", lead_up)).join(periods, periods.columns, "left_semi")
+    return nearby.join(norms.where(F.col("spread") > 0), "series_id").select(
+        *_SUSPECT,
+        "ts",
+        "usual_mean",
+        F.col("value").alias("mean_before"),
+        ((F.col("value") - F.col("usual_mean")) / F.col("spread")).alias("shift"),
+    )
+
+
+def _lead_ups(deviations: DataFrame, questions: DataFrame, lead_up: timedelta) -> DataFrame:
+    """The means over each outage's lead-up. The outages are sorted in among the values, not joined to them."""
+    asked = questions.withColumn("ts", F.timestamp_millis(F.unix_millis("down_from") - 1))
+    both = in_blocks(asked.unionByName(deviations, allowMissingColumns=True), before=lead_up)
+    means = both.withColumns({name: trailing_mean(F.col(name), _SUSPECT, lead_up) for name in _EVIDENCE})
+    answered = means.where(F.col("is_own") & F.col("down_from").isNotNull() & F.col("shift").isNotNull())
+    return answered.select(*_OUTAGE, "metric", *_EVIDENCE)

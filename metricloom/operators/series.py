@@ -70,14 +70,13 @@ def first_series(series: DataFrame, by: Sequence[str] = ("server_id", "metric"))
     return series.groupBy(*by).agg(F.min("series_id").alias("series_id"), F.min_by("job", "series_id").alias("job"))
 
 
-def exported_series(series: DataFrame, samples: DataFrame, job: str, job_first: bool = False) -> DataFrame:
-    """The one series per server and metric that stands for the job.
+def exported_series(series: DataFrame, samples: DataFrame, job: str) -> DataFrame:
+    """The one series per server and metric that stands for the job. Reserved names are still included.
 
-    By default a metric's first series is taken and the metric is dropped if that belongs to another
-    job. With ``job_first`` the job's own first series is taken. Reserved names are still included.
+    A metric's first series is taken, and the metric is dropped if that belongs to another job. To get
+    the job's own first series instead, pass only the series that are :func:`in_job`.
     """
-    candidates = with_samples(in_job(series, job) if job_first else series, samples)
-    return in_job(first_series(candidates), job)
+    return in_job(first_series(with_samples(series, samples)), job)
 
 
 def described(samples: DataFrame, series: DataFrame, *columns: str) -> DataFrame:

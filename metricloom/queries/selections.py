@@ -72,7 +72,8 @@ def align_wide_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview metrics from the job's own first series, at the times of its scrape results."""
     inputs = open_inputs(spark, data_dir)
     samples = last_day(inputs)
-    chosen = select.exported_series(select.of_metrics(inputs.series, *OVERVIEW_METRICS), samples, JOB, job_first=True)
+    own = select.in_job(select.of_metrics(inputs.series, *OVERVIEW_METRICS), JOB)
+    chosen = select.exported_series(own, samples, JOB)
     cells = select.described(samples, chosen, "server_id", "metric")
     return anchored(side_by_side(cells, ["server_id"], OVERVIEW_METRICS, F.col("value_text")), UP)
 

@@ -6,6 +6,7 @@ readings AS (
            max(num) FILTER (metric = 'jvm_heap_limit_bytes') AS cap
     FROM cells GROUP BY server_id, job, instance, ts HAVING used IS NOT NULL AND cap > 0
     QUALIFY ts = max(ts) OVER (PARTITION BY server_id, job, instance, date_trunc('minute', ts)))
-SELECT job, date_trunc('minute', ts) AS minute_start, count(*) AS n_targets, sum(used) AS used_bytes, sum(cap) AS limit_bytes,
+SELECT job, date_trunc('minute', ts) AS minute_start, count(*) AS n_targets, sum(used) AS used_bytes,
+       sum(cap) AS limit_bytes,
        sum(used) / sum(cap) AS used_ratio, count(*) FILTER (used / cap > 0.8) AS n_near_full
 FROM readings GROUP BY ALL

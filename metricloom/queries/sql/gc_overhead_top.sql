@@ -8,6 +8,7 @@ days AS (
            sum(greatest(epoch_ms(ts) - epoch_ms(greatest(old_ts, covered_until)), 0)) / 1000 AS covered_s
     FROM steps GROUP BY ALL)
 SELECT sample_day,
-       CAST(row_number() OVER (PARTITION BY sample_day ORDER BY pause_s / covered_s DESC, server_id, instance) AS INT) AS place,
+       CAST(row_number() OVER (PARTITION BY sample_day ORDER BY pause_s / covered_s DESC, server_id,
+       instance) AS INT) AS place,
        server_id, instance, pause_s / covered_s AS overhead, pause_s
 FROM days QUALIFY place <= 10

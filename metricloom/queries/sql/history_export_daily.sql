@@ -6,7 +6,8 @@ cells AS (
     FROM firsts WHERE job = 'app' AND metric NOT IN ('time', 'timestamp')),
 columns AS (SELECT DISTINCT server_id, export_day, metric, column_no FROM cells),
 times AS (
-    SELECT server_id, export_day, ts FROM cells QUALIFY column_no = max(column_no) OVER (PARTITION BY export_day, server_id)),
+    SELECT server_id, export_day, ts FROM cells
+    QUALIFY column_no = max(column_no) OVER (PARTITION BY export_day, server_id)),
 grid AS (
     SELECT server_id, export_day, ts, metric, column_no,
            CASE WHEN bool_and(value_text IS NOT NULL) OVER (PARTITION BY server_id, ts ORDER BY column_no DESC)

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, nullif(epoch_ms(snapshot_ts) - epoch_ms(lag(snapshot_ts) OVER (PARTITION BY server_id ORDER BY snapshot_ts)), 0) AS gap
+    SELECT *, nullif(epoch_ms(snapshot_ts) - epoch_ms(lag(snapshot_ts)
+               OVER (PARTITION BY server_id ORDER BY snapshot_ts)), 0) AS gap
     FROM snapshots)
 SELECT server_id, count(*) AS n_snapshots, count(DISTINCT snapshot_ts) AS n_times,
        (list(gap ORDER BY gap) FILTER (gap IS NOT NULL))[(count(gap) + 1) // 2] AS median_interval_ms,

@@ -1,10 +1,12 @@
 WITH stored_labels AS (
     SELECT series_id, label.label_name AS name, label.label_value AS value
     FROM (SELECT series_id, unnest(list_concat(other_labels, [{label_name: 'job', label_value: job},
-                                                              {label_name: 'instance', label_value: instance}])) AS label
+                                                              {label_name: 'instance', label_value: instance}]))
+                                                                  AS label
           FROM metric_series)),
 stored_identity AS (
-    SELECT series_id, coalesce(string_agg(name || '=' || value, ',' ORDER BY name, value) FILTER (name <> '__name__'), '') AS label_text
+    SELECT series_id, coalesce(string_agg(name || '=' || value, ',' ORDER BY name, value) FILTER (name <> '__name__'),
+           '') AS label_text
     FROM stored_labels GROUP BY series_id),
 fetched_labels AS (
     SELECT response_id, place AS series_pos, unnest(json_keys(entry, '$.metric')) AS name,
@@ -12,7 +14,8 @@ fetched_labels AS (
     FROM listed WHERE kind = 'range' AND is_used),
 fetched_identity AS (
     SELECT response_id, series_pos,
-           coalesce(string_agg(name || '=' || value, ',' ORDER BY name, value) FILTER (name <> '__name__'), '') AS label_text
+           coalesce(string_agg(name || '=' || value, ',' ORDER BY name, value) FILTER (name <> '__name__'),
+           '') AS label_text
     FROM fetched_labels GROUP BY response_id, series_pos),
 old_rows AS (
     SELECT server_id, metric, label_text, ts, arg_max(value_text, series_id) AS old_text

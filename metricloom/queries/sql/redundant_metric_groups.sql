@@ -6,4 +6,5 @@ reached AS (
     UNION
     SELECT r.server_id, r.instance, r.metric, l.other
     FROM reached r JOIN links l ON l.server_id = r.server_id AND l.instance = r.instance AND l.metric = r.member)
-SELECT server_id, instance, metric, min(member) AS representative, CAST(count(*) AS INT) AS group_size FROM reached GROUP BY ALL
+SELECT server_id, instance, metric, min(member) AS representative, CAST(count(*) AS INT) AS group_size FROM reached
+GROUP BY ALL

@@ -4,7 +4,8 @@ WITH gauges AS (
 SELECT series_id, ts AS grid_ts, server_id, metric, num AS value_num, CAST(0 AS BIGINT) AS span_ms
 FROM gauges WHERE epoch_ms(ts) % 15000 = 0
 UNION ALL
-SELECT series_id, grid_ts, server_id, metric, num + (next_num - num) * ((epoch_ms(grid_ts) - epoch_ms(ts)) / span_ms), span_ms
+SELECT series_id, grid_ts, server_id, metric, num + (next_num - num) * ((epoch_ms(grid_ts) - epoch_ms(ts)) / span_ms),
+       span_ms
 FROM (SELECT *, unnest(range(time_bucket(INTERVAL 15 SECOND, ts), next_ts, INTERVAL 15 SECOND)) AS grid_ts
       FROM gauges WHERE span_ms <= 300000)
 WHERE grid_ts > ts

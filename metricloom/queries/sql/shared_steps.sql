@@ -3,7 +3,8 @@ WITH RECURSIVE
 raw_samples AS (
     SELECT series_id, server_id, make_timestamp(epoch_us(ts)) AS ts, value_text,
            make_timestamp(epoch_us(received_at)) AS received_at, count(*) AS n_copies,
-           CASE WHEN regexp_full_match(value_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(value_text AS DOUBLE))
+           CASE WHEN regexp_full_match(value_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                 AND isfinite(TRY_CAST(value_text AS DOUBLE))
                 THEN TRY_CAST(value_text AS DOUBLE) END AS num
     FROM metric_samples GROUP BY series_id, server_id, ts, value_text, received_at),
 samples AS (
@@ -61,7 +62,8 @@ responses AS (
                 SELECT 'instant' AS kind, response_id, server_id, http_status, body, metric,
                        make_timestamp(epoch_us(tick)) AS tick FROM instant_responses))),
 readable AS (
-    SELECT * EXCLUDE (body, list), response_id = max(response_id) OVER (PARTITION BY kind, server_id, metric, tick) AS is_used
+    SELECT * EXCLUDE (body, list),
+           response_id = max(response_id) OVER (PARTITION BY kind, server_id, metric, tick) AS is_used
     FROM responses WHERE entries IS NOT NULL),
 listed AS (
     SELECT * EXCLUDE (entries), unnest(entries) AS entry, CAST(generate_subscripts(entries, 1) - 1 AS INT) AS place
@@ -69,12 +71,17 @@ listed AS (
 catalog AS (
     SELECT server_id, entry ->> '$' AS metric, place + 1 AS catalog_pos FROM listed WHERE kind = 'catalog' AND is_used),
 fetched AS (
-    SELECT * EXCLUDE (pair), make_timestamp(CAST(TRY_CAST(pair ->> '$[0]' AS DECIMAL(18, 3)) * 1000 AS BIGINT) * 1000) AS ts,
-           pair ->> '$[1]' AS value_text, CASE WHEN regexp_full_match(value_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(value_text AS DOUBLE))
+    SELECT * EXCLUDE (pair),
+           epoch_ms(CAST(TRY_CAST(pair ->> '$[0]' AS DECIMAL(18, 3)) * 1000 AS BIGINT)) AS ts,
+           pair ->> '$[1]' AS value_text,
+           CASE WHEN regexp_full_match(value_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                 AND isfinite(TRY_CAST(value_text AS DOUBLE))
                 THEN TRY_CAST(value_text AS DOUBLE) END AS num
-    FROM (SELECT kind, response_id, server_id, metric, tick, is_used, place AS series_pos, entry -> '$.metric' AS labels,
+    FROM (SELECT kind, response_id, server_id, metric, tick, is_used, place AS series_pos,
+                 entry -> '$.metric' AS labels,
                  entry ->> '$.metric.job' AS job, entry ->> '$.metric.instance' AS instance,
-                 unnest(CASE WHEN kind = 'range' THEN json_extract(entry, '$.values[*]') ELSE [entry -> '$.value'] END) AS pair
+                 unnest(CASE WHEN kind = 'range' THEN json_extract(entry, '$.values[*]')
+                     ELSE [entry -> '$.value'] END) AS pair
           FROM listed WHERE kind <> 'catalog')),
 accepted AS (
     FROM fetched WHERE is_used AND series_pos = 0 AND job = 'app' AND metric NOT IN ('time', 'timestamp')),
@@ -89,7 +96,8 @@ polled_snapshots AS (
 
 messages AS (
     SELECT *, CASE WHEN json_type(object, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                   THEN make_timestamp(CAST(TRY_CAST(object ->> '$.timestamp' AS DECIMAL(18, 3)) * 1000 AS BIGINT) * 1000) END AS snapshot_ts,
+                   THEN epoch_ms(CAST(TRY_CAST(object ->> '$.timestamp' AS DECIMAL(18, 3)) * 1000 AS BIGINT))
+              END AS snapshot_ts,
            CAST(len(json_keys(object)) AS INT) AS n_keys,
            CASE WHEN snapshot_ts IS NOT NULL THEN NULL
                 WHEN coalesce(octet_length(payload), 0) = 0 THEN 'no_payload'
@@ -105,7 +113,8 @@ snapshots AS (
     SELECT *, row_number() OVER (PARTITION BY server_id, snapshot_ts ORDER BY partition_no, msg_offset) = 1 AS is_first
     FROM messages WHERE snapshot_ts IS NOT NULL),
 message_values AS (
-    SELECT *, CASE WHEN regexp_full_match(value_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(value_text AS DOUBLE))
+    SELECT *, CASE WHEN regexp_full_match(value_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                 AND isfinite(TRY_CAST(value_text AS DOUBLE))
                 THEN TRY_CAST(value_text AS DOUBLE) END AS num,
            CASE WHEN regexp_full_match(value_text, '-?[0-9]+') THEN TRY_CAST(value_text AS BIGINT) END AS whole
     FROM (SELECT server_id, partition_no, msg_offset, broker_ts, snapshot_ts,
@@ -119,7 +128,8 @@ first_numbers AS (
 
 export_cells AS (
     SELECT * FROM (
-        SELECT export_id, file_name, line_no, server_id, run_at, make_timestamp(CAST(TRY_CAST(fields[1] AS DECIMAL(18, 3)) * 1000 AS BIGINT) * 1000) AS ts,
+        SELECT export_id, file_name, line_no, server_id, run_at,
+               epoch_ms(CAST(TRY_CAST(fields[1] AS DECIMAL(18, 3)) * 1000 AS BIGINT)) AS ts,
                CAST(generate_subscripts(column_names, 1) AS INT) AS column_no, unnest(column_names) AS metric,
                unnest(fields[2:]) AS value_text
         FROM (SELECT DISTINCT *, string_split(regexp_replace(line_text, '\r$', ''), ',') AS fields FROM export_lines)

@@ -1,6 +1,8 @@
 WITH RECURSIVE loads AS (
-    SELECT series_id, ts, num, row_number() OVER w AS n, coalesce(ts - lag(ts) OVER w > INTERVAL 5 MINUTE, true) AS afresh
-    FROM samples WHERE metric = 'java_os_cpu_load' AND num IS NOT NULL WINDOW w AS (PARTITION BY series_id ORDER BY ts)),
+    SELECT series_id, ts, num, row_number() OVER w AS n,
+           coalesce(ts - lag(ts) OVER w > INTERVAL 5 MINUTE, true) AS afresh
+    FROM samples WHERE metric = 'java_os_cpu_load' AND num IS NOT NULL
+    WINDOW w AS (PARTITION BY series_id ORDER BY ts)),
 levels AS (
     SELECT series_id, n, ts, num, num AS smoothed, false AS is_spike FROM loads WHERE afresh
     UNION ALL

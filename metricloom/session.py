@@ -32,6 +32,8 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # An export has a folder per server, and listing one is far less work than starting a task.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # A response body can be half a megabyte, and the default batch of 4,096 of them would not fit.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -66,6 +66,15 @@ def test_export_takes_job_end_and_lookback_and_refuses_to_overwrite(spark, tiny,
         run(line)
 
 
+def test_job_first_rescues_a_metric_that_another_job_shadows(spark, tmp_path):
+    series = [series_row(1, "heap", "other"), series_row(2, "heap"), series_row(3, "up")]
+    samples = [sample_row(number, 0, number) for number in (1, 2, 3)]
+    folder = write_tables(tmp_path / "in", {"metric_samples": samples, "metric_series": series})
+    for name, flag, cells in [("plain", "", ["3"]), ("own", "--job-first", ["2", "3"])]:
+        run(f"export-store --job app {flag} --input-dir {folder} --output-dir {tmp_path}/{name} --end 2025-03-02")
+        assert_rows(CsvExport(spark, f"{tmp_path}/{name}").rows(), [(1, at(0), cells)])
+
+
 def test_publish_learn_and_decode(spark, tiny, tmp_path, capsys):
     run(f"publish-store --job shop --input-dir {tiny} --sink {tmp_path}/bus --topic t --period 20s --staleness 20s")
     run(f"learn-schema --job shop --input-dir {tiny} --output-dir {tmp_path}/schema")

@@ -94,8 +94,8 @@ def test_level_segments_are_the_same_in_one_task_and_across_the_cluster(spark, t
 
 def test_smoothing_in_pieces_equals_the_recurrence(spark):
     rng, seconds, level, rows, expected = random.Random(4), 0, None, [], []
-    for _ in range(3000):
-        step, value = rng.choices([0.5, 15, 300, 300.001], [900, 90, 9, 1])[0], rng.random()
+    for step in [*rng.choices([0.5, 15, 300, 300.001], [900, 90, 9, 1], k=3000), *[300] * 500]:
+        value = rng.random()
         seconds, level = seconds + step, None if step > 300 else level
         is_spike = level is not None and value - level > 0.25
         level = value if level is None else 0.2 * value + 0.8 * level
