@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import re
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
@@ -20,6 +21,7 @@ from metricloom.plans import archive, export, live, publish, store, validation
 from metricloom.plans.schema import LearnedSchema
 from metricloom.queries.index import all_queries
 from metricloom.session import build_session
+from metricloom.sources.csv_export import CsvExport
 from metricloom.sources.inputs import Inputs
 from metricloom.sources.servers import SLICE, Servers
 from metricloom.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
@@ -105,7 +107,7 @@ def export_responses(spark, job, input_dir, output_dir, mode, overwrite):
     written = export.export_responses(
         inputs.catalog_responses, inputs.range_responses, job, output_dir, mode=mode, overwrite=overwrite
     )
-    print(written.folder())
+    _announce(written)
 
 
 @command
@@ -129,7 +131,7 @@ def export_live(spark, job, servers, output_dir, end, lookback, slice_length, mo
     """Fetch history from running servers and export it."""
     window = {"end": end, "length": lookback, "slice_length": slice_length}
     written = live.export_live(_servers(spark, servers), job, output_dir, **window, mode=mode, overwrite=overwrite)
-    print(written.folder())
+    _announce(written)
 
 
 @command
@@ -280,6 +282,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(str(refusal)) from None
 
 
+def _announce(written: CsvExport) -> None:
+    print(written.folder())
+    if n_unreadable := written.report("unreadable").count():
+        print(f"unreadable responses: {n_unreadable}, listed in reports/unreadable", file=sys.stderr)
+
+
 def _store(spark: SparkSession, folder: str, job: str, job_first: bool) -> tuple[DataFrame, DataFrame]:
     """The samples, and the series among which a metric's first is chosen."""
     inputs = Inputs(spark, folder)

@@ -88,6 +88,11 @@ class Table:
             entry.update(batch_id=batch_id, batch=written)
         return self._scan(self.log.commit(entry, state), written)
 
+    def compact(self, days: Collection[date] | None = None) -> None:
+        """Rewrite these days (default: all) in one piece each, so that reading them needs no merge."""
+        rows = self.read(days)
+        self.replace(rows if self.sort_by else rows.hint("rebalance", *([self.day] if self.day else [])))
+
     def unused_folders(self) -> list[str]:
         """Superseded or unfinished data, which can go once no job reads or writes the table."""
         state = self.log.latest() or {}

@@ -33,7 +33,7 @@ def print_stream(rows: DataFrame, checkpoint: str, every: timedelta | None = Non
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"Batch {batch_id}")
-        batch.show(n_rows)
+        batch.show(n_rows, truncate=40)
 
     return start_query(rows.writeStream.foreachBatch(show), checkpoint, every)
 

@@ -75,6 +75,11 @@ def test_job_first_rescues_a_metric_that_another_job_shadows(spark, tmp_path):
         assert_rows(CsvExport(spark, f"{tmp_path}/{name}").rows(), [(1, at(0), cells)])
 
 
+def test_an_unreachable_server_is_not_passed_over_in_silence(tmp_path, capsys):
+    run(f"export-live --job app --servers 1=unknown://nowhere.test --output-dir {tmp_path}")
+    assert "unreadable responses: 1" in capsys.readouterr().err
+
+
 def test_publish_learn_and_decode(spark, tiny, tmp_path, capsys):
     run(f"publish-store --job shop --input-dir {tiny} --sink {tmp_path}/bus --topic t --period 20s --staleness 20s")
     run(f"learn-schema --job shop --input-dir {tiny} --output-dir {tmp_path}/schema")

@@ -41,6 +41,17 @@ def test_upserts_merge_and_a_replayed_batch_changes_nothing(spark, tmp_path):
         table.upsert(batch, 0)
 
 
+def test_compacting_keeps_the_rows_and_the_last_batch(spark, tmp_path):
+    table = Table(spark, str(tmp_path), day="day", merge=add_up)
+    batch = frame(spark, ROWS, [("a", MONDAY, 1), ("b", TUESDAY, 1)])
+    table.upsert(batch, 0)
+    table.upsert(batch, 1)
+    table.compact([MONDAY])
+    table.upsert(batch, 1)
+    assert len(table.read([MONDAY]).inputFiles()) == 1
+    assert_rows(table.read(), [("a", MONDAY, 2), ("b", TUESDAY, 2)])
+
+
 def test_a_write_that_dies_leaves_the_table_as_it_was(spark, tmp_path):
     table, rows = Table(spark, str(tmp_path)), frame(spark, ROWS, [("a", MONDAY, 1)])
     table.replace(rows)
