@@ -34,7 +34,7 @@ def name_columns(lines: DataFrame, runs: DataFrame, learn_before: datetime) -> D
     )
     columns = materialize(columns, "columns").withColumn("clue", F.explode("clues"))
 
-    model = _learn(columns.where(F.col("is_learning") & F.col("true_name").isNotNull()))
+    model = materialize(_learn(columns.where(F.col("is_learning") & F.col("true_name").isNotNull())), "clues")
     column = ["export_id", "column_no", "true_name"]
     votes = columns.where(~F.col("is_learning")).join(model, "clue", "left").groupBy(*column, "name")
     votes = votes.agg(F.round(F.sum("weight"), 9).alias("support"))

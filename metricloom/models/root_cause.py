@@ -59,7 +59,7 @@ def _deviations(signals: DataFrame, episodes: DataFrame, lead_up: timedelta) ->
     period = period_index("down_from", lead_up)
     periods = episodes.select(*TARGET, F.explode(F.array(period - 1, period)).alias("period")).distinct()
     nearby = signals.withColumn("period", period_index("ts", lead_up)).join(periods, periods.columns, "left_semi")
-    return nearby.join(norms.where(F.col("spread") > 0), "series_id").select(
+    return nearby.join(materialize(norms.where(F.col("spread") > 0), "norms"), "series_id").select(
         *_SUSPECT,
         "ts",
         "usual_mean",

@@ -76,5 +76,6 @@ def anomaly_scores(messages: DataFrame, threshold: float = 16.0, min_points: int
     x, y, z = ((F.col(axis) - F.col(f"mean_{axis}")) / F.col(f"spread_{axis}") for axis in metrics)
     squares = (1 - yz * yz) * x * x + (1 - xz * xz) * y * y + (1 - xy * xy) * z * z
     products = (xz * yz - xy) * x * y + (xy * yz - xz) * x * z + (xy * xz - yz) * y * z
-    scored = points.join(models, "server_id").withColumn("score", (squares + 2 * products) / F.col("determinant"))
+    scored = points.join(materialize(models, "models"), "server_id")
+    scored = scored.withColumn("score", (squares + 2 * products) / F.col("determinant"))
     return scored.select(*SNAPSHOT_ID, "score", (F.col("score") > threshold).alias("is_anomaly"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.values import finite, quoted
 from metricloom.operators.series import TARGET, described, of_metrics
+from metricloom.session import materialize
 
 MODES = ("chain", "anchor", "outer")
 
@@ -68,7 +69,7 @@ def chain_outcomes(cells: DataFrame) -> DataFrame:
 def name_cells(rows: DataFrame, columns: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Turn the lists of :func:`align` into a column per metric, null where a server lacks one."""
     places = [F.max(F.when(F.col("metric") == metric, F.col("column_no") - 1)) for metric in metrics]
-    layout = columns.groupBy("server_id").agg(F.array(*places).alias("places"))
+    layout = materialize(columns.groupBy("server_id").agg(F.array(*places).alias("places")), "layout")
     named = (F.get("cells", F.col("places")[index]).alias(metric) for index, metric in enumerate(metrics))
     return rows.join(layout, "server_id").select("server_id", "ts", *named)
 

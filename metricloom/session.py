@@ -79,7 +79,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage in a way that survives lost executors. It also gives the optimizer a
-    measured size, so the result is broadcast in later joins only if it really is small.
+    measured size, so the result is broadcast in later joins only if it really is small. If it is not,
+    Spark can split a hot key in a join with it, which it cannot in a join with an aggregate on that key.
     """
     return _write_and_read(rows, work_folder(rows.sparkSession, purpose))
 

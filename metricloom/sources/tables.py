@@ -82,7 +82,8 @@ class Table:
             if batch_id < last_id:
                 raise ValueError(f"{self.path} already holds batch {last_id}, so batch {batch_id} is out of turn")
             return self._scan(state, state["batch"])
-        pieces, written = self._folded(state) if state else [], self._write(rows)
+        pieces = self._folded(state) if state else []
+        written = self._write(rows)
         entry = {**(state or {}), "schema": rows.schema.jsonValue(), "pieces": pieces + written}
         if batch_id is not None:
             entry.update(batch_id=batch_id, batch=written)
@@ -91,7 +92,7 @@ class Table:
     def compact(self, days: Collection[date] | None = None) -> None:
         """Rewrite these days (default: all) in one piece each, so that reading them needs no merge."""
         rows = self.read(days)
-        self.replace(rows if self.sort_by else rows.hint("rebalance", *([self.day] if self.day else [])))
+        self.replace(rows if self.sort_by else self._clustered(rows))
 
     def unused_folders(self) -> list[str]:
         """Superseded or unfinished data, which can go once no job reads or writes the table."""
@@ -106,16 +107,15 @@ class Table:
             while len(pieces) >= FOLD_WIDTH and len({piece["level"] for piece in pieces[-FOLD_WIDTH:]}) == 1:
                 pieces, tail = pieces[:-FOLD_WIDTH], pieces[-FOLD_WIDTH:]
                 rows = self._scan(state, tail)
-                rows = self.merge(rows) if self.merge else rows
-                rows = self._clustered(rows) if self.sort_by else rows.hint("rebalance")
-                pieces += self._write(rows, tail[0]["level"] + 1)
+                pieces += self._write(self._clustered(self.merge(rows) if self.merge else rows), tail[0]["level"] + 1)
             result += pieces
         return result
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each day into sorted files of the advised size; a large day is split over many tasks."""
+        """Gather each day into files of the advised size; a large day is split over many tasks."""
         split = [self.day] if self.day else []
-        return rows.hint("rebalance", *split).sortWithinPartitions(*split, *self.sort_by)
+        rows = rows.hint("rebalance", *split)
+        return rows.sortWithinPartitions(*split, *self.sort_by) if self.sort_by else rows
 
     def _write(self, rows: DataFrame, level: int = 0) -> list[dict]:
         folder = self.log.new_folder()

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from metricloom.operators.align import align, side_by_side
+from metricloom.metrics import CPU_LOAD, HEAP_USED, THREADS
+from metricloom.models.trends import anomaly_scores
+from metricloom.operators.align import align, name_cells, side_by_side
 from metricloom.operators.asof import values_on_ticks
 from metricloom.operators.rates import interpolate
 from metricloom.operators.series import TARGET, described, finite_samples
@@ -21,6 +23,26 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_spread(result):
+    # The digest keeps the optimizer from pruning the columns, and with them the work.
+    tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max(F.hash(*result.columns)))
+    sizes = [task["count"] for task in tasks.collect()]
+    assert max(sizes) < 2 * sum(sizes) / N_PARTITIONS
+
+
+def scored_snapshots(rows):
+    values = (F.hash("id", F.lit(name)).cast("string").alias(name) for name in (CPU_LOAD, HEAP_USED, THREADS))
+    payload = F.to_json(F.struct(F.col("id").alias("timestamp"), *values))
+    envelope = {"partition_no": F.lit(0), "msg_offset": F.col("id"), "broker_ts": F.now()}
+    return anomaly_scores(rows.withColumns({**envelope, "payload": payload.cast("binary")}))
+
+
+def named_cells(rows):
+    cells = rows.select("server_id", F.timestamp_seconds("id").alias("ts"), F.array(F.xxhash64("id")).alias("cells"))
+    columns = rows.select("server_id", F.lit("m").alias("metric"), F.lit(1).alias("column_no")).distinct()
+    return name_cells(materialize(cells, "cells"), materialize(columns, "columns"), ["m"])
+
+
 @pytest.fixture
 def cluster(spark):
     """A session that treats small tables as a cluster treats large ones."""
@@ -102,6 +124,10 @@ def test_a_series_with_a_third_of_all_rows_is_spread_over_the_tasks(cluster, ope
         row.cast("string").alias("instance"),
         F.lit("m").alias("metric"),
     )
-    result = operator(materialize(samples, "samples"), materialize(series, "series"))
-    sizes = [task["count"] for task in result.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 2 * sum(sizes) / N_PARTITIONS
+    assert_spread(operator(materialize(samples, "samples"), materialize(series, "series")))
+
+
+@pytest.mark.parametrize("operator", [scored_snapshots, named_cells])
+def test_a_server_with_a_third_of_all_rows_is_spread_over_the_tasks(cluster, operator):
+    rows, row = cluster.range(N_ROWS, numPartitions=N_PARTITIONS), F.col("id")
+    assert_spread(operator(rows.withColumn("server_id", F.when(row % 3 == 0, 0).otherwise(F.floor(row / 200)))))
