@@ -8,6 +8,7 @@
 ``reports``    read-only analyses of the fleet and of the pipeline itself
 ``models``     statistical and learned models
 ``queries``    all of the above, ready to run on one folder of input tables
+``cli``        the command line
 """
 
 __version__ = "0.1.0"

@@ -32,7 +32,7 @@ def rank_causes(samples: DataFrame, series: DataFrame, lead_up: timedelta = 2 *
     """
     episodes = materialize(outages(samples, of_targets(series)).select(*_OUTAGE).distinct(), "outages")
     suspects = of_targets(series).where(~F.col("metric").isin(UP, PROCESS_START))
-    suspects = suspects.join(episodes, list(TARGET), "left_semi")
+    suspects = materialize(suspects.select("series_id", *_SUSPECT).join(episodes, list(TARGET), "left_semi"), "series")
     signals = materialize(_signals(samples, suspects), "signals")
     questions = episodes.join(suspects.select(*_SUSPECT).distinct(), list(TARGET))
     leads = materialize(_lead_ups(_deviations(signals, episodes, lead_up), questions, lead_up), "leads")

@@ -17,6 +17,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Beyond 2,000 shuffle partitions Spark otherwise averages block sizes, which can hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
 TUNING = {
