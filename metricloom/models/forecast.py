@@ -53,7 +53,7 @@ def forecast_load(samples: DataFrame, series: DataFrame, split: datetime, horizo
     learning = examples.where(F.col("next_ts") < instant(split))
     if not learning.isEmpty():
         label = _bounded(F.col("actual") - F.col("current_load"), 2.0)
-        model = LinearRegression(solver="normal", regParam=1e-4, fitIntercept=False).fit(_labelled(learning, label))
+        model = LinearRegression(solver="normal", regParam=1e-4).fit(_labelled(learning, label))
         change = _weighted(model.coefficients, model.intercept)
     return examples.where(F.col("ts") >= instant(split)).select(
         "series_id", "ts", "current_load", "actual", (F.col("current_load") + change).alias("predicted")

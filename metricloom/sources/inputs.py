@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from metricloom.sources.files import SharedPath
+
 SCHEMAS = {
     "metric_series": (
         "series_id bigint, server_id bigint, metric string, job string, instance string, "
@@ -49,6 +51,8 @@ class Inputs:
 
     def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The table as a stream that picks up new files."""
+        if not SharedPath(self.spark, f"{self.folder}/{name}.parquet").exists():
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         # A file stream takes a plain path only if it is a folder; as a pattern it matches a file too.
         return reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{name}}}.parquet")

@@ -26,5 +26,5 @@ def fleet():
 
 
 @pytest.fixture(scope="session")
-def fleet_dir(fleet, tmp_path_factory):
+def fleet_dir(spark, fleet, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("fleet"), fleet)

@@ -165,6 +165,19 @@ def test_the_load_forecast_never_looks_ahead(spark):
     assert_rows(untrained, [(1, at(0), 0.25, 0.5, 0.25)])
 
 
+@pytest.mark.parametrize("history", [{-30: 0.25, -15: 0.5}, {-45: 0.5, -30: 0.5, -15: 0.5}, {-30: 1e300, -15: -1e300}])
+def test_the_load_forecast_copes_with_next_to_nothing_to_learn_from(spark, history):
+    loads = {**history, 0: 0.5, 15: 0.75}
+    [(*_, predicted)] = rows_of(forecast.forecast_load(*store(spark, {"a:1": {CPU_LOAD: loads}}), at(0)))
+    assert np.isfinite(predicted)
+
+
+def test_outage_risk_needs_no_metric_but_the_scrape_results(spark):
+    scrapes = {-900: 1, -600: 1, -585: 0, 0: 1}
+    [(*_, risk)] = rows_of(forecast.outage_risk(*store(spark, {"a:1": {UP: scrapes}}), "app", at(0)))
+    assert risk == pytest.approx(0.5, abs=0.01)
+
+
 def test_outage_risk_ranks_held_out_outages_high(spark):
     rows = models.outage_prediction(spark, data_dir("sf0.1")).toPandas()
     n_outages, n_others = rows.outage_follows.sum(), (~rows.outage_follows).sum()
@@ -214,6 +227,13 @@ def test_fewer_kinds_of_target_than_clusters(spark):
     assert_rows(clusters, [(1, "a", 0.1, 5.0, 2.0, 0), (1, "b", 0.1, 5.0, 2.0, 0), (1, "c", 0.9, 5.0, 2.0, 1)])
 
 
+def test_four_kinds_of_target_use_all_four_clusters(spark):
+    loads = [0.1] * 40 + [0.1001, 0.1002, 0.9]
+    targets = {str(n): {CPU_LOAD: {0: load}, THREADS: {0: 5}, HEAP_USED: {0: 1}} for n, load in enumerate(loads)}
+    clusters = workloads.workload_clusters(*store(spark, targets)).select("mean_cpu", "cluster_no").distinct()
+    assert_rows(clusters, [(0.1, 0), (0.1001, 1), (0.1002, 2), (0.9, 3)])
+
+
 def test_column_names_are_recovered_on_held_out_exports(spark):
     named = models.export_column_naming(spark, data_dir("sf0.1")).toPandas().dropna(subset="true_name")
     assert (named.predicted_name == named.true_name).mean() >= 0.85

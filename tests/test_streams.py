@@ -160,6 +160,11 @@ def test_samples_that_come_too_late_go_to_a_side_table(spark, tmp_path):
     assert_rows(sampler.finish().result(), [(1, at(tick), at(0), "in time") for tick in range(0, 300, 10)])
 
 
+def test_a_missing_table_is_not_mistaken_for_a_quiet_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table snapshot_messages"):
+        Inputs(spark, tmp_path).stream("snapshot_messages")
+
+
 def test_the_console_shows_each_batch(spark, tmp_path, capsys):
     stream = arrive(spark, tmp_path, 0, {123456: "{}"})
     print_stream(stream.select("msg_offset"), f"{tmp_path}/checkpoint").awaitTermination()
