@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,9 @@ TUNING = {
 
 MAX_WRITES = 4
 
+_copy_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_workspace_folders: ContextVar[list[str] | None] = ContextVar("workspace_folders", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. For a session of your own, see :func:`tune`."""
@@ -49,9 +54,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of :data:`TUNING` that the session does not set itself. No result depends on them."""
-    for key, value in TUNING.items():
+def tune(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> SparkSession:
+    """Apply those of the settings that the session does not set itself. No result depends on them."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -83,8 +88,37 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also gives the optimizer a
     measured size, so the result is broadcast in later joins only if it really is small. If it is not,
     Spark can split a hot key in a join with it, which it cannot in a join with an aggregate on that key.
+
+    The copy stays until it is given to :func:`release` or the enclosing :func:`workspace` ends.
+    """
+    folder = work_folder(rows.sparkSession, purpose)
+    if (made := _workspace_folders.get()) is not None:
+        made.append(folder)
+    copy = _write_and_read(rows, folder)
+    _copy_folders[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove copies that :func:`materialize` returned; nothing may read them afterwards."""
+    for copy in copies:
+        _remove(copy.sparkSession, _copy_folders.pop(copy))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove every copy that this thread materializes in the block when the block ends.
+
+    Operators return lazy results that read such copies, so store or collect the results inside the block.
     """
-    return _write_and_read(rows, work_folder(rows.sparkSession, purpose))
+    made: list[str] = []
+    token = _workspace_folders.set(made)
+    try:
+        yield
+    finally:
+        _workspace_folders.reset(token)
+        for folder in made:
+            _remove(spark, folder)
 
 
 @contextmanager
@@ -94,8 +128,7 @@ def staged(rows: DataFrame, purpose: str, split_by: str | None = None) -> Iterat
     try:
         yield _write_and_read(rows, folder, split_by)
     finally:
-        copy = SharedPath(rows.sparkSession, folder)
-        copy.filesystem.delete(copy.location, True)
+        _remove(rows.sparkSession, folder)
 
 
 @contextmanager
@@ -119,3 +152,9 @@ def together(spark: SparkSession, *writes: Callable[[], object]) -> None:
 def _write_and_read(rows: DataFrame, folder: str, split_by: str | None = None) -> DataFrame:
     rows.write.parquet(folder, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    """Only for folders that :func:`work_folder` named in this process."""
+    copy = SharedPath(spark, own_folder)
+    copy.filesystem.delete(copy.location, True)
