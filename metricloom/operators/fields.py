@@ -10,13 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricloom.functions.names import distinct_names
 from metricloom.functions.values import any_double, finite, quoted, whole, whole_int32
 from metricloom.operators.series import in_job, is_reserved
 from metricloom.operators.snapshots import MESSAGE_ID, TIME_KEY, decode_keys
 
-# Each field becomes a column of one plan. Wider streams belong in the long table.
-MAX_FIELDS = 5_000
-
 ENVELOPE = (*MESSAGE_ID, "snapshot_ts", "misfits")
 _MISFIT = "struct<name: string, text: string>"
 # The kinds of value, each of which the next can hold too.
@@ -82,24 +80,15 @@ def judge_metrics(samples: DataFrame, series: DataFrame, job: str, count_samples
     return metrics.withColumn("left_out", left_out).withColumnRenamed("metric", "field_name")
 
 
-def collect_fields(fields: DataFrame, limit: int = MAX_FIELDS) -> list[Field]:
-    """The fields of a (field_name, field_pos, field_type) table, in order, after a size check."""
-    rows = fields.select("field_pos", "field_name", "field_type").orderBy("field_pos", "field_name").take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} fields are too many for one wide table; use the long table")
+def collect_fields(fields: DataFrame) -> list[Field]:
+    """All fields of a (field_name, field_pos, field_type) table, in order. They make a schema, so they are local."""
+    rows = fields.select("field_pos", "field_name", "field_type").orderBy("field_pos", "field_name").collect()
     return [Field(row.field_name, row.field_type) for row in rows if row.field_name != TIME_KEY]
 
 
-def column_names(fields: Iterable[Field], taken: Iterable[str] = ENVELOPE) -> list[str]:
+def column_names(fields: Iterable[Field]) -> list[str]:
     """The fields' names, with underscores appended where Spark could not tell two columns apart."""
-    used, names = {name.lower() for name in taken}, []
-    for field in fields:
-        name = field.name
-        while not name or name.lower() in used:
-            name += "_"
-        used.add(name.lower())
-        names.append(name)
-    return names
+    return distinct_names((field.name for field in fields), ENVELOPE)
 
 
 def decode_wide(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -84,11 +84,17 @@ def test_the_stream_is_decoded_with_the_declared_fields(spark, fleet, fleet_dir)
     assert_rows(stream_decode(spark, fleet_dir), expected)
 
 
-def test_field_lists_are_checked(spark):
+def test_a_field_must_have_a_known_type():
     with pytest.raises(ValueError, match="type of a"):
         Field("a", "decimal")
-    with pytest.raises(ValueError, match="too many"):
-        collect_fields(frame(spark, "snapshot_fields", [("a", 1, "int"), ("b", 2, "int")]), limit=1)
+
+
+def test_thousands_of_fields_are_all_decoded(spark):
+    names = [f"m{number}" for number in range(5_001)]
+    fields = collect_fields(frame(spark, "snapshot_fields", [(name, n, "int") for n, name in enumerate(names)]))
+    payload = {"timestamp": 1, **{name: str(number) for number, name in enumerate(names)}}
+    (row,) = decode_wide(frame(spark, "snapshot_messages", [message_row(0, payload)]), fields).collect()
+    assert row[4:-1] == tuple(range(5_001))
 
 
 def test_a_folder_topic_can_be_read_from_a_chosen_offset(spark, tmp_path):
