@@ -1,8 +1,9 @@
 """Which of a target's metrics move together.
 
 Joining the metrics pair by pair would multiply every sample by the target's width. Instead a target's
-times are dealt into parts of bounded size, each part is reduced to one matrix of moments, and these
-matrices are added up.
+metrics are cut into blocks, and each pair of blocks is a tile. A tile's times are dealt into parts of
+bounded size, each part is reduced to one matrix of moments, and these matrices are added up. No task
+holds more than a tile, whatever the width or the length of a target.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,9 +20,13 @@ from metricloom.session import materialize
 MIN_COMMON = 30
 # About this many values are reduced at a time, however large their target is.
 PART_VALUES = 250_000
+# The metrics in a block. A tile's moments take 48 bytes per pair of its metrics, so at most 13 MB.
+BLOCK_METRICS = 256
 
 _TARGET_SCHEMA = "server_id bigint, instance string"
-_MOMENTS_SCHEMA = f"{_TARGET_SCHEMA}, names array<string>, origin array<double>, stats binary"
+# A block goes by its first metric, and a tile by its two blocks.
+_TILE = (*TARGET, "low", "high")
+_MOMENTS_SCHEMA = f"{_TARGET_SCHEMA}, low string, high string, names array<string>, origin array<double>, stats binary"
 
 
 def correlated_pairs(
@@ -30,16 +35,18 @@ def correlated_pairs(
     """The pairs of a target's metrics whose correlation at their common times is this strong."""
     schema = "metric_a string, metric_b string, n_common bigint, correlation double"
     chosen = _first_series(samples, series, min_common)
-    return _per_target(samples, chosen, kernels.strong_pairs, schema, min_common, min_strength)
+    return _per_tile(samples, chosen, kernels.strong_pairs, schema, min_common, min_strength)
 
 
 def redundant_groups(
     samples: DataFrame, series: DataFrame, min_strength: float = 0.99, min_common: int = MIN_COMMON
 ) -> DataFrame:
     """Each target's metrics, grouped by chains of near-perfect correlation, with one to keep per group."""
-    schema = "metric string, representative string, group_size int"
+    schema = f"{_TARGET_SCHEMA}, metric string, representative string, group_size int"
     chosen = _first_series(samples, series, min_common)
-    groups = _per_target(samples, chosen, kernels.linked_groups, schema, min_common, min_strength)
+    ends = "metric_a string, metric_b string"
+    links = _per_tile(samples, chosen, kernels.spanning_links, ends, min_common, min_strength)
+    groups = links.groupBy(*TARGET).applyInArrow(kernels.linked_groups, schema)
     return chosen.join(groups, [*TARGET, "metric"], "left").select(
         *TARGET,
         "metric",
@@ -49,7 +56,7 @@ def redundant_groups(
 
 
 def _first_series(samples: DataFrame, series: DataFrame, min_common: int) -> DataFrame:
-    """Each target's first series per metric, with its ``n_values`` and the target's ``n_parts``.
+    """Each target's first series per metric, with its ``n_values``, its ``block`` and the target's ``blocks``.
 
     A short or constant series cannot correlate with anything, so it counts as having no values.
     """
@@ -61,21 +68,32 @@ def _first_series(samples: DataFrame, series: DataFrame, min_common: int) -> Dat
         .groupBy(*TARGET, "metric")
         .agg(F.min("series_id").alias("series_id"), F.min_by("n_values", "series_id").alias("n_values"))
     )
-    n_parts = F.ceil(F.sum("n_values").over(Window.partitionBy(*TARGET)) / PART_VALUES)
-    return materialize(firsts.withColumn("n_parts", n_parts), "series")
+    target = Window.partitionBy(*TARGET)
+    by_name = target.orderBy("metric")
+    opens_block = (F.row_number().over(by_name) - 1) % BLOCK_METRICS == 0
+    blocked = firsts.withColumn("opener", F.when(opens_block, F.col("metric"))).withColumns(
+        {"block": F.max("opener").over(by_name), "blocks": F.collect_list("opener").over(target)}
+    )
+    # A tile holds two blocks' share of the target's values.
+    tile_share = F.least(F.lit(1.0), 2 / F.size("blocks"))
+    n_parts = F.ceil(F.sum("n_values").over(target) * tile_share / PART_VALUES)
+    return materialize(blocked.withColumn("n_parts", n_parts), "series")
 
 
-def _per_target(
+def _per_tile(
     samples: DataFrame, chosen: DataFrame, kernel: Callable, schema: str, min_common: int, min_strength: float
 ) -> DataFrame:
     def finish(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from kernel(key, parts, min_common, min_strength).to_batches()
 
-    values = finite_samples(samples, chosen.where(F.col("n_values") > 0), *TARGET, "metric", "n_parts")
+    # Whole series are copied to their tiles before the join, so that the samples stay narrow.
+    tiled = chosen.where(F.col("n_values") > 0).withColumn("other", F.explode("blocks"))
+    tiled = tiled.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    values = finite_samples(samples, tiled, *_TILE, "metric", "n_parts")
     part = F.pmod(F.xxhash64("ts"), "n_parts").alias("part")
     moments = (
-        values.select(*TARGET, part, "metric", F.unix_millis("ts").alias("millis"), "value")
-        .groupBy(*TARGET, "part")
+        values.select(*_TILE, part, "metric", F.unix_millis("ts").alias("millis"), "value")
+        .groupBy(*_TILE, "part")
         .applyInArrow(kernels.part_moments, _MOMENTS_SCHEMA)
     )
-    return moments.groupBy(*TARGET).applyInArrow(finish, f"{_TARGET_SCHEMA}, {schema}")
+    return moments.groupBy(*_TILE).applyInArrow(finish, f"{_TARGET_SCHEMA}, {schema}")

@@ -6,8 +6,11 @@ This module is sent to the executors by value, so they need no copy of the libra
 from __future__ import annotations
 
 import sys
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Gains are compared to this many decimals, so that rounding noise does not break ties.
 GAIN_DECIMALS = 9
+# A dense table of times by metrics has at most this many rows, however sparse the metrics are.
+TABLE_TIMES = 8_192
 
 
 @dataclass
@@ -99,20 +104,27 @@ def _no_moments(width: int) -> np.ndarray:
 
 
 def part_moments(key: tuple, values: pa.Table) -> pa.Table:
-    """One row with the :class:`Moments` of a target's (metric, millis, value) at some of its times."""
+    """One row with the :class:`Moments` of a tile's (metric, millis, value) at some of its times."""
     encoded = values["metric"].combine_chunks().dictionary_encode()
     names, places = np.unique(encoded.dictionary.to_numpy(zero_copy_only=False), return_inverse=True)
-    times, rows = np.unique(values["millis"].to_numpy(), return_inverse=True)
-    table = np.full((len(times), len(names)), np.nan)
-    table[rows, places[encoded.indices.to_numpy()]] = values["value"].to_numpy()
-    moments = Moments.of(names.tolist(), table)
-    return _for_target(key, 1, names=[moments.names], origin=[moments.origin], stats=[moments.stats.tobytes()])
+    columns, numbers = places[encoded.indices.to_numpy()], values["value"].to_numpy()
+    _, rows = np.unique(values["millis"].to_numpy(), return_inverse=True)
+    chunks, rows = np.divmod(rows, TABLE_TIMES)
+
+    def chunk_moments(chunk: int) -> Moments:
+        own = chunks == chunk
+        present, places = np.unique(columns[own], return_inverse=True)
+        table = np.full((rows[own].max() + 1, len(present)), np.nan)
+        table[rows[own], places] = numbers[own]
+        return Moments.of(names[present].tolist(), table)
+
+    moments = reduce(add, map(chunk_moments, range(chunks.max() + 1)))
+    tile = {"low": pa.repeat(key[2], 1), "high": pa.repeat(key[3], 1)}
+    return _for_target(key, 1, **tile, names=[moments.names], origin=[moments.origin], stats=[moments.stats.tobytes()])
 
 
 def strong_pairs(key: tuple, parts: Iterable[pa.RecordBatch], min_common: int, min_strength: float) -> pa.Table:
-    moments = _total(parts)
-    r = moments.correlations(min_common)
-    a, b = np.nonzero(np.triu(np.abs(r) >= min_strength, k=1))
+    moments, r, a, b = _strong(key, parts, min_common, min_strength)
     names = pa.array(moments.names)
     n_common = moments.stats[0, a, b].astype(np.int64)
     return _for_target(
@@ -120,17 +132,42 @@ def strong_pairs(key: tuple, parts: Iterable[pa.RecordBatch], min_common: int, m
     )
 
 
-def linked_groups(key: tuple, parts: Iterable[pa.RecordBatch], min_common: int, min_strength: float) -> pa.Table:
-    """Each metric with the first name, and the size, of its connected group."""
+def spanning_links(key: tuple, parts: Iterable[pa.RecordBatch], min_common: int, min_strength: float) -> pa.Table:
+    """At most one link per metric of a tile, which together connect what its strong pairs connect."""
+    moments, _, a, b = _strong(key, parts, min_common, min_strength)
+    first = _first_linked(len(moments.names), a, b)
+    linked, names = np.flatnonzero(first != np.arange(len(first))), pa.array(moments.names)
+    return _for_target(key, len(linked), metric_a=names.take(first[linked]), metric_b=names.take(linked))
+
+
+def linked_groups(key: tuple, links: pa.Table) -> pa.Table:
+    """Each linked metric of a target with the first name, and the size, of its connected group."""
+    ends = np.array(links["metric_a"].to_pylist() + links["metric_b"].to_pylist(), object)
+    names, numbers = np.unique(ends, return_inverse=True)
+    first = _first_linked(len(names), *numbers.reshape(2, -1))
+    sizes = np.bincount(first)[first].astype(np.int32)
+    return _for_target(key, len(names), metric=names, representative=names[first], group_size=sizes)
+
+
+def _strong(key: tuple, parts: Iterable[pa.RecordBatch], min_common: int, min_strength: float) -> tuple:
+    """A tile's moments, correlations and strong pairs; of two different blocks, only the pairs across them."""
     moments = _total(parts)
-    width = len(moments.names)
-    links = np.triu(np.abs(moments.correlations(min_common)) >= min_strength, k=1)
-    links = links | links.T | np.eye(width, dtype=bool)
-    first = np.arange(width)
-    while ((lowest := np.where(links, first, width).min(axis=1)) != first).any():
-        first = lowest[lowest]
-    names, sizes = pa.array(moments.names), np.bincount(first)[first].astype(np.int32)
-    return _for_target(key, width, metric=names, representative=names.take(first), group_size=sizes)
+    r = moments.correlations(min_common)
+    a, b = np.nonzero(np.triu(np.abs(r) >= min_strength, k=1))
+    low, high = key[2].as_py(), key[3].as_py()
+    split = bisect_left(moments.names, high)
+    across = (a < split) & (b >= split) | (low == high)
+    return moments, r, a[across], b[across]
+
+
+def _first_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    first = np.arange(size)
+    while (first[a] != first[b]).any():
+        ends = first[a], first[b]
+        np.minimum.at(first, np.maximum(*ends), np.minimum(*ends))
+        while (first[first] != first).any():
+            first = first[first]
+    return first
 
 
 def _total(batches: Iterable[pa.RecordBatch]) -> Moments:

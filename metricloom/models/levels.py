@@ -6,27 +6,30 @@ import math
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.models.kernels import GAIN_DECIMALS, cut_segment
 from metricloom.operators.ordered import BLOCK, running_totals, with_previous
 from metricloom.operators.rates import MAX_STEP
-from metricloom.session import materialize
+from metricloom.session import materialize, release
 
 # A weight this small no longer shows in a double.
 NEGLIGIBLE = 1e-30
 # The most values that one task is given to cut on its own.
 TASK_VALUES = 4_000_000
 
-_SEGMENT = ["series_id", "segment"]
+# A stretch is the values after number ``low`` up to number ``high`` of a series, with the running sums there.
+_STRETCH = ["series_id", "low", "high", "low_sum", "high_sum"]
+# Values meet their stretch by joining on blocks of this many, which spreads a long stretch over the tasks.
+_JOIN_BLOCK = 65_536
 _SEGMENT_SCHEMA = (
     "series_id bigint, first_ts timestamp, last_ts timestamp, server_id bigint, n_values bigint, mean_load double"
 )
 
 
 def smooth(values: DataFrame, alpha: float = 0.2, spike: float = 0.25, max_gap: timedelta = MAX_STEP) -> DataFrame:
-    """Add ``smoothed`` and ``is_spike`` to (series_id, ts, value). A long gap starts afresh.
+    """Add ``smoothed`` and ``is_spike`` to (series_id, ts, value), skipping nulls. A long gap starts afresh.
 
     The recurrence is linear, so a series is cut into short pieces that are smoothed on their own
     as if from zero. A pass over the pieces' ends then gives each the level that it inherits.
@@ -41,7 +44,7 @@ def smooth(values: DataFrame, alpha: float = 0.2, spike: float = 0.25, max_gap:
     in_block = Window.partitionBy("series_id", "block").orderBy("ts")
     in_piece = Window.partitionBy("series_id", "block", "piece").orderBy("ts")
     pieces = (
-        with_previous(values, ["series_id"], [], max_gap)
+        with_previous(values, ["series_id"], ["value"], max_gap)
         .withColumn("opens_piece", afresh | ((F.row_number().over(in_block) - 1) % memory == 0))
         .withColumn("piece", F.max(F.when(F.col("opens_piece"), F.col("ts"))).over(in_block))
         .withColumn("age", F.row_number().over(in_piece) - 1)
@@ -51,7 +54,10 @@ def smooth(values: DataFrame, alpha: float = 0.2, spike: float = 0.25, max_gap:
                 "inherited_share": F.when(F.first(afresh).over(in_piece), 0.0).otherwise(F.pow(decay, age)),
             }
         )
+        .withColumn("own_before", F.lag("own", default=0.0).over(in_piece))
+        .select(*values.columns, "previous_ts", "block", "piece", "own", "own_before", "inherited_share")
     )
+    pieces = materialize(pieces, "pieces")
     ends = pieces.groupBy("series_id", "block", "piece").agg(
         F.struct(F.max_by("own", "ts").alias("own"), (decay * F.min("inherited_share")).alias("share")).alias("end")
     )
@@ -65,14 +71,10 @@ def smooth(values: DataFrame, alpha: float = 0.2, spike: float = 0.25, max_gap:
         F.aggregate("earlier", F.lit(0.0), lambda level, end: end["own"] + end["share"] * level).alias("inherited"),
     )
     before = F.col("own_before") + F.col("inherited_share") * F.col("inherited")
-    return (
-        pieces.withColumn("own_before", F.lag("own", default=0.0).over(in_piece))
-        .join(inherited, ["series_id", "block", "piece"])
-        .select(
-            *values.columns,
-            F.when(afresh, value).otherwise(alpha * value + decay * before).alias("smoothed"),
-            (~afresh & (value - before > spike)).alias("is_spike"),
-        )
+    return pieces.join(inherited, ["series_id", "block", "piece"]).select(
+        *values.columns,
+        F.when(afresh, value).otherwise(alpha * value + decay * before).alias("smoothed"),
+        (~afresh & (value - before > spike)).alias("is_spike"),
     )
 
 
@@ -83,39 +85,66 @@ def level_segments(
 
     A stretch is cut where its squared error falls most, if it falls by more than ``min_gain``.
     Stretches longer than ``task_values`` are cut by the whole cluster, one level per pass; a task
-    takes over as soon as one fits. Both ways make the same cuts.
+    takes over as soon as one fits. Both ways make the same cuts. The running sums of a long series
+    are computed once, and a pass writes nothing but the new bounds.
     """
-    pending = materialize(values.withColumn("segment", F.lit("")), "levels")
-    fitting, finished = [], []
-    while not (long := _summaries(pending).where(F.col("n_values") > task_values)).isEmpty():
-        long = materialize(long, "long-segments")
-        fitting.append(pending.join(long, _SEGMENT, "left_anti"))
-        points = pending.join(long.select(*_SEGMENT, "n_values", "mean_load"), _SEGMENT)
-        cuts = materialize(_best_cuts(points, min_values, min_gain), "cuts")
-        finished.append(long.join(cuts, _SEGMENT, "left_anti").drop("segment"))
-        side = F.when(F.col("ts") <= F.col("cut_ts"), "<").otherwise(">")
-        halves = pending.join(cuts, _SEGMENT).withColumn("segment", F.concat("segment", side))
-        pending = materialize(halves.drop("cut_ts"), "levels")
-
-    groups = reduce(DataFrame.unionByName, fitting, pending).groupBy(*_SEGMENT)
-    cut = groups.applyInArrow(lambda points: cut_segment(points, min_values, min_gain), _SEGMENT_SCHEMA)
-    return reduce(DataFrame.unionByName, finished, cut)
-
-
-def _summaries(points: DataFrame) -> DataFrame:
-    return points.groupBy(*_SEGMENT, "server_id").agg(
+    points = materialize(values, "levels")
+    sizes = points.groupBy("series_id").agg(F.count("*").alias("high"), F.avg("value").alias("mean"))
+    long = materialize(sizes.where(F.col("high") > task_values), "long-series")
+
+    def cut_in_tasks(stretches: DataFrame) -> DataFrame:
+        groups = stretches.select(*values.columns, "low").groupBy("series_id", "low")
+        return groups.applyInArrow(lambda stretch: cut_segment(stretch, min_values, min_gain), _SEGMENT_SCHEMA)
+
+    short = points.withColumn("low", F.lit(0).cast("bigint"))
+    if long.isEmpty():
+        return cut_in_tasks(short)
+    terms = {"number": F.lit(1), "sum": F.col("value") - F.col("mean")}
+    summed = running_totals(points.join(long.drop("high"), "series_id"), ["series_id"], terms)
+    summed = materialize(summed.drop("mean"), "running-sums")
+
+    pending = long.select("series_id", F.lit(0).cast("bigint").alias("low"), "high", F.lit(0.0).alias("low_sum"))
+    pending, levels = pending.withColumn("high_sum", F.lit(0.0)), []
+    is_pending = ~F.col("is_steady") & (F.col("high") - F.col("low") > task_values)
+    while not pending.isEmpty():
+        levels.append(materialize(_halves(summed, pending, min_values, min_gain), "stretches"))
+        pending = levels[-1].where(is_pending).drop("is_steady")
+    settled = materialize(reduce(DataFrame.unionByName, levels).where(~is_pending), "stretches")
+    release(*levels)
+
+    placed = _in_stretches(summed, settled)
+    steady = placed.where("is_steady").groupBy("series_id", "low", "server_id")
+    steady = steady.agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count("*").alias("n_values"),
         F.avg("value").alias("mean_load"),
     )
+    fitting = placed.where("not is_steady").select(short.columns).union(short.join(long, "series_id", "left_anti"))
+    return cut_in_tasks(fitting).unionByName(steady.drop("low"))
+
+
+def _in_stretches(summed: DataFrame, stretches: DataFrame) -> DataFrame:
+    blocks = F.sequence(F.floor((F.col("low") + 1) / _JOIN_BLOCK), F.floor(F.col("high") / _JOIN_BLOCK))
+    points = summed.withColumn("block", F.floor(F.col("number") / _JOIN_BLOCK))
+    joined = points.join(stretches.withColumn("block", F.explode(blocks)), ["series_id", "block"])
+    return joined.where((F.col("number") > F.col("low")) & (F.col("number") <= F.col("high")))
 
 
-def _best_cuts(points: DataFrame, min_values: int, min_gain: float) -> DataFrame:
-    """Per segment worth cutting, ``cut_ts``, the last time of its left piece."""
-    totals = running_totals(points, _SEGMENT, {"left": F.lit(1), "excess": F.col("value") - F.col("mean_load")})
-    n, left, excess = F.col("n_values"), F.col("left"), F.col("excess")
+def _halves(summed: DataFrame, stretches: DataFrame, min_values: int, min_gain: float) -> DataFrame:
+    """The two pieces of each stretch's best cut, or the stretch itself, marked ``is_steady``, if none is worth it."""
+    n, left = F.col("high") - F.col("low"), F.col("number") - F.col("low")
+    excess = F.col("sum") - F.col("low_sum") - (F.col("high_sum") - F.col("low_sum")) * left / n
     gain = F.round(F.try_divide(excess * excess * n / left, n - left), GAIN_DECIMALS)
-    is_worthwhile = left.between(min_values, n - min_values) & (F.col("gain") > min_gain)
-    places = totals.withColumn("gain", gain).where(is_worthwhile)
-    return places.groupBy(*_SEGMENT).agg(F.max_by("ts", F.struct("gain", -left)).alias("cut_ts"))
+    is_worthwhile = left.between(min_values, n - min_values) & (gain > min_gain)
+    cut = F.max(F.when(is_worthwhile, F.struct(gain.alias("gain"), (-left).alias("earliness"), "number", "sum")))
+    best = _in_stretches(summed, stretches).groupBy(*_STRETCH).agg(cut.alias("cut"))
+
+    def piece(low: str, high: str, low_sum: str, high_sum: str, is_steady: bool) -> Column:
+        bounds = (F.col(name).alias(own) for name, own in zip((low, high, low_sum, high_sum), _STRETCH[1:]))
+        return F.struct(*bounds, F.lit(is_steady).alias("is_steady"))
+
+    first = piece("low", "cut.number", "low_sum", "cut.sum", False)
+    halves = F.array(first, piece("cut.number", "high", "cut.sum", "high_sum", False))
+    whole = F.array(piece(*_STRETCH[1:], True))
+    return best.select("series_id", F.inline(F.when(F.col("cut").isNull(), whole).otherwise(halves)))

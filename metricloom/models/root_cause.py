@@ -12,7 +12,7 @@ from metricloom.functions.values import is_counter, spread_of
 from metricloom.metrics import PROCESS_START, UP
 from metricloom.operators.ordered import in_blocks, trailing_mean
 from metricloom.operators.rates import counter_steps
-from metricloom.operators.series import TARGET, finite_samples, of_targets
+from metricloom.operators.series import TARGET, finite_samples, of_targets, sample_numbers
 from metricloom.reports.health import outages
 from metricloom.session import materialize
 
@@ -48,7 +48,7 @@ def _signals(samples: DataFrame, series: DataFrame) -> DataFrame:
     """Gauges as they are, and counters as their rate per second."""
     counts = is_counter(F.col("metric"))
     gauges = finite_samples(samples, series.where(~counts), *_SUSPECT)
-    steps = counter_steps(finite_samples(samples, series.where(counts), *_SUSPECT), ["series_id"])
+    steps = counter_steps(sample_numbers(samples, series.where(counts), *_SUSPECT), ["series_id"])
     rates = steps.withColumn("value", F.col("increase") * 1000 / F.col("step_ms"))
     return gauges.unionByName(rates.select(*gauges.columns))
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
 from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,15 +47,29 @@ def in_blocks(
     return rows.withColumn("block", F.explode(blocks)).withColumn("is_own", F.col("block") == period_index("ts", block))
 
 
+def gathered(rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> DataFrame:
+    """The different rows, partitioned by ``keys``, which must name a bounded stretch such as an hour of a series.
+
+    It is one shuffle where dropping copies and then partitioning would be two, and copies are still
+    dropped before it. ``keep`` is tested here, so Spark cannot move it before a join that thins the rows.
+    """
+    row = F.struct(*(name for name in rows.columns if name not in keys))
+    sets = rows.groupBy(*keys).agg(F.collect_set(row if keep is None else F.when(keep, row)).alias("_rows"))
+    return sets.select(*keys, F.inline("_rows"))
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], within: timedelta) -> DataFrame:
     """Add ``previous_<column>`` for ``ts`` and ``columns``, null unless that row is ``within`` reach.
 
-    The result is partitioned by the keys and ``block``.
+    Repeated rows count once, and rows with a null in ``columns`` not at all. The result is partitioned
+    by the keys and ``block``.
     """
+    is_complete = reduce(and_, (F.col(name).isNotNull() for name in ("ts", *columns)))
+    blocks = gathered(in_blocks(rows, before=within), [*keys, "block"], is_complete)
     window = Window.partitionBy(*keys, "block").orderBy("ts")
     is_near = millis_between(F.lag("ts").over(window), "ts") <= ms(within)
     previous = {f"previous_{name}": F.when(is_near, F.lag(name).over(window)) for name in ("ts", *columns)}
-    return in_blocks(rows, before=within).withColumns(previous).where("is_own").drop("is_own")
+    return blocks.withColumns(previous).where("is_own").drop("is_own")
 
 
 def with_predecessor(

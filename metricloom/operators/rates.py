@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.times import SECOND, floor_to, millis_between, ms, period_index, period_start
+from metricloom.functions.times import MILLISECOND, SECOND, floor_to, millis_between, ms, period_index, period_start
 from metricloom.functions.values import finite
-from metricloom.operators.ordered import with_previous
+from metricloom.operators.ordered import gathered, with_previous
 
 # Samples further apart than this say nothing about the time between them.
 MAX_STEP = timedelta(minutes=5)
@@ -50,17 +51,25 @@ def counter_rates(values: DataFrame, keys: Sequence[str], window: timedelta) ->
     )
 
 
+def covering_period(resolutions: Sequence[timedelta]) -> timedelta:
+    """The shortest period that holds whole windows of every resolution."""
+    return math.lcm(*map(ms, resolutions)) * MILLISECOND
+
+
 def rollup(samples: DataFrame, resolutions: Sequence[timedelta]) -> DataFrame:
     """Counts, extremes, mean and last value per series, resolution and window.
 
-    The samples are read once, for the finest resolution; the others are summed up from that.
+    The samples are read once, for the finest resolution; the others are summed up from that. One
+    shuffle, by series and :func:`covering_period`, serves all of it.
     """
     finest = min(resolutions)
     if finest % SECOND or any(resolution % finest for resolution in resolutions):
         raise ValueError("resolutions must be whole seconds and multiples of the finest one")
-    values = samples.groupBy("series_id", "ts").agg(F.max(finite(F.col("value_text"))).alias("value"))
+    block = period_index("ts", covering_period(resolutions)).alias("block")
+    values = samples.select("series_id", block, "ts", finite(F.col("value_text")).alias("value"))
+    values = gathered(values, ["series_id", "block"])
     finite_ts = F.when(F.col("value").isNotNull(), F.col("ts"))
-    panes = values.groupBy("series_id", floor_to("ts", finest).alias("pane_start")).agg(
+    panes = values.groupBy("series_id", "block", floor_to("ts", finest).alias("pane_start")).agg(
         F.count("*").alias("n_samples"),
         F.count("value").alias("n_finite"),
         F.min("value").alias("min_value"),
@@ -78,7 +87,7 @@ def rollup(samples: DataFrame, resolutions: Sequence[timedelta]) -> DataFrame:
     )
     return (
         panes.select("*", F.inline(windows))
-        .groupBy("series_id", "resolution_s", "window_start")
+        .groupBy("series_id", "block", "resolution_s", "window_start")
         .agg(
             F.sum("n_samples").alias("n_samples"),
             F.sum("n_finite").alias("n_finite"),
@@ -87,6 +96,7 @@ def rollup(samples: DataFrame, resolutions: Sequence[timedelta]) -> DataFrame:
             F.try_divide(F.sum("total"), F.sum("n_finite")).alias("mean_value"),
             F.max_by("last_value", F.when(F.col("n_finite") > 0, F.col("pane_start"))).alias("last_value"),
         )
+        .drop("block")
     )
 
 

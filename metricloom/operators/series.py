@@ -89,6 +89,14 @@ def distinct_samples(samples: DataFrame, series: DataFrame, *columns: str) -> Da
     return described(samples, series, *columns).distinct()
 
 
+def sample_numbers(samples: DataFrame, series: DataFrame, *columns: str) -> DataFrame:
+    """series_id, ts, these columns of the index and ``value``, null unless finite; repeated rows are still there.
+
+    For operators on neighbouring samples, which drop both in the shuffle that they need anyway.
+    """
+    return described(samples, series, *columns).withColumn("value", finite(F.col("value_text"))).drop("value_text")
+
+
 def finite_samples(samples: DataFrame, series: DataFrame, *columns: str) -> DataFrame:
     """series_id, ts, these columns of the index and ``value``, once per sample with a finite value."""
     # As an aggregate the value is parsed after the join, so only for the chosen series.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.metrics import CPU_LOAD
 from metricloom.models import column_names, correlation, forecast, levels, root_cause, trends, workloads
-from metricloom.operators.series import finite_samples, of_metrics
+from metricloom.operators.series import finite_samples, of_metrics, sample_numbers
 from metricloom.operators.snapshots import on_topic
 from metricloom.queries.settings import CUTOVER, JOB, NAMES_LEARNED_BEFORE, open_inputs
 
@@ -32,7 +32,7 @@ def cpu_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoothed_cpu_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CPU load series smoothed exponentially, with sudden spikes marked."""
     inputs = open_inputs(spark, data_dir)
-    smoothed = levels.smooth(finite_samples(inputs.samples, of_metrics(inputs.series, CPU_LOAD)))
+    smoothed = levels.smooth(sample_numbers(inputs.samples, of_metrics(inputs.series, CPU_LOAD)))
     return smoothed.withColumnRenamed("value", "cpu_load")
 
 

@@ -12,6 +12,7 @@ from metricloom.functions.values import whole_int32
 from metricloom.operators.asof import PUBLISH_PERIOD, STALENESS, look_up
 from metricloom.operators.ordered import BLOCK, runs, with_predecessor
 from metricloom.operators.snapshots import TIME_KEY, decode, first_copies, snapshot_numbers, snapshot_values, snapshots
+from metricloom.session import materialize
 
 OFFSETS_PER_BLOCK = 65_536
 
@@ -19,34 +20,42 @@ OFFSETS_PER_BLOCK = 65_536
 def sample_lateness(samples: DataFrame, late_after: timedelta = MINUTE) -> DataFrame:
     """Per server and hour: repeated, late, early and overtaken samples, and the longest delay.
 
-    A sample is overtaken if a later one of its series arrived first. That takes the earliest arrival
-    of all later samples, which is found inside each hour and then across the hours' minima.
+    A sample is overtaken if a later one of its series arrived first. One pass over the samples settles
+    that inside each hour of a series. Only the hours that a later hour's first arrival falls short of
+    are then looked at again, so the samples are read and shuffled once.
     """
-    once = samples.groupBy("series_id", "server_id", "ts", "received_at").agg(F.count("*").alias("n_copies"))
-    in_hour = Window.partitionBy("series_id", "hour_start").orderBy(F.desc("ts"))
-    once = once.withColumn("hour_start", floor_to("ts", HOUR)).withColumn(
-        "next_arrival", F.min("received_at").over(in_hour.rowsBetween(Window.unboundedPreceding, -1))
+    hour, arrival = ["series_id", "server_id", "hour_start"], F.col("received_at")
+    hours = samples.groupBy("series_id", "server_id", floor_to("ts", HOUR).alias("hour_start"))
+    hours = hours.agg(F.count("*").alias("n_rows"), F.collect_set(F.struct("ts", "received_at")).alias("distinct"))
+    later = Window.partitionBy(*hour).orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, -1)
+    once = hours.select(*hour, "n_rows", F.inline("distinct"))
+    once = once.withColumn("is_overtaken", F.coalesce(F.min(arrival).over(later) < arrival, F.lit(False)))
+    delay = millis_between("ts", "received_at")
+    counts = {
+        "n_samples": F.count("*"),
+        "n_repeats": F.max("n_rows") - F.count("*"),
+        "n_unknown": F.count_if(arrival.isNull()),
+        "n_late": F.count_if(delay > ms(late_after)),
+        "n_early": F.count_if(delay < 0),
+        "n_overtaken": F.count_if("is_overtaken"),
+    }
+    hours = once.groupBy(*hour).agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.max(delay).alias("max_delay_ms"),
+        F.min(arrival).alias("first_arrival"),
+        F.max(arrival).alias("last_arrival"),
+        F.collect_list(F.when(~F.col("is_overtaken"), arrival)).alias("unbeaten"),
     )
+    hours = materialize(hours, "series-hours")
+
     later_hours = Window.partitionBy("series_id").orderBy(F.desc("hour_start"))
-    later_hours = later_hours.rowsBetween(Window.unboundedPreceding, -1)
-    beyond = (
-        samples.groupBy("series_id", floor_to("ts", HOUR).alias("hour_start"))
-        .agg(F.min("received_at").alias("first_arrival"))
-        .withColumn("later_arrival", F.min("first_arrival").over(later_hours))
-    )
-    delay = millis_between("ts", "received_at")
-    return (
-        once.join(beyond, ["series_id", "hour_start"])
-        .groupBy("server_id", "hour_start")
-        .agg(
-            F.count("*").alias("n_samples"),
-            F.sum(F.col("n_copies") - 1).alias("n_repeats"),
-            F.count_if(F.col("received_at").isNull()).alias("n_unknown"),
-            F.count_if(delay > ms(late_after)).alias("n_late"),
-            F.count_if(delay < 0).alias("n_early"),
-            F.count_if(F.least("next_arrival", "later_arrival") < F.col("received_at")).alias("n_overtaken"),
-            F.max(delay).alias("max_delay_ms"),
-        )
+    later_arrival = F.min("first_arrival").over(later_hours.rowsBetween(Window.unboundedPreceding, -1))
+    beaten = hours.select(*hour, "last_arrival", later_arrival.alias("later_arrival"))
+    beaten = beaten.where("later_arrival < last_arrival").join(hours.select(*hour, "unbeaten"), hour)
+    n_beaten = F.size(F.filter("unbeaten", lambda time: time > F.col("later_arrival"))).cast("bigint")
+    parts = hours.drop("unbeaten").unionByName(beaten.select(*hour, n_beaten.alias("n_overtaken")), True)
+    return parts.groupBy("server_id", "hour_start").agg(
+        *(F.sum(name).alias(name) for name in counts), F.max("max_delay_ms").alias("max_delay_ms")
     )
 
 

@@ -13,7 +13,7 @@ from metricloom.operators.align import target_readings
 from metricloom.operators.asof import STALENESS
 from metricloom.operators.ordered import BLOCK, in_blocks, last_known, runs, with_predecessor
 from metricloom.operators.rates import SCRAPE_PERIOD, counter_steps
-from metricloom.operators.series import TARGET, described, finite_samples, of_metrics, of_targets
+from metricloom.operators.series import TARGET, described, of_metrics, of_targets, sample_numbers
 
 _SERIES = ("server_id", "job", "instance")
 
@@ -127,7 +127,7 @@ def worst_gc_overhead(samples: DataFrame, series: DataFrame, top: int = 10) -> D
     A target has a counter per collector. Their pauses add up, but time that several of them cover
     counts once, so the steps are cut at block edges and overlaps are removed inside each block.
     """
-    pauses = finite_samples(samples, of_targets(of_metrics(series, GC_PAUSE_TOTAL)), *TARGET)
+    pauses = sample_numbers(samples, of_targets(of_metrics(series, GC_PAUSE_TOTAL)), *TARGET)
     steps = counter_steps(pauses, ["series_id"]).groupBy(*TARGET, "previous_ts", "ts")
     steps = steps.agg(F.sum("increase").alias("increase"))
     block = F.col("block")

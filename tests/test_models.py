@@ -92,6 +92,23 @@ def test_level_segments_are_the_same_in_one_task_and_across_the_cluster(spark, t
     assert_rows(levels.level_segments(frame(spark, VALUES, rows), task_values=task_values), expected)
 
 
+def test_a_wide_target_is_correlated_in_tiles_as_numpy_does(spark):
+    rng, width = np.random.default_rng(3), 2_000
+    table = rng.normal(size=(40, 50))[:, rng.integers(0, 50, width)] + rng.normal(0, 0.07, (40, width))
+    names = [f"m{number:04}" for number in range(width)]
+    samples, series = store(spark, {"a:1": {n: dict(enumerate(table[:, k].tolist())) for k, n in enumerate(names)}})
+    r = np.corrcoef(table.T)
+    expected = [(names[a], names[b], r[a, b]) for a, b in zip(*np.nonzero(np.triu(np.abs(r) >= 0.996, 1)))]
+    pairs = correlation.correlated_pairs(samples, series, 0.996)
+    assert_rows(pairs.select("metric_a", "metric_b", "correlation"), expected)
+
+    first = np.arange(width)
+    while ((lowest := np.where(np.abs(r) >= 0.996, first, width).min(axis=1)) != first).any():
+        first = lowest
+    groups = correlation.redundant_groups(samples, series, 0.996).select("metric", "representative")
+    assert_rows(groups, zip(names, np.array(names)[first].tolist()))
+
+
 def test_smoothing_in_pieces_equals_the_recurrence(spark):
     rng, seconds, level, rows, expected = random.Random(4), 0, None, [], []
     for step in [*rng.choices([0.5, 15, 300, 300.001], [900, 90, 9, 1], k=3000), *[300] * 500]:
