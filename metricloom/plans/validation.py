@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from metricloom.operators.responses import Kind, is_usable, unwrap, verdict
 from metricloom.session import staged
-from metricloom.sources.tables import Table, replace_all
+from metricloom.sources.tables import Table
 
 _RESPONSE_ID = ["kind", "response_id"]
 
@@ -22,19 +22,21 @@ def validate_responses(responses: Mapping[Kind, DataFrame], output: str) -> Tabl
     ``quarantine``  the unusable responses, with body and reason
     ``in_use``      the last usable response to each request
 
-    Bodies are parsed once, and the choice between retries is made without moving them.
+    Bodies are parsed once, and the choice between retries is made without moving them. The quarantine
+    comes out of the parsing pass, so bodies meet only one join, with the ids of those not in use.
     """
     spark = next(iter(responses.values())).sparkSession
     verdicts = Table(spark, f"{output}/verdicts")
     with staged(_union(_judged(rows, kind) for kind, rows in responses.items()), "verdicts") as judged:
         last = judged.where(is_usable()).groupBy("kind", "request").agg(F.max("response_id").alias("response_id"))
         marked = judged.join(last.select(*_RESPONSE_ID, F.lit(True).alias("is_used")), _RESPONSE_ID, "left")
-        verdicts.replace(marked.drop("request").fillna({"is_used": False}))
+        verdicts.replace(marked.drop("request", "rejected").fillna({"is_used": False}))
+        rejected = judged.where(~is_usable()).select("kind", "rejected.*", F.col("verdict").alias("reason"))
+        Table(spark, f"{output}/quarantine").replace(rejected)
 
     bodies = _union(rows.withColumn("kind", F.lit(kind.name)) for kind, rows in responses.items())
-    rejected = verdicts.read().where(~is_usable()).select(*_RESPONSE_ID, F.col("verdict").alias("reason"))
     in_use = bodies.join(verdicts.read().where("not is_used"), _RESPONSE_ID, "left_anti")
-    replace_all(spark, output, quarantine=bodies.join(rejected, _RESPONSE_ID), in_use=in_use)
+    Table(spark, f"{output}/in_use").replace(in_use)
     return verdicts
 
 
@@ -48,6 +50,7 @@ def _judged(responses: DataFrame, kind: Kind) -> DataFrame:
         verdict().alias("verdict"),
         F.array_size("entries").alias("n_entries"),
         F.array(*(part.cast("string") for part in request)).alias("request"),
+        F.when(F.col("entries").isNull(), F.struct(*responses.columns)).alias("rejected"),
     )
 
 

@@ -49,6 +49,10 @@ class Table:
     def exists(self) -> bool:
         return self.log.latest() is not None
 
+    def days(self) -> list[date]:
+        """The days of which a table that is split by day holds rows."""
+        return sorted({date.fromisoformat(piece["day"]) for piece in (self.log.latest() or {}).get("pieces", [])})
+
     def read(self, days: Collection[date] | None = None, narrow: Transform | None = None) -> DataFrame:
         """The table as it is now. ``narrow`` may drop whole keys before their versions are merged."""
         state = self.log.latest()

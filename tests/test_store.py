@@ -25,6 +25,30 @@ def test_loading_twice_gives_one_file_per_day_and_quarantines_unknown_series(spa
     assert_rows(Table(spark, f"{tmp_path}/quarantine").read().select("series_id", "reason"), [(9, "unknown_series")])
 
 
+def test_a_late_load_keeps_the_earlier_rows_of_its_day(spark, tmp_path):
+    def load(*rows, **options):
+        samples, series = frame(spark, "metric_samples", rows), frame(spark, "metric_series", [series_row(1, "m")])
+        return load_samples(samples, series, str(tmp_path), **options).read().select("ts", "n_copies")
+
+    load(sample_row(1, 0, 1), sample_row(1, 0, 1), sample_row(1, 30, 1), sample_row(8, 0, 1))
+    late = [sample_row(1, 15, 1), sample_row(1, 0, 1), sample_row(9, 0, 1)]
+    assert_rows(load(*late), [(at(0), 2), (at(15), 1), (at(30), 1)])
+    assert_rows(Table(spark, f"{tmp_path}/quarantine").read().select("series_id"), [(8,), (9,)])
+    assert_rows(load(*late, replace_days=True), [(at(0), 1), (at(15), 1)])
+
+
+def test_late_samples_change_only_their_own_summaries(spark, tmp_path):
+    def hours(rows, **options):
+        table = downsample(frame(spark, "metric_samples", rows), str(tmp_path), **options)
+        return table.read().where("resolution_s = 3600").select("series_id", "n_samples", "mean_value")
+
+    early, late = [sample_row(1, 0, 1), sample_row(1, 30, 2), sample_row(2, 0, 7)], [sample_row(1, 15, 6)]
+    hours(early)
+    with pytest.raises(Exception, match="fewer samples than its stored summary"):
+        hours(late)
+    assert_rows(hours([*early[:2], *late], arrived=frame(spark, "metric_samples", late)), [(1, 3, 3.0), (2, 1, 7.0)])
+
+
 def test_a_wrong_input_schema_is_refused(spark, tmp_path):
     samples = frame(spark, "series_id int, ts timestamp", [])
     with pytest.raises(ValueError, match="series_id is int, expected bigint.*value_text is missing"):
