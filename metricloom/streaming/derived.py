@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.times import MILLISECOND, MINUTE, millis_between, ms, period_index, period_start, utc_day
 from metricloom.functions.values import finite, is_counter, spread_of
 from metricloom.metrics import HEAP_LIMIT, HEAP_PRESSURE, HEAP_USED
-from metricloom.operators.ordered import BLOCK, Measures, run_fragments, stitch_runs
+from metricloom.operators.ordered import BLOCK, Measures, keep_first, run_fragments, stitch_runs
 from metricloom.operators.rates import MAX_STEP, counter_rates
 from metricloom.operators.series import finite_samples, in_job
 from metricloom.operators.snapshots import (
@@ -22,10 +22,12 @@ from metricloom.operators.snapshots import (
     snapshot_values,
     snapshots,
 )
+from metricloom.session import staged
 from metricloom.sources.tables import Table
 from metricloom.streaming.job import AppendJob, UpsertJob, newest_batch, placed, read_near, replacing
 
 SLOT = ("server_id", "slot")
+EPISODE = ("server_id", "day", "first_ts")
 
 
 class SlotJob(UpsertJob):
@@ -147,8 +149,9 @@ class CounterRates(SlotJob):
 class EpisodeJob(SlotJob):
     """Keeps a table of episodes, runs of snapshots that may last for any length of time.
 
-    The slots hold each hour's fragments of runs. A batch recomputes the hours it touches and then
-    stitches the fragments of its servers, so no batch goes back over old snapshots.
+    The slots hold each hour's fragments of runs. A batch recomputes the hours it touches, and stitches
+    and rewrites only the episodes that reach into them. The table is split by the day on which an episode
+    ends, so those that ended before the batch's days are not even read.
     """
 
     slot_length = BLOCK
@@ -156,7 +159,7 @@ class EpisodeJob(SlotJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.episodes = self.table("episodes", newest_batch("server_id"), day=None)
+        self.episodes = self.table("episodes", newest_batch(*EPISODE))
 
     @abstractmethod
     def points(self, inputs: DataFrame) -> DataFrame:
@@ -168,7 +171,7 @@ class EpisodeJob(SlotJob):
 
     @abstractmethod
     def describe(self, runs: DataFrame) -> DataFrame:
-        """The rows of the episode table, from whole runs."""
+        """The job's result, from the stored episodes."""
 
     def compute(self, inputs: DataFrame) -> DataFrame:
         fragments = run_fragments(self.points(inputs), ["server_id"], "is_on", self.measures(), self.max_gap)
@@ -176,15 +179,48 @@ class EpisodeJob(SlotJob):
 
     def update_slots(self, fresh: DataFrame, batch_id: int) -> None:
         super().update_slots(fresh, batch_id)
-        servers = fresh.select("server_id").distinct()
-        fragments = self.slots.read(narrow=lambda rows: rows.join(servers, "server_id", "left_semi"))
-        fragments = fragments.where(F.col("first_ts").isNotNull()).withColumnRenamed("slot", "block")
-        runs = stitch_runs(fragments, ["server_id"], "is_on", self.measures(), self.max_gap).where("is_on")
-        described = self.describe(runs).withColumn("is_episode", F.lit(True))
-        self.episodes.upsert(replacing(servers, described, batch_id), batch_id)
+        # Whatever the batch starts, ends, joins or splits has a point in its hours or within one gap of them.
+        zones = fresh.groupBy("server_id").agg(
+            (period_start(F.min("slot"), BLOCK) - self.max_gap).alias("zone_start"),
+            (period_start(F.max("slot") + 1, BLOCK) + self.max_gap).alias("zone_end"),
+        )
+        in_zone = (F.col("last_ts") >= F.col("zone_start")) & (F.col("first_ts") <= F.col("zone_end"))
+        with staged(self._zones_with_episodes(zones, in_zone), "zones") as zones:
+            runs = self._stitched(zones).join(zones.select("server_id", "zone_start", "zone_end"), "server_id")
+            runs = runs.where(F.col("is_on") & in_zone).withColumn("day", utc_day("last_ts"))
+            runs = runs.select(*EPISODE, "last_ts", *self.measures())
+            withdrawn = zones.select("server_id", F.inline("stored"))
+            # Of a stored episode and its successor under the same key, the successor stays.
+            changes = keep_first(runs.unionByName(withdrawn, True), EPISODE, F.desc_nulls_last("last_ts"))
+            self.episodes.upsert(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.episodes.read().where("is_episode").drop("is_episode", "batch_id")
+        return self.describe(self.episodes.read().where(F.col("last_ts").isNotNull()))
+
+    def _zones_with_episodes(self, zones: DataFrame, in_zone: Column) -> DataFrame:
+        """Add the keys of the ``stored`` episodes in each zone, and ``low`` to ``high``, the times that hold both."""
+        stored = zones.limit(0).select("server_id", *(F.col("zone_end").alias(end) for end in ("first_ts", "last_ts")))
+        if self.episodes.exists() and (first_day := zones.agg(F.min(utc_day("zone_start"))).first()[0]):
+            stored = self.episodes.read([day for day in self.episodes.days() if day >= first_day])
+        key = F.struct(utc_day("last_ts").alias("day"), "first_ts")
+        stored = stored.select(F.col("server_id").alias("owner"), "first_ts", "last_ts")
+        joined = zones.join(stored, (F.col("server_id") == F.col("owner")) & in_zone, "left")
+        return joined.groupBy(*zones.columns).agg(
+            F.collect_list(F.when(F.col("owner").isNotNull(), key)).alias("stored"),
+            F.least("zone_start", F.min("first_ts")).alias("low"),
+            F.greatest("zone_end", F.max("last_ts")).alias("high"),
+        )
+
+    def _stitched(self, zones: DataFrame) -> DataFrame:
+        """The runs of each server's hours from ``low`` to ``high``."""
+        first_day, last_day = zones.agg(F.min(utc_day("low")), F.max(utc_day("high"))).first()
+        days = [day for day in self.slots.days() if first_day and first_day <= day <= last_day]
+        spans = zones.select(F.col("server_id").alias("owner"), "low", "high")
+        in_span = F.col("slot").between(period_index("low", BLOCK), period_index("high", BLOCK))
+        is_wanted = (F.col("server_id") == F.col("owner")) & in_span
+        fragments = self.slots.read(days, lambda rows: rows.join(spans, is_wanted, "left_semi"))
+        fragments = fragments.where(F.col("first_ts").isNotNull()).withColumnRenamed("slot", "block")
+        return stitch_runs(fragments, ["server_id"], "is_on", self.measures(), self.max_gap)
 
 
 class HeapAlerts(EpisodeJob):

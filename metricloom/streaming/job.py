@@ -29,10 +29,15 @@ def start_query(writer: DataStreamWriter, checkpoint: str, every: timedelta | No
 
 
 def print_stream(rows: DataFrame, checkpoint: str, every: timedelta | None = None, n_rows: int = 20) -> StreamingQuery:
-    """Print the first rows of each batch. Spark's console sink would fetch the whole batch to do so."""
+    """Print the first rows of each batch, and how many more it had.
+
+    Spark's console sink would fetch the whole batch to do so. The rows are stored nowhere, so the
+    checkpoint must not be that of a job which stores them.
+    """
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        print(f"Batch {batch_id}")
+        total = batch.count()
+        print(f"Batch {batch_id}: {total} rows, {max(total - n_rows, 0)} not shown")
         batch.show(n_rows, truncate=40)
 
     return start_query(rows.writeStream.foreachBatch(show), checkpoint, every)

@@ -14,6 +14,7 @@ from metricloom.operators.snapshots import on_topic, summarize
 from metricloom.queries.settings import CUTOVER, JOB, STATUS_METRICS
 from metricloom.queries.statements import statement
 from metricloom.sources.inputs import Inputs
+from metricloom.sources.tables import Table
 from metricloom.sources.topics import FolderTopic
 from metricloom.streaming import consumers, derived
 from metricloom.streaming.job import print_stream
@@ -125,6 +126,26 @@ def test_a_late_snapshot_merges_two_sessions(spark, tmp_path):
     assert_rows(job.result(), [(1, at(3570), at(3630), 3, 3)])
 
 
+def test_one_message_costs_as_much_after_many_episodes_as_after_few(spark, tmp_path, monkeypatch):
+    scanned, scan = [], Table._scan
+
+    def counted_scan(table, state, pieces):
+        scanned.append(scan(table, state, pieces))
+        return scanned[-1]
+
+    def rows_read_and_written(n_episodes):
+        folder, history = tmp_path / str(n_episodes), {n: {"timestamp": epoch(-n * 600)} for n in range(n_episodes)}
+        job = derived.PublisherSessions(spark, f"{folder}/job").catch_up(arrive(spark, folder, 0, history))
+        with monkeypatch.context() as patch:
+            # An upsert returns a scan of what it wrote, so this counts both.
+            patch.setattr(Table, "_scan", counted_scan)
+            job.catch_up(arrive(spark, folder, 1, {-1: {"timestamp": epoch(38 * 3600)}}))
+        assert job.result().count() == n_episodes + 1
+        return sum(scanned.pop().count() for _ in range(len(scanned)))
+
+    assert rows_read_and_written(500) == rows_read_and_written(5)
+
+
 def test_a_late_low_reading_withdraws_an_alert(spark, tmp_path):
     def reading(seconds, used):
         return {"timestamp": epoch(seconds), "jvm_heap_used_bytes": str(used), "jvm_heap_limit_bytes": "100"}
