@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,10 @@ from metricloom.sources.servers import SLICE, Servers
 from metricloom.sources.topics import Topic
 
 
+class IncompleteHistory(RuntimeError):
+    """Some requests failed at every try, so an export would have holes."""
+
+
 def export_live(
     servers: Servers,
     job: str,
@@ -30,29 +35,44 @@ def export_live(
     length: timedelta = DAY,
     slice_length: timedelta = SLICE,
     mode: str = "chain",
+    refetches: int = 2,
+    allow_holes: bool = False,
     overwrite: bool = False,
 ) -> CsvExport:
     """Fetch the ``length`` up to ``end`` of every catalog name and export it.
 
-    A metric of which any slice failed gets no column, since its holes would pass for outages. The
-    report ``unreadable`` lists these requests, and ``reserved`` the names that cannot be columns.
+    Slices that failed are asked for again, up to ``refetches`` times. If any still fails, or a catalog
+    does, :class:`IncompleteHistory` is raised and nothing is written: a missing column can change
+    the rows of the whole table.
+
+    With ``allow_holes``, such a metric gets no column, since its holes would pass for outages. The
+    report ``unreadable`` then lists the requests. ``reserved`` lists the names that cannot be columns.
     """
     export = CsvExport(servers.addresses.sparkSession, output)
     export.check_writable(overwrite)
-    with staged(servers.catalogs(end), "catalogs") as catalog_responses:
+    with ExitStack() as copies:
+        catalog_responses = copies.enter_context(staged(servers.catalogs(end), "catalogs"))
         catalog = responses.catalog_names(catalog_responses)
         history = servers.history(catalog.where(~is_reserved()), end - length, end, slice_length)
-        with staged(_sliced_series(history, job), "slices") as slices:
-            failed = slices.where(~responses.is_usable())
-            chosen = accept(_first_series(slices), job).join(failed, ["server_id", "metric"], "left_anti")
-            numbered = number_columns(chosen.join(catalog, ["server_id", "metric"]), "catalog_pos")
-            unreadable = responses.unreadable_catalogs(catalog_responses).unionByName(
-                failed.drop("series_pos", "identity", "job", "pairs").withColumn("kind", F.lit(RANGE.name)),
-                allowMissingColumns=True,
-            )
-            reports = {"unreadable": unreadable, "reserved": catalog.where(is_reserved())}
-            with staged(numbered, "columns") as columns:
-                export.write(align(_cells(slices, columns), mode), columns, reports, overwrite)
+        slices = copies.enter_context(staged(_sliced_series(history, job), "slices"))
+        for _ in range(refetches):
+            if (failed := slices.where(~responses.is_usable())).isEmpty():
+                break
+            again = copies.enter_context(staged(_sliced_series(servers.slices(failed), job), "slices"))
+            slices = slices.where(responses.is_usable()).unionByName(again)
+
+        failed = slices.where(~responses.is_usable())
+        unreadable = responses.unreadable_catalogs(catalog_responses).unionByName(
+            failed.drop("series_pos", "identity", "job", "pairs").withColumn("kind", F.lit(RANGE.name)),
+            allowMissingColumns=True,
+        )
+        if not allow_holes and (examples := unreadable.select("kind", "server_id", "metric", "http_status").take(3)):
+            raise IncompleteHistory(f"{unreadable.count()} requests failed, such as {list(map(tuple, examples))}")
+        chosen = accept(_first_series(slices), job).join(failed, ["server_id", "metric"], "left_anti")
+        numbered = number_columns(chosen.join(catalog, ["server_id", "metric"]), "catalog_pos")
+        columns = copies.enter_context(staged(numbered, "columns"))
+        reports = {"unreadable": unreadable, "reserved": catalog.where(is_reserved())}
+        export.write(align(_cells(slices, columns), mode), columns, reports, overwrite)
     return export
 
 

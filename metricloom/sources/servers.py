@@ -54,6 +54,14 @@ class Servers:
             .withColumn("range_start", F.timestamp_millis(first + slice_no * step))
             .withColumn("range_end", F.timestamp_millis(slice_end))
         )
+        return self._fetch_slices(requests)
+
+    def slices(self, wanted: DataFrame) -> DataFrame:
+        """Single slices of :meth:`history` again, each named by server_id, metric, range_start and range_end."""
+        requests = wanted.select("server_id", "metric", "range_start", "range_end")
+        return self._fetch_slices(requests.join(self.addresses, "server_id"))
+
+    def _fetch_slices(self, requests: DataFrame) -> DataFrame:
         length = F.format_string("[%dms]", millis_between("range_start", "range_end") + 1)
         return self._fetch(requests, ["metric", "range_start", "range_end"], _query("range_end", length))
 

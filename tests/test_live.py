@@ -5,8 +5,12 @@ import re
 import time
 from urllib.parse import parse_qs, urlsplit
 
+import pytest
+from pyspark.sql import functions as F
+
 from metricloom.functions.times import HOUR, SECOND
-from metricloom.plans.live import export_live, poll_and_publish
+from metricloom.plans.live import IncompleteHistory, export_live, poll_and_publish
+from metricloom.sources.csv_export import CsvExport
 from metricloom.sources.http_client import HttpTransport, http_get
 from metricloom.sources.servers import Servers
 from metricloom.sources.topics import FolderTopic
@@ -21,6 +25,8 @@ STORED = {
     "up": [({"job": "app"}, [-0.001, 0, 3599.999, 3600, 7200, 7200.001])],
 }
 
+TWO_HOURS = {"end": at(7200), "length": 2 * HOUR, "slice_length": HOUR}
+
 
 def made_up_servers(spark):
     stored = {name: [(labels, list(map(epoch, ts))) for labels, ts in listed] for name, listed in STORED.items()}
@@ -55,7 +61,7 @@ def made_up_servers(spark):
 
 
 def test_slices_add_up_to_the_export_of_one_request(spark, tmp_path):
-    export = export_live(made_up_servers(spark), "app", str(tmp_path), end=at(7200), length=2 * HOUR, slice_length=HOUR)
+    export = export_live(made_up_servers(spark), "app", str(tmp_path), **TWO_HOURS, refetches=0, allow_holes=True)
     assert_rows(export.columns(), [(1, ["heap", "up"])])
     heap = {0: None, 3599.999: None, 3600: "z", 7200: "z"}
     assert_rows(export.server_table(1), [(at(t), text, "1") for t, text in heap.items()])
@@ -63,6 +69,29 @@ def test_slices_add_up_to_the_export_of_one_request(spark, tmp_path):
     assert_rows(failures, [("catalog", 2, None, None), ("range", 1, "broken", 500)])
 
 
+@pytest.mark.parametrize("n_failures", [1, 9])
+def test_a_failed_slice_of_the_last_column_is_fetched_again_or_nothing_is_written(spark, tmp_path, n_failures):
+    working, calls = made_up_servers(spark), []
+
+    def flaky(requests):
+        answered = working.transport(requests)
+        if "metric" not in requests.columns:
+            return answered.withColumn("body", F.replace("body", F.lit('"broken", '), F.lit("")))
+        calls.append(requests)
+        fails = (F.col("metric") == "up") & (F.col("range_end") == at(7200)) & F.lit(len(calls) <= n_failures)
+        return answered.withColumn("body", F.when(~fails, F.col("body")))
+
+    servers = Servers(working.addresses.where("server_id = 1"), flaky)
+    if n_failures == 1:
+        export = export_live(servers, "app", str(tmp_path), **TWO_HOURS, refetches=1)
+        assert_rows(export.server_table(1).select("time"), [(at(t),) for t in (0, 3599.999, 3600, 7200)])
+        assert len(calls) == 2
+    else:
+        with pytest.raises(IncompleteHistory, match="1 requests failed.*'up'"):
+            export_live(servers, "app", str(tmp_path), **TWO_HOURS, refetches=1)
+        assert not CsvExport(spark, str(tmp_path)).is_finished()
+
+
 def test_a_poll_publishes_one_snapshot_per_reachable_server(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
     poll_and_publish(made_up_servers(spark), "app", topic, at(10), at(10))
