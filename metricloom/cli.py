@@ -17,10 +17,11 @@ from metricloom.operators.asof import PUBLISH_PERIOD, STALENESS
 from metricloom.operators.fields import Field, collect_fields, decode_wide
 from metricloom.operators.responses import CATALOG, INSTANT, RANGE
 from metricloom.operators.series import in_job
-from metricloom.plans import archive, export, live, publish, store, validation
+from metricloom.operators.snapshots import on_topic
+from metricloom.plans import archive, export, ingest, live, publish, refresh, repair, store, validation
 from metricloom.plans.schema import LearnedSchema
 from metricloom.queries.index import all_queries
-from metricloom.session import build_session
+from metricloom.session import build_session, workspace
 from metricloom.sources.csv_export import CsvExport
 from metricloom.sources.inputs import Inputs
 from metricloom.sources.servers import SLICE, Servers
@@ -71,6 +72,13 @@ OPTIONS = {
     "output_dir": {"required": True, "help": "the folder to write to; a stream also keeps its progress there"},
     "mode": {"choices": MODES, "default": "chain", "help": "how gaps are aligned (default: chain)"},
     "job_first": {"action": "store_true", "help": "take the job's own first series, whatever other jobs have"},
+    "allow_holes": {"action": "store_true", "help": "export without the metrics whose requests keep failing"},
+    "replace_days": {"action": "store_true", "help": "drop what the input's days held before"},
+    "folders": {"nargs": "+", "required": True, "help": "exports as printed by the export commands, or CSV folders"},
+    "server_id": {"type": int, "help": "the server of foreign CSV folders; without it, they are this tool's exports"},
+    "column_names": {"nargs": "+", "help": "the metrics after the time column of foreign CSV folders"},
+    "revision": {"type": int, "default": 0, "help": "where loads disagree on a cell, the highest wins (default: 0)"},
+    "load_period": {"type": duration, "default": refresh.LOAD_PERIOD, "help": "the arrivals per load (default: 12h)"},
     "overwrite": {"action": "store_true", "help": "replace an existing export"},
     "end": {"type": moment, "default": "now", "help": "the last moment to export (default: now)"},
     "lookback": {"type": duration, "default": DAY, "help": "how far back to export (default: 1d)"},
@@ -101,13 +109,11 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def export_responses(spark, job, input_dir, output_dir, mode, overwrite):
+def export_responses(spark, job, job_first, input_dir, output_dir, mode, overwrite):
     """Export recorded history responses as a wide CSV table per server."""
     inputs = Inputs(spark, input_dir)
-    written = export.export_responses(
-        inputs.catalog_responses, inputs.range_responses, job, output_dir, mode=mode, overwrite=overwrite
-    )
-    _announce(written)
+    options = {"mode": mode, "series": _series_choice(job_first), "overwrite": overwrite}
+    _announce(export.export_responses(inputs.catalog_responses, inputs.range_responses, job, output_dir, **options))
 
 
 @command
@@ -120,26 +126,27 @@ def export_store(spark, job, job_first, input_dir, output_dir, end, lookback, mo
 
 @command
 def export_daily(spark, job, job_first, input_dir, output_dir, days, rerun, mode):
-    """Export every stored day that is not finished yet."""
+    """Export every stored day that is not finished yet or has changed since."""
     exports = export.DailyExports(spark, output_dir)
     for day in exports.backfill(*_store(spark, input_dir, job, job_first), job, days=days, rerun=rerun, mode=mode):
         print(day, exports.of_day(day).folder())
 
 
 @command
-def export_live(spark, job, servers, output_dir, end, lookback, slice_length, mode, overwrite):
+def export_live(spark, job, servers, output_dir, end, lookback, slice_length, mode, allow_holes, overwrite):
     """Fetch history from running servers and export it."""
-    window = {"end": end, "length": lookback, "slice_length": slice_length}
+    window = {"end": end, "length": lookback, "slice_length": slice_length, "allow_holes": allow_holes}
     written = live.export_live(_servers(spark, servers), job, output_dir, **window, mode=mode, overwrite=overwrite)
     _announce(written)
 
 
 @command
-def publish_responses(spark, job, input_dir, sink, topic, shared_partitions, reports_dir):
+def publish_responses(spark, job, job_first, input_dir, sink, topic, shared_partitions, reports_dir):
     """Publish a snapshot for every tick in the recorded polling responses."""
     inputs, target = Inputs(spark, input_dir), _topic(sink, topic, shared_partitions)
+    options = {"reports": reports_dir, "series": _series_choice(job_first)}
     publish.publish_responses(
-        inputs.instant_responses, job, target, catalog_responses=inputs.catalog_responses, reports=reports_dir
+        inputs.instant_responses, job, target, catalog_responses=inputs.catalog_responses, **options
     )
 
 
@@ -177,7 +184,7 @@ def decode(spark, source, topic, shared_partitions, starting_offsets, schema_dir
     messages = _topic(source, topic, shared_partitions, starting_offsets).stream(spark)
     fields = _fields(spark, schema_dir)
     if console:
-        print_stream(decode_wide(messages, fields), f"{output_dir}/checkpoint", every).awaitTermination()
+        print_stream(decode_wide(messages, fields), f"{output_dir}/console-checkpoint", every).awaitTermination()
     else:
         consumers.WideTable(spark, output_dir, fields).start(messages, every).awaitTermination()
 
@@ -206,16 +213,31 @@ def validate(spark, input_dir, output_dir):
 
 
 @command
-def load_store(spark, input_dir, output_dir):
-    """Load raw samples into a clean, typed table, split by day."""
+def load_store(spark, input_dir, output_dir, replace_days):
+    """Add raw samples to a clean, typed table, split by day."""
+    samples, series = map(Inputs(spark, input_dir).read_checked, ("metric_samples", "metric_series"))
+    store.load_samples(samples, series, output_dir, replace_days=replace_days)
+
+
+@command
+def refresh_exports(spark, job, input_dir, output_dir, load_period):
+    """Add samples to a store, load by load, and export the days that change."""
     inputs = Inputs(spark, input_dir)
-    store.load_samples(inputs.read_checked("metric_samples"), inputs.read_checked("metric_series"), output_dir)
+    refresh.Refresher(spark, output_dir, job).replay(inputs.samples, inputs.series, load_period)
+
+
+@command
+def repair_snapshots(spark, job, input_dir, output_dir, topic, period, staleness):
+    """Store archived snapshots, and fill the silences between them from stored samples."""
+    inputs, history = Inputs(spark, input_dir), repair.SnapshotHistory(spark, output_dir)
+    history.repair(on_topic(inputs.messages, topic), inputs.samples, inputs.series, job, period, staleness)
+    print(f"gaps that the store cannot fill: {history.holes.read().count()}")
 
 
 @command
-def downsample(spark, input_dir, output_dir):
+def downsample(spark, input_dir, output_dir, replace_days):
     """Write five-minute and hourly summaries of every series."""
-    store.downsample(Inputs(spark, input_dir).samples, output_dir)
+    store.downsample(Inputs(spark, input_dir).samples, output_dir, replace_days=replace_days)
 
 
 @command
@@ -241,6 +263,19 @@ def archive_exports(spark, input_dir, output_dir):
     archive.ExportArchive(spark, output_dir).load(inputs.export_lines, inputs.export_runs)
 
 
+@command
+def ingest_folders(spark, folders, server_id, column_names, output_dir, revision):
+    """Load folders of headerless wide CSV files into a long archive."""
+    target = ingest.FolderArchive(spark, output_dir)
+    if server_id is not None:
+        target.load_folders([ingest.CsvFolder(folder, server_id, column_names) for folder in folders], revision)
+    elif column_names:
+        raise SystemExit("column names belong to foreign folders, which need --server-id too")
+    else:
+        target.load_exports(folders, revision)
+    print(f"lines in quarantine: {target.quarantine.read().count()}")
+
+
 @command
 def list_queries():
     """Print the ready-to-run queries and what each returns."""
@@ -253,11 +288,12 @@ def query(spark, name, input_dir, save_to):
     """Run a ready-to-run query."""
     if name not in all_queries():
         raise SystemExit(f"there is no query named {name}; see list-queries")
-    result = all_queries()[name](spark, input_dir)
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show()
+    with workspace(spark):
+        result = all_queries()[name](spark, input_dir)
+        if save_to:
+            result.write.parquet(save_to)
+        else:
+            result.show()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -278,7 +314,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["spark"] = build_session()
     try:
         function(**options)
-    except FileExistsError as refusal:
+    except (FileExistsError, live.IncompleteHistory) as refusal:
         raise SystemExit(str(refusal)) from None
 
 
@@ -288,6 +324,10 @@ def _announce(written: CsvExport) -> None:
         print(f"unreadable responses: {n_unreadable}, listed in reports/unreadable", file=sys.stderr)
 
 
+def _series_choice(job_first: bool) -> str:
+    return "first_in_job" if job_first else "first"
+
+
 def _store(spark: SparkSession, folder: str, job: str, job_first: bool) -> tuple[DataFrame, DataFrame]:
     """The samples, and the series among which a metric's first is chosen."""
     inputs = Inputs(spark, folder)

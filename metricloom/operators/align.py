@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.values import finite, quoted
 from metricloom.operators.series import TARGET, described, of_metrics
-from metricloom.session import materialize
 
 MODES = ("chain", "anchor", "outer")
 
@@ -22,7 +21,7 @@ def number_columns(metrics: DataFrame, order: str = "metric", per: Sequence[str]
     )
 
 
-def align(cells: DataFrame, mode: str = "chain") -> DataFrame:
+def align(cells: DataFrame, mode: str = "chain", partitioned_by: Sequence[str] = ()) -> DataFrame:
     """Rows of (server_id, ts, cells) from (server_id, ts, column_no, n_columns, value_text).
 
     Servers differ in their columns, so a row is a list with null for an unfilled cell.
@@ -31,11 +30,13 @@ def align(cells: DataFrame, mode: str = "chain") -> DataFrame:
                 column, and a gap in one column blanks every column to its left
     ``anchor``  the same rows, and every sample at these times is kept
     ``outer``   every time at which any column has a sample
+
+    Cells that are already ``partitioned_by`` columns which follow from server and time are not shuffled.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     present, width = F.col("present"), F.col("n_columns")
-    rows = cells.groupBy("server_id", "ts", "n_columns").agg(
+    rows = cells.groupBy("server_id", *partitioned_by, "ts", "n_columns").agg(
         F.sort_array(F.collect_set(F.struct("column_no", "value_text")), asc=False).alias("present")
     )
     if mode != "outer":
@@ -66,14 +67,6 @@ def chain_outcomes(cells: DataFrame) -> DataFrame:
     return samples.select("server_id", "column_no", outcome.otherwise("dropped").alias("outcome"))
 
 
-def name_cells(rows: DataFrame, columns: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Turn the lists of :func:`align` into a column per metric, null where a server lacks one."""
-    places = [F.max(F.when(F.col("metric") == metric, F.col("column_no") - 1)) for metric in metrics]
-    layout = materialize(columns.groupBy("server_id").agg(F.array(*places).alias("places")), "layout")
-    named = (F.get("cells", F.col("places")[index]).alias(metric) for index, metric in enumerate(metrics))
-    return rows.join(layout, "server_id").select("server_id", "ts", *named)
-
-
 def side_by_side(samples: DataFrame, keys: Sequence[str], metrics: Sequence[str], value: Column) -> DataFrame:
     """A row per key and ``ts`` with ``value`` in a column per metric; the lowest series id wins."""
     cells = (F.min_by("_cell", F.when(F.col("metric") == name, F.col("series_id"))).alias(name) for name in metrics)

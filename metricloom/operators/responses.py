@@ -43,6 +43,8 @@ INSTANT = Kind(
 )
 
 USABLE_VERDICTS = ("ok", "empty")
+# Which series of a response stands for its metric: the first listed, or the first that has the job's label.
+SERIES_CHOICES = ("first", "first_in_job")
 
 
 def unwrap(responses: DataFrame, kind: Kind) -> DataFrame:
@@ -101,21 +103,30 @@ def unpack_samples(series: DataFrame, pairs: Column | str, *columns: str) -> Dat
     )
 
 
-def first_listed(responses: DataFrame, kind: Kind, job: str) -> DataFrame:
-    """Reduce every response to its verdict and its first series. Works on streams.
+def first_listed(responses: DataFrame, kind: Kind, job: str, series: str = "first") -> DataFrame:
+    """Reduce every response to its verdict and one series, chosen as :data:`SERIES_CHOICES` says. Works on streams.
 
-    ``job`` is that series' label. Its samples are kept in ``pairs`` only if it belongs to the job,
-    so nothing that will be discarded is ever shuffled.
+    ``job`` is that series' label, and ``is_rescued`` says that another job's series is listed before it.
+    Its samples are kept in ``pairs`` only if it belongs to the job, so nothing that will be discarded
+    is ever shuffled.
     """
+    if series not in SERIES_CHOICES:
+        raise ValueError(f"series must be one of {SERIES_CHOICES}, not {series!r}")
+
+    def is_own(entry: Column) -> Column:
+        return entry["metric"]["job"].eqNullSafe(job)
+
     first = F.get("entries", 0)
-    pairs = first["values"] if kind is RANGE else F.array(first["value"])
+    chosen = first if series == "first" else F.get(F.filter("entries", is_own), 0)
+    pairs = chosen["values"] if kind is RANGE else F.array(chosen["value"])
     return unwrap(responses, kind).select(
         *kind.request,
         "response_id",
         "http_status",
         verdict().alias("verdict"),
-        first["metric"]["job"].alias("job"),
-        F.when(first["metric"]["job"] == job, pairs).alias("pairs"),
+        chosen["metric"]["job"].alias("job"),
+        (is_own(chosen) & ~is_own(first)).alias("is_rescued"),
+        F.when(is_own(chosen), pairs).alias("pairs"),
     )
 
 

@@ -8,24 +8,27 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.times import DAY, instant, start_of, utc_day
+from metricloom.functions.times import DAY, MINUTE, instant, period_index, start_of, utc_day
 from metricloom.operators import responses
 from metricloom.operators.align import align, number_columns
+from metricloom.operators.named import NamedTables
 from metricloom.operators.responses import RANGE
 from metricloom.operators.series import accept, described, exported_series, first_series, is_reserved, lookback
-from metricloom.session import staged, together
-from metricloom.sources.csv_export import CsvExport
+from metricloom.session import materialize, staged, together
+from metricloom.sources.csv_export import CsvExport, columns_of_all, rows_of_all
 from metricloom.sources.files import SharedPath
 
+# A server with more cells than this is aligned and written by several tasks, which take turns by the minute.
+CELLS_PER_TASK = 2_000_000
 # A backfill reads the samples once for this many days.
 DAYS_PER_PASS = 31
-DAILY_SUMMARY = (
-    "server_id bigint, export_day date, column_names string, n_rows bigint, n_filled bigint, "
+DAILY_SIZES = (
+    "server_id bigint, export_day date, column_names array<string>, n_columns int, n_rows bigint, n_filled bigint, "
     "first_ts timestamp, last_ts timestamp"
 )
 
@@ -37,30 +40,60 @@ def export_responses(
     output: str,
     *,
     mode: str = "chain",
+    series: str = "first",
     overwrite: bool = False,
 ) -> CsvExport:
     """Export from recorded responses, with the columns in the order of each server's catalog.
 
-    The reports ``unreadable`` and ``reserved`` list the responses and names that were skipped.
+    The reports ``unreadable`` and ``reserved`` list the responses and names that were skipped. With
+    ``series`` set to ``first_in_job``, ``rescued`` lists the columns that another job would have shadowed.
     """
     export = CsvExport(range_responses.sparkSession, output)
     export.check_writable(overwrite)
     catalog = responses.catalog_names(catalog_responses)
-    with staged(responses.first_listed(range_responses, RANGE, job), "first-series") as answers:
-        in_use = responses.last_answers(answers.where(responses.is_usable()).drop("pairs"), RANGE)
-        chosen = accept(in_use, job).join(catalog, ["server_id", "metric"])
+    with staged(responses.first_listed(range_responses, RANGE, job, series), "first-series") as answers:
         reports = {
             "unreadable": responses.unreadable_catalogs(catalog_responses).union(responses.unreadable(answers, RANGE)),
             "reserved": catalog.where(is_reserved()),
         }
-        numbered = number_columns(chosen.select("server_id", "metric", "response_id", "catalog_pos"), "catalog_pos")
-        with staged(numbered, "columns") as columns:
-            series = answers.select("response_id", "pairs").join(columns, "response_id")
-            cells = responses.unpack_samples(series, "pairs", "server_id", "column_no", "n_columns")
-            export.write(align(cells, mode), columns, reports, overwrite)
+        with staged(_response_columns(answers, catalog, job), "columns") as columns:
+            if series != "first":
+                reports["rescued"] = columns.where("is_rescued").select("server_id", "metric", "column_no")
+            export.write(_response_rows(answers, columns, mode), columns, reports, overwrite, gathered=True)
     return export
 
 
+def response_tables(
+    catalog_responses: DataFrame, range_responses: DataFrame, job: str, *, mode: str = "chain", series: str = "first"
+) -> NamedTables:
+    """What :func:`export_responses` would write, as tables with named columns and without any CSV file."""
+    answers = materialize(responses.first_listed(range_responses, RANGE, job, series), "first-series")
+    columns = materialize(_response_columns(answers, responses.catalog_names(catalog_responses), job), "columns")
+    return NamedTables(_response_rows(answers, columns, mode), columns)
+
+
+def store_tables(samples: DataFrame, series: DataFrame, job: str, mode: str = "chain") -> NamedTables:
+    """What :func:`export_store` would write of these samples, as tables with named columns."""
+    columns = materialize(store_columns(samples, series, job), "columns")
+    return NamedTables(align(store_cells(samples, columns), mode), columns)
+
+
+def _response_columns(answers: DataFrame, catalog: DataFrame, job: str) -> DataFrame:
+    sized = answers.where(responses.is_usable()).withColumn("n_cells", F.array_size("pairs")).drop("pairs")
+    chosen = accept(responses.last_answers(sized, RANGE), job).join(catalog, ["server_id", "metric"])
+    n_parts = F.floor(F.sum("n_cells").over(Window.partitionBy("server_id")) / CELLS_PER_TASK) + 1
+    columns = number_columns(chosen, "catalog_pos").withColumn("n_parts", n_parts)
+    return columns.select("server_id", "metric", "response_id", "is_rescued", "column_no", "n_columns", "n_parts")
+
+
+def _response_rows(answers: DataFrame, columns: DataFrame, mode: str) -> DataFrame:
+    """Aligned rows, gathered by server in the one shuffle that the alignment needs anyway."""
+    series = answers.select("response_id", "pairs").join(columns, "response_id")
+    cells = responses.unpack_samples(series, "pairs", "server_id", "column_no", "n_columns", "n_parts")
+    cells = cells.withColumn("part", F.pmod(period_index("ts", MINUTE), "n_parts")).drop("n_parts")
+    return align(cells.repartition("server_id", "part"), mode, ["part"])
+
+
 def export_store(
     samples: DataFrame,
     series: DataFrame,
@@ -100,7 +133,8 @@ def export_rows(export: CsvExport) -> DataFrame:
 class DailyExports:
     """One export per UTC day under ``path``, in ``export_day=<date>``.
 
-    A day is finished once its export is committed, so a stopped backfill resumes where it was.
+    A day is finished once its export is committed, so a stopped backfill resumes where it was. The
+    commit notes the day's number of samples and its last time; a day that has changed since is redone.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -125,42 +159,71 @@ class DailyExports:
         rerun: Collection[date] = (),
         mode: str = "chain",
     ) -> list[date]:
-        """Export the unfinished ``days`` (default: all with a sample) and those to ``rerun``; returns them."""
-        if days is None:
-            days = [row.day for row in samples.select(utc_day("ts").alias("day")).distinct().collect()]
-        due = sorted((set(days) - set(self.finished())) | set(rerun))
+        """Export those ``days`` (default: all with a sample) that are unfinished or changed; returns them.
+
+        The days to ``rerun`` are exported in any case, as after a change of the series index.
+        """
+        days = None if days is None else {*days, *rerun}
+        dated = _dated(samples, sorted(days)) if days else samples.withColumn("day", utc_day("ts"))
+        found = {day: (n, last) for day, n, last in _sizes(dated).collect()}
+        sources = {
+            day: dict(zip(("n_samples", "last_ms"), found.get(day, (0, None))), job=job, mode=mode)
+            for day in ({*found, *rerun} if days is None else days)
+        }
+        due = sorted(day for day, source in sources.items() if day in rerun or self.of_day(day).source() != source)
         for start in range(0, len(due), DAYS_PER_PASS):
-            self._export(due[start : start + DAYS_PER_PASS], samples, series, job, mode)
+            self._export({day: sources[day] for day in due[start : start + DAYS_PER_PASS]}, samples, series, job, mode)
         return due
 
+    def folders(self, days: Iterable[date] | None = None) -> list[str]:
+        """The current folders of these days (default: all), as far as they are finished."""
+        exports = self.finished().values() if days is None else map(self.of_day, days)
+        return [export.folder() for export in exports if export.is_finished()]
+
+    def sizes(self, days: Collection[date] | None = None) -> DataFrame:
+        """What the finished folders of these days (default: all) hold per server and day, in one scan."""
+        empty = self.spark.createDataFrame([], DAILY_SIZES).limit(0)
+        if not (folders := self.folders(days)):
+            return empty
+        totals = rows_of_all(self.spark, folders).groupBy("server_id", utc_day("ts").alias("export_day"))
+        totals = totals.agg(
+            F.count("*").alias("n_rows"),
+            F.sum(F.size(F.array_compact("cells"))).alias("n_filled"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+        export_day = F.regexp_extract("folder", r".*/export_day=([0-9-]+)/", 1).cast("date")
+        named = columns_of_all(self.spark, folders).withColumns(
+            {"export_day": export_day, "n_columns": F.size("column_names")}
+        )
+        return named.join(totals, ["server_id", "export_day"]).select(empty.columns)
+
     def summary(self) -> DataFrame:
-        """What the finished folders hold, per server and day."""
-        empty = self.spark.createDataFrame([], DAILY_SUMMARY).limit(0)
-        return reduce(DataFrame.unionByName, (_summarize(*item) for item in self.finished().items()), empty)
+        """:meth:`sizes` of all days for reading by eye, with the column names joined by commas."""
+        return self.sizes().withColumn("column_names", F.array_join("column_names", ",")).drop("n_columns")
 
-    def _export(self, days: Sequence[date], samples: DataFrame, series: DataFrame, job: str, mode: str) -> None:
+    def _export(self, due: Mapping[date, dict], samples: DataFrame, series: DataFrame, job: str, mode: str) -> None:
         """Align these days in one pass over the samples, and then write and commit each on its own."""
-        day = F.col("day")
-        in_span = (F.col("ts") >= instant(start_of(days[0]))) & (F.col("ts") < instant(start_of(days[-1]) + DAY))
-        dated = samples.where(in_span).select("series_id", "ts", "value_text", utc_day("ts").alias("day"))
-        active = dated.where(day.isin(*days)).select("series_id", "day").distinct().join(series, "series_id")
+        day, dated = F.col("day"), _dated(samples, list(due))
+        active = dated.select("series_id", "day").distinct().join(series, "series_id")
         chosen = accept(first_series(active, ["server_id", "day", "metric"]), job)
         with staged(number_columns(chosen, per=["server_id", "day"]), "columns") as columns:
             aligned = align(dated.join(columns, ["series_id", "day"]), mode).withColumn("day", utc_day("ts"))
             with staged(aligned, "rows", split_by="day") as rows:
 
                 def write(one: date) -> None:
-                    self.of_day(one).write(rows.where(day == one), columns.where(day == one), overwrite=True)
+                    own = rows.where(day == one), columns.where(day == one)
+                    self.of_day(one).write(*own, overwrite=True, source=due[one])
 
-                together(self.spark, *(partial(write, one) for one in days))
+                together(self.spark, *(partial(write, one) for one in due))
 
 
-def _summarize(day: date, export: CsvExport) -> DataFrame:
-    totals = export.rows().groupBy("server_id").agg(
-        F.count("*").alias("n_rows"),
-        F.sum(F.size(F.array_compact("cells"))).alias("n_filled"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-    )
-    named = export.columns().withColumn("column_names", F.array_join("column_names", ","))
-    return named.join(totals, "server_id").withColumn("export_day", F.lit(day))
+def _dated(samples: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The samples of these rising days; the span is a filter that reaches the scan."""
+    in_span = (F.col("ts") >= instant(start_of(days[0]))) & (F.col("ts") < instant(start_of(days[-1]) + DAY))
+    dated = samples.where(in_span).select("series_id", "ts", "value_text", utc_day("ts").alias("day"))
+    return dated.where(F.col("day").isin(*days))
+
+
+def _sizes(dated: DataFrame) -> DataFrame:
+    return dated.groupBy("day").agg(F.count("*"), F.unix_millis(F.max("ts")))

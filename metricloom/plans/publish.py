@@ -17,9 +17,9 @@ from metricloom.sources.tables import replace_all
 from metricloom.sources.topics import Topic
 
 
-def polled_answers(instant_responses: DataFrame, job: str) -> DataFrame:
-    """Each response with its verdict and, if its first series is the job's, ``ts`` and ``value_text``."""
-    answers = responses.first_listed(instant_responses, INSTANT, job)
+def polled_answers(instant_responses: DataFrame, job: str, series: str = "first") -> DataFrame:
+    """Each response with its verdict and, if its chosen series is the job's, ``ts`` and ``value_text``."""
+    answers = responses.first_listed(instant_responses, INSTANT, job, series)
     pair = F.when(~is_reserved(), F.get("pairs", 0))
     return answers.withColumns({"ts": responses.sample_time(pair), "value_text": responses.sample_text(pair)}).drop(
         "pairs"
@@ -31,11 +31,13 @@ def polled_snapshots(answers: DataFrame, catalog: DataFrame | None = None) -> Da
 
     With a ``catalog`` only its names count, in its order; without one, all names in byte order.
     """
+    return assemble(_readings(answers, catalog), "metric" if catalog is None else "catalog_pos")
+
+
+def _readings(answers: DataFrame, catalog: DataFrame | None) -> DataFrame:
     in_use = responses.last_answers(answers.where(responses.is_usable()), INSTANT)
     readings = in_use.where(F.col("value_text").isNotNull())
-    if catalog is None:
-        return assemble(readings)
-    return assemble(readings.join(catalog, ["server_id", "metric"]), "catalog_pos")
+    return readings if catalog is None else readings.join(catalog, ["server_id", "metric"])
 
 
 def stored_snapshots(
@@ -57,13 +59,15 @@ def publish_responses(
     *,
     catalog_responses: DataFrame | None = None,
     reports: str | None = None,
+    series: str = "first",
 ) -> None:
     """Publish a message for every tick at which a metric of the job was polled.
 
-    The tables ``unreadable`` and ``reserved`` under ``reports`` list what was skipped.
+    The tables ``unreadable`` and ``reserved`` under ``reports`` list what was skipped. With ``series`` set
+    to ``first_in_job``, ``rescued`` lists the values that another job's series would have shadowed.
     """
     catalog = None if catalog_responses is None else responses.catalog_names(catalog_responses)
-    answers = polled_answers(instant_responses, job)
+    answers = polled_answers(instant_responses, job, series)
     if reports is None:
         topic.send(encode(polled_snapshots(answers, catalog)))
         return
@@ -72,10 +76,13 @@ def publish_responses(
         if catalog_responses is not None:
             unreadable = unreadable.union(responses.unreadable_catalogs(catalog_responses))
         reserved = answers.where(is_reserved()).groupBy("server_id", "metric").agg(F.count("*").alias("n_responses"))
+        tables = {"unreadable": unreadable, "reserved": reserved}
+        if series != "first":
+            tables["rescued"] = _readings(answers, catalog).where("is_rescued").select(*INSTANT.request)
         together(
             answers.sparkSession,
             lambda: topic.send(encode(polled_snapshots(answers, catalog))),
-            lambda: replace_all(answers.sparkSession, reports, unreadable=unreadable, reserved=reserved),
+            lambda: replace_all(answers.sparkSession, reports, **tables),
         )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.plans.archive import ExportArchive, read_back
-from metricloom.plans.export import DailyExports, export_responses, export_rows, export_store
+from metricloom.plans.export import DailyExports, export_responses, export_rows, export_store, response_tables
 from metricloom.queries.selections import align_wide
 from metricloom.queries.settings import JOB, STORE_END, last_day, open_inputs
 from metricloom.reports.export_loss import chain_losses, first_series_losses
@@ -20,6 +20,13 @@ def history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_rows(export_responses(inputs.catalog_responses, inputs.range_responses, JOB, output))
 
 
+def history_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's day of responses as a table with named columns, without files, listed cell by cell."""
+    inputs = open_inputs(spark, data_dir)
+    tables = response_tables(inputs.catalog_responses, inputs.range_responses, JOB)
+    return tables.cells_of(tables.of_fleet())
+
+
 def history_export_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the last day of stored samples as a wide CSV table per server, and read the rows back."""
     inputs = open_inputs(spark, data_dir)
@@ -35,7 +42,7 @@ def history_export_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the overview metrics of all servers as one CSV table with a header, and read it back."""
+    """Write all exported metrics of all servers as one CSV table with a header, and read it back."""
     wide, output = align_wide(spark, data_dir), work_folder(spark, "csv")
     write_wide_csv(wide, output)
     return read_wide_csv(spark, output, wide.schema)

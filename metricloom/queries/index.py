@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricloom.queries import exports, messages, models, reports, scans, selections, store, streams
+from metricloom.queries import exports, jobs, messages, models, reports, scans, selections, store, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (exports, messages, streams, scans, selections, store, reports, models)
+MODULES = (exports, messages, streams, jobs, scans, selections, store, reports, models)
 
 
 def all_queries() -> dict[str, Query]:

@@ -11,7 +11,7 @@ from metricloom.operators.fields import Field, collect_fields, decode_wide, type
 from metricloom.operators.responses import catalog_names
 from metricloom.operators.snapshots import MESSAGE_ID, on_topic
 from metricloom.plans.publish import polled_answers, polled_snapshots, publish_responses, replay_store
-from metricloom.queries.settings import JOB, STATUS_METRICS, open_inputs
+from metricloom.queries.settings import JOB, open_inputs
 from metricloom.session import work_folder
 from metricloom.sources.topics import FolderTopic
 
@@ -35,15 +35,13 @@ def snapshot_publish_from_store(spark: SparkSession, data_dir: str) -> DataFrame
 
 def snapshot_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of each polled tick's snapshot, a row per metric in the snapshot's order."""
-    assembled = polled_snapshots(polled_answers(open_inputs(spark, data_dir).instant_responses, JOB))
+    assembled = _assembled(spark, data_dir)
     return assembled.select("server_id", "tick", F.posexplode("values").alias("place", "metric", "value_text"))
 
 
 def snapshot_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of each snapshot, the metric that gave it, and how long after the tick that was."""
-    inputs = open_inputs(spark, data_dir)
-    assembled = polled_snapshots(polled_answers(inputs.instant_responses, JOB), catalog_names(inputs.catalog_responses))
-    return assembled.select(
+    return _assembled(spark, data_dir).select(
         "server_id",
         "tick",
         "snapshot_ts",
@@ -54,13 +52,13 @@ def snapshot_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polled tick's snapshot as JSON text."""
-    return snapshots.encode(polled_snapshots(polled_answers(open_inputs(spark, data_dir).instant_responses, JOB)))
+    return snapshots.encode(_assembled(spark, data_dir))
 
 
 def message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the polled snapshots to a topic, and list the records that it then holds."""
-    topic = FolderTopic(work_folder(spark, "topic"))
-    publish_responses(open_inputs(spark, data_dir).instant_responses, JOB, topic)
+    inputs, topic = open_inputs(spark, data_dir), FolderTopic(work_folder(spark, "topic"))
+    publish_responses(inputs.instant_responses, JOB, topic, catalog_responses=inputs.catalog_responses)
     return topic.read(spark).select(
         "server_id",
         "topic",
@@ -84,9 +82,10 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A row per message with the status metrics as text columns; a corrupt message is all nulls."""
-    fields = [Field(metric, "string") for metric in STATUS_METRICS]
-    return decode_wide(on_topic(open_inputs(spark, data_dir).messages), fields).drop("misfits")
+    """A row per message with every declared field as a text column; a corrupt message is all nulls."""
+    inputs = open_inputs(spark, data_dir)
+    fields = [Field(field.name, "string") for field in collect_fields(inputs.declared_fields)]
+    return decode_wide(on_topic(inputs.messages), fields).drop("misfits")
 
 
 def typed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +93,8 @@ def typed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = open_inputs(spark, data_dir)
     fields = collect_fields(inputs.declared_fields)
     return typed_values(decode_wide(on_topic(inputs.messages), fields), fields).drop("double_value")
+
+
+def _assembled(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = open_inputs(spark, data_dir)
+    return polled_snapshots(polled_answers(inputs.instant_responses, JOB), catalog_names(inputs.catalog_responses))

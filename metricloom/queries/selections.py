@@ -10,11 +10,10 @@ from metricloom.functions.values import finite
 from metricloom.metrics import GC_PAUSE_TOTAL, HEAP_USED, UP
 from metricloom.operators import asof
 from metricloom.operators import series as select
-from metricloom.operators.align import align, anchored, name_cells, side_by_side
+from metricloom.operators.align import anchored, side_by_side
 from metricloom.operators.series import TARGET
-from metricloom.plans.export import store_cells, store_columns
+from metricloom.plans.export import store_tables
 from metricloom.queries.settings import JOB, OVERVIEW_METRICS, RESOURCE_METRICS, STORE_END, last_day, open_inputs
-from metricloom.session import materialize
 from metricloom.sources.inputs import Inputs
 
 
@@ -61,11 +60,9 @@ def align_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overview metrics of the last day as named columns, aligned like the export."""
+    """The export of the last day as one table, with a named column for every metric that any server exports."""
     inputs = open_inputs(spark, data_dir)
-    samples = last_day(inputs)
-    columns = materialize(store_columns(samples, select.of_metrics(inputs.series, *OVERVIEW_METRICS), JOB), "columns")
-    return name_cells(align(store_cells(samples, columns)), columns, OVERVIEW_METRICS)
+    return store_tables(last_day(inputs), inputs.series, JOB).of_fleet()
 
 
 def align_wide_anchor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-SELECT server_id, tick, payload FROM polled_snapshots
+SELECT server_id, tick, payload FROM listed_snapshots

@@ -93,6 +93,11 @@ polled_snapshots AS (
            '{"timestamp":' || printf('%.3f', epoch(arg_min(ts, metric))) || ','
                || string_agg(to_json(metric) || ':' || to_json(value_text), ',' ORDER BY metric) || '}' AS payload
     FROM polled GROUP BY server_id, tick),
+listed_snapshots AS (
+    SELECT server_id, tick,
+           '{"timestamp":' || printf('%.3f', epoch(arg_min(ts, catalog_pos))) || ','
+               || string_agg(to_json(metric) || ':' || to_json(value_text), ',' ORDER BY catalog_pos) || '}' AS payload
+    FROM polled JOIN catalog USING (server_id, metric) GROUP BY server_id, tick),
 
 messages AS (
     SELECT *, CASE WHEN json_type(object, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.times import instant
 from metricloom.operators import snapshots
-from metricloom.operators.fields import collect_fields
+from metricloom.operators.fields import Field, collect_fields
 from metricloom.operators.series import in_job
 from metricloom.operators.snapshots import MESSAGE_ID, SNAPSHOT_ID, on_topic
 from metricloom.plans.publish import publish_responses, resend
@@ -43,8 +43,9 @@ def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append exactly one row of dashboard fields per message."""
-    table = consumers.WideTable(spark, work_folder(spark, "dashboard"), DASHBOARD_FIELDS)
+    """Append exactly one row per message, with every declared field as the text that was sent."""
+    fields = [Field(field.name, "string") for field in collect_fields(open_inputs(spark, data_dir).declared_fields)]
+    table = consumers.WideTable(spark, work_folder(spark, "texts"), fields)
     return table.catch_up(_messages(spark, data_dir)).result().drop("misfits")
 
 

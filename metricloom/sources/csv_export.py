@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,21 +54,22 @@ class CsvExport:
         columns: DataFrame,
         reports: Mapping[str, DataFrame] | None = None,
         overwrite: bool = False,
+        *,
+        gathered: bool = False,
+        source: Mapping | None = None,
     ) -> None:
         """Write ``rows`` (server_id, ts, cells) and ``columns`` (server_id, column_no, metric).
 
-        The new version replaces the old one only once all of it is written.
+        The new version replaces the old one only once all of it is written. Rows that are already
+        ``gathered`` by server are not shuffled again. ``source`` is kept for :meth:`source`.
         """
         self.check_writable(overwrite)
         previous, name = self.log.latest(), self.log.new_folder()
         folder = f"{self.log.root.path}/{name}"
         # Rebalancing gathers a server into one file, but splits one that is too large for a task.
-        lines = (
-            rows.select("server_id", "ts", csv_line("ts", F.col("cells")).alias("line"))
-            .hint("rebalance", "server_id")
-            .sortWithinPartitions("server_id", "ts")
-            .drop("ts")
-        )
+        lines = rows.select("server_id", "ts", csv_line("ts", F.col("cells")).alias("line"))
+        lines = (lines if gathered else lines.hint("rebalance", "server_id")).sortWithinPartitions("server_id", "ts")
+        lines = lines.drop("ts")
         files = lines.write.options(**_VERBATIM, maxRecordsPerFile=ROWS_PER_FILE).partitionBy("server_id")
         in_order = F.sort_array(F.collect_list(F.struct("column_no", "metric")))
         names = columns.groupBy("server_id").agg(in_order["metric"].alias("column_names"))
@@ -78,7 +79,11 @@ class CsvExport:
             partial(names.write.json, f"{folder}/columns"),
             *(partial(report.write.parquet, f"{folder}/reports/{title}") for title, report in (reports or {}).items()),
         )
-        self.log.commit({"folder": name}, previous)
+        self.log.commit({"folder": name, "source": source}, previous)
+
+    def source(self) -> Mapping | None:
+        """What the writer of the current version noted about its input."""
+        return (self.log.latest() or {}).get("source")
 
     def folder(self) -> str:
         current = self.log.latest()
@@ -89,12 +94,7 @@ class CsvExport:
     def rows(self) -> DataFrame:
         """The files read back: server_id, ts and ``cells``, a list with null for an unfilled cell."""
         reader = self.spark.read.schema("line string, server_id bigint").options(**_VERBATIM)
-        fields = reader.csv(f"{self.folder()}/rows").select("server_id", csv_fields(F.col("line")).alias("fields"))
-        return fields.select(
-            "server_id",
-            from_epoch_seconds(F.get("fields", 0)).alias("ts"),
-            F.slice("fields", 2, F.size("fields")).alias("cells"),
-        )
+        return _parsed(reader.csv(f"{self.folder()}/rows"))
 
     def columns(self) -> DataFrame:
         return self.spark.read.schema(COLUMNS_SCHEMA).json(f"{self.folder()}/columns")
@@ -112,6 +112,29 @@ class CsvExport:
         return rows.selectExpr("ts", *cells).toDF("time", *listed.column_names)
 
 
+def rows_of_all(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """:meth:`CsvExport.rows` of several exports' current folders, in one scan."""
+    lines = spark.read.text([f"{folder}/rows" for folder in folders], recursiveFileLookup=True)
+    server_id = F.regexp_extract("_metadata.file_path", r"server_id=(-?\d+)/[^/]*$", 1).cast("bigint")
+    return _parsed(lines.select(F.col("value").alias("line"), server_id.alias("server_id")))
+
+
+def columns_of_all(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """:meth:`CsvExport.columns` of several exports, with the ``folder`` that holds each server's files."""
+    columns = spark.read.schema(COLUMNS_SCHEMA).json([f"{folder}/columns" for folder in folders])
+    root = F.regexp_replace("_metadata.file_path", "/columns/[^/]*$", "")
+    return columns.select("*", F.format_string("%s/rows/server_id=%d", root, "server_id").alias("folder"))
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    fields = lines.select("server_id", csv_fields(F.col("line")).alias("fields"))
+    return fields.select(
+        "server_id",
+        from_epoch_seconds(F.get("fields", 0)).alias("ts"),
+        F.slice("fields", 2, F.size("fields")).alias("cells"),
+    )
+
+
 def csv_line(ts: Column | str, cells: Column) -> Column:
     """One line of an export. A cell that is not a plain word is quoted, with backslash escapes."""
     is_plain = ~F.array_join(cells, "").rlike(_NEEDS_QUOTES)

@@ -21,6 +21,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full, escaped address, as Spark reports it for files."""
+        return self.filesystem.makeQualified(self.location).toUri().toString()
+
     def exists(self) -> bool:
         return self.filesystem.exists(self.location)
 

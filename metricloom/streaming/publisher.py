@@ -42,7 +42,7 @@ class Publisher(UpsertJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        answers = polled_answers(stream, self.job).where(is_usable())
+        answers = polled_answers(stream, self.job).where(is_usable()).drop("is_rescued")
         return placed(answers.select(*INSTANT.request, "response_id", "ts", "value_text"), "tick")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,7 @@
 """The command line, run in the tests' own session."""
 
 import inspect
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -17,6 +18,7 @@ WRITERS = {
     "sample-ticks --period 1m": "ticks/commit=*/day=*/*.parquet",
     "validate": "quarantine/commit=*/*.parquet",
     "load-store": "samples/commit=*/sample_day=*/*.parquet",
+    "repair-snapshots --job app": "holes/commit=*/*.parquet",
     "downsample": "commit=*/day=*/*.parquet",
     "merge-history": "samples/commit=*/day=*/*.parquet",
     "read-exports": "samples/commit=*/*.parquet",
@@ -89,7 +91,11 @@ def test_publish_learn_and_decode(spark, tiny, tmp_path, capsys):
     assert_rows(decoded, [(at(-7200), 0), (at(0), 1), (at(20), 8_000_000_000)])
 
     run(f"{decode} --output-dir {tmp_path}/shown --console")
-    assert "8000000000" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "8000000000" in shown and "0 not shown" in shown
+    # What the console has shown is still to be stored.
+    run(f"{decode} --output-dir {tmp_path}/shown")
+    assert spark.read.parquet(f"{tmp_path}/shown/table").count() == int(re.search(r"(\d+) rows", shown)[1]) > 0
     run(f"consume --into long --source {tmp_path}/bus --topic t --output-dir {tmp_path}/long")
     assert spark.read.parquet(f"{tmp_path}/long/table").count() == 3
 

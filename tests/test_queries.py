@@ -15,15 +15,16 @@ CASES = [
 @pytest.fixture(scope="module")
 def outcomes(request, spark, fleet_dir, tmp_path_factory):
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
-    folders = {"dirty": fleet_dir, "sf0.01": data_dir("sf0.01"), "empty": empty_dir}
+    own_folders = {"dirty": fleet_dir, "empty": empty_dir}
 
     def check(case):
         name, tables = case
-        result = all_queries()[name](spark, folders[tables])
+        folder = own_folders.get(tables) or data_dir(tables)
+        result = all_queries()[name](spark, folder)
         if tables == "empty":
             assert result.isEmpty()
         else:
-            assert assert_matches_sql(result, statement(name), folders[tables]) > 0
+            assert assert_matches_sql(result, statement(name), folder) > 0
 
     yield from run_ahead(request, check)
 

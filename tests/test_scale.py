@@ -5,14 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from metricloom.functions.times import MINUTE
 from metricloom.metrics import CPU_LOAD, HEAP_USED, THREADS
 from metricloom.models.trends import anomaly_scores
-from metricloom.operators.align import align, name_cells, side_by_side
+from metricloom.operators.align import align, side_by_side
 from metricloom.operators.asof import values_on_ticks
-from metricloom.operators.rates import interpolate
-from metricloom.operators.series import TARGET, described, finite_samples
-from metricloom.queries import messages, reports, scans, selections, store
+from metricloom.operators.named import NamedTables
+from metricloom.operators.rates import counter_rates, interpolate, rollup
+from metricloom.operators.series import TARGET, described, sample_numbers
+from metricloom.plans.store import RESOLUTIONS, checked_samples
+from metricloom.queries import messages, models, reports, scans, selections, store
 from metricloom.session import materialize, tune
+from metricloom.sources.inputs import Inputs
 from tests.support import data_dir, epoch, frame
 
 N_ROWS = 90_000
@@ -40,7 +44,7 @@ def scored_snapshots(rows):
 def named_cells(rows):
     cells = rows.select("server_id", F.timestamp_seconds("id").alias("ts"), F.array(F.xxhash64("id")).alias("cells"))
     columns = rows.select("server_id", F.lit("m").alias("metric"), F.lit(1).alias("column_no")).distinct()
-    return name_cells(materialize(cells, "cells"), materialize(columns, "columns"), ["m"])
+    return NamedTables(materialize(cells, "cells"), columns).of_fleet()
 
 
 @pytest.fixture
@@ -79,6 +83,27 @@ def test_time_filters_and_columns_reach_the_scan(cluster):
     assert "value_text" not in scan and "received_at" not in scan
 
 
+@pytest.mark.parametrize(
+    "operator, n_exchanges",
+    [
+        (lambda it: rollup(it.samples, RESOLUTIONS), 1),
+        # Two of these three belong to the join with the index.
+        (lambda it: counter_rates(sample_numbers(it.samples, it.series), ["series_id"], 5 * MINUTE), 3),
+        (lambda it: interpolate(sample_numbers(it.samples, it.series), ["series_id"]), 3),
+        (lambda it: checked_samples(it.samples, it.series), 3),
+    ],
+    ids=["rollup", "counter_rates", "interpolate", "checked_samples"],
+)
+def test_samples_are_read_once_and_their_copies_dropped_before_one_shuffle(cluster, operator, n_exchanges):
+    plan = plan_of(operator(Inputs(cluster, data_dir("sf0.001"))))
+    assert (plan.count("metric_samples"), plan.count("Exchange")) == (1, n_exchanges) and "partial_" in plan
+
+
+@pytest.mark.parametrize("query", [reports.late_sample_report, models.smoothed_cpu_load])
+def test_what_follows_the_one_pass_does_not_read_the_samples_again(cluster, query):
+    assert "metric_samples" not in plan_of(query(cluster, data_dir("sf0.001")))
+
+
 def test_samples_of_other_series_stay_out_of_the_shuffle(cluster):
     cluster.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", 0)
     assert "might_contain" in plan_of(selections.align_pair(cluster, data_dir("sf0.001")))
@@ -105,11 +130,12 @@ def test_no_python_no_forced_broadcast_and_no_single_task(cluster, query):
 @pytest.mark.parametrize(
     "operator",
     [
-        lambda samples, series: interpolate(finite_samples(samples, series), ["series_id"]),
+        lambda samples, series: interpolate(sample_numbers(samples, series), ["series_id"]),
+        lambda samples, series: rollup(samples, RESOLUTIONS),
         lambda samples, series: values_on_ticks(samples),
         lambda samples, series: side_by_side(described(samples, series, *TARGET, "metric"), TARGET, ["m"], F.lit(1)),
     ],
-    ids=["interpolate", "values_on_ticks", "side_by_side"],
+    ids=["interpolate", "rollup", "values_on_ticks", "side_by_side"],
 )
 def test_a_series_with_a_third_of_all_rows_is_spread_over_the_tasks(cluster, operator):
     row = F.col("id")
