@@ -33,7 +33,7 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     tune_for_text(rows.sparkSession)
-    names = unused_names(rows, "stratum", "draw", "tie", "range", "n", "before", "total", "fraction", "stretch", "place")
+    names = unused_names(rows, *"stratum draw tie range n before total fraction stretch place".split())
     stratum, draw, tie, hash_range, n, before, total, fraction, stretch, place = names
     n_rows = rows.count()
     n_ranges = max(MIN_RANGES, math.ceil(n_rows / RANGE_ROWS))

@@ -165,7 +165,7 @@ def _fold_character(character: str) -> int:
     if character in SUBSTITUTIONS:
         return ord(character)
     # Marks that normalisation left over are stacked on letters or strike them through.
-    if "̀" <= character <= "ͯ":
+    if "\u0300" <= character <= "\u036f":
         return INVISIBLE
     plain = chr(fold_letter(character))
     return ord(HOMOGLYPHS.get(plain, plain))

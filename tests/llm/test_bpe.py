@@ -13,7 +13,7 @@ from tests.llm.corpus import by_id, documents, noise, odd_documents, with_clashe
 from tests.support import data_dir, frame
 
 # Pieces that meet at every kind of boundary: case, contractions, wide spaces, marks and special tokens.
-HARD = [*"aAéÉß İΣ中😀1.,!$<'", " ", "\n", "\n", "\t", "\r", "\x00", "\x1c", "\x85", "\xa0", " ", "́"]
+HARD = [*"aAéÉß İΣ中😀1.,!$<'", " ", "\n", "\n", "\t", "\r", "\x00", "\x1c", "\x85", "\xa0", " ", "\u0301"]
 HARD += ["'s", "th", "aaa", "qz", "<|endoftext|>", "<|startoftext|>"]
 
 

@@ -29,7 +29,7 @@ def test_alignments_equal_the_textbook_table():
 
 
 def test_a_word_has_one_hash_wherever_and_however_it_is_written():
-    hashes, offsets = word_hashes(pa.array(["Café — naïve", "", "“CAFÉ”na­ïve!", "中文 ab ba"]))
+    hashes, offsets = word_hashes(pa.array(["Café — naïve", "", "“CAFÉ”na\u00adïve!", "中文 ab ba"]))
     assert offsets.tolist() == [0, 2, 2, 4, 8]
     assert hashes[:2].tolist() == hashes[2:4].tolist() == word_hashes(pa.array(["café naïve"]))[0].tolist()
     assert len(set(hashes.tolist())) == 6

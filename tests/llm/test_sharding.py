@@ -34,7 +34,8 @@ def test_the_order_is_that_of_one_plain_sort(corpus, assigned):
     for key, source, _, shift in sorted(draws, key=lambda row: row[2]):
         fractions[key] = (seen[source] + ((shift >> 11) / 2**53 + 0.5)) / SIZES[source]
         seen[source] += 1
-    assert [row["doc_id"] for row in assigned.orderBy("shard", "slot").collect()] == sorted(fractions, key=fractions.get)
+    in_order = assigned.orderBy("shard", "slot").collect()
+    assert [row["doc_id"] for row in in_order] == sorted(fractions, key=fractions.get)
 
 
 def test_every_shard_has_the_mixture(assigned):

@@ -11,7 +11,7 @@ from tests.llm.corpus import by_id, documents, noise, odd_documents, prose, with
 from tests.support import frame
 
 EDITS = "doc_id bigint, seq bigint, start bigint, n_deleted int, inserted string"
-PIECES = ["the", "ing", "É", " ", " ", " ", "\n", "\n", "'s", "'", "12", ".", "́", "😀", "<|endoftext|>", "<|"]
+PIECES = ["the", "ing", "É", " ", " ", " ", "\n", "\n", "'s", "'", "12", ".", "\u0301", "😀", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")

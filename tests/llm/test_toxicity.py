@@ -12,15 +12,16 @@ from tests.support import data_dir, frame
 # Made up for the tests: "blost" and every word that begins with "snarv" are insults.
 LEXICON = toxicity.Lexicon({"blost": 3.0, "snarv*": 3.0, "go away": 1.0}, ["blost furnace"], bias=-4.0)
 LABELS = "doc_id bigint, toxic int"
+DISGUISES = ["BLOST!!", "bl0st", "8l05t", "blo$t$$$", "5n4rving", "go,\n away"]
+# Cyrillic, full-width, with a zero-width space, and struck through.
+DISGUISES += ["bl\u043e\u0455\u0442", "ＢＬＯＳＴ", "bl\u200bost", "b\u0336l\u0336o\u0336s\u0336t\u0336"]
 
 
 def hits(text: str) -> int:
     return int(LEXICON.densities(pa.array([text]))[2].sum())
 
 
-@pytest.mark.parametrize(
-    "text", ["BLOST!!", "bl0st", "8l05t", "blo$t$$$", "blоѕт", "ＢＬＯＳＴ", "bl​ost", "b̶l̶o̶s̶t̶", "5n4rving", "go,\n away"]
-)
+@pytest.mark.parametrize("text", DISGUISES)
 def test_disguises_are_seen_through(text):
     assert hits(f"you {text} you") == 1
 
@@ -77,5 +78,5 @@ def test_without_usable_labels_nothing_is_toxic(spark):
 def test_held_out_accuracy(spark):
     folder = data_dir("sf0.1")
     rows = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
-    counts = {(row[0], row[1]): row[2] for row in rows.where("held_out").groupBy("toxic", "predicted").count().collect()}
+    counts = {tuple(row[:2]): row[2] for row in rows.where("held_out").groupBy("toxic", "predicted").count().collect()}
     assert counts[1, 1] >= 9 * counts.get((1, 0), 0) and counts[1, 1] >= 19 * counts.get((0, 1), 0)

@@ -98,7 +98,8 @@ def test_derived_records_link_to_their_source_and_keep_its_headers_and_digests(d
     long = "\n".join(["word"] * 300_000)
     assert texts == {"page": TEXT, "packed": TEXT, "latin": "é\n ok", "long": long, "empty": "", "plain": "plain"}
     described = {name: json.loads(block) for (name, kind), (_, block) in found.items() if kind == "metadata"}
-    assert {name for name, about in described.items() if "problem" in about} == {"bad-zip", "altered", "overlong", "cut"}
+    damaged = {name for name, about in described.items() if "problem" in about}
+    assert damaged == {"bad-zip", "altered", "overlong", "cut"}
     assert len(described) == 11 and len({fields["WARC-Record-ID"] for fields, _ in found.values()}) == 17
 
     about, (fields, block) = described["page"], found["page", "conversion"]
