@@ -87,14 +87,14 @@ def test_time_filters_and_columns_reach_the_scan(cluster):
     "operator, n_exchanges",
     [
         (lambda it: rollup(it.samples, RESOLUTIONS), 1),
-        # Two of these three belong to the join with the index.
-        (lambda it: counter_rates(sample_numbers(it.samples, it.series), ["series_id"], 5 * MINUTE), 3),
-        (lambda it: interpolate(sample_numbers(it.samples, it.series), ["series_id"]), 3),
+        # Both belong to the join with the index, whose partitioning serves the rest unless a series is hot.
+        (lambda it: counter_rates(sample_numbers(it.samples, it.series), ["series_id"], 5 * MINUTE), 2),
+        (lambda it: interpolate(sample_numbers(it.samples, it.series), ["series_id"]), 2),
         (lambda it: checked_samples(it.samples, it.series), 3),
     ],
     ids=["rollup", "counter_rates", "interpolate", "checked_samples"],
 )
-def test_samples_are_read_once_and_their_copies_dropped_before_one_shuffle(cluster, operator, n_exchanges):
+def test_samples_are_read_once_and_shuffled_no_more_than_needed(cluster, operator, n_exchanges):
     plan = plan_of(operator(Inputs(cluster, data_dir("sf0.001"))))
     assert (plan.count("metric_samples"), plan.count("Exchange")) == (1, n_exchanges) and "partial_" in plan
 
