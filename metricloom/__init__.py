@@ -9,6 +9,7 @@
 ``models``     statistical and learned models
 ``queries``    all of the above, ready to run on one folder of input tables
 ``cli``        the command line
+``llm``        preparing text for language-model training; nothing else depends on it
 """
 
 __version__ = "0.1.0"
