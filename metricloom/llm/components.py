@@ -1,4 +1,4 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by hooking to the smallest neighbour and shortcutting (after Liu and Tarjan, 2019)."""
 
 from __future__ import annotations
 
@@ -11,31 +11,33 @@ from metricloom.session import materialize, release
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node reachable, for the nodes of ``links`` that are not the root.
 
-    ``links`` has the two ends in its two columns. The passes grow with the logarithm of a component's
-    size and never add links. A node with very many links is reduced to a minimum before any shuffle,
-    and only joined with stored tables, where Spark can split it. Every pass is stored in the shared
-    folder, so a lost executor costs part of one pass.
+    ``links`` has the two ends in its two columns. A pass halves the depth of the trees found so far and
+    never adds links. A node with very many links is reduced to a minimum before any shuffle, and only
+    joined with stored tables, where Spark can split it. Every pass is stored in the shared folder, so a
+    lost executor costs part of one pass.
     """
-    edges = materialize(_downward(links.toDF("a", "b"), "a", "b").distinct(), "edges")
+    edges = materialize(_downward(links.toDF("node", "root")), "edges")
     while True:
-        both_ways = edges.union(edges.select("root", "node"))
-        lowest, highest = F.min("root").alias("lowest"), F.max("root").alias("highest")
-        neighbours = materialize(both_ways.groupBy("node").agg(lowest, highest), "neighbours")
-        # In a finished star, a node either has only larger neighbours or a single smaller one.
-        if neighbours.where("lowest < node and lowest <> highest").isEmpty():
-            release(neighbours)
-            return edges
-        # Large star: every node hands its larger neighbours to the smallest node it knows.
-        known = neighbours.select(F.col("node").alias("root"), F.least("node", "lowest").alias("lowest"))
-        handed = materialize(edges.join(known, "root").select("node", F.col("lowest").alias("root")), "edges")
-        # Small star: every node links itself and its smaller neighbours to the smallest of them.
-        smallest = materialize(handed.groupBy("node").agg(F.min("root").alias("lowest")), "neighbours")
-        relinked = _downward(handed.join(smallest, "node"), "root", "lowest").union(smallest)
-        finished = (edges, neighbours, handed, smallest)
-        edges = materialize(relinked.distinct(), "edges")
-        release(*finished)
-
-
-def _downward(links: DataFrame, a: str, b: str) -> DataFrame:
+        parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent")), "parents")
+        # Every node keeps one link, to its grandparent.
+        kept = _to_parent(parents.withColumn("root", F.col("parent")), "root", parents)
+        kept = kept.select("node", "root", (F.col("root") != F.col("parent")).alias("has_moved"))
+        # Its other links pass to its parent, and on to both ends' parents; they vanish where these are one.
+        others = edges.join(parents, "node").where("root <> parent").select(F.col("parent").alias("node"), "root")
+        others = _downward(_to_parent(_to_parent(others, "node", parents), "root", parents))
+        finished, edges = edges, materialize(kept.union(others.withColumn("has_moved", F.lit(True))), "edges")
+        release(finished, parents)
+        if edges.where("has_moved").isEmpty():
+            return edges.drop("has_moved")
+
+
+def _to_parent(links: DataFrame, end: str, parents: DataFrame) -> DataFrame:
+    """Move one end of each link to its parent, if it has one."""
+    moved = links.join(parents.toDF(end, "above"), end, "left")
+    return moved.withColumn(end, F.coalesce("above", end)).drop("above")
+
+
+def _downward(links: DataFrame) -> DataFrame:
     """Each link from its larger end to its smaller one, without loops."""
-    return links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+    ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
+    return links.where("node <> root").select(*ends)

@@ -54,7 +54,8 @@ def close_pairs(distinct: DataFrame, max_distance: int = 2, bucket_size: int = B
     only from the first block on which it agrees. Its fingerprints have a bounded number of possible
     neighbours, 2,080 at distance 2, so the result is linear as well.
     """
-    blocks = F.expr(_dealt_bits("-1L", max_distance + 1))
+    masks = (sum(1 << bit for bit in range(turn, 64, max_distance + 1)) for turn in range(max_distance + 1))
+    blocks = F.array(*(F.lit(mask - (mask >> 63 << 64)).cast("bigint") for mask in masks))
     nothing = F.array().cast("array<bigint>")
     members = _split(distinct.withColumns({"bucket": F.lit(0), "earlier": nothing, "blocks": blocks}))
     joinable = []
