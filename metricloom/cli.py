@@ -18,7 +18,7 @@ from metricloom.operators.fields import Field, collect_fields, decode_wide
 from metricloom.operators.responses import CATALOG, INSTANT, RANGE
 from metricloom.operators.series import in_job
 from metricloom.operators.snapshots import on_topic
-from metricloom.plans import archive, export, ingest, live, publish, refresh, repair, store, validation
+from metricloom.plans import archive, export, ingest, live, publish, refresh, repair, slices, store, validation
 from metricloom.plans.schema import LearnedSchema
 from metricloom.queries.index import all_queries
 from metricloom.session import build_session, workspace
@@ -116,6 +116,16 @@ def export_responses(spark, job, job_first, input_dir, output_dir, mode, overwri
     _announce(export.export_responses(inputs.catalog_responses, inputs.range_responses, job, output_dir, **options))
 
 
+@command
+def export_slices(spark, job, input_dir, output_dir, mode, overwrite):
+    """Export history responses that were recorded in time slices, and list the requests that are missing."""
+    inputs, options = Inputs(spark, input_dir), {"mode": mode, "overwrite": overwrite}
+    written = slices.export_slices(inputs.catalog_responses, inputs.range_slices, job, output_dir, **options)
+    print(written.folder())
+    if n_missing := written.report("missing").count():
+        print(f"missing requests, whose slices are held back: {n_missing}, listed in reports/missing", file=sys.stderr)
+
+
 @command
 def export_store(spark, job, job_first, input_dir, output_dir, end, lookback, mode, overwrite):
     """Export stored samples as a wide CSV table per server."""

@@ -8,14 +8,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.labels import label_text, response_labels
 from metricloom.functions.times import DAY
 from metricloom.operators import responses
 from metricloom.operators.align import align, number_columns
-from metricloom.operators.ordered import keep_first
 from metricloom.operators.responses import RANGE
 from metricloom.operators.series import accept, is_reserved
 from metricloom.plans.publish import publish_responses
+from metricloom.plans.slices import first_sliced_series, sliced_cells, sliced_series
 from metricloom.session import staged
 from metricloom.sources.csv_export import CsvExport
 from metricloom.sources.servers import SLICE, Servers
@@ -54,11 +53,11 @@ def export_live(
         catalog_responses = copies.enter_context(staged(servers.catalogs(end), "catalogs"))
         catalog = responses.catalog_names(catalog_responses)
         history = servers.history(catalog.where(~is_reserved()), end - length, end, slice_length)
-        slices = copies.enter_context(staged(_sliced_series(history, job), "slices"))
+        slices = copies.enter_context(staged(sliced_series(history, job), "slices"))
         for _ in range(refetches):
             if (failed := slices.where(~responses.is_usable())).isEmpty():
                 break
-            again = copies.enter_context(staged(_sliced_series(servers.slices(failed), job), "slices"))
+            again = copies.enter_context(staged(sliced_series(servers.slices(failed), job), "slices"))
             slices = slices.where(responses.is_usable()).unionByName(again)
 
         failed = slices.where(~responses.is_usable())
@@ -68,11 +67,11 @@ def export_live(
         )
         if not allow_holes and (examples := unreadable.select("kind", "server_id", "metric", "http_status").take(3)):
             raise IncompleteHistory(f"{unreadable.count()} requests failed, such as {list(map(tuple, examples))}")
-        chosen = accept(_first_series(slices), job).join(failed, ["server_id", "metric"], "left_anti")
+        chosen = accept(first_sliced_series(slices), job).join(failed, ["server_id", "metric"], "left_anti")
         numbered = number_columns(chosen.join(catalog, ["server_id", "metric"]), "catalog_pos")
         columns = copies.enter_context(staged(numbered, "columns"))
         reports = {"unreadable": unreadable, "reserved": catalog.where(is_reserved())}
-        export.write(align(_cells(slices, columns), mode), columns, reports, overwrite)
+        export.write(align(sliced_cells(slices, columns), mode), columns, reports, overwrite)
     return export
 
 
@@ -82,34 +81,3 @@ def poll_and_publish(servers: Servers, job: str, topic: Topic, ticks: DataFrame
         names = responses.catalog_names(catalog_responses).where(~is_reserved())
         with staged(servers.current(names, ticks), "polled") as polled:
             publish_responses(polled, job, topic, catalog_responses=catalog_responses)
-
-
-def _sliced_series(history: DataFrame, job: str) -> DataFrame:
-    """A row per slice and listed series, or one for a slice without any; only the job's keep samples."""
-    answers = responses.unwrap(history, RANGE).withColumn("verdict", responses.verdict())
-    request = ("response_id", "server_id", "metric", "range_start", "range_end", "http_status", "verdict")
-    series = answers.select(*request, F.posexplode_outer("entries").alias("series_pos", "entry"))
-    labels = F.col("entry.metric")
-    return series.select(
-        *request,
-        "series_pos",
-        label_text(response_labels(labels)).alias("identity"),
-        labels["job"].alias("job"),
-        F.when(labels["job"] == job, F.col("entry.values")).alias("pairs"),
-    )
-
-
-def _first_series(slices: DataFrame) -> DataFrame:
-    """The series that no slice lists behind another one.
-
-    Places in different slices cannot be compared, so if several qualify their labels decide.
-    """
-    series = slices.where(F.col("series_pos").isNotNull()).groupBy("server_id", "metric", "identity", "job")
-    ranked = series.agg(F.max("series_pos").alias("worst_pos"))
-    return keep_first(ranked, ["server_id", "metric"], "worst_pos", "identity")
-
-
-def _cells(slices: DataFrame, columns: DataFrame) -> DataFrame:
-    series = slices.join(columns.drop("job"), ["server_id", "metric", "identity"])
-    cells = responses.unpack_samples(series, "pairs", "server_id", "column_no", "n_columns", "range_start", "range_end")
-    return cells.where(F.col("ts").between(F.col("range_start"), F.col("range_end")))

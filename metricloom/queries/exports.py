@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.plans.archive import ExportArchive, read_back
 from metricloom.plans.export import DailyExports, export_responses, export_rows, export_store, response_tables
+from metricloom.plans.slices import export_slices
 from metricloom.queries.selections import align_wide
 from metricloom.queries.settings import JOB, STORE_END, last_day, open_inputs
 from metricloom.reports.export_loss import chain_losses, first_series_losses
@@ -27,6 +28,12 @@ def history_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.cells_of(tables.of_fleet())
 
 
+def sliced_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export history that was fetched in time slices, holding back incomplete slices, and read the rows back."""
+    inputs = open_inputs(spark, data_dir)
+    return export_rows(export_slices(inputs.catalog_responses, inputs.range_slices, JOB, work_folder(spark, "export")))
+
+
 def history_export_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the last day of stored samples as a wide CSV table per server, and read the rows back."""
     inputs = open_inputs(spark, data_dir)

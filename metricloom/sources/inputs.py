@@ -18,6 +18,10 @@ SCHEMAS = {
         "response_id bigint, server_id bigint, metric string, range_start timestamp, range_end timestamp, "
         "http_status int, body string"
     ),
+    "range_slices": (
+        "response_id bigint, server_id bigint, metric string, slice_start timestamp, slice_end timestamp, "
+        "http_status int, body string"
+    ),
     "instant_responses": (
         "response_id bigint, server_id bigint, tick timestamp, metric string, http_status int, body string"
     ),
@@ -73,6 +77,10 @@ class Inputs:
     def range_responses(self) -> DataFrame:
         return self.read("range_responses")
 
+    @property
+    def range_slices(self) -> DataFrame:
+        return self.read("range_slices")
+
     @property
     def instant_responses(self) -> DataFrame:
         return self.read("instant_responses")

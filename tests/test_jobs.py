@@ -14,6 +14,7 @@ from metricloom.plans.ingest import CsvFolder, FolderArchive
 from metricloom.plans.publish import publish_responses
 from metricloom.plans.refresh import Refresher
 from metricloom.plans.repair import SnapshotHistory
+from metricloom.plans.slices import export_slices
 from metricloom.queries import exports, messages, selections, streams
 from metricloom.queries.statements import with_shared_steps
 from metricloom.session import materialize, release, workspace
@@ -108,6 +109,30 @@ def test_a_shadowed_metric_is_rescued_in_export_and_publisher(spark, tmp_path):
     assert json.loads(topic.read(spark).first().payload) == {"timestamp": epoch(0), "heap": "ours", "up": "1"}
 
 
+def test_slices_are_merged_and_an_incomplete_one_is_held_back(spark, tmp_path):
+    def pool(name, *seconds):
+        return {**listed("app", name, *seconds), "metric": {"job": "app", "pool": name}}
+
+    tries = [
+        ("heap", 0, 60, result_body(pool("a", 0))),
+        ("heap", 0, 60, result_body(pool("z", 0, 60), pool("a", 0))),
+        ("heap", 0, 60, "<html>"),
+        ("heap", 60, 120, result_body(pool("a", 90))),
+        ("heap", 121, 180, result_body(pool("z", 150))),
+        ("theirs", 0, 60, result_body(listed("other", "1", 0))),
+        ("up", 0, 60, result_body(listed("app", "first", 0, 60))),
+        ("up", 60, 120, result_body(listed("app", "revised", 60, 90))),
+        ("up", 121, 180, None),
+        ("heap", 181, 240, None),
+        ("up", 181, 240, result_body(listed("app", "1", 200))),
+    ]
+    rows = [(n, 1, name, at(start), at(end), 200, body) for n, (name, start, end, body) in enumerate(tries)]
+    names = catalog(spark, "heap", "theirs", "time", "up")
+    written = export_slices(names, frame(spark, "range_slices", rows), "app", str(tmp_path))
+    assert_rows(written.server_table(1), [(at(0), "z", "first"), (at(60), "z", "revised"), (at(90), None, "revised")])
+    assert_rows(written.report("missing").select("metric", "range_start"), [("up", at(121)), ("heap", at(181))])
+
+
 def test_foreign_folders_are_loaded_once_and_their_bad_lines_are_kept(spark, tmp_path):
     # Made up for the test, with lines that are damaged on purpose.
     lines = ['1.740873600017E9,"",1', "1740873615,0.00050,0", "", "time,a,b", "1740873630,1", "1740873645,1,2,3"]
