@@ -78,7 +78,10 @@ def test_job_first_rescues_a_metric_that_another_job_shadows(spark, tmp_path):
 
 
 def test_an_unreachable_server_is_not_passed_over_in_silence(tmp_path, capsys):
-    run(f"export-live --job app --servers 1=unknown://nowhere.test --output-dir {tmp_path}")
+    export = f"export-live --job app --servers 1=unknown://nowhere.test --output-dir {tmp_path}"
+    with pytest.raises(SystemExit, match="1 requests failed"):
+        run(export)
+    run(f"{export} --allow-holes")
     assert "unreadable responses: 1" in capsys.readouterr().err
 
 
