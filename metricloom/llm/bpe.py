@@ -7,12 +7,15 @@ batch in the same array operations, and their ids are concatenated.
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import re
 import string
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +30,9 @@ from metricloom.llm.batches import column, flat_bytes, offsets_of, running_sums,
 
 # A tokenizer file travels with every task.
 MAX_FILE_BYTES = 64 * 2**20
+# A pass reads all of a fragment to make one kind of merge, and a very long fragment needs thousands of
+# kinds. What this many passes leave unfinished is merged from a heap, with the same result.
+ARRAY_PASSES = 128
 
 _NO_MERGE = np.iinfo(np.uint32).max
 _LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
@@ -163,7 +169,9 @@ class Vocabulary:
         """Each token's id at the place of its first byte, else -1. A pass applies every fragment's best merge."""
         ids = np.full(len(symbols), -1, np.int32)
         places = np.arange(len(symbols), dtype=np.int32)
-        while len(symbols):
+        for _ in range(ARRAY_PASSES):
+            if not len(symbols):
+                return ids
             starts = np.flatnonzero(starts_fragment)
             ranks = np.empty(len(symbols), np.uint32)
             ranks[:-1] = self._ranks.get_indexer(symbols[:-1] << 32 | symbols[1:])
@@ -180,12 +188,45 @@ class Vocabulary:
             goes_on[chosen + 1] = False
             left = np.flatnonzero(goes_on)
             symbols, starts_fragment, places = symbols.take(left), starts_fragment.take(left), places.take(left)
+        for start, end in pairwise([*np.flatnonzero(starts_fragment), len(symbols)]):
+            ids[places[start:end]] = self._merge_from_heap(symbols[start:end])
         return ids
 
+    def _merge_from_heap(self, fragment: np.ndarray) -> array:
+        """As :meth:`_merge` for one fragment. The heap holds ranks, each with the places that may have its pair."""
+        symbols, size = array("i", fragment.astype(np.int32).tobytes()), len(fragment)
+        before, after = array("i", range(-1, size)), array("i", range(1, size + 1))
+        rank_of, waiting, ranks = self._rank_of, {}, []
+
+        def offer(place: int) -> None:
+            if after[place] < size and (rank := rank_of.get((symbols[place], symbols[after[place]]))) is not None:
+                if rank not in waiting:
+                    waiting[rank] = array("i")
+                    heapq.heappush(ranks, rank)
+                waiting[rank].append(place)
+
+        for place in range(size):
+            offer(place)
+        while ranks:
+            rank = heapq.heappop(ranks)
+            pair, merged = divmod(int(self.pairs[rank]), 2**32), int(self.merged[rank])
+            for place in sorted(waiting.pop(rank)):
+                if (right := after[place]) < size and (symbols[place], symbols[right]) == pair:
+                    symbols[place], symbols[right] = merged, -1
+                    after[place], before[after[right]] = after[right], place
+                    offer(place)
+                    if place:
+                        offer(before[place])
+        return symbols
+
     @cached_property
     def _ranks(self) -> pd.Index:
         return pd.Index(self.pairs)
 
+    @cached_property
+    def _rank_of(self) -> dict[tuple[int, int], int]:
+        return {divmod(pair, 2**32): rank for rank, pair in enumerate(self.pairs.tolist())}
+
     def _pre_tokens(self, text: str) -> Iterator[bytes | int]:
         """The bytes of each word, and the id of each added token."""
         for part in self.added_pattern.split(text):

@@ -36,6 +36,15 @@ def test_ids_and_decoded_texts_equal_the_library(both):
     assert vocabulary.decode(ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("n_passes", [0, 2, bpe.ARRAY_PASSES])
+def test_the_ids_do_not_depend_on_when_the_heap_takes_over(both, monkeypatch, n_passes):
+    vocabulary, library = both
+    monkeypatch.setattr(bpe, "ARRAY_PASSES", n_passes)
+    texts = [noise(seed, HARD, 16) for seed in range(500)] + ["a" * 1_001, noise("run", list("etaoinshr"), 100_000)]
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_no_token_spans_a_forced_boundary(both):
     vocabulary, library = both
     assert 0 < vocabulary.joinable.mean() < 0.2
