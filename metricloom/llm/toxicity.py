@@ -177,14 +177,23 @@ def _fold_each(texts: pa.Array) -> list[str]:
 
 
 def _candidates(sample: DataFrame, sizes: Mapping[int, int], clean_weight: float, limit: int) -> dict[str, float]:
-    """Words and stems that mostly mark toxic texts, and more often than chance, with their log likelihood ratios."""
+    """Words and stems that mostly mark toxic texts, and more often than chance, with their log likelihood ratios.
+
+    Of the terms that match the same words in toxic texts only one is taken: that with the fewest clean
+    matches, and then the longest. So "worthless" does not bring "worth*" with it.
+    """
     words = sample.select("label", F.explode(F.array_distinct(F.split(F.trim("text"), " "))).alias("word"))
     per_word = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS]
-    terms = per_word.select(F.explode(F.array("word", *stems)).alias("term"), "toxic", "clean").where("term <> ''")
-    counted = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    terms = per_word.withColumn("term", F.explode(F.array("word", *stems))).where("term <> ''")
 
     toxic, clean, total = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")
+    # The words that share a stem are neighbours in sorted order, so the first and the last identify them.
+    reach = F.struct(F.min(F.when(toxic > 0, F.col("word"))), F.max(F.when(toxic > 0, F.col("word")))).alias("reach")
+    counted = terms.groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), reach)
+    narrowest = F.max(F.struct((-clean).alias("purity"), "term", toxic, clean)).alias("narrowest")
+    counted = counted.where(toxic > 0).groupBy("reach").agg(narrowest).select("narrowest.*")
+
     expected = sizes[1] / (sizes[0] + sizes[1])
     evidence = toxic * F.log(toxic / total / expected) + F.when(
         clean > 0, clean * F.log(clean / total / (1 - expected))
@@ -236,10 +245,10 @@ def _fit_weights(sample: DataFrame, lexicon: Lexicon, clean_weight: float) -> tu
     squares, bias_square = np.full(len(evidence), 1e-9), 1e-9
     for _ in range(600):
         errors = importance * (_sigmoid(bias + np.bincount(rows, weights[terms] * densities, len(labels))) - labels)
-        slopes = np.bincount(terms, errors[rows] * densities, len(weights)) + 0.01 * weights + 2 / evidence
+        slopes = np.bincount(terms, errors[rows] * densities, len(weights)) + 0.003 * weights + 2 / evidence
         squares = 0.95 * squares + 0.05 * slopes**2
         bias_square = 0.95 * bias_square + 0.05 * errors.sum() ** 2
-        weights = np.maximum(weights - 0.02 * slopes / np.sqrt(squares), 0)
+        weights = np.maximum(weights - 0.06 * slopes / np.sqrt(squares), 0)
         bias -= 0.02 * errors.sum() / math.sqrt(bias_square)
     return weights, float(bias)
 

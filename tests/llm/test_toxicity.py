@@ -66,6 +66,19 @@ def test_terms_and_exceptions_are_learned(spark):
     assert [found[n]["predicted"] for n in range(4)] == [1, 0, 0, 1]
 
 
+def test_a_learned_insult_does_not_condemn_words_that_only_begin_like_it(spark):
+    def text(number: int) -> str:
+        extra = "grumblewort plonk" if number % 10 == 0 else "plonk" if number % 5 == 0 else "plonkery"
+        return f"{prose(number, 40)} {extra} {'grumblewort' * (number % 15 == 0)}"
+
+    labels = frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(200)])
+    lexicon = toxicity.fit_lexicon(documents(spark, list(map(text, range(200)))), labels)
+    new = [f"{prose(1, 40)} {f'{word} ' * 3}" for word in ("plonk", "plonkery", "plonge", "grumble", "grumpy")]
+    found = by_id(toxicity.score_toxicity(documents(spark, new), lexicon))
+    assert [found[n]["n_hits"] for n in range(5)] == [3, 0, 0, 0, 0]
+    assert found[0]["predicted"] == 1
+
+
 def test_without_usable_labels_nothing_is_toxic(spark):
     rows = documents(spark, ["blost", "kaki"])
     for labels in ([], [(0, 1), (1, 0)]):
