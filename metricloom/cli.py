@@ -117,9 +117,10 @@ def export_responses(spark, job, job_first, input_dir, output_dir, mode, overwri
 
 
 @command
-def export_slices(spark, job, input_dir, output_dir, mode, overwrite):
+def export_slices(spark, job, job_first, input_dir, output_dir, mode, overwrite):
     """Export history responses that were recorded in time slices, and list the requests that are missing."""
-    inputs, options = Inputs(spark, input_dir), {"mode": mode, "overwrite": overwrite}
+    inputs = Inputs(spark, input_dir)
+    options = {"mode": mode, "series": _series_choice(job_first), "overwrite": overwrite}
     written = slices.export_slices(inputs.catalog_responses, inputs.range_slices, job, output_dir, **options)
     print(written.folder())
     if n_missing := written.report("missing").count():
@@ -143,11 +144,11 @@ def export_daily(spark, job, job_first, input_dir, output_dir, days, rerun, mode
 
 
 @command
-def export_live(spark, job, servers, output_dir, end, lookback, slice_length, mode, allow_holes, overwrite):
+def export_live(spark, job, job_first, servers, output_dir, end, lookback, slice_length, mode, allow_holes, overwrite):
     """Fetch history from running servers and export it."""
     window = {"end": end, "length": lookback, "slice_length": slice_length, "allow_holes": allow_holes}
-    written = live.export_live(_servers(spark, servers), job, output_dir, **window, mode=mode, overwrite=overwrite)
-    _announce(written)
+    options = {"mode": mode, "series": _series_choice(job_first), "overwrite": overwrite}
+    _announce(live.export_live(_servers(spark, servers), job, output_dir, **window, **options))
 
 
 @command
@@ -168,17 +169,18 @@ def publish_store(spark, job, job_first, input_dir, sink, topic, shared_partitio
 
 
 @command
-def publish_stream(spark, job, input_dir, output_dir, sink, topic, shared_partitions, every):
+def publish_stream(spark, job, job_first, input_dir, output_dir, sink, topic, shared_partitions, every):
     """Publish snapshots from polling responses as they arrive."""
-    running = publisher.Publisher(spark, output_dir, job, _topic(sink, topic, shared_partitions))
+    target = _topic(sink, topic, shared_partitions)
+    running = publisher.Publisher(spark, output_dir, job, target, _series_choice(job_first))
     running.start(Inputs(spark, input_dir).stream("instant_responses"), every).awaitTermination()
 
 
 @command
-def publish_live(spark, job, servers, output_dir, sink, topic, shared_partitions, period):
+def publish_live(spark, job, job_first, servers, output_dir, sink, topic, shared_partitions, period):
     """Poll running servers and publish a snapshot per period, until stopped."""
-    target = _topic(sink, topic, shared_partitions)
-    publisher.start_polling(_servers(spark, servers), job, target, output_dir, period).awaitTermination()
+    target, series = _topic(sink, topic, shared_partitions), _series_choice(job_first)
+    publisher.start_polling(_servers(spark, servers), job, target, output_dir, period, series).awaitTermination()
 
 
 @command

@@ -103,6 +103,17 @@ def unpack_samples(series: DataFrame, pairs: Column | str, *columns: str) -> Dat
     )
 
 
+def eligible_entries(job: str, series: str) -> Column:
+    """Those of a response's ``entries`` among which the first is taken, as :data:`SERIES_CHOICES` says."""
+    if series not in SERIES_CHOICES:
+        raise ValueError(f"series must be one of {SERIES_CHOICES}, not {series!r}")
+    return F.col("entries") if series == "first" else F.filter("entries", lambda entry: _is_of_job(entry, job))
+
+
+def _is_of_job(entry: Column, job: str) -> Column:
+    return entry["metric"]["job"].eqNullSafe(job)
+
+
 def first_listed(responses: DataFrame, kind: Kind, job: str, series: str = "first") -> DataFrame:
     """Reduce every response to its verdict and one series, chosen as :data:`SERIES_CHOICES` says. Works on streams.
 
@@ -110,14 +121,7 @@ def first_listed(responses: DataFrame, kind: Kind, job: str, series: str = "firs
     Its samples are kept in ``pairs`` only if it belongs to the job, so nothing that will be discarded
     is ever shuffled.
     """
-    if series not in SERIES_CHOICES:
-        raise ValueError(f"series must be one of {SERIES_CHOICES}, not {series!r}")
-
-    def is_own(entry: Column) -> Column:
-        return entry["metric"]["job"].eqNullSafe(job)
-
-    first = F.get("entries", 0)
-    chosen = first if series == "first" else F.get(F.filter("entries", is_own), 0)
+    first, chosen = F.get("entries", 0), F.get(eligible_entries(job, series), 0)
     pairs = chosen["values"] if kind is RANGE else F.array(chosen["value"])
     return unwrap(responses, kind).select(
         *kind.request,
@@ -125,8 +129,8 @@ def first_listed(responses: DataFrame, kind: Kind, job: str, series: str = "firs
         "http_status",
         verdict().alias("verdict"),
         chosen["metric"]["job"].alias("job"),
-        (is_own(chosen) & ~is_own(first)).alias("is_rescued"),
-        F.when(is_own(chosen), pairs).alias("pairs"),
+        (_is_of_job(chosen, job) & ~_is_of_job(first, job)).alias("is_rescued"),
+        F.when(_is_of_job(chosen, job), pairs).alias("pairs"),
     )
 
 

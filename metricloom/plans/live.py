@@ -34,6 +34,7 @@ def export_live(
     length: timedelta = DAY,
     slice_length: timedelta = SLICE,
     mode: str = "chain",
+    series: str = "first",
     refetches: int = 2,
     allow_holes: bool = False,
     overwrite: bool = False,
@@ -53,11 +54,11 @@ def export_live(
         catalog_responses = copies.enter_context(staged(servers.catalogs(end), "catalogs"))
         catalog = responses.catalog_names(catalog_responses)
         history = servers.history(catalog.where(~is_reserved()), end - length, end, slice_length)
-        slices = copies.enter_context(staged(sliced_series(history, job), "slices"))
+        slices = copies.enter_context(staged(sliced_series(history, job, series), "slices"))
         for _ in range(refetches):
             if (failed := slices.where(~responses.is_usable())).isEmpty():
                 break
-            again = copies.enter_context(staged(sliced_series(servers.slices(failed), job), "slices"))
+            again = copies.enter_context(staged(sliced_series(servers.slices(failed), job, series), "slices"))
             slices = slices.where(responses.is_usable()).unionByName(again)
 
         failed = slices.where(~responses.is_usable())
@@ -75,9 +76,11 @@ def export_live(
     return export
 
 
-def poll_and_publish(servers: Servers, job: str, topic: Topic, ticks: DataFrame | datetime, now: datetime) -> None:
+def poll_and_publish(
+    servers: Servers, job: str, topic: Topic, ticks: DataFrame | datetime, now: datetime, series: str = "first"
+) -> None:
     """Read each server's catalog, poll all its names at ``ticks`` and publish the snapshots."""
     with staged(servers.catalogs(now), "catalogs") as catalog_responses:
         names = responses.catalog_names(catalog_responses).where(~is_reserved())
         with staged(servers.current(names, ticks), "polled") as polled:
-            publish_responses(polled, job, topic, catalog_responses=catalog_responses)
+            publish_responses(polled, job, topic, catalog_responses=catalog_responses, series=series)

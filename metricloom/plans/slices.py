@@ -25,6 +25,7 @@ def export_slices(
     output: str,
     *,
     mode: str = "chain",
+    series: str = "first",
     overwrite: bool = False,
 ) -> CsvExport:
     """Export recorded slices. Of a request's tries the last readable counts, and of overlapping slices the later.
@@ -32,12 +33,14 @@ def export_slices(
     A server's slices are those for which it was asked anything. Where a name that is or might be a column
     has no readable answer, a gap would pass for an outage and blank or drop other cells. So the rows
     of that slice are held back, and the report ``missing`` lists the requests to make again.
+
+    With ``series`` set to ``first_in_job``, other jobs' series are passed over, so any name might be a column.
     """
     export = CsvExport(range_slices.sparkSession, output)
     export.check_writable(overwrite)
     catalog = responses.catalog_names(catalog_responses).where(~is_reserved())
     history = range_slices.withColumnsRenamed({"slice_start": "range_start", "slice_end": "range_end"})
-    with staged(sliced_series(history, job), "slices") as tries:
+    with staged(sliced_series(history, job, series), "slices") as tries:
         answered = keep_best(tries.where(responses.is_usable()), [*METRIC, *BOUNDS], F.desc("response_id"))
         firsts = first_sliced_series(answered)
         needed = catalog.join(firsts.where(~F.col("job").eqNullSafe(job)), METRIC, "left_anti")
@@ -52,13 +55,13 @@ def export_slices(
     return export
 
 
-def sliced_series(history: DataFrame, job: str) -> DataFrame:
-    """A row per slice and listed series, or one for a slice without any; only the job's keep samples."""
+def sliced_series(history: DataFrame, job: str, series: str = "first") -> DataFrame:
+    """A row per slice and eligible series, or one for a slice without any; only the job's keep samples."""
     answers = responses.unwrap(history, RANGE).withColumn("verdict", responses.verdict())
     request = ("response_id", *METRIC, *BOUNDS, "http_status", "verdict")
-    series = answers.select(*request, F.posexplode_outer("entries").alias("series_pos", "entry"))
+    entries = F.posexplode_outer(responses.eligible_entries(job, series)).alias("series_pos", "entry")
     labels = F.col("entry.metric")
-    return series.select(
+    return answers.select(*request, entries).select(
         *request,
         "series_pos",
         label_text(response_labels(labels)).alias("identity"),

@@ -23,13 +23,15 @@ class Publisher(UpsertJob):
     """Publishes from a stream of polled responses. It needs no catalog, so new names just appear.
 
     The responses of a tick may come in any order and batch. Whenever some arrive, the tick's whole
-    snapshot is sent again; if a retry took its last metric away, it is withdrawn.
+    snapshot is sent again; if a retry took its last metric away, it is withdrawn. With ``series`` set to
+    ``first_in_job``, a value is also published where another job's series is listed before it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, job: str, topic: Topic):
+    def __init__(self, spark: SparkSession, folder: str, job: str, topic: Topic, series: str = "first"):
         super().__init__(spark, folder)
         self.job = job
         self.topic = topic
+        self.series = series
         self.answers = self.timeline("answers", self.merge)
 
     @staticmethod
@@ -42,7 +44,7 @@ class Publisher(UpsertJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        answers = polled_answers(stream, self.job).where(is_usable()).drop("is_rescued")
+        answers = polled_answers(stream, self.job, self.series).where(is_usable()).drop("is_rescued")
         return placed(answers.select(*INSTANT.request, "response_id", "ts", "value_text"), "tick")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -57,13 +59,13 @@ class Publisher(UpsertJob):
 
 
 def start_polling(
-    servers: Servers, job: str, topic: Topic, checkpoint: str, period: timedelta = PUBLISH_PERIOD
+    servers: Servers, job: str, topic: Topic, checkpoint: str, period: timedelta = PUBLISH_PERIOD, series: str = "first"
 ) -> StreamingQuery:
     """Poll the servers and publish once per ``period``, on a fixed grid that slow polls do not shift."""
 
     def poll(_: DataFrame, __: int) -> None:
         now = datetime.now(timezone.utc)
-        poll_and_publish(servers, job, topic, now - (now - EPOCH) % period, now)
+        poll_and_publish(servers, job, topic, now - (now - EPOCH) % period, now, series)
 
     clock = servers.addresses.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start_query(clock.writeStream.foreachBatch(poll), checkpoint, period)

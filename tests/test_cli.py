@@ -1,6 +1,7 @@
 """The command line, run in the tests' own session."""
 
 import inspect
+import json
 import re
 from datetime import timedelta
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 from metricloom import cli
 from metricloom.sources.csv_export import CsvExport
 from metricloom.sources.topics import FolderTopic
-from tests.support import assert_rows, at, run_ahead, sample_row, series_row, write_tables
+from tests.support import assert_rows, at, epoch, result_body, run_ahead, sample_row, series_row, write_tables
 
 WRITERS = {
     "export-responses --job app": "commit=*/rows/server_id=1/*.csv",
@@ -77,6 +78,14 @@ def test_job_first_rescues_a_metric_that_another_job_shadows(spark, tmp_path):
         assert_rows(CsvExport(spark, f"{tmp_path}/{name}").rows(), [(1, at(0), cells)])
 
 
+def test_job_first_also_rescues_it_in_the_streaming_publisher(spark, tmp_path):
+    body = result_body(*({"metric": {"job": job}, "value": [epoch(0), job]} for job in ("other", "app")))
+    folder = write_tables(tmp_path / "in", {"instant_responses": [(1, 1, at(0), "heap", 200, body)]})
+    run(f"publish-stream --job app --job-first --input-dir {folder} --output-dir {tmp_path}/job --sink {tmp_path}/out")
+    [record] = FolderTopic(f"{tmp_path}/out").read(spark).collect()
+    assert json.loads(record.payload) == {"timestamp": epoch(0), "heap": "app"}
+
+
 def test_an_unreachable_server_is_not_passed_over_in_silence(tmp_path, capsys):
     export = f"export-live --job app --servers 1=unknown://nowhere.test --output-dir {tmp_path}"
     with pytest.raises(SystemExit, match="1 requests failed"):

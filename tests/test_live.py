@@ -99,6 +99,16 @@ def test_a_poll_publishes_one_snapshot_per_reachable_server(spark, tmp_path):
     assert json.loads(record.payload) == {"timestamp": epoch(10), "broken": "1", "heap": "1", "up": "1"}
 
 
+def test_the_jobs_own_series_rescues_a_shadowed_metric(spark, tmp_path):
+    servers, topic, own = made_up_servers(spark), FolderTopic(f"{tmp_path}/topic"), {"series": "first_in_job"}
+    export = export_live(servers, "app", f"{tmp_path}/export", **TWO_HOURS, refetches=0, allow_holes=True, **own)
+    assert_rows(export.columns(), [(1, ["heap", "shadowed", "up"])])
+    assert_rows(export.server_table(1).where("shadowed is not null").select("time"), [(at(0),), (at(7200),)])
+    poll_and_publish(servers, "app", topic, at(10), at(10), **own)
+    [record] = topic.read(spark).collect()
+    assert json.loads(record.payload)["shadowed"] == "1"
+
+
 def test_polling_keeps_to_the_grid(spark, tmp_path):
     topic = FolderTopic(f"{tmp_path}/topic")
     polling = start_polling(made_up_servers(spark), "app", topic, f"{tmp_path}/checkpoint", 2 * SECOND)
