@@ -1,13 +1,12 @@
 """Finding benchmark items in training text, also where they were edited or reworded.
 
-Rare word n-grams of the items are the seeds. Passages around a seed are joined to its items, and
-Smith-Waterman alignment of the words then scores each candidate. Texts are never shuffled: the corpus
-is read once to count words and once to cut out the few passages that pass a fixed-size filter.
+The word n-grams of the items are the seeds. Passages around a seed are joined to its items, and
+Smith-Waterman alignment of the words then scores each candidate. The corpus is read once, and only the
+passages that pass a fixed-size filter are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -23,7 +22,6 @@ from metricloom.llm.batches import (
     offsets_of,
     owners,
     running_sums,
-    slices,
     text_of,
     tune_for_text,
     unused_names,
@@ -45,17 +43,15 @@ ALIGNED_WORDS = 2**16
 class MatchRules:
     """Which n-grams are seeds, and which alignments are copies.
 
-    A seed is rare if its words' corpus frequencies make it less likely than ``2 ** -min_seed_bits``, and
-    at most ``max_items_per_seed`` different items hold it. An item's ``min_seeds`` rarest n-grams are
-    seeds in any case. Rarity is taken from the words, not from the n-gram's own count, because an item
-    that was copied a million times must not hide by being frequent.
+    A run of ``seed_words`` words of an item is a seed however common it is in the corpus: copies raise the
+    counts of their own words, so a large group of them would hide from any rule of rarity. At most
+    ``max_items_per_seed`` different items hold a seed, but an item has ``min_seeds`` seeds in any case.
 
     A copy reaches ``min_similarity`` of the item's own score, or scores as ``long_run`` equal words do.
     It also scores as ``short_run`` equal words do, or is the whole item.
     """
 
     seed_words: int = 3
-    min_seed_bits: float = 26.0
     max_items_per_seed: int = 16
     min_seeds: int = 3
     min_similarity: float = 0.5
@@ -118,7 +114,7 @@ def find_copies(
     hashed = materialize(hashed, "benchmark")
     distinct = hashed.select("item", "item_words", "ngrams").distinct()
 
-    seeds = materialize(_rare_seeds(distinct, texts, rules), "seeds")
+    seeds = materialize(_seeds(distinct, rules), "seeds")
     # A copy lies within twice the item's length of any of its seeds; the filter holds that length's logarithm.
     reach = HashFilter.of(seeds.select(F.col("seed").alias("hash"), F.ceil(F.log2(2 * F.col("length"))).alias("value")))
     schema = "passages array<struct<start: long, words: array<long>, places: array<long>, seeds: array<long>>>"
@@ -226,38 +222,16 @@ def _item_hashes(n: int, texts: pa.Array) -> tuple:
     return pa.ListArray.from_arrays(offsets, words.view(np.int64)), ngrams
 
 
-def _count_words(wanted: HashFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, the counts of the wanted words, and of all words under a null word."""
-    for batch in batches:
-        hashed = [word_hashes(batch["text"][part])[0] for part in slices(batch["text"], SMALL_SLICE_BYTES)]
-        found = np.concatenate([words[wanted.find(words)[0]] for words in hashed]).view(np.int64)
-        words, counts = np.unique(found, return_counts=True)
-        words = pa.concat_arrays([pa.array(words), pa.nulls(1, pa.int64())])
-        yield pa.record_batch({"word": words, "n": np.append(counts, sum(map(len, hashed)))})
-
-
-def _rare_seeds(items: DataFrame, texts: DataFrame, rules: MatchRules) -> DataFrame:
-    """``seed``, ``item``, the seed's ``item_place`` and the item's ``length``."""
-    places = items.select(
-        "item",
-        F.size("item_words").alias("length"),
-        F.posexplode(F.arrays_zip(F.col("item_words").alias("word"), F.col("ngrams").alias("seed"))),
-    ).select("item", "length", F.col("pos").alias("item_place"), "col.*")
-    wanted = HashFilter.of(places.select(F.col("word").alias("hash"), F.lit(1).alias("value")))
-    counts = texts.select("text").mapInArrow(partial(_count_words, wanted), "word long, n long")
-    counts = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = counts.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
-
-    # Half a count for unseen words, of a corpus thought a little larger, so that a tiny one has rare words too.
-    word_bits = F.log2((total + 10_000) / (F.coalesce("n", F.lit(0)) + 0.5))
-    ahead = Window.partitionBy("item").orderBy("item_place").rowsBetween(0, rules.seed_words - 1)
-    ngrams = places.join(counts, "word", "left").withColumn("bits", F.sum(word_bits).over(ahead)).dropna(subset="seed")
-    sharing = places.groupBy("seed").agg(F.count_distinct("item").alias("n_items"))
+def _seeds(items: DataFrame, rules: MatchRules) -> DataFrame:
+    """A row per ``seed`` and ``item``, with the item's ``length`` and the seed's first and last place in it."""
+    places = items.select("item", F.size("item_words").alias("length"), F.posexplode("ngrams").alias("place", "seed"))
+    ends = F.min("place").alias("first_place"), F.max("place").alias("last_place")
+    seeds = places.groupBy("seed", "item", "length").agg(*ends)
+    sharing = seeds.groupBy("seed").agg(F.count("*").alias("n_items"))
     is_own = F.col("n_items") <= rules.max_items_per_seed
-    rarest = Window.partitionBy("item").orderBy(is_own.desc(), F.desc("bits"), "item_place")
-    ranked = ngrams.join(materialize(sharing, "seed-counts"), "seed").withColumn("rank", F.row_number().over(rarest))
-    is_rare = (is_own & (F.col("bits") >= rules.min_seed_bits)) | (F.col("rank") <= rules.min_seeds)
-    return ranked.where(is_rare).select("seed", "item", "item_place", "length")
+    own_first = Window.partitionBy("item").orderBy(is_own.desc(), "first_place")
+    ranked = seeds.join(sharing, "seed").withColumn("rank", F.row_number().over(own_first))
+    return ranked.where(is_own | (F.col("rank") <= rules.min_seeds)).select(seeds.columns)
 
 
 def _passages(reach: HashFilter, n: int, texts: pa.Array) -> list[pa.Array]:
@@ -290,9 +264,9 @@ def _candidate_windows(passages: DataFrame, seeds: DataFrame, items: DataFrame)
     """An item's words beside a window of a passage, for each stretch where seeds suggest that it begins."""
     passage = ["document", "start"]
     hits = passages.select(*passage, F.inline(F.arrays_zip("places", F.col("seeds").alias("seed")))).join(seeds, "seed")
-    begins = F.col("places") - F.col("item_place")
-    stretches = hits.groupBy(*passage, "item", "length", F.floor(begins / F.col("length")))
-    candidates = stretches.agg(F.min(begins).alias("first"), F.max(begins).alias("last"))
+    earliest, latest = F.col("places") - F.col("last_place"), F.col("places") - F.col("first_place")
+    stretches = hits.groupBy(*passage, "item", "length", F.floor(latest / F.col("length")))
+    candidates = stretches.agg(F.min(earliest).alias("first"), F.max(latest).alias("last"))
     # The passages are joined last, so an item that is in very many documents is aligned by many tasks.
     joined = candidates.join(items, "item").join(passages.select(*passage, "words"), passage)
     slack = F.ceil(F.col("length") / 2)

@@ -1,6 +1,7 @@
 import random
 
 import pyarrow as pa
+import pytest
 
 from metricloom.llm import decontamination, queries
 from metricloom.llm.words import word_hashes
@@ -55,6 +56,34 @@ def test_exact_edited_and_much_repeated_copies_are_found_and_clean_texts_are_not
     assert found[8] == (1, 80, 1.0, 60_000, 40)
 
 
+@pytest.mark.parametrize("own_surroundings", [False, True])
+def test_a_large_group_of_edited_or_partial_copies_does_not_hide_itself(spark, own_surroundings):
+    # The items and their edits are made up for the test.
+    items = [words(f"item {number}", 40, "lé") for number in range(3)]
+    inserts = [
+        ["other" if place % 5 == 4 else word for place, word in enumerate(items[0])],
+        ["other" if place % 4 == 3 else word for place, word in enumerate(items[1])],
+        items[2][10:30],
+    ]
+    draws = range(900) if own_surroundings else [0] * 900
+    texts = [f"{prose(n, 30)} {' '.join(inserts[row % 3])} {prose(-n, 30)}" for row, n in enumerate(draws)]
+    texts += [prose(f"clean {n}", 100) for n in range(20)]
+    listed = frame(spark, ITEMS, [(number, " ".join(item)) for number, item in enumerate(items)])
+    copies = decontamination.find_copies(documents(spark, texts), listed).select("doc_id", "item_id", "score").collect()
+    assert len(copies) == 900
+    assert sorted(map(tuple, copies)) == [(row, row % 3, (57, 51, 40)[row % 3]) for row in range(900)]
+
+
+def test_an_item_that_repeats_itself_is_aligned_whole(spark):
+    refrain = prose("refrain", 4, "lé")
+    item = " ".join([refrain] * 30)
+    texts = [f"{prose(1, 300)} {item} {prose(2, 300)}", " ".join([refrain] * 500), f"{prose(3, 30)} {refrain}"]
+    copies = decontamination.find_copies(documents(spark, texts), frame(spark, ITEMS, [(1, item)]))
+    found = by_id(copies)
+    assert {key: (row["score"], row["n_words"]) for key, row in found.items()} == {0: (240, 120), 1: (240, 120)}
+    assert found[0]["first_word"] == 300
+
+
 def test_odd_rows(spark):
     rows = with_clashes(odd_documents(spark), "contaminated", "item_id", "document", "similarity")
     listed = [(None, prose(5, 20)), (7, prose(8, 40)), (8, prose(8, 40))]
