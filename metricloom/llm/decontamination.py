@@ -12,7 +12,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm.batches import (
@@ -37,23 +37,22 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 FILTER_SLOTS = 2**24
 # The words aligned in one step of array operations.
 ALIGNED_WORDS = 2**16
+# The items that hold one seed are dealt over join keys of about this many each, which changes no result.
+ITEMS_PER_SALT = 16
 
 
 @dataclass(frozen=True)
 class MatchRules:
     """Which n-grams are seeds, and which alignments are copies.
 
-    A run of ``seed_words`` words of an item is a seed however common it is in the corpus: copies raise the
-    counts of their own words, so a large group of them would hide from any rule of rarity. At most
-    ``max_items_per_seed`` different items hold a seed, but an item has ``min_seeds`` seeds in any case.
+    Every run of ``seed_words`` words of an item is a seed, however many documents or items hold it. Copies
+    raise the counts of their own words, so a large group of them would hide from any rule of rarity.
 
     A copy reaches ``min_similarity`` of the item's own score, or scores as ``long_run`` equal words do.
     It also scores as ``short_run`` equal words do, or is the whole item.
     """
 
     seed_words: int = 3
-    max_items_per_seed: int = 16
-    min_seeds: int = 3
     min_similarity: float = 0.5
     long_run: int = 13
     short_run: int = 6
@@ -114,14 +113,15 @@ def find_copies(
     hashed = materialize(hashed, "benchmark")
     distinct = hashed.select("item", "item_words", "ngrams").distinct()
 
-    seeds = materialize(_seeds(distinct, rules), "seeds")
+    seeds = materialize(_seeds(distinct), "seeds")
+    shared = materialize(_shared_seeds(seeds), "shared-seeds")
     # A copy lies within twice the item's length of any of its seeds; the filter holds that length's logarithm.
     reach = HashFilter.of(seeds.select(F.col("seed").alias("hash"), F.ceil(F.log2(2 * F.col("length"))).alias("value")))
     schema = "passages array<struct<start: long, words: array<long>, places: array<long>, seeds: array<long>>>"
     cut = with_results(texts, F.col("text"), partial(_passages, reach, rules.seed_words), schema, SMALL_SLICE_BYTES)
     passages = materialize(cut.select("document", F.inline("passages")), "passages")
 
-    windows = _candidate_windows(passages, seeds, distinct.drop("ngrams"))
+    windows = _candidate_windows(passages, seeds, shared, distinct.drop("ngrams"))
     aligned = _with_alignments(windows).withColumn("similarity", F.col("score") / (MATCH * F.col("length")))
     score = F.col("score")
     is_copy = (F.col("similarity") >= rules.min_similarity) | (score >= MATCH * rules.long_run)
@@ -132,7 +132,7 @@ def find_copies(
     found = named.groupBy("document", "item_id").agg(best.alias("best"))
     found = found.select(F.col("document.id").alias(key), F.col("item_id").alias(item_key), "best.*")
     found = materialize(found, "benchmark-copies")
-    release(hashed, seeds, passages)
+    release(hashed, seeds, shared, passages)
     return found
 
 
@@ -222,16 +222,25 @@ def _item_hashes(n: int, texts: pa.Array) -> tuple:
     return pa.ListArray.from_arrays(offsets, words.view(np.int64)), ngrams
 
 
-def _seeds(items: DataFrame, rules: MatchRules) -> DataFrame:
+def _seeds(items: DataFrame) -> DataFrame:
     """A row per ``seed`` and ``item``, with the item's ``length`` and the seed's first and last place in it."""
     places = items.select("item", F.size("item_words").alias("length"), F.posexplode("ngrams").alias("place", "seed"))
     ends = F.min("place").alias("first_place"), F.max("place").alias("last_place")
-    seeds = places.groupBy("seed", "item", "length").agg(*ends)
-    sharing = seeds.groupBy("seed").agg(F.count("*").alias("n_items"))
-    is_own = F.col("n_items") <= rules.max_items_per_seed
-    own_first = Window.partitionBy("item").orderBy(is_own.desc(), "first_place")
-    ranked = seeds.join(sharing, "seed").withColumn("rank", F.row_number().over(own_first))
-    return ranked.where(is_own | (F.col("rank") <= rules.min_seeds)).select(seeds.columns)
+    return places.groupBy("seed", "item", "length").agg(*ends)
+
+
+def _shared_seeds(seeds: DataFrame) -> DataFrame:
+    """The seeds with too many items for one join key, and their ``n_salts``."""
+    n_salts = F.ceil(F.count("*") / ITEMS_PER_SALT).alias("n_salts")
+    return seeds.groupBy("seed").agg(n_salts).where(F.col("n_salts") > 1)
+
+
+def _with_items(hits: DataFrame, seeds: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each hit beside every item that holds its seed. An item has one of the seed's salts, and a hit has all."""
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    hits = hits.join(shared, "seed", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    seeds = seeds.join(shared, "seed", "left").withColumn("salt", F.pmod("item", n_salts))
+    return hits.drop("n_salts").join(seeds.drop("n_salts"), ["seed", "salt"])
 
 
 def _passages(reach: HashFilter, n: int, texts: pa.Array) -> list[pa.Array]:
@@ -260,12 +269,12 @@ def _passages(reach: HashFilter, n: int, texts: pa.Array) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), passages)]
 
 
-def _candidate_windows(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
+def _candidate_windows(passages: DataFrame, seeds: DataFrame, shared: DataFrame, items: DataFrame) -> DataFrame:
     """An item's words beside a window of a passage, for each stretch where seeds suggest that it begins."""
     passage = ["document", "start"]
-    hits = passages.select(*passage, F.inline(F.arrays_zip("places", F.col("seeds").alias("seed")))).join(seeds, "seed")
+    hits = passages.select(*passage, F.inline(F.arrays_zip("places", F.col("seeds").alias("seed"))))
     earliest, latest = F.col("places") - F.col("last_place"), F.col("places") - F.col("first_place")
-    stretches = hits.groupBy(*passage, "item", "length", F.floor(latest / F.col("length")))
+    stretches = _with_items(hits, seeds, shared).groupBy(*passage, "item", "length", F.floor(latest / F.col("length")))
     candidates = stretches.agg(F.min(earliest).alias("first"), F.max(latest).alias("last"))
     # The passages are joined last, so an item that is in very many documents is aligned by many tasks.
     joined = candidates.join(items, "item").join(passages.select(*passage, "words"), passage)

@@ -84,6 +84,19 @@ def test_an_item_that_repeats_itself_is_aligned_whole(spark):
     assert found[0]["first_word"] == 300
 
 
+@pytest.mark.parametrize("n_items", [16, 17, 100])
+def test_a_passage_is_matched_to_all_items_that_share_it(spark, n_items):
+    # The passage and the questions are made up for the test.
+    passage = prose("passage", 120, "lé")
+    listed = [(number, f"{passage} {prose(f'question {number}', 12, 'ru')}") for number in range(n_items)]
+    texts = [f"{prose(1, 30)} {passage} {prose(2, 30)}", listed[3][1], prose(3, 180)]
+    copies = decontamination.find_copies(documents(spark, texts), frame(spark, ITEMS, listed)).collect()
+    without_question = sorted(tuple(row)[1:] for row in copies if row["doc_id"] == 0)
+    assert without_question == [(number, 240, 240 / 264, 30, 120) for number in range(n_items)]
+    assert [(row["doc_id"], row["item_id"]) for row in copies if row["similarity"] == 1] == [(1, 3)]
+    assert len(copies) == 2 * n_items
+
+
 def test_odd_rows(spark):
     rows = with_clashes(odd_documents(spark), "contaminated", "item_id", "document", "similarity")
     listed = [(None, prose(5, 20)), (7, prose(8, 40)), (8, prose(8, 40))]
