@@ -4,6 +4,9 @@
 ``toxicity``         a weighted lexicon, learned from labels
 ``repetition``       quality rules on repeated n-grams and lines
 ``simhash``          near-duplicate groups
+``jaccard``          an exact similarity join on word shingles
+``importance``       drawing documents that resemble a target
+``collocations``     phrases whose words belong together
 ``decontamination``  copies of benchmark items
 ``bpe``              encoding to token ids and back
 ``token_counts``     token counts that follow edits

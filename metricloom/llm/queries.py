@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm import bpe, decontamination, language, repetition, sharding, simhash, toxicity
+from metricloom.llm import (
+    bpe,
+    collocations,
+    decontamination,
+    importance,
+    jaccard,
+    language,
+    repetition,
+    sharding,
+    simhash,
+    toxicity,
+)
 from metricloom.llm.batches import tune_for_text
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -88,6 +99,24 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles and of similar documents, and the smallest id in its group."""
+    return jaccard.similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is in the quarter that is drawn."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    fitted = importance.fit_importance(documents, read_table(spark, data_dir, "benchmark"))
+    drawn = importance.draw(importance.weigh(documents, fitted).drop("text"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
 def _held_out_of_languages() -> Column:
     return _fold(4).eqNullSafe(2)
 

@@ -31,6 +31,11 @@ def noise(seed: object, alphabet: list[str], longest: int) -> str:
     return "".join(draw.choices(alphabet, k=draw.randint(0, longest)))
 
 
+def lower_ascii(text: str | None) -> str:
+    """The text with only A to Z lower-cased; null is empty."""
+    return (text or "").encode().lower().decode()
+
+
 def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     """The texts with their positions as ids."""
     return frame(spark, DOCUMENTS, [(number, text, "ka", "web") for number, text in enumerate(texts)])
