@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +32,7 @@ from metricloom.session import materialize, release
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 2**18
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TILE = ("first_block", "second_block")
 _MEMBER = ("node", "is_second", "n_shingles", "signature")
 
@@ -57,11 +59,10 @@ def similar_groups(
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and percent must lie above 0 and not above 100")
     texts = documents.select(column(key).alias("id"), text_of(text).alias("text"))
-    schema = "n_shingles long, digest binary, probes array<long>, n_needed long"
-    sketched = with_results(texts, F.col("text"), partial(_sketches, shingle_words, percent), schema, SMALL_SLICE_BYTES)
-    sketches = materialize(sketched.drop("text"), "shingle-sketches")
-    sets = _distinct_sets(texts, sketches, shingle_words, percent)
-    linked = _join_tiles(sets, percent, block_sets)
+    with _short_lived_shuffles(documents.sparkSession):
+        sized, suspects = _sketch(texts, shingle_words, percent)
+        sets = _distinct_sets(texts, suspects, shingle_words, percent)
+        linked = _join_tiles(sets, percent, block_sets)
 
     roots = smallest_reachable(linked.select("node", "root"))
     degrees = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -69,14 +70,25 @@ def similar_groups(
     classes = classes.join(degrees, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = materialize(classes, "shingle-classes")
     names = materialize(classes.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-ids")
-    rows = sketches.select("id", "n_shingles", "digest").join(classes.join(names, "root"), "digest", "left")
+    rows = sized.join(classes.join(names, "root"), "digest", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     groups = rows.select("id", "n_shingles", F.coalesce("component_id", "id"), n_links)
     groups = materialize(groups.toDF(key, "n_shingles", "component_id", "n_links"), "similar-groups")
-    release(sketches, sets, linked, classes, names)
+    release(sized, suspects, sets, linked, classes, names)
     return groups
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files once the step is stored, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _sketches(shingle_words: int, percent: int, texts: pa.Array) -> tuple:
     """Per text: its set's size and digest, its smallest hashes, and how many of these a similar set sends too.
 
@@ -103,24 +115,31 @@ def _whole_sets(shingle_words: int, percent: int, texts: pa.Array) -> tuple:
     return [_digest(one) for one in sets], sizes, bands, [signature(one) for one in sets], _as_lists(sets)
 
 
-def _distinct_sets(texts: DataFrame, sketches: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """A stored, numbered row for each different set that may have a link. Most sets are ruled out by their sketch."""
+def _sketch(texts: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: each row's size and digest, and the keys whose smallest hashes leave a link possible."""
+    schema = "n_shingles long, digest binary, probes array<long>, n_needed long"
+    sketched = with_results(texts, F.col("text"), partial(_sketches, shingle_words, percent), schema, SMALL_SLICE_BYTES)
+    sketches = materialize(sketched.drop("text"), "shingle-sketches")
     probes = sketches.select("id", F.explode("probes").alias("shingle"))
     lone = probes.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
     sent = sketches.where("n_shingles > 0").select("id", F.size("probes").alias("n_shared"), "n_needed")
     tally = sent.unionByName(lone.select("id", F.lit(-1).alias("n_shared")), allowMissingColumns=True).groupBy("id")
     suspects = tally.agg((F.sum("n_shared") >= F.min("n_needed")).alias("may_link")).where("may_link")
     suspects = materialize(suspects.select(F.col("id").alias("suspect")), "suspects")
+    sized = materialize(sketches.select("id", "n_shingles", "digest"), "set-sizes")
+    release(sketches)
+    return sized, suspects
+
 
+def _distinct_sets(texts: DataFrame, suspects: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """A stored, numbered row for each different set that may have a link."""
     chosen = texts.join(suspects, F.col("id").eqNullSafe(F.col("suspect")), "left_semi")
     schema = "digest binary, n_shingles long, band int, signature binary, shingles array<long>"
     sets = with_results(chosen, F.col("text"), partial(_whole_sets, shingle_words, percent), schema, SMALL_SLICE_BYTES)
     alike = (F.first(name).alias(name) for name in ("n_shingles", "band", "signature", "shingles"))
     sets = sets.where("n_shingles > 0").groupBy("digest")
     sets = sets.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), *alike)
-    sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
-    release(suspects)
-    return sets
+    return materialize(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
 
 def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -133,8 +152,8 @@ def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     counts = held.groupBy("shingle").count().where("count > 1")
     levels = materialize(counts.select("shingle", F.ceil(F.log2("count")).cast("byte").alias("level")), "frequencies")
     in_order = F.sort_array(F.collect_list(F.struct("level", "shingle")))
-    shared = held.join(levels, "shingle").repartition("node").groupBy("node").agg(in_order.alias("shared"))
-    shared = shared.join(sets.select("node", "n_shingles", "band", "signature"), "node")
+    shared = held.join(levels, "shingle").repartition("node").groupBy("node")
+    shared = shared.agg(in_order.alias("shared")).join(sets.select("node", "n_shingles", "band", "signature"), "node")
 
     def length(numerator: int, denominator: int) -> Column:
         overlap = F.call_function("div", F.col("n_shingles") * numerator + denominator - 1, F.lit(denominator))
