@@ -7,6 +7,7 @@ Here the text is parsed inside an envelope whose end is reached only if the text
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column
@@ -28,6 +29,24 @@ def parse_json(text: Column, data_type: DataType) -> Column:
     return F.explode(parsed)
 
 
+def parse_variant(text: Column) -> Column:
+    """The text as a ``VARIANT``, whatever its keys and types, or null unless all of it is one JSON value.
+
+    Like :func:`parse_json`, this is a generator of one row. An object that has a key twice is refused.
+    """
+
+    def opened(envelope: Column) -> Column:
+        is_sealed = F.try_variant_get(envelope, "$[1]", "string") == _SEAL
+        return F.when(is_sealed, F.variant_get(envelope, "$[0]", "variant"))
+
+    return F.explode(F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))), opened))
+
+
+def constant(value: object, data_type: str) -> Column:
+    """Nested lists or dictionaries as one literal, which costs the planner no more than a short one."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def is_json(text: Column) -> Column:
     """Whether the text as a whole is valid JSON, of any type."""
     return F.exists(_envelope(text, StringType()), _is_whole)

@@ -1,68 +1,143 @@
-"""Aligned rows as tables with a named column per metric."""
+"""Aligned rows as tables with a named column per metric: of one server, of one layout, or of many."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.functions.json_text import constant
 from metricloom.functions.names import distinct_names
 from metricloom.functions.values import quoted
+from metricloom.operators.layouts import layout_classes, pack_sheets, server_layouts
 from metricloom.session import materialize
 
-KEYS = ("server_id", "ts")
+KEYS = ("layout_id", "server_id", "ts")
+
+
+def with_names(rows: DataFrame, metrics: Sequence[str], *keys: str) -> DataFrame:
+    """These keys, then ``cells`` as a column per metric; see :func:`distinct_names` for names that clash."""
+    cells = (f"cells[{place}] as {quoted(name)}" for place, name in enumerate(distinct_names(metrics, KEYS)))
+    return rows.selectExpr(*keys, *cells)
+
+
+@dataclass(frozen=True)
+class Sheet:
+    """A ``table`` of several ``layouts``, with all their metrics in byte order; null where a server lacks one."""
+
+    table: DataFrame
+    layouts: Mapping[str, Sequence[str]]
+    column_of: Mapping[str, str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, layouts: Mapping[str, Sequence[str]]) -> Sheet:
+        metrics = sorted(set().union(*layouts.values()))
+        column_of = dict(zip(metrics, distinct_names(metrics, KEYS)))
+        placed = rows.withColumn("places", _per_layout(layouts, lambda own: _places(metrics, own), "int"))
+        named = (f"get(cells, places[{place}]) as {quoted(name)}" for place, name in enumerate(column_of.values()))
+        return cls(placed.selectExpr(*KEYS, *named), layouts, column_of)
+
+    def unnamed(self) -> DataFrame:
+        """The way back: server_id, ts, the server's own ``metrics``, and its ``cells`` out of the named columns."""
+        texts = F.expr(f"cast(array({', '.join(map(quoted, self.column_of.values()))}) as array<string>)")
+        places = _per_layout(self.layouts, lambda own: _places(own, list(self.column_of)), "int")
+        # As the argument of a function the list is built once per row, and not once per cell.
+        cells = F.transform(F.array(texts), lambda row: F.transform(places, lambda place: row[place]))[0]
+        metrics = _per_layout(self.layouts, list, "string")
+        return self.table.select("server_id", "ts", metrics.alias("metrics"), cells.alias("cells"))
 
 
 class NamedTables:
-    """The ``rows`` (server_id, ts, cells) of all servers under their ``columns`` (server_id, column_no, metric).
+    """The aligned rows of a fleet under their names. Columns are found at run time, however many there are.
 
-    Columns are found at run time, however many there are; only their names reach this process.
-    ``column_of`` maps a metric to its column, whose name differs only where Spark could not tell two apart.
+    ``aligned`` takes a condition on ``server_id`` and returns these servers' rows (server_id, ts, cells) and
+    columns (server_id, column_no, metric). It is not called before a table is asked for, and for one
+    server's table only with that server. Of all the data, only a table's own names reach this process.
     """
 
-    def __init__(self, rows: DataFrame, columns: DataFrame):
-        self.rows = rows
-        in_order = F.sort_array(F.collect_list(F.struct("column_no", "metric")))["metric"]
-        self.layouts = materialize(columns.groupBy("server_id").agg(in_order.alias("metrics")), "layouts")
-        metrics = sorted(row[0] for row in self.layouts.select(F.explode("metrics")).distinct().collect())
-        self.column_of = dict(zip(metrics, distinct_names(metrics, KEYS)))
+    def __init__(self, aligned: Callable[[Column], tuple[DataFrame, DataFrame]]):
+        self._aligned = aligned
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: DataFrame) -> NamedTables:
+        """From rows that are aligned already."""
+        return cls(lambda servers: (rows.where(servers), columns.where(servers)))
+
+    def servers(self) -> DataFrame:
+        """(server_id, layout_id, metrics) for every server that has a column."""
+        return self._fleet[1]
+
+    def layouts(self) -> DataFrame:
+        """(layout_id, metrics, n_servers, first_server) for every different list of columns."""
+        return layout_classes(self.servers())
+
+    def rows(self) -> DataFrame:
+        """Every row as (layout_id, server_id, ts, metrics, cells)."""
+        return self._fleet[0].join(self.servers(), "server_id").select(*KEYS, "metrics", "cells")
+
+    def records(self) -> DataFrame:
+        """Every row with the map ``values``, in which any metric of the fleet can be looked up by name."""
+        return self.rows().select(*KEYS, F.map_from_arrays("metrics", "cells").alias("values"))
 
     def of_server(self, server_id: int) -> DataFrame:
         """One server's table: ``ts``, then its own columns in its own order."""
-        layout = self.layouts.where(F.col("server_id") == server_id).first()
+        rows, columns = self._aligned(F.col("server_id") == server_id)
+        layout = server_layouts(columns).first()
         if layout is None:
             raise KeyError(f"server {server_id} has no column")
-        cells = (f"cells[{place}] as {quoted(self.column_of[name])}" for place, name in enumerate(layout.metrics))
-        return self.rows.where(F.col("server_id") == server_id).selectExpr("ts", *cells)
+        return with_names(rows, layout.metrics, "ts")
 
-    def of_fleet(self) -> DataFrame:
-        """All servers in one table, with every metric in byte order; null where a server lacks one."""
-        layouts = self.layouts.select("server_id", _places(self._all_metrics(), F.col("metrics")).alias("places"))
-        named = (f"get(cells, places[{place}]) as {quoted(name)}" for place, name in enumerate(self.column_of.values()))
-        return self.rows.join(materialize(layouts, "places"), "server_id").selectExpr(*KEYS, *named)
+    def of_layout(self, layout_id: str) -> DataFrame:
+        """The table of all servers with this layout: ``server_id``, ``ts``, then its columns in its order."""
+        is_own = F.col("layout_id") == layout_id
+        layout = self.servers().where(is_own).first()
+        if layout is None:
+            raise KeyError(f"no server has the layout {layout_id}")
+        return with_names(self._by_layout.where(is_own), layout.metrics, "server_id", "ts")
 
-    def cells_of(self, fleet: DataFrame) -> DataFrame:
-        """A row per cell, filled or not, that a table like :meth:`of_fleet` has in its servers' own columns."""
-        texts = f"cast(array({', '.join(map(quoted, self.column_of.values()))}) as array<string>) as texts"
-        layouts = self.layouts.withColumn("places", _places(F.col("metrics"), self._all_metrics()))
-        rows = fleet.selectExpr(*KEYS, texts).join(layouts, "server_id")
+    def sheets(self) -> Iterator[Sheet]:
+        """The whole fleet as a few tables, each of similar layouts, and each reading only its own rows."""
+        alike = self.layouts().orderBy(F.floor(F.log2(F.size("metrics"))), "metrics").select("layout_id", "metrics")
+        for layouts in pack_sheets(alike.collect()):
+            yield Sheet.of(self._by_layout.where(F.col("layout_id").isin(*layouts)), layouts)
+
+    def cells(self) -> DataFrame:
+        """A row per cell of the :meth:`sheets`, filled or not, in the columns that its server has."""
+        tables = [sheet.unnamed() for sheet in self.sheets()] or [self.rows()]
+        while len(tables) > 1:
+            tables = [*map(DataFrame.unionByName, tables[::2], tables[1::2]), *tables[len(tables) // 2 * 2 :]]
 
         def cell(metric: Column, place: Column) -> Column:
-            text = F.get("texts", F.col("places")[place])
+            text = F.col("cells")[place]
             return F.struct(metric.alias("column_name"), (place + 1).alias("column_no"), text.alias("value_text"))
 
-        return rows.select(*KEYS, F.inline(F.transform("metrics", cell)))
+        return tables[0].select("server_id", "ts", F.inline(F.transform("metrics", cell)))
+
+    def of_fleet(self) -> DataFrame:
+        """All servers in one table. It has every metric in every row, so it suits fleets whose servers are alike."""
+        layouts = {layout.layout_id: layout.metrics for layout in self.layouts().collect()}
+        return Sheet.of(self.rows(), layouts).table.drop("layout_id")
+
+    @cached_property
+    def _fleet(self) -> tuple[DataFrame, DataFrame]:
+        rows, columns = self._aligned(F.lit(True))
+        return rows, materialize(server_layouts(columns), "layouts")
 
-    def _all_metrics(self) -> Column:
-        return _names(list(self.column_of))
+    @cached_property
+    def _by_layout(self) -> DataFrame:
+        return materialize(self.rows().drop("metrics").hint("rebalance", "layout_id"), "rows", split_by="layout_id")
 
 
-def _places(names: Column, among: Column) -> Column:
+def _places(names: Sequence[str], among: Sequence[str]) -> list[int]:
     """Each name's place in a list, from 0; -1 if it is not there."""
-    return F.transform(names, lambda name: (F.array_position(among, name) - 1).cast("int"))
+    place_of = {name: place for place, name in enumerate(among)}
+    return [place_of.get(name, -1) for name in names]
 
 
-def _names(names: Sequence[str]) -> Column:
-    return F.from_json(F.lit(json.dumps(names)), "array<string>")
+def _per_layout(layouts: Mapping[str, Sequence[str]], listed: Callable[[Sequence[str]], list], item: str) -> Column:
+    """For each row, the list that ``listed`` makes of its layout's metrics."""
+    lists = {layout_id: listed(metrics) for layout_id, metrics in layouts.items()}
+    return F.element_at(constant(lists, f"map<string, array<{item}>>"), F.col("layout_id"))

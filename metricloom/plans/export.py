@@ -10,7 +10,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.times import DAY, MINUTE, instant, period_index, start_of, utc_day
@@ -67,15 +67,24 @@ def response_tables(
     catalog_responses: DataFrame, range_responses: DataFrame, job: str, *, mode: str = "chain", series: str = "first"
 ) -> NamedTables:
     """What :func:`export_responses` would write, as tables with named columns and without any CSV file."""
-    answers = materialize(responses.first_listed(range_responses, RANGE, job, series), "first-series")
-    columns = materialize(_response_columns(answers, responses.catalog_names(catalog_responses), job), "columns")
-    return NamedTables(_response_rows(answers, columns, mode), columns)
+
+    def aligned(servers: Column) -> tuple[DataFrame, DataFrame]:
+        catalog = responses.catalog_names(catalog_responses.where(servers))
+        answers = materialize(responses.first_listed(range_responses.where(servers), RANGE, job, series), "answers")
+        columns = materialize(_response_columns(answers, catalog, job), "columns")
+        return _response_rows(answers, columns, mode), columns
+
+    return NamedTables(aligned)
 
 
 def store_tables(samples: DataFrame, series: DataFrame, job: str, mode: str = "chain") -> NamedTables:
     """What :func:`export_store` would write of these samples, as tables with named columns."""
-    columns = materialize(store_columns(samples, series, job), "columns")
-    return NamedTables(align(store_cells(samples, columns), mode), columns)
+
+    def aligned(servers: Column) -> tuple[DataFrame, DataFrame]:
+        columns = materialize(store_columns(samples, series.where(servers), job), "columns")
+        return align(store_cells(samples, columns), mode), columns
+
+    return NamedTables(aligned)
 
 
 def _response_columns(answers: DataFrame, catalog: DataFrame, job: str) -> DataFrame:

@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from metricloom.operators.named import KEYS
 from metricloom.plans.archive import ExportArchive, read_back
-from metricloom.plans.export import DailyExports, export_responses, export_rows, export_store, response_tables
+from metricloom.plans.export import (
+    DailyExports,
+    export_responses,
+    export_rows,
+    export_store,
+    response_tables,
+    store_tables,
+)
 from metricloom.plans.slices import export_slices
-from metricloom.queries.selections import align_wide
 from metricloom.queries.settings import JOB, STORE_END, last_day, open_inputs
 from metricloom.reports.export_loss import chain_losses, first_series_losses
 from metricloom.session import work_folder
-from metricloom.sources.csv_export import read_wide_csv, write_wide_csv
+from metricloom.sources.layout_csv import LayoutCsv
 
 
 def history_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +32,7 @@ def history_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's day of responses as a table with named columns, without files, listed cell by cell."""
     inputs = open_inputs(spark, data_dir)
-    tables = response_tables(inputs.catalog_responses, inputs.range_responses, JOB)
-    return tables.cells_of(tables.of_fleet())
+    return response_tables(inputs.catalog_responses, inputs.range_responses, JOB).cells()
 
 
 def sliced_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +56,11 @@ def history_export_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all exported metrics of all servers as one CSV table with a header, and read it back."""
-    wide, output = align_wide(spark, data_dir), work_folder(spark, "csv")
-    write_wide_csv(wide, output)
-    return read_wide_csv(spark, output, wide.schema)
+    """Write the last day as a CSV table with a header for each layout, and read all of them back."""
+    inputs, export = open_inputs(spark, data_dir), LayoutCsv(spark, work_folder(spark, "csv"))
+    export.write(store_tables(last_day(inputs), inputs.series, JOB))
+    cells = F.to_json(F.map_from_arrays("metrics", "cells")).alias("cells")
+    return export.rows().select(*KEYS, F.size("metrics").alias("n_columns"), cells)
 
 
 def first_series_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from metricloom.metrics import GC_PAUSE_TOTAL, HEAP_USED, UP
 from metricloom.operators import asof
 from metricloom.operators import series as select
 from metricloom.operators.align import anchored, side_by_side
+from metricloom.operators.named import KEYS
 from metricloom.operators.series import TARGET
 from metricloom.plans.export import store_tables
 from metricloom.queries.settings import JOB, OVERVIEW_METRICS, RESOURCE_METRICS, STORE_END, last_day, open_inputs
@@ -60,9 +61,18 @@ def align_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export of the last day as one table, with a named column for every metric that any server exports."""
+    """The export of the last day: every row with its layout, and its cells by name as a JSON object."""
     inputs = open_inputs(spark, data_dir)
-    return store_tables(last_day(inputs), inputs.series, JOB).of_fleet()
+    records = store_tables(last_day(inputs), inputs.series, JOB).records()
+    return records.select(*KEYS, F.size("values").alias("n_columns"), F.to_json("values").alias("cells"))
+
+
+def export_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The different lists of columns in the last day's export, and the servers that share each."""
+    inputs = open_inputs(spark, data_dir)
+    layouts = store_tables(last_day(inputs), inputs.series, JOB).layouts()
+    columns = F.size("metrics").alias("n_columns"), F.array_join("metrics", ",").alias("column_names")
+    return layouts.select("layout_id", *columns, "n_servers", "first_server")
 
 
 def align_wide_anchor(spark: SparkSession, data_dir: str) -> DataFrame:

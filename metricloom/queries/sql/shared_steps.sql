@@ -17,6 +17,29 @@ last_day_firsts AS (
 exported AS (
     SELECT *, CAST(dense_rank() OVER (PARTITION BY server_id ORDER BY metric) AS INT) AS column_no
     FROM last_day_firsts WHERE job = 'app' AND metric NOT IN ('time', 'timestamp')),
+layouts AS (
+    SELECT server_id, CAST(len(metrics) AS INT) AS n_columns, metrics,
+           sha256(array_to_string([strlen(name) || ':' || name FOR name IN metrics], ''))[:32] AS layout_id
+    FROM (SELECT server_id, list(DISTINCT metric ORDER BY metric) AS metrics FROM exported GROUP BY server_id)),
+exported_cells AS (
+    SELECT server_id, ts, metric, column_no,
+           CASE WHEN bool_and(value_text IS NOT NULL) OVER (PARTITION BY server_id, ts ORDER BY column_no DESC)
+                THEN value_text END AS cell
+    FROM (SELECT server_id, ts FROM exported QUALIFY column_no = max(column_no) OVER (PARTITION BY server_id))
+    JOIN (SELECT DISTINCT server_id, metric, column_no FROM exported) USING (server_id)
+    LEFT JOIN exported USING (server_id, ts, metric, column_no)),
+exported_records AS (
+    SELECT layout_id, server_id, ts, n_columns,
+           '{' || string_agg(to_json(metric) || ':' || coalesce(to_json(cell), 'null'), ',' ORDER BY column_no) || '}'
+               AS cells
+    FROM exported_cells JOIN layouts USING (server_id) GROUP BY layout_id, server_id, ts, n_columns),
+timely_samples AS (
+    FROM raw_samples WHERE received_at IS NULL OR received_at <= ts + INTERVAL 10 MINUTE),
+closed_ticks AS (
+    SELECT series_id, tick, max(ts) AS sample_ts, arg_max(value_text, ts) AS value_text
+    FROM (SELECT *, unnest(range(time_bucket(INTERVAL 10 SECOND, ts), ts + INTERVAL 5 MINUTE, INTERVAL 10 SECOND)) AS tick
+          FROM timely_samples WHERE ts <= coalesce(received_at, ts) + INTERVAL 1 MINUTE)
+    WHERE ts <= tick GROUP BY series_id, tick),
 target_values AS (
     FROM samples WHERE instance IS NOT NULL AND num IS NOT NULL
     QUALIFY series_id = min(series_id) OVER (PARTITION BY server_id, instance, metric, ts)),
@@ -125,6 +148,19 @@ message_values AS (
     FROM (SELECT server_id, partition_no, msg_offset, broker_ts, snapshot_ts,
                  unnest(json_keys(object)) AS metric, unnest(json_extract_string(object, '$.*')) AS value_text
           FROM messages WHERE object IS NOT NULL)),
+value_widths AS (
+    SELECT *, CASE WHEN whole IS NOT NULL OR value_text IS NULL THEN 1
+                   WHEN regexp_full_match(value_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|[+-]Inf') THEN 2
+                   ELSE 3 END AS width
+    FROM message_values WHERE metric <> 'timestamp'),
+message_members AS (
+    SELECT * EXCLUDE (member), member ->> '$' AS member_text,
+           CASE WHEN json_type(member) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                WHEN json_type(member) = 'VARCHAR' THEN 'string'
+                ELSE lower(json_type(member)) END AS json_type
+    FROM (SELECT server_id, partition_no, msg_offset, broker_ts,
+                 unnest(json_keys(object)) AS key, unnest(json_extract(object, '$.*')) AS member
+          FROM messages WHERE object IS NOT NULL)),
 snapshot_values AS (
     SELECT v.*, s.is_first
     FROM message_values v JOIN snapshots s USING (server_id, partition_no, msg_offset) WHERE metric <> 'timestamp'),

@@ -82,7 +82,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/metricloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, split_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage in a way that survives lost executors. It also gives the optimizer a
@@ -94,7 +94,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = work_folder(rows.sparkSession, purpose)
     if (made := _workspace_folders.get()) is not None:
         made.append(folder)
-    copy = _write_and_read(rows, folder)
+    copy = _write_and_read(rows, folder, split_by)
     _copy_folders[copy] = folder
     return copy
 

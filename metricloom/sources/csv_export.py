@@ -19,10 +19,16 @@ ROWS_PER_FILE = 500_000
 COLUMNS_SCHEMA = "server_id bigint, column_names array<string>"
 
 _NEEDS_QUOTES = r'[,"\\\x00-\x1f]'
-_FIELD = r',("(?:[^"\\]|\\.)*+"|[^,]*)'
+# Per style of escaping: what may stand between a cell's quotes.
+_QUOTED = {
+    "doubled": r'(?:[^"]++|"")*+',
+    "backslash": r'(?:[^"\\]++|\\["\\]?+)*+',
+    "json": r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+',
+}
+ESCAPES = tuple(_QUOTED)
 _WIDE_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Servers differ in width, so each line is put together beforehand and written as it is.
-_VERBATIM = {**_WIDE_CSV, "sep": "\x01", "quote": ""}
+VERBATIM = {**_WIDE_CSV, "sep": "\x01", "quote": ""}
 
 
 class CsvExport:
@@ -70,7 +76,7 @@ class CsvExport:
         lines = rows.select("server_id", "ts", csv_line("ts", F.col("cells")).alias("line"))
         lines = (lines if gathered else lines.hint("rebalance", "server_id")).sortWithinPartitions("server_id", "ts")
         lines = lines.drop("ts")
-        files = lines.write.options(**_VERBATIM, maxRecordsPerFile=ROWS_PER_FILE).partitionBy("server_id")
+        files = lines.write.options(**VERBATIM, maxRecordsPerFile=ROWS_PER_FILE).partitionBy("server_id")
         in_order = F.sort_array(F.collect_list(F.struct("column_no", "metric")))
         names = columns.groupBy("server_id").agg(in_order["metric"].alias("column_names"))
         together(
@@ -93,7 +99,7 @@ class CsvExport:
 
     def rows(self) -> DataFrame:
         """The files read back: server_id, ts and ``cells``, a list with null for an unfilled cell."""
-        reader = self.spark.read.schema("line string, server_id bigint").options(**_VERBATIM)
+        reader = self.spark.read.schema("line string, server_id bigint").options(**VERBATIM)
         return _parsed(reader.csv(f"{self.folder()}/rows"))
 
     def columns(self) -> DataFrame:
@@ -136,29 +142,50 @@ def _parsed(lines: DataFrame) -> DataFrame:
 
 
 def csv_line(ts: Column | str, cells: Column) -> Column:
-    """One line of an export. A cell that is not a plain word is quoted, with backslash escapes."""
+    """One line of an export: the time in epoch seconds, then the cells."""
+    return F.concat(to_epoch_seconds(ts), F.lit(","), csv_cells(cells))
+
+
+def csv_cells(cells: Column) -> Column:
+    """The cells joined by commas. One that is not a plain word is quoted as a JSON string."""
     is_plain = ~F.array_join(cells, "").rlike(_NEEDS_QUOTES)
     escaped = F.transform(cells, lambda cell: F.when(cell.rlike(_NEEDS_QUOTES), json_string(cell)).otherwise(cell))
     fields = F.when(is_plain, cells).otherwise(escaped)
-    return F.concat(to_epoch_seconds(ts), F.lit(","), F.array_join(fields, ",", UNFILLED))
+    return F.array_join(fields, ",", UNFILLED)
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of a :func:`csv_line`, the time first, with null for an unfilled cell."""
-    has_quoted_cell = F.replace(line, F.lit("," + UNFILLED), F.lit("")).contains('"')
-    fields = F.when(has_quoted_cell, F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))).otherwise(
-        F.split(line, ",")
-    )
-    return F.transform(
-        fields,
-        lambda field: F.when(~field.startswith('"'), field).when(field != UNFILLED, from_json_string(field)),
-    )
+def csv_fields(line: Column, escapes: str = "json") -> Column:
+    """The fields of a line, with null for an unfilled cell; null as a whole unless they cover all of the line.
+
+    A quote inside a quoted cell is ``doubled``, as in RFC 4180, or follows a ``backslash``, as Spark writes
+    it. With ``json``, as :func:`csv_line` writes, a quoted cell is a JSON string.
+    """
+    if escapes not in ESCAPES:
+        raise ValueError(f"escapes must be one of {ESCAPES}, not {escapes!r}")
+
+    def unquoted(field: Column) -> Column:
+        inner = F.substr(field, F.lit(2), F.length(field) - 2)
+        if escapes == "doubled":
+            return F.replace(inner, F.lit('""'), F.lit('"'))
+        return from_json_string(field) if escapes == "json" else F.regexp_replace(inner, r'\\(["\\])', "$1")
+
+    next_field = rf'\G,("{_QUOTED[escapes]}"|(?!")[^,]*+)(?=,|\z)'
+    matched = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(next_field))
+    is_plain = ~F.regexp_replace(line, rf",{UNFILLED}(?=,|\z)", "").contains('"')
+    fields = F.when(is_plain, F.split(line, ",")).when(F.array_join(matched, ",") == line, matched)
+    return F.transform(fields, lambda it: F.when(~it.startswith('"'), it).when(it != UNFILLED, unquoted(it)))
 
 
-def write_wide_csv(wide: DataFrame, path: str, header: bool = True) -> None:
-    """Write a table of fixed columns as plain CSV, ``ts`` in epoch seconds. The path must be new."""
-    table = wide.withColumn("ts", to_epoch_seconds("ts"))
-    table.write.options(**_WIDE_CSV, header=header, nullValue=UNFILLED, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+def write_wide_csv(wide: DataFrame, path: str, header: bool = True, save_mode: str = "error") -> None:
+    """Write a table of fixed columns as plain CSV, ``ts`` in epoch seconds.
+
+    If the path exists, ``error`` fails, ``ignore`` writes nothing and ``append`` adds files. Replacing
+    would delete the path; :class:`metricloom.sources.layout_csv.LayoutCsv` replaces without deleting.
+    """
+    if save_mode not in ("error", "ignore", "append"):
+        raise ValueError(f"save_mode must be error, ignore or append, not {save_mode!r}")
+    files = wide.withColumn("ts", to_epoch_seconds("ts")).write.mode(save_mode)
+    files.options(**_WIDE_CSV, header=header, nullValue=UNFILLED, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_wide_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:

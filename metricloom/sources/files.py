@@ -6,7 +6,13 @@ import json
 import uuid
 from bisect import bisect_left
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def plain_uri(uri: Column | str) -> Column:
+    """Spark and Hadoop write ``file:/a`` and ``file:///a`` for the same place. This gives the first for both."""
+    return F.regexp_replace(uri, r"^(\w+):///", "$1:/")
 
 
 class SharedPath:
@@ -28,6 +34,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self.filesystem.exists(self.location)
 
+    def make_folder(self) -> None:
+        self.filesystem.mkdirs(self.location)
+
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
         if not self.exists():

@@ -44,7 +44,7 @@ def scored_snapshots(rows):
 def named_cells(rows):
     cells = rows.select("server_id", F.timestamp_seconds("id").alias("ts"), F.array(F.xxhash64("id")).alias("cells"))
     columns = rows.select("server_id", F.lit("m").alias("metric"), F.lit(1).alias("column_no")).distinct()
-    return NamedTables(materialize(cells, "cells"), columns).of_fleet()
+    return NamedTables.of(materialize(cells, "cells"), columns).of_fleet()
 
 
 @pytest.fixture
