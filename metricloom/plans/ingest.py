@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.times import from_epoch_seconds, utc_day
@@ -13,7 +13,7 @@ from metricloom.functions.values import is_decimal
 from metricloom.operators.ordered import keep_first
 from metricloom.session import staged, together
 from metricloom.sources.csv_export import columns_of_all, csv_fields
-from metricloom.sources.files import SharedPath
+from metricloom.sources.files import SharedPath, plain_uri
 from metricloom.sources.tables import Table
 
 CELL = ("server_id", "metric", "ts")
@@ -47,28 +47,32 @@ class FolderArchive:
     def load_exports(self, folders: Sequence[str], revision: int = 0) -> None:
         """Load this library's exports, given by :meth:`CsvExport.folder`, with the column names that lie there."""
         if folders:
-            self._load([f"{folder}/rows" for folder in folders], columns_of_all(self.spark, folders), revision)
+            paths = [f"{folder}/rows" for folder in folders]
+            self._load(paths, columns_of_all(self.spark, folders), revision, "json")
         else:
             self.load_folders([], revision)
 
-    def load_folders(self, folders: Sequence[CsvFolder], revision: int = 0) -> None:
-        """Load any folders whose lines are a time in epoch seconds, with or without exponent, and a cell per name."""
+    def load_folders(self, folders: Sequence[CsvFolder], revision: int = 0, escapes: str = "doubled") -> None:
+        """Load any folders whose lines are a time in epoch seconds, with or without exponent, and a cell per name.
+
+        For ``escapes``, see :func:`csv_fields`. A line whose quotes do not follow it goes to the quarantine.
+        """
         by_uri = {SharedPath(self.spark, folder.path).uri(): folder for folder in folders}
         rows = [(uri, folder.server_id, folder.column_names) for uri, folder in by_uri.items()]
         layouts = self.spark.createDataFrame(rows, "folder string, server_id bigint, column_names array<string>")
-        self._load([folder.path for folder in by_uri.values()], layouts, revision)
+        self._load([folder.path for folder in by_uri.values()], layouts, revision, escapes)
 
     def read(self) -> DataFrame:
         return self.cells.read().select(*CELL, "export_day", "column_no", "value_text")
 
-    def _load(self, paths: Sequence[str], layouts: DataFrame, revision: int) -> None:
+    def _load(self, paths: Sequence[str], layouts: DataFrame, revision: int, escapes: str) -> None:
         lines = self.spark.createDataFrame([], "line_text string, file_name string").limit(0)
         if paths:
             files = self.spark.read.text(list(paths), recursiveFileLookup=True, pathGlobFilter="*.csv")
             lines = files.select(F.col("value").alias("line_text"), F.col("_metadata.file_path").alias("file_name"))
-        lines = lines.withColumn("folder", _plain_path(F.regexp_replace("file_name", "/[^/]*$", "")))
-        layouts = layouts.withColumn("folder", _plain_path(F.col("folder")))
-        with staged(_checked(lines, layouts), "lines") as checked:
+        lines = lines.withColumn("folder", plain_uri(F.regexp_replace("file_name", "/[^/]*$", "")))
+        layouts = layouts.withColumn("folder", plain_uri(F.col("folder")))
+        with staged(_checked(lines, layouts, escapes), "lines") as checked:
             named = F.arrays_zip(F.col("column_names").alias("metric"), F.col("cells").alias("value_text"))
             cells = checked.where(F.col("reason").isNull()).select("server_id", "ts", F.posexplode(named))
             cells = cells.where(F.col("col.value_text") != "").select(
@@ -91,14 +95,16 @@ class FolderArchive:
             )
 
 
-def _checked(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def _checked(lines: DataFrame, layouts: DataFrame, escapes: str) -> DataFrame:
     """Each line with its ``ts`` and ``cells``, or with its text and the ``reason`` why it cannot be read."""
-    split = lines.withColumn("fields", csv_fields(F.col("line_text"))).join(layouts, "folder", "left")
+    split = lines.withColumn("fields", csv_fields(F.col("line_text"), escapes)).join(layouts, "folder", "left")
     time_text, n_cells, width = F.get("fields", 0), F.size("fields") - 1, F.array_size("column_names")
     timed = split.withColumn("ts", F.when(is_decimal(time_text), from_epoch_seconds(time_text)))
     reason = (
         F.when(width.isNull(), "no_column_names")
         .when(F.col("line_text") == "", "blank")
+        .when(~F.is_valid_utf8("line_text"), "not_utf8")
+        .when(F.col("fields").isNull(), "broken_quotes")
         .when(F.col("ts").isNull(), "no_time")
         .when(n_cells < width, "too_few_fields")
         .when(n_cells > width, "too_many_fields")
@@ -112,14 +118,9 @@ def _checked(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         "ts",
         "reason",
         F.when(is_good, F.slice("fields", 2, F.size("fields"))).alias("cells"),
-        F.when(~is_good, F.col("line_text")).alias("line_text"),
+        F.when(~is_good, F.make_valid_utf8("line_text")).alias("line_text"),
     )
 
 
-def _plain_path(uri: Column) -> Column:
-    """Spark and Hadoop write ``file:/a`` and ``file:///a`` for the same place."""
-    return F.regexp_replace(uri, r"^(\w+):///", "$1:/")
-
-
 def _winners(cells: DataFrame) -> DataFrame:
     return keep_first(cells, CELL, F.desc("revision"), F.desc("value_text"), "column_no")
