@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from metricloom.sources.files import SharedPath
+from metricloom.sources.landing import BATCH_BYTES, HORIZON, LandingFolder
 
 SCHEMAS = {
     "metric_series": (
@@ -34,9 +37,6 @@ SCHEMAS = {
     "export_lines": "export_id bigint, file_name string, line_no int, line_text string",
 }
 
-# A stream works off a backlog in micro-batches of at most this much input.
-BATCH_BYTES = 64 * 2**30
-
 
 class Inputs:
     """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
@@ -55,11 +55,14 @@ class Inputs:
 
     def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The table as a stream that picks up new files."""
+        return self.landing(name, batch_bytes=batch_bytes).stream(self.spark)
+
+    def landing(self, name: str, horizon: timedelta = HORIZON, batch_bytes: int | None = BATCH_BYTES) -> LandingFolder:
+        """The table as a folder in which files keep arriving."""
         if not SharedPath(self.spark, f"{self.folder}/{name}.parquet").exists():
             raise FileNotFoundError(f"{self.folder} has no table {name}")
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         # A file stream takes a plain path only if it is a folder; as a pattern it matches a file too.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{name}}}.parquet")
+        return LandingFolder(f"{self.folder}/{{{name}}}.parquet", SCHEMAS[name], horizon, batch_bytes)
 
     @property
     def series(self) -> DataFrame:

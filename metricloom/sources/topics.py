@@ -10,13 +10,15 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.sources.files import CommitLog
-from metricloom.sources.inputs import BATCH_BYTES, SCHEMAS
+from metricloom.sources.inputs import SCHEMAS
+from metricloom.sources.landing import BATCH_BYTES, HORIZON, LandingFolder
 
 DEFAULT_TOPIC = "snapshots"
 RECORD_SCHEMA = f"{SCHEMAS['snapshot_messages']}, tick timestamp"
@@ -129,6 +131,11 @@ class FolderTopic:
     name: str = DEFAULT_TOPIC
     starting_offset: int | None = None
     batch_bytes: int = BATCH_BYTES
+    horizon: timedelta = HORIZON
+
+    @property
+    def landing(self) -> LandingFolder:
+        return LandingFolder(self.path, RECORD_SCHEMA, self.horizon, self.batch_bytes)
 
     def send(self, messages: DataFrame) -> None:
         log = CommitLog(messages.sparkSession, self.path)
@@ -148,7 +155,7 @@ class FolderTopic:
 
     def deliver(self, records: DataFrame) -> None:
         """Add records that already have their offsets, such as those of an archive."""
-        records.write.mode("append").parquet(self.path)
+        self.landing.deliver(records)
 
     def end_offset(self, spark: SparkSession) -> int:
         """An offset above all that were sent so far, and at or below all that will be."""
@@ -159,8 +166,7 @@ class FolderTopic:
         return self._wanted(spark.read.schema(RECORD_SCHEMA).parquet(self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(RECORD_SCHEMA).option("maxBytesPerTrigger", self.batch_bytes)
-        return self._wanted(reader.option("maxFileAge", "36500d").parquet(self.path))
+        return self._wanted(self.landing.stream(spark))
 
     def _wanted(self, records: DataFrame) -> DataFrame:
         records = records.where(F.col("topic") == self.name)
