@@ -2,79 +2,109 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.times import EPOCH, HOUR, instant, period_index, utc_day
-from metricloom.operators.ordered import keep_first
-from metricloom.operators.series import described
-from metricloom.plans.export import DailyExports
-from metricloom.session import staged
-from metricloom.sources.tables import Table
-
-LOAD_PERIOD = 12 * HOUR
-
-_ENTRY = ("load_start", "server_id", "export_day")
-_LOG_SCHEMA = (
+from metricloom.functions.times import instant, utc_day
+from metricloom.operators.align import align, number_columns
+from metricloom.operators.series import accept, described, first_series
+from metricloom.session import cached, materialize, workspace
+from metricloom.sources.csv_export import ROWS_PER_FILE, VERBATIM, csv_line
+from metricloom.sources.files import SharedPath
+from metricloom.sources.landing import LOAD_PERIOD, in_loads
+from metricloom.sources.numbered import NumberedFolders
+
+# What is exported as a whole, and so what a late sample makes stale.
+UNIT = ["server_id", "export_day"]
+
+_SAMPLES = "server_id bigint, export_day date, series_id bigint, ts timestamp, value_text string"
+_SIZES = ["n_stored", "n_columns", "n_rows", "n_filled"]
+_LOG = (
     "load_start timestamp, server_id bigint, export_day date, n_new bigint, n_stored bigint, "
-    "n_columns int, n_rows bigint, n_filled bigint"
+    "n_columns int, n_rows bigint, n_filled bigint, column_names array<string>, folder string"
 )
 
 
 class Refresher:
-    """A ``store`` of samples, its daily ``exports`` and a ``log`` of the loads, all under ``path``.
+    """A store of samples with a wide CSV export per server and UTC day. Each load adds a folder under ``path``:
+
+    ``samples``  those that were new, split by day, so that later loads open only the days that they touch
+    ``exports``  ``export_day=<day>/server_id=<id>/*.csv``, for just the servers and days that gained any
+    ``log``      a row for each of these, with its sizes, its column names and the folder of its files
 
-    Each stored sample remembers the first load that brought it, and each export the size of its day.
-    So every step can be repeated: a load that was stopped anywhere is simply run again.
+    A load counts once its log is written, so one that was stopped anywhere is simply run again.
     """
 
     def __init__(self, spark: SparkSession, path: str, job: str):
         self.spark = spark
         self.job = job
-        self.store = Table(spark, f"{path}/store", day="day", merge=_first_arrivals, sort_by=("series_id", "ts"))
-        self.exports = DailyExports(spark, f"{path}/exports")
-        self.log = Table(spark, f"{path}/log", merge=_first_entries)
+        self.loads = NumberedFolders(spark, path, "load", last="log")
 
     def load(self, samples: DataFrame, series: DataFrame, load_start: datetime) -> list[date]:
-        """Add these samples, export the days that they change, and log it. Returns those days.
+        """Add these samples, export what they change, and log it. Returns the days that changed.
 
-        Samples of unknown series drop out.
+        Samples that the store has already, and those of unknown series, drop out.
         """
-        known = described(samples, series, "server_id")
-        known = known.withColumns({"day": utc_day("ts"), "load_start": instant(load_start)})
-        brought = self.store.upsert(known.distinct())
-        days = [row.day for row in brought.select("day").distinct().collect()]
-        if not days:
-            return []
-        with staged(self.store.read(days), "days") as stored:
-            changed = self.exports.backfill(stored, series, self.job, days=days)
-            is_new = F.col("load_start") == instant(load_start)
-            counts = stored.groupBy("server_id", F.col("day").alias("export_day"))
-            counts = counts.agg(F.count_if(is_new).alias("n_new"), F.count("*").alias("n_stored")).where("n_new > 0")
-            sizes = ["n_columns", "n_rows", "n_filled"]
-            entries = counts.join(self.exports.sizes(days), ["server_id", "export_day"], "left").fillna(0, sizes)
-            entries = entries.withColumn("load_start", instant(load_start))
-            self.log.upsert(entries.select(*_ENTRY, "n_new", "n_stored", *sizes))
-        return changed
+        known = described(samples, series, "server_id").withColumn("export_day", utc_day("ts"))
+        days = [row[0] for row in samples.select(utc_day("ts")).distinct().collect()]
+        stored, folder = self.store(days), self.loads.new_attempt()
+        fresh = known.dropDuplicates(["series_id", "ts"]).join(stored, ["series_id", "ts"], "left_anti")
+        files = fresh.withColumn("day", F.col("export_day")).hint("rebalance", *UNIT)
+        files.sortWithinPartitions("day", "server_id", "series_id", "ts").write.parquet(
+            f"{folder}/samples", partitionBy="day"
+        )
+        changed = SharedPath(self.spark, f"{folder}/samples").partition_values("day")
+        if changed:
+            fresh = self.spark.read.schema(_SAMPLES).parquet(f"{folder}/samples").drop("day")
+            earlier = stored.join(fresh.select(UNIT).distinct(), UNIT, "left_semi")
+            current = fresh.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+            with workspace(self.spark):
+                self._export(current, series, load_start, folder)
+        return [date.fromisoformat(day) for day in changed]
 
     def replay(self, samples: DataFrame, series: DataFrame, period: timedelta = LOAD_PERIOD) -> None:
         """Load recorded samples as they arrived: a load per ``period`` of ``received_at``, or of ``ts`` without one."""
-        load_no = period_index(F.coalesce("received_at", "ts"), period).alias("load_no")
-        with staged(samples.select("series_id", "ts", "value_text", load_no), "loads", split_by="load_no") as loads:
-            for number in sorted(row.load_no for row in loads.select("load_no").distinct().collect()):
-                self.load(loads.where(F.col("load_no") == number), series, EPOCH + number * period)
+        for load_start, load in in_loads(samples, F.coalesce("received_at", "ts"), period):
+            self.load(load, series, load_start)
 
-    def history(self) -> DataFrame:
-        """A row per load, server and day that gained samples, with what store and export held just after it."""
-        return self.log.read() if self.log.exists() else self.spark.createDataFrame([], _LOG_SCHEMA)
+    def store(self, days: Collection[date] | None = None) -> DataFrame:
+        """Every sample of these days (default: all), once."""
+        return self.loads.read("samples", _SAMPLES, partitions=None if days is None else {f"day={day}" for day in days})
 
+    def exports(self) -> DataFrame:
+        """Per server and day that has a column: the ``column_names`` and the ``folder`` of its current files."""
+        current = F.max_by(F.struct("column_names", "folder"), "n_stored").alias("current")
+        latest = self.loads.read("log", _LOG).groupBy(UNIT).agg(current).select(*UNIT, "current.*")
+        return latest.where(F.col("column_names").isNotNull())
 
-def _first_arrivals(samples: DataFrame) -> DataFrame:
-    return keep_first(samples, ["series_id", "ts"], "load_start", "value_text")
-
-
-def _first_entries(entries: DataFrame) -> DataFrame:
-    """A load that is run again keeps its entry, unless it now brings more."""
-    return keep_first(entries, _ENTRY, F.desc("n_new"), "n_stored")
+    def history(self) -> DataFrame:
+        """A row per load, server and day that gained samples, with what store and export held just after it."""
+        entries = self.loads.read("log", _LOG).groupBy("load_start", *UNIT)
+        entries = entries.agg(F.sum("n_new").alias("n_new"), F.max(F.struct(*_SIZES)).alias("sizes"))
+        return entries.select("load_start", *UNIT, "n_new", "sizes.*")
+
+    def _export(self, samples: DataFrame, series: DataFrame, load_start: datetime, folder: str) -> None:
+        """Export and log the servers and days of which these are all the samples."""
+        counts = samples.groupBy("series_id", "export_day").agg(F.count_if("is_new"), F.count("*"))
+        counts = counts.toDF("series_id", "export_day", "n_new", "n_stored")
+        own = materialize(counts.join(series.select("series_id", "server_id", "metric", "job"), "series_id"), "series")
+        chosen = accept(first_series(own, [*UNIT, "metric"]), self.job)
+        columns = materialize(number_columns(chosen, per=UNIT), "columns")
+        rows = align(samples.join(columns, [*UNIT, "series_id"])).withColumn("export_day", utc_day("ts"))
+        measured = csv_line("ts", F.col("cells")).alias("line"), F.size(F.array_compact("cells")).alias("n_filled")
+        with cached(rows.select(*UNIT, "ts", *measured).hint("rebalance", *UNIT)) as lines:
+            files = lines.sortWithinPartitions("export_day", "server_id", "ts").select(*UNIT, "line").write
+            files = files.options(**VERBATIM, maxRecordsPerFile=ROWS_PER_FILE).partitionBy("export_day", "server_id")
+            files.csv(f"{folder}/exports")
+
+            sizes = lines.groupBy(UNIT).agg(F.count("*").alias("n_rows"), F.sum("n_filled").alias("n_filled"))
+            names = F.sort_array(F.collect_list(F.struct("column_no", "metric")))["metric"].alias("column_names")
+            entries = own.groupBy(UNIT).agg(F.sum("n_new").alias("n_new"), F.sum("n_stored").alias("n_stored"))
+            entries = entries.join(columns.groupBy(*UNIT, "n_columns").agg(names), UNIT, "left")
+            day = F.col("export_day").cast("string")
+            place = F.format_string("%s/exports/export_day=%s/server_id=%d", F.lit(folder), day, "server_id")
+            entries = entries.join(sizes, UNIT, "left").fillna(0, _SIZES)
+            entries.withColumns({"load_start": instant(load_start), "folder": place}).write.parquet(f"{folder}/log")
