@@ -1,8 +1,9 @@
 """What all streaming jobs share: a folder, a checkpoint, triggers and replay-safe output.
 
-Snapshots are re-sent hours late and must still count, so these jobs cannot bound their state with
+Snapshots are re-sent hours late and must still count, so the jobs on them cannot bound their state with
 a watermark. What they have to remember lives in tables instead, split by day, of which a batch
 reads only the part around its own rows. The result never depends on how the input was batched.
+Raw samples count only if they come in time; for the jobs that rely on that, see ``event_time``.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from metricloom.functions.times import HOUR, days_of, ms, period_index, utc_day
 from metricloom.operators.ordered import keep_best
+from metricloom.sources.numbered import NumberedFolders
 from metricloom.sources.tables import Table, Transform
 
 
@@ -29,16 +31,18 @@ def start_query(writer: DataStreamWriter, checkpoint: str, every: timedelta | No
 
 
 def print_stream(rows: DataFrame, checkpoint: str, every: timedelta | None = None, n_rows: int = 20) -> StreamingQuery:
-    """Print the first rows of each batch, and how many more it had.
+    """Print the first rows of each batch, and how many more it had, in one pass over it.
 
     Spark's console sink would fetch the whole batch to do so. The rows are stored nowhere, so the
     checkpoint must not be that of a job which stores them.
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        total = batch.count()
+        seen = Observation()
+        # A bare limit would stop reading, and so counting, early. The first rows of an order need them all.
+        batch.observe(seen, F.count("*").alias("n")).orderBy(F.monotonically_increasing_id()).show(n_rows, truncate=40)
+        total = seen.get.get("n", 0)
         print(f"Batch {batch_id}: {total} rows, {max(total - n_rows, 0)} not shown")
-        batch.show(n_rows, truncate=40)
 
     return start_query(rows.writeStream.foreachBatch(show), checkpoint, every)
 
@@ -49,6 +53,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.checkpoint = f"{self.folder}/checkpoint"
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -59,7 +64,7 @@ class StreamJob(ABC):
         """What the job has produced so far."""
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        return start_query(self.writer(stream), f"{self.folder}/checkpoint", every)
+        return start_query(self.writer(stream), self.checkpoint, every)
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Process everything that has arrived, then stop."""
@@ -99,6 +104,36 @@ class Projection(AppendJob):
         return self.function(stream)
 
 
+class BatchFolderJob(StreamJob):
+    """A job that writes several Parquet tables per batch, into a folder of that batch's own.
+
+    The batch counts once its ``last_table`` is written. If it is replayed after that, it is passed over.
+    """
+
+    last_table = "rows"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.batches = NumberedFolders(spark, f"{self.folder}/batches", "batch", self.last_table)
+
+    @abstractmethod
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The part of the work that runs in the stream itself."""
+
+    @abstractmethod
+    def write(self, batch: DataFrame, batch_id: int, folder: str) -> None:
+        """Write one batch of :meth:`transform`'s rows into this new folder."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.transform(stream).writeStream.queryName(self.checkpoint).foreachBatch(self.process)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.batches.finished(batch_id + 1) or (batch_id > 0 and not self.batches.finished(batch_id - 1)):
+            raise ValueError(f"batch {batch_id} is out of turn for {self.folder}; is the checkpoint another's?")
+        if not self.batches.finished(batch_id):
+            self.write(batch, batch_id, self.batches.new_attempt(batch_id))
+
+
 class UpsertJob(StreamJob):
     """A job that upserts each batch into tables. A batch that is replayed after a crash is a no-op."""
 
