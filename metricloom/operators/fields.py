@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import string
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -10,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricloom.functions.json_text import constant
 from metricloom.functions.names import distinct_names
 from metricloom.functions.values import any_double, finite, quoted, whole, whole_int32
 from metricloom.operators.series import in_job, is_reserved
@@ -86,17 +86,17 @@ def collect_fields(fields: DataFrame) -> list[Field]:
     return [Field(row.field_name, row.field_type) for row in rows if row.field_name != TIME_KEY]
 
 
-def column_names(fields: Iterable[Field]) -> list[str]:
+def column_names(fields: Iterable[Field], *taken: str) -> list[str]:
     """The fields' names, with underscores appended where Spark could not tell two columns apart."""
-    return distinct_names((field.name for field in fields), ENVELOPE)
+    return distinct_names((field.name for field in fields), (*ENVELOPE, *taken))
 
 
-def decode_wide(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def decode_wide(messages: DataFrame, fields: Sequence[Field], **extra: Column) -> DataFrame:
     """A row per message with a typed column per field. Works on streams.
 
     Keys match exactly. An absent key is null, an undeclared one is dropped, and a message that is no
     JSON object is a row of nulls. A value that does not fit its type is null too, but its text is
-    kept in the map ``misfits``.
+    kept in the map ``misfits``. The ``extra`` columns may use that map and the columns of :func:`decode_keys`.
     """
     decoded = decode_keys(messages, [field.name for field in fields])
     cells, misfits = {}, [_list([], _MISFIT)]
@@ -110,8 +110,8 @@ def decode_wide(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
             misfits.append(_misfits(kind, [fields[place].name for place in places]))
 
     decoded = decoded.withColumn("misfits", F.map_from_entries(F.concat(*misfits)))
-    columns = (f"{cells[place]} as {quoted(name)}" for place, name in enumerate(column_names(fields)))
-    return decoded.selectExpr(*MESSAGE_ID, "snapshot_ts", *columns, "misfits")
+    columns = (f"{cells[place]} as {quoted(name)}" for place, name in enumerate(column_names(fields, *extra)))
+    return decoded.withColumns(extra).selectExpr(*MESSAGE_ID, "snapshot_ts", *columns, "misfits", *extra)
 
 
 def typed_values(wide: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -158,4 +158,4 @@ def _list(items: Sequence[str], item_type: str) -> Column:
 
 def _constants(texts: Sequence[str]) -> Column:
     """A list of strings as one literal."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+    return constant(list(texts), "array<string>")
