@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.times import instant, millis_between, ms, utc_day
 from metricloom.operators.asof import STALENESS
+from metricloom.operators.documents import decode_documents
 from metricloom.operators.fields import Field, decode_wide, typed_values
 from metricloom.operators.ordered import keep_best
 from metricloom.operators.series import distinct_samples, exported_series
@@ -62,6 +63,16 @@ class WideTable(AppendJob):
         return typed_values(self.result(), self.fields)
 
 
+class DocumentTable(AppendJob):
+    """A row per message with its payload parsed into a ``VARIANT``, which keeps every key and JSON type."""
+
+    split_by = ("day",)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        day = utc_day("broker_ts").alias("day")
+        return decode_documents(stream).select(*MESSAGE_ID, "broker_ts", "snapshot_ts", "problem", "document", day)
+
+
 class Quarantine(UpsertJob):
     """Splits messages into ``accepted`` snapshots and ``dead_letters`` with their bytes and a reason."""
 
