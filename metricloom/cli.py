@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import re
 import sys
 from collections.abc import Callable, Sequence
@@ -12,28 +13,37 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.functions.times import DAY, HOUR, MILLISECOND, MINUTE, SECOND
+from metricloom.operators import series as select
 from metricloom.operators.align import MODES
 from metricloom.operators.asof import PUBLISH_PERIOD, STALENESS
 from metricloom.operators.fields import Field, collect_fields, decode_wide
 from metricloom.operators.responses import CATALOG, INSTANT, RANGE
-from metricloom.operators.series import in_job
 from metricloom.operators.snapshots import on_topic
 from metricloom.plans import archive, export, ingest, live, publish, refresh, repair, slices, store, validation
+from metricloom.plans.bucketed import BucketedStore
 from metricloom.plans.schema import LearnedSchema
 from metricloom.queries.index import all_queries
 from metricloom.session import build_session, workspace
-from metricloom.sources.csv_export import CsvExport
+from metricloom.sources.csv_export import ESCAPES, CsvExport
 from metricloom.sources.inputs import Inputs
+from metricloom.sources.landing import HORIZON, LOAD_PERIOD, LandingFolder
+from metricloom.sources.layout_csv import SAVE_MODES, LayoutCsv
 from metricloom.sources.servers import SLICE, Servers
 from metricloom.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from metricloom.streaming import consumers, derived, publisher
-from metricloom.streaming.job import print_stream
+from metricloom.streaming.event_time import PATIENCE, ClosedTicks, EventTimeJob, TickPublisher
+from metricloom.streaming.evolving import EvolvingTable
+from metricloom.streaming.health import MonitoredConsumer
+from metricloom.streaming.job import StreamJob, print_stream
 from metricloom.streaming.samples import TickSampler
+from metricloom.streaming.silences import StaleSeries
 
 KAFKA_SCHEME = "kafka://"
 UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 CONSUMERS = {
     "long": consumers.LongTable,
+    "evolving": EvolvingTable,
+    "documents": consumers.DocumentTable,
     "quarantine": consumers.Quarantine,
     "unique": consumers.UniqueSnapshots,
     "latest": consumers.LatestValues,
@@ -78,7 +88,15 @@ OPTIONS = {
     "server_id": {"type": int, "help": "the server of foreign CSV folders; without it, they are this tool's exports"},
     "column_names": {"nargs": "+", "help": "the metrics after the time column of foreign CSV folders"},
     "revision": {"type": int, "default": 0, "help": "where loads disagree on a cell, the highest wins (default: 0)"},
-    "load_period": {"type": duration, "default": refresh.LOAD_PERIOD, "help": "the arrivals per load (default: 12h)"},
+    "load_period": {"type": duration, "default": LOAD_PERIOD, "help": "the arrivals per load (default: 12h)"},
+    "escapes": {"choices": ESCAPES, "default": "doubled", "help": "quotes inside foreign cells (default: doubled)"},
+    "save_mode": {"choices": SAVE_MODES, "default": "error", "help": "if there is an export already (default: error)"},
+    "store_dir": {"required": True, "help": "the output of load-buckets"},
+    "buckets": {"type": int, "help": "the buckets of a new store (default: the session's shuffle partitions)"},
+    "ticks_dir": {"required": True, "help": "the output of close-ticks"},
+    "patience": {"type": duration, "default": PATIENCE, "help": "how late a sample may arrive (default: 10m)"},
+    "finish": {"action": "store_true", "help": "the input has ended: deliver what the watermark still holds back"},
+    "horizon": {"type": duration, "default": HORIZON, "help": "how long file names are remembered (default: 7d)"},
     "overwrite": {"action": "store_true", "help": "replace an existing export"},
     "end": {"type": moment, "default": "now", "help": "the last moment to export (default: now)"},
     "lookback": {"type": duration, "default": DAY, "help": "how far back to export (default: 1d)"},
@@ -135,6 +153,21 @@ def export_store(spark, job, job_first, input_dir, output_dir, end, lookback, mo
     print(written.folder())
 
 
+@command
+def export_layouts(spark, job, job_first, input_dir, output_dir, end, lookback, mode, save_mode):
+    """Export stored samples as a CSV table with a header for each different list of columns."""
+    (samples, series), files = _store(spark, input_dir, job, job_first), LayoutCsv(spark, output_dir)
+    with workspace(spark):
+        files.write(export.store_tables(select.lookback(samples, end, lookback), series, job, mode), save_mode)
+    print(files.folder())
+
+
+@command
+def export_buckets(spark, job, store_dir, output_dir, end, lookback, mode, overwrite):
+    """Export from the bucketed store, without shuffling its samples."""
+    print(BucketedStore(spark, store_dir).export(job, output_dir, end, lookback, mode, overwrite).folder())
+
+
 @command
 def export_daily(spark, job, job_first, input_dir, output_dir, days, rerun, mode):
     """Export every stored day that is not finished yet or has changed since."""
@@ -169,11 +202,11 @@ def publish_store(spark, job, job_first, input_dir, sink, topic, shared_partitio
 
 
 @command
-def publish_stream(spark, job, job_first, input_dir, output_dir, sink, topic, shared_partitions, every):
+def publish_stream(spark, job, job_first, input_dir, output_dir, sink, topic, shared_partitions, horizon, every):
     """Publish snapshots from polling responses as they arrive."""
     target = _topic(sink, topic, shared_partitions)
     running = publisher.Publisher(spark, output_dir, job, target, _series_choice(job_first))
-    running.start(Inputs(spark, input_dir).stream("instant_responses"), every).awaitTermination()
+    _run(running, Inputs(spark, input_dir).landing("instant_responses", horizon), every)
 
 
 @command
@@ -191,31 +224,60 @@ def learn_schema(spark, job, input_dir, output_dir):
 
 
 @command
-def decode(spark, source, topic, shared_partitions, starting_offsets, schema_dir, output_dir, console, every):
+def decode(spark, source, topic, shared_partitions, starting_offsets, schema_dir, output_dir, console, horizon, every):
     """Decode a topic into a typed column per field."""
-    messages = _topic(source, topic, shared_partitions, starting_offsets).stream(spark)
-    fields = _fields(spark, schema_dir)
+    messages, fields = _topic(source, topic, shared_partitions, starting_offsets, horizon), _fields(spark, schema_dir)
     if console:
-        print_stream(decode_wide(messages, fields), f"{output_dir}/console-checkpoint", every).awaitTermination()
+        decoded = decode_wide(messages.stream(spark), fields)
+        print_stream(decoded, f"{output_dir}/console-checkpoint", every).awaitTermination()
     else:
-        consumers.WideTable(spark, output_dir, fields).start(messages, every).awaitTermination()
+        _run(consumers.WideTable(spark, output_dir, fields), messages, every)
 
 
 @command
-def consume(spark, into, source, topic, shared_partitions, starting_offsets, output_dir, every):
+def decode_monitored(
+    spark, source, topic, shared_partitions, starting_offsets, schema_dir, output_dir, load_period, horizon, every
+):
+    """Decode a topic into a table, and log and print what each batch loses to bad payloads, keys and values."""
+    consumer = MonitoredConsumer(spark, output_dir, _fields(spark, schema_dir), load_period)
+    with consumer.reporting(lambda batch_id, counts: print(json.dumps({"batch": batch_id, **counts}))):
+        _run(consumer, _topic(source, topic, shared_partitions, starting_offsets, horizon), every)
+
+
+@command
+def consume(spark, into, source, topic, shared_partitions, starting_offsets, output_dir, horizon, every):
     """Keep a table up to date from a topic; needs no schema."""
-    messages = _topic(source, topic, shared_partitions, starting_offsets).stream(spark)
-    CONSUMERS[into](spark, output_dir).start(messages, every).awaitTermination()
+    _run(CONSUMERS[into](spark, output_dir), _topic(source, topic, shared_partitions, starting_offsets, horizon), every)
 
 
 @command
-def sample_ticks(spark, input_dir, output_dir, period, staleness, every):
+def sample_ticks(spark, input_dir, output_dir, period, staleness, horizon, every):
     """Take every series' current value once per period from arriving samples."""
     sampler = TickSampler(spark, output_dir, period, staleness)
-    sampler.start(Inputs(spark, input_dir).stream("metric_samples"), every).awaitTermination()
+    _run(sampler, Inputs(spark, input_dir).landing("metric_samples", horizon), every)
     sampler.finish()
 
 
+@command
+def close_ticks(spark, input_dir, output_dir, period, staleness, patience, finish, horizon, every):
+    """Append every series' value per period once a watermark has made it final."""
+    _watch(ClosedTicks(spark, output_dir, period, staleness, patience), input_dir, horizon, every, finish)
+
+
+@command
+def publish_ticks(spark, job, job_first, input_dir, ticks_dir, output_dir, sink, topic, shared_partitions, every):
+    """Publish a snapshot for every tick that close-ticks has made final."""
+    series, target = _store(spark, input_dir, job, job_first)[1], _topic(sink, topic, shared_partitions)
+    running = TickPublisher(spark, output_dir, series, job, target)
+    running.start(ClosedTicks(spark, ticks_dir).closed(), every).awaitTermination()
+
+
+@command
+def watch_series(spark, input_dir, output_dir, staleness, patience, finish, horizon, every):
+    """Append an event whenever a series starts, falls silent or comes back."""
+    _watch(StaleSeries(spark, output_dir, staleness, patience), input_dir, horizon, every, finish)
+
+
 @command
 def validate(spark, input_dir, output_dir):
     """Sort recorded responses into those in use and a quarantine."""
@@ -231,9 +293,16 @@ def load_store(spark, input_dir, output_dir, replace_days):
     store.load_samples(samples, series, output_dir, replace_days=replace_days)
 
 
+@command
+def load_buckets(spark, input_dir, output_dir, buckets):
+    """Add raw samples to the bucketed store."""
+    samples, series = map(Inputs(spark, input_dir).read_checked, ("metric_samples", "metric_series"))
+    BucketedStore(spark, output_dir, buckets).load(samples, series)
+
+
 @command
 def refresh_exports(spark, job, input_dir, output_dir, load_period):
-    """Add samples to a store, load by load, and export the days that change."""
+    """Add samples to a store, load by load, and export the servers and days that change."""
     inputs = Inputs(spark, input_dir)
     refresh.Refresher(spark, output_dir, job).replay(inputs.samples, inputs.series, load_period)
 
@@ -276,11 +345,11 @@ def archive_exports(spark, input_dir, output_dir):
 
 
 @command
-def ingest_folders(spark, folders, server_id, column_names, output_dir, revision):
+def ingest_folders(spark, folders, server_id, column_names, escapes, output_dir, revision):
     """Load folders of headerless wide CSV files into a long archive."""
     target = ingest.FolderArchive(spark, output_dir)
     if server_id is not None:
-        target.load_folders([ingest.CsvFolder(folder, server_id, column_names) for folder in folders], revision)
+        target.load_folders([ingest.CsvFolder(path, server_id, column_names) for path in folders], revision, escapes)
     elif column_names:
         raise SystemExit("column names belong to foreign folders, which need --server-id too")
     else:
@@ -330,6 +399,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(str(refusal)) from None
 
 
+def _run(job: StreamJob, source: Topic | LandingFolder, every: timedelta | None) -> None:
+    """Run a stream. If it reads files, name those that it has passed over: at the end, or else at the start."""
+    if every is None:
+        job.catch_up(source.stream(job.spark))
+    files = source.landing if isinstance(source, FolderTopic) else source
+    if isinstance(files, LandingFolder):
+        for missed in files.audit(job.spark, job.checkpoint).where("status = 'missed'").toLocalIterator():
+            print(f"not read, as it came behind the horizon: {missed.file}", file=sys.stderr)
+    if every is not None:
+        job.start(source.stream(job.spark), every).awaitTermination()
+
+
+def _watch(job: EventTimeJob, folder: str, horizon: timedelta, every: timedelta | None, finish: bool) -> None:
+    # A backlog is taken in one batch, since its files need not be in the order of time.
+    samples = Inputs(job.spark, folder).landing("metric_samples", horizon, batch_bytes=None)
+    _run(job, samples, every)
+    if finish:
+        job.finish(samples.stream(job.spark))
+
+
 def _announce(written: CsvExport) -> None:
     print(written.folder())
     if n_unreadable := written.report("unreadable").count():
@@ -343,19 +432,21 @@ def _series_choice(job_first: bool) -> str:
 def _store(spark: SparkSession, folder: str, job: str, job_first: bool) -> tuple[DataFrame, DataFrame]:
     """The samples, and the series among which a metric's first is chosen."""
     inputs = Inputs(spark, folder)
-    return inputs.samples, in_job(inputs.series, job) if job_first else inputs.series
+    return inputs.samples, select.in_job(inputs.series, job) if job_first else inputs.series
 
 
 def _servers(spark: SparkSession, addresses: Sequence[tuple[int, str]]) -> Servers:
     return Servers(spark.createDataFrame(addresses, "server_id bigint, address string"))
 
 
-def _topic(broker: str, name: str, partitions: int | None, offsets: str = "earliest") -> Topic:
+def _topic(
+    broker: str, name: str, partitions: int | None, offsets: str = "earliest", horizon: timedelta = HORIZON
+) -> Topic:
     if broker.startswith(KAFKA_SCHEME):
         return KafkaTopic(broker.removeprefix(KAFKA_SCHEME), name, offsets, partitions)
     if offsets != "earliest" and not offsets.isdigit():
         raise SystemExit("a folder is read from the earliest offset or from a number")
-    return FolderTopic(broker, name, int(offsets) if offsets.isdigit() else None)
+    return FolderTopic(broker, name, int(offsets) if offsets.isdigit() else None, horizon=horizon)
 
 
 def _fields(spark: SparkSession, folder: str) -> list[Field]:

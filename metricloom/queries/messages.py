@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.times import millis_between
-from metricloom.operators import snapshots
+from metricloom.operators import documents, snapshots
 from metricloom.operators.fields import Field, collect_fields, decode_wide, typed_values
 from metricloom.operators.responses import catalog_names
 from metricloom.operators.snapshots import MESSAGE_ID, on_topic
@@ -95,6 +95,18 @@ def typed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_values(decode_wide(on_topic(inputs.messages), fields), fields).drop("double_value")
 
 
+def message_key_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key that the messages hold, with its JSON type and who sent it when, found without any schema."""
+    decoded = documents.decode_documents(on_topic(open_inputs(spark, data_dir).messages))
+    return documents.key_types(decoded).drop("sql_type")
+
+
+def typed_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the polled snapshots with real JSON numbers, and decode every key and type again without a schema."""
+    sent = documents.encode_typed(_assembled(spark, data_dir))
+    return documents.typed_members(documents.decode_documents(sent), "server_id", "tick")
+
+
 def _assembled(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = open_inputs(spark, data_dir)
     return polled_snapshots(polled_answers(inputs.instant_responses, JOB), catalog_names(inputs.catalog_responses))

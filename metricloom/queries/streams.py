@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+from typing import TypeVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.times import instant
 from metricloom.operators import snapshots
+from metricloom.operators.documents import typed_members
 from metricloom.operators.fields import Field, collect_fields
 from metricloom.operators.series import in_job
 from metricloom.operators.snapshots import MESSAGE_ID, SNAPSHOT_ID, on_topic
 from metricloom.plans.publish import publish_responses, resend
 from metricloom.queries.settings import CUTOVER, DASHBOARD_FIELDS, JOB, STATUS_METRICS, open_inputs
 from metricloom.session import work_folder
+from metricloom.sources.files import SharedPath
+from metricloom.sources.inputs import SCHEMAS
+from metricloom.sources.landing import LandingFolder, in_loads
 from metricloom.sources.topics import FolderTopic, KafkaTopic
 from metricloom.streaming import consumers, derived
-from metricloom.streaming.job import Projection
+from metricloom.streaming.event_time import ClosedTicks, TickPublisher, arrival
+from metricloom.streaming.evolving import EvolvingTable
+from metricloom.streaming.health import MonitoredConsumer
+from metricloom.streaming.job import Projection, StreamJob
 from metricloom.streaming.publisher import Publisher
 from metricloom.streaming.samples import TargetTable, TickSampler
+from metricloom.streaming.silences import StaleSeries
+
+Job = TypeVar("Job", bound=StreamJob)
 
 # Session settings that point broker_relay at a Kafka cluster.
 BROKERS_SETTING = "spark.metricloom.brokers"
@@ -174,5 +187,76 @@ def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(_messages(spark, data_dir)).result()
 
 
+def stream_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every message as a parsed document, and list each key with its JSON type, or why there is none."""
+    table = consumers.DocumentTable(spark, work_folder(spark, "documents")).catch_up(_messages(spark, data_dir))
+    return typed_members(table.result(), *MESSAGE_ID, "snapshot_ts", "problem")
+
+
+def stream_watermarked_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' value every ten seconds, closed by a watermark and appended once, across a restart."""
+    return _watch_samples(spark, data_dir, ClosedTicks).result()
+
+
+def stream_sample_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a snapshot for every tick that the watermark closes on the raw samples, and read the messages back."""
+    folder, ticks = work_folder(spark, "tick-publisher"), _watch_samples(spark, data_dir, ClosedTicks).closed()
+    series, topic = open_inputs(spark, data_dir).series, FolderTopic(f"{folder}/topic")
+    SharedPath(spark, topic.path).make_folder()
+    sent = TickPublisher(spark, f"{folder}/job", series, JOB, topic).catch_up(ticks).result()
+    return snapshots.summarize(sent).drop("snapshot_ts", "payload")
+
+
+def stream_stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report once each, across a restart, when a series starts, falls silent for five minutes or comes back."""
+    return _watch_samples(spark, data_dir, StaleSeries).result()
+
+
+def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume into a table that gains and widens columns, with a stop halfway, and list every value in it."""
+    messages = open_inputs(spark, data_dir).messages
+    return _consume(spark, _around_cutover(messages, F.col("broker_ts")), EvolvingTable).values()
+
+
+def schema_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the messages twelve hours at a time, and list the fields that each schema version added or widened."""
+    return _consume(spark, _message_loads(spark, data_dir), EvolvingTable).versions()
+
+
+def consumer_health_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load of twelve hours, what the consumer decoded and what it lost to bad payloads, keys and values."""
+    fields = collect_fields(open_inputs(spark, data_dir).declared_fields)
+    return _consume(spark, _message_loads(spark, data_dir), MonitoredConsumer, fields).result()
+
+
+def _around_cutover(rows: DataFrame, arrived: Column) -> list[DataFrame]:
+    is_early = arrived < instant(CUTOVER)
+    return [rows.where(is_early), rows.where(~is_early)]
+
+
+def _message_loads(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    return (load for _, load in in_loads(open_inputs(spark, data_dir).messages, F.col("broker_ts")))
+
+
+def _consume(spark: SparkSession, loads: Iterable[DataFrame], job: type[Job], *settings: object) -> Job:
+    """Let the loads of messages arrive one by one, and start the job anew on its folder after each."""
+    folder = work_folder(spark, "consumer")
+    landing = LandingFolder(f"{folder}/landing", SCHEMAS["snapshot_messages"], batch_bytes=None)
+    for load in loads:
+        landing.deliver(load)
+        job(spark, f"{folder}/job", *settings).catch_up(on_topic(landing.stream(spark)))
+    return job(spark, f"{folder}/job", *settings)
+
+
+def _watch_samples(spark: SparkSession, data_dir: str, job: type[Job]) -> Job:
+    """Let the samples arrive in two loads, start the job anew on its folder after each, and end the stream."""
+    folder = work_folder(spark, "watch")
+    landing = LandingFolder(f"{folder}/landing", SCHEMAS["metric_samples"], batch_bytes=None)
+    for load in _around_cutover(open_inputs(spark, data_dir).samples, arrival()):
+        landing.deliver(load)
+        started = job(spark, f"{folder}/job").catch_up(landing.stream(spark))
+    return started.finish(landing.stream(spark))
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_topic(open_inputs(spark, data_dir).stream("snapshot_messages"))

@@ -120,6 +120,12 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) ->
     return expected.num_rows
 
 
+def final_plan(result: DataFrame) -> str:
+    """Compute the rows, and return the physical plan that did it."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[object, Future]]:
     """For a module's fixture: start ``check`` for every selected ``case``, a few at a time.
 

@@ -15,9 +15,11 @@ from metricloom.plans.publish import publish_responses
 from metricloom.plans.refresh import Refresher
 from metricloom.plans.repair import SnapshotHistory
 from metricloom.plans.slices import export_slices
-from metricloom.queries import exports, messages, selections, streams
+from metricloom.queries import messages, streams
+from metricloom.queries.settings import last_day
 from metricloom.queries.statements import with_shared_steps
 from metricloom.session import materialize, release, workspace
+from metricloom.sources.csv_export import read_wide_csv, write_wide_csv
 from metricloom.sources.inputs import Inputs
 from metricloom.sources.topics import FolderTopic
 from tests.support import (
@@ -66,8 +68,8 @@ def test_a_server_gets_its_own_named_columns_and_its_rows_may_take_several_tasks
     assert_rows(table, [(at(0), "Up", "a.b`c", "up"), (at(60), None, None, "up"), (at(120), None, None, "up")])
 
 
-@pytest.mark.parametrize("query", [selections.align_wide, exports.csv_export])
-def test_the_wide_table_has_every_cell_of_the_export(spark, fleet_dir, query):
+@pytest.mark.parametrize("through_csv", [False, True])
+def test_the_wide_table_has_every_cell_of_the_export(spark, fleet_dir, tmp_path, through_csv):
     chained = """
         SELECT server_id, ts, metric, value_text FROM (
             SELECT *, max(column_no) OVER (PARTITION BY server_id) - column_no + 1 AS from_right FROM exported)
@@ -75,7 +77,12 @@ def test_the_wide_table_has_every_cell_of_the_export(spark, fleet_dir, query):
     cells = rows_of(run_sql(with_shared_steps(chained), fleet_dir))
     names = sorted(run_sql(with_shared_steps("SELECT DISTINCT metric FROM exported"), fleet_dir)[0].to_pylist())
     column_of = dict(zip(names, distinct_names(names, ["server_id", "ts"])))
-    wide = query(spark, fleet_dir)
+    inputs = Inputs(spark, fleet_dir)
+    wide = export.store_tables(last_day(inputs), inputs.series, "app").of_fleet()
+    if through_csv:
+        for save_mode in ("error", "ignore"):
+            write_wide_csv(wide, f"{tmp_path}/csv", save_mode=save_mode)
+        wide = read_wide_csv(spark, f"{tmp_path}/csv", wide.schema)
     assert wide.columns == ["server_id", "ts", *column_of.values()]
     assert_rows(filled_cells(wide, 2), [(server, ts, column_of[name], text) for server, ts, name, text in cells])
 
@@ -152,6 +159,39 @@ def test_foreign_folders_are_loaded_once_and_their_bad_lines_are_kept(spark, tmp
     assert [Path(row.folder).name for row in archive.unnamed.read().collect()] == ["nameless"]
 
 
+@pytest.mark.parametrize(
+    "escapes, texts",
+    [
+        ("doubled", ['a"b', r"C:\temp", None, "x,y", None, None, 'in"side', r"a\\b", None]),
+        ("backslash", [None, r"C:\temp", 'a"b', "x,y", None, None, 'in"side', r"a\b", None]),
+    ],
+)
+def test_a_foreign_cell_comes_back_unchanged_or_its_line_is_quarantined(spark, tmp_path, escapes, texts):
+    # Made up for the test, with quotes and bytes that are damaged on purpose.
+    cells = [b'"a""b"', rb'"C:\temp"', rb'"a\"b"', b'"x,y"', b'"12', b'""b', b'in"side', rb'"a\\b"', b"\xff"]
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "a.csv").write_bytes(b"".join(b"%d,%s\n" % (epoch(n), cell) for n, cell in enumerate(cells)))
+    archive = FolderArchive(spark, f"{tmp_path}/archive")
+    archive.load_folders([CsvFolder(f"{tmp_path}/csv", 1, ["note"])], escapes=escapes)
+    assert_rows(archive.read().select("ts", "value_text"), [(at(n), text) for n, text in enumerate(texts) if text])
+    assert_rows(archive.quarantine.read().groupBy("reason").count(), [("broken_quotes", 3), ("not_utf8", 1)])
+
+
+@pytest.mark.parametrize("n_servers", [5, 500])
+def test_a_late_sample_rewrites_the_day_of_its_own_server_only(spark, tmp_path, n_servers):
+    series = frame(spark, "metric_series", [series_row(n, "up", server=n) for n in range(n_servers)])
+    refresher = Refresher(spark, str(tmp_path), "app")
+    refresher.load(frame(spark, "metric_samples", [sample_row(n, 30, 1) for n in range(n_servers)]), series, at(0))
+    refresher.load(frame(spark, "metric_samples", [sample_row(3, 15, 0)]), series, at(60))
+
+    written = refresher.loads.finished(2)
+    assert [spark.read.parquet(f"{written}/{table}").count() for table in ("samples", "log")] == [1, 1]
+    (file,) = Path(written).rglob("*.csv")
+    assert file.read_text().split() == [f"{epoch(15):.3f},0", f"{epoch(30):.3f},1"]
+    assert refresher.exports().count() == n_servers
+    assert_rows(refresher.exports().where("server_id = 3"), [(3, at(0).date(), ["up"], str(file.parent))])
+
+
 def test_a_stopped_or_repeated_load_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
     series, refresher = frame(spark, "metric_series", [series_row(1, "up")]), Refresher(spark, str(tmp_path), "app")
     first = frame(spark, "metric_samples", [sample_row(1, -5, 1), sample_row(1, 0, 1), sample_row(9, 0, 1)])
@@ -159,7 +199,7 @@ def test_a_stopped_or_repeated_load_loses_and_doubles_nothing(spark, tmp_path, m
     yesterday, today = at(-1).date(), at(0).date()
     assert refresher.load(first, series, at(0)) == [yesterday, today]
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(export.DailyExports, "backfill", lambda *arguments, **options: 1 / 0)
+        patch.setattr(Refresher, "_export", lambda *arguments, **options: 1 / 0)
         refresher.load(late, series, at(60))
     assert refresher.load(late, series, at(60)) == [yesterday]
     assert refresher.load(first, series, at(0)) == []
