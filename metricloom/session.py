@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
@@ -99,6 +99,13 @@ def materialize(rows: DataFrame, purpose: str, split_by: str | None = None) -> D
     return copy
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the copies that it made on the way."""
+    outside = copy_context()
+    with workspace(spark):
+        return outside.run(materialize, build(), purpose)
+
+
 def release(*copies: DataFrame) -> None:
     """Remove copies that :func:`materialize` returned; nothing may read them afterwards."""
     for copy in copies:
