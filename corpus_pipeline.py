@@ -1,28 +1,38 @@
 """From raw documents to token ids: language, toxicity, near copies, benchmark copies, encoding.
 
 Each stage takes the documents that the one before it kept, and all but the last return their rows
-unchanged. ``sf_dir`` is the folder with the tables ``documents``, ``labels`` and ``benchmark``. An empty
-input, or one without labels of language, gives an empty result.
+unchanged. ``sf_dir`` is the folder with the tables ``documents``, ``labels`` and ``benchmark``. Extra
+columns pass through whatever their names, very long texts are read whole, and an empty input gives an empty result.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.llm import bpe, decontamination, language, queries, simhash, toxicity
 from metricloom.llm.batches import column, unused_names
-from metricloom.session import materialize, release
+from metricloom.session import materialize_alone, release
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit no language better than all others together."""
-    predicted = language.identify_language(_packed(docs), queries.learn_languages(docs))
-    return _unpacked(predicted.where(language.is_identified()), docs)
+    """Drop texts that are null, have no letter, or fit no language better than all others together.
+
+    Each row is judged by itself. If no document has a language to learn from, all texts with a letter stay.
+    """
+    model = queries.learn_languages(docs)
+    if not model:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return _unpacked(language.identify_language(_packed(docs), model).where(language.is_identified()), docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that a lexicon learned from the labelled documents finds toxic; without labels, none."""
+    """Drop texts that a lexicon learned from the labelled documents finds toxic; without labels, none.
+
+    Each row is judged by itself, so repeated rows stay or go together. Null and empty texts have no toxic word.
+    """
     lexicon = queries.learn_lexicon(docs, queries.read_table(spark, sf_dir, "labels"))
     return _unpacked(toxicity.score_toxicity(_packed(docs), lexicon).where(F.col("predicted") == 0), docs)
 
@@ -33,16 +43,25 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an exact or edited copy of a benchmark item."""
+    """Drop documents that hold an exact or edited copy of a benchmark item.
+
+    Null and empty texts hold none. Rows that share an id, be it null, go together if one of them does.
+    """
     copies = decontamination.find_copies(docs, queries.read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, copies)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by ``token_ids``, ``n_tokens`` and a digest of the text that the ids decode to."""
-    encoded = bpe.encode_and_decode(docs, bpe.Vocabulary.load(queries.TOKENIZER_FILE))
-    summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
-    return encoded.withColumns(summary).drop("text", "decoded")
+    """Replace each text by ``token_ids``, ``n_tokens`` and a digest of the text that the ids decode to.
+
+    Every row stays, and a null text is empty. Input columns of these three names are replaced.
+    """
+    encoded = bpe.encode_and_decode(_packed(docs), bpe.Vocabulary.load(queries.TOKENIZER_FILE))
+    ids = F.col("token_ids")
+    added = {"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    kept = {name: column(packed) for name, packed in zip(docs.columns, _packed_names(docs))}
+    kept = {name: value for name, value in kept.items() if name.lower() not in ("text", *added)}
+    return encoded.select(*(value.alias(name) for name, value in (kept | added).items()))
 
 
 STAGES = [
@@ -58,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result in the shared folder until the next is done."""
     docs, stored = queries.read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
         release(*stored)
         stored = [docs]
     return docs
