@@ -1,27 +1,35 @@
 """Web archives (WARC, ISO 28500): reading, writing, and deriving metadata and plain-text records.
 
 A table of records has ``headers``, a list of ``name`` and ``value`` in file order, and the bytes of the
-``block``. Reading adds ``problem``, which is null for a sound record. Nothing here shuffles.
+``block``. Reading adds ``problem``, which is null for a sound record. No record is ever shuffled.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm.batches import tune_for_text, with_results
+from metricloom.llm.batches import BATCH_BYTES, tune_for_text, with_results
 from metricloom.llm.web_pages import HEADERS, PAGE_SCHEMA, first_values, parse_headers, read_responses
 
-# A block longer than this cannot be held in a row; a record that declares more is reported as damaged.
+# No more than this is read ahead to complete a block that holds a record start; a longer one is "too large".
 MAX_BLOCK_BYTES = 2**30
 
 _BLANK_LINE = b"\r\n\r\n"
 _MAGIC = b"WARC/1."
+_CUT = _BLANK_LINE + _MAGIC
+_GZIPPED = ".gz"
+_UNREADABLE = "unreadable from here"
+# About what a record's headers add to a batch.
+_HEAD_BYTES = 512
 _RECORD_SCHEMA = f"file string, headers {HEADERS}, block binary, problem string"
 
 
@@ -30,16 +38,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Spark streams the files and cuts them where a record seems to begin, so no file is held whole.
     A cut inside a block, as in an archived archive, is undone by the record's ``Content-Length``.
-    Damaged records are returned with a ``problem``. Spark splits large plain files between tasks; a
-    block that holds a record start right at such a split is reported as truncated.
+    Damaged records are returned with a ``problem``, and a wrong length costs no record behind it. A gzipped
+    file that breaks off gives the records before the break and a row ``unreadable from here``; to find files
+    that break in their very first record, gzipped files are inflated a second time. Spark splits large plain
+    files between tasks; a block that holds a record start right at such a split is reported as truncated.
     """
-    pieces = tune_for_text(spark).read.text(path, lineSep=(_BLANK_LINE + _MAGIC).decode())
-    located = pieces.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").cast("binary").alias("piece"),
-    )
-    return located.mapInArrow(_assemble, _RECORD_SCHEMA)
+    file, is_gzipped = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").endswith(_GZIPPED)
+    located = file, F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary").alias("piece")
+    plain = tune_for_text(spark).read.text(path, lineSep=_CUT.decode()).where(~is_gzipped).select(*located)
+    gzipped = spark.read.option("ignoreCorruptFiles", True).text(path, lineSep=_CUT.decode())
+    gzipped = gzipped.where(is_gzipped).select(*located)
+    listed = spark.read.format("binaryFile").load(path).where(is_gzipped).select(file)
+    unread = listed.join(gzipped.select("file").distinct(), "file", "left_anti")
+    reported = unread.select("file", F.array().cast(HEADERS), F.lit(b""), F.lit(_UNREADABLE))
+    return plain.union(gzipped).mapInArrow(_assemble, _RECORD_SCHEMA).union(reported)
 
 
 def write_records(records: DataFrame, path: str) -> None:
@@ -73,7 +85,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     Ids follow from the response's id, so a rerun or a repeated response gives equal records; a response
     without an id gets one from its block. A damaged or unreadable response, or one with a null block,
     gets only metadata, which names the problem. An empty page gets an empty conversion. Other types
-    of record, and rows with null headers, give nothing.
+    of record, and rows with null headers, give nothing. Other columns are dropped, and no rows give no rows.
     """
     problem = F.col("problem") if "problem" in records.columns else F.lit(None).cast("string")
     responses = records.where(F.lower(header("WARC-Type")) == "response")
@@ -141,32 +153,28 @@ def _bytes(content: Column) -> Column:
 
 
 class _Record:
-    """A record whose block may still lack pieces."""
+    """A record's head, and its block as far as the next thing that looks like a record's start."""
 
-    def __init__(self, place: tuple[str, int], piece: bytes):
+    def __init__(self, piece: bytes):
         head, _, block = piece.removeprefix(_MAGIC).partition(_BLANK_LINE)
         version, _, lines = head.partition(b"\r\n")
-        self.place, self.headers = place, parse_headers(lines) if version.isdigit() else []
-        self.pieces, self.size = [block if version.isdigit() else piece], len(block)
+        self.headers, self.start = (parse_headers(lines), block) if version.isdigit() else ([], piece)
         self.values = first_values(self.headers)
         length = self.values.get("content-length", "")
-        self.length = int(length) if length.isdecimal() and len(length) < 20 and int(length) <= MAX_BLOCK_BYTES else -1
-
-    def extend(self, piece: bytes) -> None:
-        self.pieces.append(piece)
-        self.size += len(_BLANK_LINE + _MAGIC) + len(piece)
+        self.length = int(length) if length.isdecimal() and len(length) < 20 else -1
+        self.n_missing = self.length - len(self.start) if self.length <= MAX_BLOCK_BYTES else 0
 
-    def row(self) -> tuple:
-        block = (_BLANK_LINE + _MAGIC).join(self.pieces)
+    def read(self, further: Sequence[bytes] = ()) -> tuple[bytes, str | None]:
+        """The block if it goes on with these pieces, and what is wrong with it."""
+        block = _CUT.join([self.start, *further])
         if self.length < 0:
-            return self.place[0], self.headers, block, "no valid length" if self.headers else "no record"
+            return block, "no valid length" if self.headers else "no record"
+        if len(block) < self.length:
+            return block, "too large" if self.length > MAX_BLOCK_BYTES else "truncated"
         block, rest = block[: self.length], block[self.length :]
-        checks = {
-            "truncated": len(block) == self.length,
-            "longer than declared": not rest.strip(b"\r\n"),
-            "digest mismatch": _digest_holds(self.values.get("warc-block-digest", ""), block),
-        }
-        return self.place[0], self.headers, block, next((name for name, holds in checks.items() if not holds), None)
+        if rest.strip(b"\r\n"):
+            return block, "longer than declared"
+        return block, None if _digest_holds(self.values.get("warc-block-digest", ""), block) else "digest mismatch"
 
 
 def _digest_holds(labelled: str, block: bytes) -> bool:
@@ -178,19 +186,46 @@ def _digest_holds(labelled: str, block: bytes) -> bool:
     return value.rstrip("=") in (found.hex(), base64.b32encode(found).decode().rstrip("=").lower())
 
 
+def _records(pieces: Iterator[bytes], is_gzipped: bool) -> Iterator[tuple]:
+    """Headers, block and problem of each record in one task's part of a file."""
+    ahead: deque[bytes] = deque()
+    n_ahead, is_closed = 0, False
+    while ahead or (piece := next(pieces, None)) is not None:
+        if ahead:
+            piece = ahead.popleft()
+            n_ahead -= len(_CUT) + len(piece)
+        record = _Record(piece)
+        while n_ahead < record.n_missing and (following := next(pieces, None)) is not None:
+            ahead.append(following)
+            n_ahead += len(_CUT) + len(following)
+        further, n_further = [], 0
+        while n_further < record.n_missing <= n_ahead:
+            further.append(ahead.popleft())
+            n_further += len(_CUT) + len(further[-1])
+        block, problem = record.read(further)
+        if problem and further:
+            # The length was wrong, so what it reached over are records of their own.
+            ahead.extendleft(reversed(further))
+            (block, problem), n_further = record.read(), 0
+        n_ahead -= n_further
+        is_closed = piece.endswith(_BLANK_LINE) if problem else n_further > record.n_missing
+        yield record.headers, block, problem
+    # Only the last record of a file keeps its closing blank line. Without it, another record had begun.
+    if is_gzipped and not is_closed:
+        yield [], b"", _UNREADABLE
+
+
 def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     fields = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
     schema = pa.schema({"file": pa.string(), "headers": fields, "block": pa.binary(), "problem": pa.string()})
-    record = None
-    for batch in batches:
-        rows = []
-        for file, split, piece in zip(*(values.to_pylist() for values in batch.columns)):
-            if record and record.place == (file, split) and record.size < record.length:
-                record.extend(piece)
-                continue
-            rows += [record.row()] if record else []
-            record = _Record((file, split), piece)
-        if rows:
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
-    if record:
-        yield pa.record_batch([[value] for value in record.row()], schema=schema)
+    located = (row for batch in batches for row in zip(*(values.to_pylist() for values in batch.columns)))
+    rows, n_bytes = [], 0
+    for (file, _), pieces in groupby(located, itemgetter(0, 1)):
+        for headers, block, problem in _records(map(itemgetter(2), pieces), file.endswith(_GZIPPED)):
+            rows.append((file, headers, block, problem))
+            n_bytes += len(block) + _HEAD_BYTES
+            if n_bytes >= BATCH_BYTES:
+                yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+                rows, n_bytes = [], 0
+    if rows:
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)

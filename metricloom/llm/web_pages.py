@@ -27,7 +27,7 @@ BLOCK_TAGS = frozenset(
 # Every branch also ends at the end of the page, so broken markup is read once and not from each "<" anew.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    | <(script|style|template|noscript|title)\b[^>]*+>?(.*?)(?:</\1\s*>|\Z)
+    | <(script|style|template|noscript|title)(?![^\s/>])[^>]*+(?<!/)>?(.*?)(?:</\1\s*>|\Z)
     | </?([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?
     | <[!?][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -36,6 +36,7 @@ _HREF = re.compile(r"""(?<![\w-])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"""
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _STATUS = re.compile(rb"HTTP/\d(?:\.\d)? +(\d{3})")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
+_GZIP_MAGIC = b"\x1f\x8b"
 _CHUNK = re.compile(rb"(?:\r\n)?([0-9a-fA-F]+)[^\r\n]*\r\n")
 
 
@@ -103,15 +104,26 @@ def _unwrapped(payload: bytes, headers: dict[str, str]) -> bytes:
         payload = b"".join(chunks)
     coding = headers.get("content-encoding", "").lower()
     if coding in ("gzip", "x-gzip", "deflate"):
-        inflater = zlib.decompressobj(32 + zlib.MAX_WBITS)
-        payload = inflater.decompress(payload, MAX_INFLATED_BYTES)
-        if not inflater.eof:
-            raise ValueError("it is cut off or inflates beyond the limit")
+        payload = _inflated(payload)
     elif coding not in ("", "identity"):
         raise ValueError(f"unknown coding {coding}")
     return payload
 
 
+def _inflated(payload: bytes) -> bytes:
+    """All gzip members, or a zlib stream, or the bare deflate stream that some servers send in its place."""
+    start = int.from_bytes(payload[:2])
+    has_header = payload.startswith(_GZIP_MAGIC) or (start & 0x0F00 == 0x0800 and start % 31 == 0)
+    members, room = [], MAX_INFLATED_BYTES
+    while not members or payload.startswith(_GZIP_MAGIC):
+        inflater = zlib.decompressobj(32 + zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS)
+        members.append(inflater.decompress(payload, room + 1))
+        payload, room = inflater.unused_data, room - len(members[-1])
+        if room < 0 or not inflater.eof:
+            raise ValueError("it is cut off or inflates beyond the limit")
+    return b"".join(members)
+
+
 def _decoded(payload: bytes, content_type: str) -> str:
     """By the header's character set, else by one declared in the first kilobyte, as browsers do, else as UTF-8."""
     if declared := _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, 1024):

@@ -3,14 +3,17 @@
 import base64
 import gzip
 import hashlib
+import io
 import json
 import re
+import zlib
+from html.parser import HTMLParser
 
 import pytest
 
 from metricloom.llm import warc
-from metricloom.llm.web_pages import HEADERS, visible_text
-from tests.llm.corpus import with_clashes
+from metricloom.llm.web_pages import BLOCK_TAGS, HEADERS, visible_text
+from tests.llm.corpus import noise, prose, with_clashes
 from tests.support import frame
 
 RECORDS = f"headers {HEADERS}, block binary"
@@ -47,6 +50,38 @@ def by_source(derived) -> dict:
     return {(fields["WARC-Refers-To"][10:-1], fields["WARC-Type"]): (fields, block) for fields, block in rows}
 
 
+def read_in_sequence(content: bytes) -> list[bytes]:
+    """The blocks of a sound archive, found by following the lengths."""
+    stream, blocks = io.BytesIO(content), []
+    while stream.readline():
+        head = b"".join(iter(stream.readline, b"\r\n"))
+        blocks.append(stream.read(int(re.search(rb"Content-Length: (\d+)", head)[1])))
+        stream.read(4)
+    return blocks
+
+
+def blocks_and_problems(spark, folder) -> tuple[list[bytes], list[str]]:
+    rows = warc.read_records(spark, str(folder)).select("block", "problem").collect()
+    return sorted(bytes(block) for block, problem in rows if not problem), sorted(it for _, it in rows if it)
+
+
+class PlainReader(HTMLParser):
+    """The visible text, by the standard library's parser."""
+
+    text, hidden_by = "", None
+
+    def handle_starttag(self, tag, attributes):
+        self.text += "\n" * (tag in BLOCK_TAGS)
+        self.hidden_by = tag if tag in ("script", "style", "title") else None
+
+    def handle_endtag(self, tag):
+        self.text += "\n" * (tag in BLOCK_TAGS)
+        self.hidden_by = None
+
+    def handle_data(self, data):
+        self.text += "" if self.hidden_by else data.replace("\n", " ")
+
+
 @pytest.fixture(scope="module")
 def archive(tmp_path_factory):
     zipped = gzip.compress(PAGE.encode())
@@ -81,6 +116,48 @@ def test_visible_text():
     assert visible_text("<a " * 100_000) == visible_text("<script>" * 100_000) == (None, [], "")
 
 
+def test_visible_text_equals_that_of_a_plain_parser():
+    parts = "<p>|</p>|<br/>|<b>|</b>|word| |\n|&amp;|<style-guide>|<title-bar>|<svg><title/></svg>".split("|")
+    parts += ["<!-- <p>no -->", "<script>a<b</script>", "<STYLE media=all>p{}</STYLE>", "<title>no</title>"]
+    for seed in range(300):
+        page, reader = noise(seed, parts, 60), PlainReader()
+        reader.feed(page)
+        reader.close()
+        lines = (" ".join(line.split()) for line in reader.text.split("\n"))
+        assert visible_text(page)[2] == "\n".join(filter(None, lines))
+
+
+def test_a_payload_may_have_several_gzip_members_or_no_header(spark):
+    payloads = [gzip.compress(b"one ") + gzip.compress(b"two"), *(zlib.compress(b"one two", wbits=n) for n in (9, -15))]
+    headers = [{"name": "WARC-Type", "value": "response"}]
+    rows = frame(spark, RECORDS, [(headers, response(payload, "Content-Encoding: deflate")) for payload in payloads])
+    conversions = warc.derive_records(rows).where(warc.header("WARC-Type") == "conversion").collect()
+    assert [bytes(row["block"]) for row in conversions] == [b"one two"] * 3
+
+
+def test_a_file_split_between_tasks_reads_as_in_one_sequence(spark, tmp_path):
+    content = b"".join(record(str(n), response(prose(n, n % 90).encode())) for n in range(400))
+    (tmp_path / "crawl.warc").write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "9973")
+    assert blocks_and_problems(session, tmp_path) == (sorted(read_in_sequence(content)), [])
+
+
+@pytest.mark.parametrize("length, problem", [(5_000, "truncated"), (10**8, "truncated"), (2**31, "too large")])
+def test_a_wrong_length_costs_no_record_behind_it(spark, tmp_path, length, problem):
+    sound = b"".join(record(str(n), response(prose(n, 9).encode())) for n in range(1000))
+    (tmp_path / "crawl.warc").write_bytes(record("bad", b"short", length=length) + sound)
+    assert blocks_and_problems(spark, tmp_path) == (sorted(read_in_sequence(sound)), [problem])
+
+
+def test_a_gzipped_file_that_breaks_off_costs_only_its_tail(spark, tmp_path):
+    records = [record(str(n), response(prose(n, 900).encode())) for n in range(50)]
+    (tmp_path / "late.warc.gz").write_bytes(b"".join(map(gzip.compress, records))[:-500])
+    (tmp_path / "early.warc.gz").write_bytes(gzip.compress(records[0])[:100])
+    whole = sorted(read_in_sequence(b"".join(records[:-1])))
+    assert blocks_and_problems(spark, tmp_path) == (whole, ["unreadable from here"] * 2)
+
+
 def test_every_record_is_read_and_damage_is_named(spark, archive):
     rows = warc.read_records(spark, archive).select(warc.header("WARC-Record-ID"), "problem").collect()
     assert len(rows) == 13
