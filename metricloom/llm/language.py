@@ -8,6 +8,7 @@ into the reference estimate the cross entropy, and the language with the lowest
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,11 +23,10 @@ from metricloom.llm.sampling import sample_per_label
 
 UNDETERMINED = "und"
 
-# The references of all languages together. An automaton has under three edges per byte, so this
-# bounds the model that every task receives at 72 MB.
-MAX_MODEL_BYTES = 2 * 2**20
-# Texts are parsed in windows of this many bytes, side by side; no phrase crosses a window's end.
+# Texts are parsed in windows of this many bytes, side by side. The state in which a window begins is guessed
+# from the last bytes before it and corrected where that was wrong, so neither number changes a result.
 WINDOW = 512
+RUN_UP = 64
 
 _SPACE = ord(" ")
 # Fills a text's last window. It occurs in no UTF-8 text.
@@ -41,14 +41,31 @@ class Automaton:
     reference_bytes: int
     edges: np.ndarray
 
-    def count_phrases(self, windows: np.ndarray) -> np.ndarray:
-        """The phrases in each column of a byte matrix. A byte unknown to the reference is a phrase by itself."""
+    def count_phrases(self, windows: np.ndarray, continued: Sequence[int] = ()) -> np.ndarray:
+        """The phrases that begin in each column of a byte matrix; the ``continued`` ones go on from the one before.
+
+        A byte unknown to the reference is a phrase by itself.
+        """
         symbols, table = self._steps()
-        step = np.zeros(windows.shape[1], np.int32)
-        phrases = np.zeros_like(step)
-        for row in windows:
-            step = table.take((step >> 1) + symbols.take(row))
-            phrases += step & 1
+
+        def parse(rows: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            phrases = np.zeros_like(states)
+            for row in rows:
+                steps = table.take(states + symbols.take(row))
+                states, phrases = steps >> 1, phrases + (steps & 1)
+            return states, phrases
+
+        continued, starts = np.asarray(continued, np.int64), np.zeros(windows.shape[1], np.int32)
+        starts[continued] = parse(windows[-RUN_UP:], starts)[0][continued - 1]
+        ends, phrases = parse(windows, starts)
+        steps = memoryview(table)
+        for window in continued.tolist():
+            if (state := int(ends[window - 1])) != starts[window]:
+                count = 0
+                for symbol in symbols.take(windows[:, window]).tolist():
+                    state, is_new = divmod(steps[state + symbol], 2)
+                    count += is_new
+                ends[window], phrases[window] = state, count
         return phrases
 
     def _steps(self) -> tuple[np.ndarray, np.ndarray]:
@@ -73,23 +90,29 @@ def fit_languages(
     *,
     sample_rows: int = 256,
     reference_bytes: int = 2**16,
+    max_total_bytes: int = 2**22,
     text: str = "text",
     language: str = "lang",
     key: str = "doc_id",
 ) -> list[Automaton]:
     """Build an automaton per language, on the executors, from at most ``sample_rows`` of its documents.
 
-    The different sampled texts give equal passages to a reference of at most ``reference_bytes``, or
-    of a language's share of :data:`MAX_MODEL_BYTES`. ``key`` only draws the sample. Rows without a
-    language and texts without a letter teach nothing; with no other rows the model is empty.
+    The different sampled texts give equal passages to a reference of at most ``reference_bytes``.
+    ``key`` only draws the sample. Rows without a language and texts without a letter teach nothing; with
+    no other rows the model is empty.
+
+    Every task receives the model, which takes under 36 bytes per byte of reference. So it is an error
+    if the references of all languages together could exceed ``max_total_bytes``.
     """
     rows = labelled.select(column(key).alias("key"), column(language).alias("label"), text_of(text).alias("text"))
     sample, counts = sample_per_label(rows, sample_rows)
-    size = min(reference_bytes, MAX_MODEL_BYTES // max(len(counts), 1))
-    middle = F.substring("text", F.greatest((F.length("text") - size) / 2, F.lit(1)).cast("int"), size)
+    if len(counts) * reference_bytes > max_total_bytes:
+        raise ValueError(f"{len(counts)} languages exceed max_total_bytes; raise it or lower reference_bytes")
+    first = F.greatest((F.length("text") - reference_bytes) / 2, F.lit(1)).cast("int")
+    middle = F.substring("text", first, reference_bytes)
 
     def build(passages: pa.Table) -> pa.Table:
-        reference = _reference(passages["text"].combine_chunks(), size)
+        reference = _reference(passages["text"].combine_chunks(), reference_bytes)
         edges = suffix_automaton(reference).tobytes()
         return pa.table({"label": passages["label"][:1], "size": [len(reference)], "edges": [edges]})
 
@@ -182,7 +205,8 @@ def _predict(model: list[Automaton], texts: pa.Array) -> tuple:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts)
     data, offsets = _normalised(texts)
     windows, first_windows = _windows(data, offsets)
-    phrases = np.array([range_sums(automaton.count_phrases(windows), first_windows) for automaton in model])
+    continued = np.setdiff1d(np.arange(first_windows[-1]), first_windows)
+    phrases = np.array([range_sums(automaton.count_phrases(windows, continued), first_windows) for automaton in model])
     pointer_bits = np.log2([[automaton.reference_bytes + 1] for automaton in model])
     # A phrase from a short reference is cheap to point at, but it can also cover less of the text.
     bits = phrases * pointer_bits

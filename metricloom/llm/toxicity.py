@@ -112,9 +112,9 @@ def fit_lexicon(
 ) -> Lexicon:
     """Learn terms, exceptions and weights from at most ``sample_rows`` toxic and as many clean documents.
 
-    The ``max_terms`` words and stems most typical of toxic texts are the candidates. A pair of words
-    that holds one and recurs in clean texts only is added to the ``exceptions``. A logistic fit then
-    gives the weights, and drops the candidates that merely accompany the real terms.
+    The ``max_terms`` words and stems most typical of toxic texts are the candidates. Of the pairs of words
+    that hold one and recur in clean texts only, the ``max_terms`` most frequent are added to the ``exceptions``.
+    A logistic fit then gives the weights, and drops the candidates that merely accompany the real terms.
 
     Labels other than 0 and 1, and labels without a document, are ignored; copies of a text count once.
     Without toxic examples the lexicon is empty and no text is predicted toxic.

@@ -37,17 +37,27 @@ def test_the_automaton_counts_the_phrases_of_a_greedy_substring_search(seed):
     assert automaton.count_phrases(windows).tolist() == [greedy_phrases(text, reference) for text in texts]
 
 
-def test_the_cross_entropy_is_that_of_the_whole_text(spark):
+@pytest.mark.parametrize(
+    "text",
+    [prose(2, 7000).replace("ra ", "RA!! 12 "), prose(1, 300) * 3, "kakiku" * 2000],
+    ids=["short matches", "matches across windows", "periodic"],
+)
+def test_the_cross_entropy_is_that_of_a_greedy_search_over_the_whole_text(spark, text):
     reference = f" {prose(1, 300)} ".encode()
     model = [language.Automaton("ka", len(reference), language.suffix_automaton(reference))]
-    text = prose(2, 700).replace("ra ", "RA!! 12 ")
     (row,) = by_id(language.identify_language(documents(spark, [text]), model)).values()
     plain = re.sub("[^a-z]+", " ", f" {text.lower()} ").encode()
-    windows = [plain[start : start + language.WINDOW] for start in range(0, len(plain), language.WINDOW)]
-    bits = sum(greedy_phrases(window, reference) for window in windows) * math.log2(len(reference) + 1)
+    bits = greedy_phrases(plain, reference) * math.log2(len(reference) + 1)
     assert row["bits_per_byte"] == pytest.approx(bits / len(plain))
 
 
+def test_every_language_gets_the_reference_asked_for_or_the_fit_fails(spark):
+    rows = frame(spark, DOCUMENTS, [(n, prose(n, 200), f"language {n}", "web") for n in range(40)])
+    assert [one.reference_bytes for one in language.fit_languages(rows, reference_bytes=500)] == [500] * 40
+    with pytest.raises(ValueError, match="40 languages"):
+        language.fit_languages(rows, max_total_bytes=2**21)
+
+
 def test_unseen_texts_get_their_language(spark, model):
     assert [automaton.language for automaton in model] == sorted(SYLLABLES)
     expected = list(SYLLABLES) * 10

@@ -1,7 +1,9 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from metricloom.session import materialize
+from metricloom.session import materialize, shared_folder
 from tests.llm.corpus import documents, odd_documents, prose, with_clashes, words
 from tests.support import arrow_table
 
@@ -31,6 +33,22 @@ def test_each_stage_drops_its_own_documents_and_keeps_the_columns(spark, tmp_pat
     assert encoded.where("n_tokens > 0 and n_tokens = size(token_ids)").count() == len(left) == 77
 
 
+def test_a_run_takes_odd_rows_and_leaves_only_its_result_behind(spark, tmp_path):
+    folder = write_side_tables(tmp_path, [], [(0, prose(6, 40, "ru"))])
+    with_clashes(odd_documents(spark), "decoded", "n_tokens").write.parquet(f"{folder}/documents.parquet")
+    copies = Path(shared_folder(spark).removeprefix("file:")) / "metricloom"
+    before = set(copies.glob("*"))
+    result = corpus_pipeline.run(spark, folder)
+    assert [path.name.split("-")[0] for path in set(copies.glob("*")) - before] == ["bpe_encoding"]
+    rows = result.where("decoded = 'extra' and n_tokens > 0 and doc_id is distinct from 6").select("doc_id").collect()
+    assert sorted((row[0] for row in rows), key=str) == [4, 5, None]
+
+
+def test_a_corpus_without_labels_of_language_is_not_lost(spark):
+    docs = documents(spark, [prose(1, 30), "12", None]).selectExpr("doc_id", "text", "string(null) as lang")
+    assert [row["doc_id"] for row in corpus_pipeline.keep_identified_languages(spark, docs, "").collect()] == [0]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     folder = write_side_tables(tmp_path, [], [])
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
