@@ -133,7 +133,8 @@ def _sketch(texts: DataFrame, shingle_words: int, percent: int) -> tuple[DataFra
 
 def _distinct_sets(texts: DataFrame, suspects: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """A stored, numbered row for each different set that may have a link."""
-    chosen = texts.join(suspects, F.col("id").eqNullSafe(F.col("suspect")), "left_semi")
+    # The suspects are a share of the corpus, so they are not broadcast at any size.
+    chosen = texts.join(suspects.hint("merge"), F.col("id").eqNullSafe(F.col("suspect")), "left_semi")
     schema = "digest binary, n_shingles long, band int, signature binary, shingles array<long>"
     sets = with_results(chosen, F.col("text"), partial(_whole_sets, shingle_words, percent), schema, SMALL_SLICE_BYTES)
     alike = (F.first(name).alias(name) for name in ("n_shingles", "band", "signature", "shingles"))
