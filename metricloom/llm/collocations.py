@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
