@@ -1,18 +1,22 @@
 """Finding benchmark items in training text, also where they were edited or reworded.
 
-The word n-grams of the items are the seeds. Passages around a seed are joined to its items, and
-Smith-Waterman alignment of the words then scores each candidate. The corpus is read once, and only the
-passages that pass a fixed-size filter are shuffled.
+Rare word n-grams of the items, solid and gapped, are the seeds. Passages around a seed are joined to its
+items, and Smith-Waterman alignment of the words then scores each candidate. The corpus is read once, and
+only the passages that pass fixed-size filters are shuffled.
+
+An n-gram that many items hold is no seed by itself. It is lengthened by the common n-grams around it in
+the text, and counts only where that chain scores as a copy would. So a stock phrase joins no text to any
+item, while a passage that many items share is still matched to all of them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.llm.batches import (
@@ -20,21 +24,15 @@ from metricloom.llm.batches import (
     column,
     columns_except,
     offsets_of,
-    owners,
-    running_sums,
     text_of,
     tune_for_text,
     unused_names,
     with_results,
 )
-from metricloom.llm.words import ngram_hashes, scramble, word_hashes
+from metricloom.llm.seeds import GAP, ITEM_SEEDS, MATCH, MISMATCH, PASSAGES, PassageFinder, item_seeds, seed_shapes
+from metricloom.llm.words import word_hashes
 from metricloom.session import materialize, release
 
-MATCH, MISMATCH, GAP = 2, -1, -1
-
-# The filter has this many one-byte slots however large the benchmark is. Beyond a few million seeds
-# it lets more passages through to the join, which costs time but changes no result.
-FILTER_SLOTS = 2**24
 # The words aligned in one step of array operations.
 ALIGNED_WORDS = 2**16
 # The items that hold one seed are dealt over join keys of about this many each, which changes no result.
@@ -45,46 +43,30 @@ ITEMS_PER_SALT = 16
 class MatchRules:
     """Which n-grams are seeds, and which alignments are copies.
 
-    Every run of ``seed_words`` words of an item is a seed, however many documents or items hold it. Copies
-    raise the counts of their own words, so a large group of them would hide from any rule of rarity.
+    The seeds are runs of ``seed_words`` words, and shorter runs on both sides of an edited word. One is
+    rare if at most ``rare_items`` different items hold it. Rarity is not counted in the corpus, where a
+    large group of copies would raise the counts of its own words and so hide itself.
 
     A copy reaches ``min_similarity`` of the item's own score, or scores as ``long_run`` equal words do.
     It also scores as ``short_run`` equal words do, or is the whole item.
+
+    An item such as "yes" would condemn every text with that word, so items under ``min_item_words`` are
+    left to :func:`unsearched_items`. Lower it to search for them too, each as a whole.
     """
 
     seed_words: int = 3
     min_similarity: float = 0.5
     long_run: int = 13
     short_run: int = 6
+    rare_items: int = 8
+    min_item_words: int = 3
 
-
-@dataclass(frozen=True)
-class HashFilter:
-    """A Bloom filter of bytes: it gives at least the value stored for a hash, and nearly always 0 for others."""
-
-    slots: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, hashes: DataFrame) -> HashFilter:
-        """From the columns ``hash`` and ``value``; at most :data:`FILTER_SLOTS` rows reach this process."""
-        probes = F.array(*(F.shiftrightunsigned("hash", shift).bitwiseAND(FILTER_SLOTS - 1) for shift in (40, 16)))
-        filled = hashes.select(F.explode(probes).alias("slot"), "value").groupBy("slot").agg(F.max("value"))
-        slots, values = filled.toDF("slot", "value").selectExpr("int(slot)", "tinyint(value)").toArrow().columns
-        return cls(slots.to_numpy(), values.to_numpy())
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the hashes that pass, and their values."""
-        first = self._table.take((hashes.view(np.int64) >> 40) & (FILTER_SLOTS - 1))
-        places = np.flatnonzero(first)
-        second = self._table.take((hashes.view(np.int64)[places] >> 16) & (FILTER_SLOTS - 1))
-        return places[second > 0], np.minimum(first[places], second)[second > 0]
-
-    @cached_property
-    def _table(self) -> np.ndarray:
-        table = np.zeros(FILTER_SLOTS, np.int8)
-        table[self.slots] = self.values
-        return table
+    def copy_score(self, length: Column) -> Column:
+        """The least score of a copy of an item with this many words."""
+        # Rounding first keeps a product such as 0.55 * 200 from passing its whole number.
+        share = F.ceil(F.round(length * (MATCH * self.min_similarity), 6))
+        least = MATCH * F.least(length, F.lit(self.short_run))
+        return F.greatest(F.least(share, F.lit(MATCH * self.long_run)), least, F.lit(1))
 
 
 def find_copies(
@@ -100,42 +82,43 @@ def find_copies(
     """A row per document key and item copied in it, with the best alignment of the two.
 
     The columns are both keys, ``score``, ``similarity`` (the share of the item's own score), and the
-    copy's ``first_word`` (from 0) and ``n_words`` in the document. Case and punctuation are ignored.
-    Null and empty texts match nothing, nor do items shorter than a seed. Rows that share a key, be it
-    null, are reported together.
+    copy's ``first_word`` (from 0) and ``n_words`` in the document. Case and punctuation are ignored, and
+    so are other columns. Null and empty texts match nothing, and an empty table gives no row. Rows that
+    share a key, be it null, are reported together. See :func:`unsearched_items` for very short items.
     """
     tune_for_text(documents.sparkSession)
+    shapes = seed_shapes(rules.seed_words, rules.min_item_words)
     texts = documents.select(F.struct(column(key).alias("id")).alias("document"), text_of(text).alias("text"))
     listed = items.select(column(item_key).alias("item_id"), text_of(item_text).alias("text"))
-    schema = "item_words array<long>, ngrams array<long>"
-    hashed = with_results(listed, F.col("text"), partial(_item_hashes, rules.seed_words), schema, SMALL_SLICE_BYTES)
-    hashed = hashed.where(F.size("ngrams") > 0).withColumn("item", F.xxhash64("item_words")).drop("text")
-    hashed = materialize(hashed, "benchmark")
-    distinct = hashed.select("item", "item_words", "ngrams").distinct()
-
-    seeds = materialize(_seeds(distinct), "seeds")
-    shared = materialize(_shared_seeds(seeds), "shared-seeds")
-    # A copy lies within twice the item's length of any of its seeds; the filter holds that length's logarithm.
-    reach = HashFilter.of(seeds.select(F.col("seed").alias("hash"), F.ceil(F.log2(2 * F.col("length"))).alias("value")))
-    schema = "passages array<struct<start: long, words: array<long>, places: array<long>, seeds: array<long>>>"
-    cut = with_results(texts, F.col("text"), partial(_passages, reach, rules.seed_words), schema, SMALL_SLICE_BYTES)
+    hashed = with_results(listed, F.col("text"), partial(item_seeds, shapes), ITEM_SEEDS, SMALL_SLICE_BYTES)
+    length = F.size("item_words")
+    described = {"item": F.xxhash64("item_words"), "length": length, "copy_score": rules.copy_score(length)}
+    hashed = materialize(hashed.where(length >= rules.min_item_words).withColumns(described).drop("text"), "benchmark")
+
+    common = materialize(_common_seeds(_held_seeds(hashed), rules.rare_items), "common-seeds")
+    seeds = materialize(_keyed_seeds(_held_seeds(hashed), common), "seeds")
+    cut = with_results(texts, F.col("text"), PassageFinder.of(shapes, seeds).passages, PASSAGES, SMALL_SLICE_BYTES)
     passages = materialize(cut.select("document", F.inline("passages")), "passages")
 
-    windows = _candidate_windows(passages, seeds, shared, distinct.drop("ngrams"))
-    aligned = _with_alignments(windows).withColumn("similarity", F.col("score") / (MATCH * F.col("length")))
-    score = F.col("score")
-    is_copy = (F.col("similarity") >= rules.min_similarity) | (score >= MATCH * rules.long_run)
-    copies = aligned.where(is_copy & (score >= MATCH * F.least("length", F.lit(rules.short_run))))
+    windows = _candidate_windows(passages, seeds, common, hashed.select("item", "item_words").distinct())
+    copies = _with_alignments(windows).where(F.col("score") >= F.col("copy_score"))
     named = copies.join(hashed.select("item", "item_id").distinct(), "item")
+    similarity = (F.col("score") / (MATCH * F.col("length"))).alias("similarity")
     first_word = (F.col("window_start") + F.col("start")).alias("first_word")
-    best = F.max(F.struct("score", "similarity", first_word, (F.col("end") - F.col("start")).alias("n_words")))
+    best = F.max(F.struct("score", similarity, first_word, (F.col("end") - F.col("start")).alias("n_words")))
     found = named.groupBy("document", "item_id").agg(best.alias("best"))
     found = found.select(F.col("document.id").alias(key), F.col("item_id").alias(item_key), "best.*")
     found = materialize(found, "benchmark-copies")
-    release(hashed, seeds, shared, passages)
+    release(hashed, common, seeds, passages)
     return found
 
 
+def unsearched_items(items: DataFrame, rules: MatchRules = MatchRules(), item_text: str = "text") -> DataFrame:
+    """The items that are too short for :func:`find_copies` to search for, with their ``n_words``; null has none."""
+    counted = with_results(items, text_of(item_text), lambda texts: [np.diff(word_hashes(texts)[1])], "n_words long")
+    return counted.where(F.col("n_words") < max(rules.min_item_words, 1))
+
+
 def flag_contaminated(
     documents: DataFrame, copies: DataFrame, key: str = "doc_id", item_key: str = "item_id"
 ) -> DataFrame:
@@ -211,78 +194,60 @@ def _with_alignments(windows: DataFrame) -> DataFrame:
     return windows.select("*", F.inline(F.array(align("item_words", "window"))))
 
 
-def _ngrams(words: np.ndarray, n: int) -> np.ndarray:
-    return scramble(ngram_hashes(words, n)).view(np.int64)
+def _held_seeds(items: DataFrame) -> DataFrame:
+    """A row per ``seed`` and ``item``, with the seed's first and last place in it."""
+    places = items.select("item", "length", "copy_score", F.inline("seeds"))
+    ends = F.min("place").alias("first_place"), F.max("place").alias("last_place")
+    return places.groupBy("seed", "width", "item", "length", "copy_score").agg(*ends)
 
 
-def _item_hashes(n: int, texts: pa.Array) -> tuple:
-    words, offsets = word_hashes(texts)
-    starts = np.flatnonzero(np.arange(len(words)) + n <= offsets[owners(offsets) + 1])
-    ngrams = pa.ListArray.from_arrays(np.searchsorted(starts, offsets), _ngrams(words, n)[starts])
-    return pa.ListArray.from_arrays(offsets, words.view(np.int64)), ngrams
+def _common_seeds(held: DataFrame, rare_items: int) -> DataFrame:
+    """The seeds that are not rare: for each ``copy_score`` among their items, the ``n_salts`` of those items."""
+    counted = held.groupBy("seed", "copy_score").count()
+    counted = counted.withColumn("n_items", F.sum("count").over(Window.partitionBy("seed")))
+    n_salts = F.ceil(F.col("count") / ITEMS_PER_SALT).alias("n_salts")
+    return counted.where(F.col("n_items") > rare_items).select("seed", "copy_score", n_salts)
 
 
-def _seeds(items: DataFrame) -> DataFrame:
-    """A row per ``seed`` and ``item``, with the item's ``length`` and the seed's first and last place in it."""
-    places = items.select("item", F.size("item_words").alias("length"), F.posexplode("ngrams").alias("place", "seed"))
-    ends = F.min("place").alias("first_place"), F.max("place").alias("last_place")
-    return places.groupBy("seed", "item", "length").agg(*ends)
-
-
-def _shared_seeds(seeds: DataFrame) -> DataFrame:
-    """The seeds with too many items for one join key, and their ``n_salts``."""
-    n_salts = F.ceil(F.count("*") / ITEMS_PER_SALT).alias("n_salts")
-    return seeds.groupBy("seed").agg(n_salts).where(F.col("n_salts") > 1)
-
-
-def _with_items(hits: DataFrame, seeds: DataFrame, shared: DataFrame) -> DataFrame:
-    """Each hit beside every item that holds its seed. An item has one of the seed's salts, and a hit has all."""
-    n_salts = F.coalesce("n_salts", F.lit(1))
-    hits = hits.join(shared, "seed", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    seeds = seeds.join(shared, "seed", "left").withColumn("salt", F.pmod("item", n_salts))
-    return hits.drop("n_salts").join(seeds.drop("n_salts"), ["seed", "salt"])
-
-
-def _passages(reach: HashFilter, n: int, texts: pa.Array) -> list[pa.Array]:
-    """Per text, the stretches around n-grams that pass the filter; stretches that overlap are one."""
-    words, offsets = word_hashes(texts)
-    ngrams = _ngrams(words, n)
-    places, log_reach = reach.find(ngrams)
-    rows = np.searchsorted(offsets, places, "right") - 1
-    inside = places + n <= offsets[rows + 1]
-    places, rows, margins = places[inside], rows[inside], 1 << log_reach[inside].astype(np.int64)
-    lows = np.minimum.accumulate(np.maximum(places - margins, offsets[rows])[::-1])[::-1]
-    highs = np.maximum.accumulate(np.minimum(places + margins, offsets[rows + 1]))
-    opens = lows >= np.append(0, highs[:-1])
-    first_hits = np.append(np.flatnonzero(opens), len(places))
-    starts, ends, rows = lows[opens], highs[first_hits[1:] - 1], rows[opens]
-
-    word_offsets = running_sums(ends - starts)
-    taken = np.arange(word_offsets[-1]) + np.repeat(starts - word_offsets[:-1], ends - starts)
-    fields = {
-        "start": starts - offsets[rows],
-        "words": pa.ListArray.from_arrays(word_offsets, words[taken].view(np.int64)),
-        "places": pa.ListArray.from_arrays(first_hits, places - starts[owners(first_hits)]),
-        "seeds": pa.ListArray.from_arrays(first_hits, ngrams[places]),
-    }
-    passages = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return [pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), passages)]
+def _keyed_seeds(held: DataFrame, common: DataFrame) -> DataFrame:
+    """Add the rest of the join key: the ``min_support`` that a hit needs for this item, and the item's ``salt``."""
+    min_support = F.when(F.col("n_salts").isNotNull(), F.col("copy_score")).otherwise(0)
+    keys = {"min_support": min_support, "salt": F.pmod("item", F.coalesce("n_salts", F.lit(1)))}
+    return held.join(common, ["seed", "copy_score"], "left").withColumns(keys).drop("n_salts")
+
+
+def _with_items(hits: DataFrame, seeds: DataFrame, common: DataFrame) -> DataFrame:
+    """Each hit beside every item for which it is rare or has enough support. A hit takes all salts of those items."""
+    hits = hits.join(common, "seed", "left").withColumn("min_support", F.coalesce("copy_score", F.lit(0)))
+    salts = F.explode(F.sequence(F.lit(0), F.coalesce("n_salts", F.lit(1)) - 1))
+    salted = hits.where(F.col("support") >= F.col("min_support")).withColumn("salt", salts)
+    return salted.drop("n_salts", "copy_score", "support").join(seeds, ["seed", "min_support", "salt"])
 
 
-def _candidate_windows(passages: DataFrame, seeds: DataFrame, shared: DataFrame, items: DataFrame) -> DataFrame:
+def _candidate_windows(passages: DataFrame, seeds: DataFrame, common: DataFrame, items: DataFrame) -> DataFrame:
     """An item's words beside a window of a passage, for each stretch where seeds suggest that it begins."""
-    passage = ["document", "start"]
-    hits = passages.select(*passage, F.inline(F.arrays_zip("places", F.col("seeds").alias("seed"))))
-    earliest, latest = F.col("places") - F.col("last_place"), F.col("places") - F.col("first_place")
-    stretches = _with_items(hits, seeds, shared).groupBy(*passage, "item", "length", F.floor(latest / F.col("length")))
-    candidates = stretches.agg(F.min(earliest).alias("first"), F.max(latest).alias("last"))
+    passage, at, length = ["document", "start"], F.col("at"), F.col("length")
+    hits = _with_items(passages.select(*passage, F.inline("hits")), seeds, common)
+    earliest, latest = at - F.col("last_place"), at - F.col("first_place")
+    stretches = hits.groupBy(*passage, "item", "length", "copy_score", F.floor(latest / length)).agg(
+        F.min(earliest).alias("first"),
+        F.max(latest).alias("last"),
+        F.min("min_support").alias("min_support"),
+        F.min(at).alias("low"),
+        F.max(at + F.col("width")).alias("high"),
+        F.sum("width").alias("widths"),
+    )
+    # A chain may run over the seeds of many items. Without a rare seed, the item's own must be enough for a copy.
+    pair = Window.partitionBy(*passage, "item")
+    covered = F.least(F.sum("widths").over(pair), F.max("high").over(pair) - F.min("low").over(pair))
+    candidates = stretches.withColumn("support", MATCH * covered).where(F.col("support") >= F.col("min_support"))
     # The passages are joined last, so an item that is in very many documents is aligned by many tasks.
     joined = candidates.join(items, "item").join(passages.select(*passage, "words"), passage)
-    slack = F.ceil(F.col("length") / 2)
+    slack = F.ceil(length / 2)
     low = F.greatest(F.col("first") - slack, F.lit(0))
-    window = F.slice("words", _int(low + 1), _int(F.col("last") + F.col("length") + slack - low))
+    window = F.slice("words", _int(low + 1), _int(F.col("last") + length + slack - low)).alias("window")
     window_start = (F.col("start") + low).alias("window_start")
-    return joined.select("document", "item", "length", "item_words", window.alias("window"), window_start)
+    return joined.select("document", "item", "length", "copy_score", "item_words", window, window_start)
 
 
 def _int(number: Column) -> Column:

@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from metricloom.llm import decontamination, queries
+from metricloom.llm import decontamination, queries, seeds
 from metricloom.llm.words import word_hashes
 from tests.llm.corpus import by_id, documents, odd_documents, prose, with_clashes, words
 from tests.support import data_dir, frame
@@ -97,6 +98,79 @@ def test_a_passage_is_matched_to_all_items_that_share_it(spark, n_items):
     assert len(copies) == 2 * n_items
 
 
+def test_chain_scores_equal_the_best_stretch_around_each_hit():
+    draw = random.Random(2)
+    hits = sorted((60 * row + draw.randrange(50), draw.randint(1, 7), row) for row in range(30) for _ in range(7))
+    covered = {place + step for place, width, _ in hits for step in range(width)}
+    gains = [2 if place in covered else -1 for place in range(60 * 30)]
+    expected = [
+        max(sum(gains[low:high]) for low in range(60 * row, place + 1) for high in range(place + 1, 60 * row + 61))
+        for place, _, row in hits
+    ]
+    assert seeds.chain_scores(*np.array(hits).T).tolist() == expected
+
+
+# Made-up ways to edit an item: what becomes of the word at each place.
+EDITS = {
+    "every third replaced": lambda draw, place, word: ["other" if place % 3 == 2 else word],
+    "every third deleted": lambda draw, place, word: [word] * (place % 3 != 2),
+    "one added after every second": lambda draw, place, word: [word] + ["other"] * (place % 2),
+    "one added after each": lambda draw, place, word: [word, "other"],
+    "a quarter replaced": lambda draw, place, word: ["other" if draw.random() < 0.25 else word],
+    "a third edited": lambda draw, place, word: draw.choice([[word]] * 6 + [[], ["other"], [word, "other"]]),
+}
+
+
+@pytest.mark.parametrize("items_per_passage", [1, 12])
+def test_recall_against_aligning_all_pairs(spark, items_per_passage):
+    draw = random.Random(items_per_passage)
+    passages = [words(f"passage {n}", draw.randint(12, 60), "lé") for n in range(24)]
+    items = [[*passage, f"q{n}", f"a{n}"] for passage in passages for n in range(items_per_passage)]
+    cases = [(name, passage) for name in EDITS for passage in passages]
+    edited = [[new for pair in enumerate(passage) for new in EDITS[name](draw, *pair)] for name, passage in cases]
+    texts = [[*words(n, draw.randrange(40)), *copy, *words(-n, 20)] for n, copy in enumerate(edited)]
+
+    numbers = {word: n for n, word in enumerate({word for text in (*items, *texts) for word in text})}
+    item_lists, text_lists = (pa.array([list(map(numbers.get, text)) for text in side]) for side in (items, texts))
+    rows, keys = np.divmod(np.arange(len(texts) * len(items)), len(items))
+    scores = decontamination.smith_waterman(item_lists.take(keys), text_lists.take(rows))[0]
+    pairs = zip(rows.tolist(), keys.tolist(), scores.tolist())
+    expected = {(row, key): score for row, key, score in pairs if score >= max(min(len(items[key]), 26), 12)}
+
+    listed = frame(spark, ITEMS, list(enumerate(map(" ".join, items))))
+    copies = decontamination.find_copies(documents(spark, list(map(" ".join, texts))), listed).collect()
+    found = {(row["doc_id"], row["item_id"]): row["score"] for row in copies}
+    assert found.items() <= expected.items()
+    for name in EDITS:
+        own = [pair for pair in expected if cases[pair[0]][0] == name]
+        assert len(own) >= 12 and sum(pair in found for pair in own) >= 0.9 * len(own), name
+
+
+@pytest.mark.parametrize("n_items", [100, 1_000])
+def test_stock_phrases_cause_no_alignments(spark, monkeypatch, n_items):
+    aligned, align = [], decontamination._with_alignments
+    monkeypatch.setattr(decontamination, "_with_alignments", lambda rows: aligned.append(rows.count()) or align(rows))
+    # The questions are made up for the test. The last item is so short that a part of the phrase copies it.
+    phrase = "which of the following statements is not true of the text"
+    listed = [(n, f"{phrase} {prose(f'question {n}', 30, 'lé')}") for n in range(n_items)] + [(-1, "not true of")]
+    texts = [f"{prose(n, 30)} {phrase[: (22, 36)[n % 2]]} {prose(-n, 30)}" for n in range(1_000)]
+    texts += [listed[7][1], phrase]
+    copies = decontamination.find_copies(documents(spark, texts), frame(spark, ITEMS, listed))
+    assert sorted(row[:2] for row in copies.collect()) == [(1_000, -1), (1_000, 7), (1_001, -1)]
+    assert aligned[0] <= 20
+
+
+def test_very_short_items_are_reported_or_searched_as_a_whole(spark):
+    listed = frame(spark, ITEMS, [(1, "Yes."), (2, "blue whale"), (3, None), (4, "a blue whale sings")])
+    texts = documents(spark, ["Oh, yes!", "The Blue Whale", "blue, not a whale", "yesterday"])
+    reported = decontamination.unsearched_items(listed).select("item_id", "n_words").collect()
+    assert sorted(map(tuple, reported)) == [(1, 1), (2, 2), (3, 0)]
+    rules = decontamination.MatchRules(min_item_words=1)
+    assert [row["item_id"] for row in decontamination.unsearched_items(listed, rules).collect()] == [3]
+    copies = decontamination.find_copies(texts, listed, rules).collect()
+    assert sorted(map(tuple, copies)) == [(0, 1, 2, 1.0, 1, 1), (1, 2, 4, 1.0, 1, 2)]
+
+
 def test_odd_rows(spark):
     rows = with_clashes(odd_documents(spark), "contaminated", "item_id", "document", "similarity")
     listed = [(None, prose(5, 20)), (7, prose(8, 40)), (8, prose(8, 40))]
