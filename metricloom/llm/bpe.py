@@ -93,7 +93,7 @@ class Vocabulary:
         in_added = "".join(self.added).encode()
         self.opens_word = ~_byte_set(bytes(range(33)) + _WIDE_SPACE_LEADS + bytes(a.encode()[0] for a in self.added))
         self.closes_word = _byte_set(b".,:;!?#$%&*") & ~_byte_set(in_added)
-        self.lowers, self.keeps_space = list(self._pre_tokens("A")) == [b"a"], list(self._pre_tokens(" a")) == [b" a"]
+        self.lowers, self.keeps_space = list(self.pre_tokens("A")) == [b"a"], list(self.pre_tokens(" a")) == [b" a"]
         tokenizer.no_truncation()
         tokenizer.no_padding()
         if self.encode(pa.array([_PROBE]))[0].as_py() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
@@ -145,7 +145,7 @@ class Vocabulary:
         plain = pieces.filter(is_plain)
         plain = pc.utf8_lower(plain) if self.lowers else plain
         plain = plain if self.keeps_space else pc.ascii_ltrim(plain, " ")
-        split = [list(self._pre_tokens(piece)) for piece in pieces.filter(~is_plain).to_pylist()]
+        split = [list(self.pre_tokens(piece)) for piece in pieces.filter(~is_plain).to_pylist()]
         others = [word for words in split for word in words]
         # An added token holds the place of a one-byte word, whose id is then replaced.
         spelled = pa.array([b" " if isinstance(word, int) else word for word in others], pa.large_binary())
@@ -227,7 +227,7 @@ class Vocabulary:
     def _rank_of(self) -> dict[tuple[int, int], int]:
         return {divmod(pair, 2**32): rank for rank, pair in enumerate(self.pairs.tolist())}
 
-    def _pre_tokens(self, text: str) -> Iterator[bytes | int]:
+    def pre_tokens(self, text: str) -> Iterator[bytes | int]:
         """The bytes of each word, and the id of each added token."""
         for part in self.added_pattern.split(text):
             if part in self.added:

@@ -9,27 +9,21 @@ The index is a table with ``text``, ``n_tokens`` and the two trees, to be stored
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import islice
+from itertools import accumulate, islice, pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from metricloom.llm.batches import BATCH_BYTES, column, offsets_of, text_of, tune_for_text, with_results
 from metricloom.llm.bpe import Vocabulary
+from metricloom.llm.leaves import CUT_CONTEXT, LEAF_CHARS, LeafCutter
 
-LEAF_CHARS = 192
-# A leaf ends at the first white space after LEAF_CHARS that stands right before a letter or digit.
-# Whether a token can span that place depends on those two characters alone.
-_LEAF = re.compile(rf".{{1,{LEAF_CHARS}}}.*?(?=[ \n][^\W_]|\Z)", re.DOTALL)
-_CUT_CONTEXT = 2
-# When an edit would leave leaves this many times their usual size, the trees get new leaves instead.
+# When an edit would leave leaves this many times their usual size, their neighbours make room instead.
 _MAX_GROWTH = 4
 
 _TREES = "n_tokens long, length_tree array<int>, token_tree array<int>"
@@ -54,16 +48,18 @@ class SegmentTree:
     def total(self) -> int:
         return self.nodes[1]
 
-    @property
-    def leaves(self) -> list[int]:
-        return self.nodes[self.width :]
+    def leaves(self, first: int, end: int) -> list[int]:
+        return self.nodes[self.width + first : self.width + end]
 
-    def set(self, leaf: int, value: int) -> None:
-        node = self.width + leaf
-        change = value - self.nodes[node]
-        while node:
-            self.nodes[node] += change
-            node //= 2
+    def assign(self, first: int, values: Sequence[int]) -> None:
+        """Set the leaves from ``first`` on, and the sums above them."""
+        nodes, low = self.nodes, self.width + first
+        high = low + len(values) - 1
+        nodes[low : high + 1] = values
+        while low > 1:
+            low, high = low // 2, high // 2
+            for node in range(low, high + 1):
+                nodes[node] = nodes[2 * node] + nodes[2 * node + 1]
 
     def find(self, offset: int) -> tuple[int, int, int]:
         """The leaf whose range of the running sum holds ``offset``, and that range."""
@@ -76,44 +72,87 @@ class SegmentTree:
         return node - self.width, start, start + self.nodes[node]
 
 
+# A leaf's text, and its token count unless that is out of date.
+_Leaf = tuple[str, int | None]
+
+
 @dataclass
 class _Document:
     key: object
+    kept: pa.Array
     text: str
     lengths: SegmentTree
     tokens: SegmentTree
     tokens_before: int
     n_edits: int = 0
-    # The texts of the leaves whose token counts are out of date.
-    stale: dict[int, str] = field(default_factory=dict)
-
-    def edit(self, start: int | None, n_deleted: int, inserted: str) -> None:
-        size = len(self.text)
+    # While edits arrive the text lives here, a piece per leaf, so that an edit copies only what it touches.
+    pieces: list[str] = field(default_factory=list)
+    stale: set[int] = field(default_factory=set)
+
+    def edit(self, cutter: LeafCutter, start: int | None, n_deleted: int, inserted: str) -> None:
+        if not self.n_edits:
+            ends = accumulate(self.lengths.leaves(0, self.lengths.width), initial=0)
+            self.pieces = [self.text[low:high] for low, high in pairwise(ends)]
+        self.n_edits += 1
+        size = self.lengths.total
         start = size if start is None else min(max(start, 0), size)
         end = min(start + max(n_deleted, 0), size)
-        first, low, _ = self.lengths.find(max(start - _CUT_CONTEXT, 0))
+        first, low, _ = self.lengths.find(max(start - CUT_CONTEXT, 0))
         last, _, high = self.lengths.find(max(min(end, size - 1), 0))
-        pieces = _LEAF.findall(self.text[low:start] + inserted + self.text[end:high])
-        self.text = self.text[:start] + inserted + self.text[end:]
-        self.n_edits += 1
-        if len(pieces) > _MAX_GROWTH * (last + 1 - first):
-            last = self._add_leaves(last, len(pieces) - (last + 1 - first))
-        n_leaves = last + 1 - first
-        for turn in range(n_leaves):
-            piece = "".join(pieces[turn * len(pieces) // n_leaves : (turn + 1) * len(pieces) // n_leaves])
-            self.lengths.set(first + turn, len(piece))
-            self.stale[first + turn] = piece
-
-    def _add_leaves(self, after: int, count: int) -> int:
-        """Insert empty leaves, use up the empty ones at the end, and return the last new leaf. Nothing is encoded."""
-        lengths, tokens = self.lengths.leaves, self.tokens.leaves
-        while len(lengths) > after + 1 and lengths[-1] == 0:
-            self.stale.pop(len(lengths) - 1, None)
-            del lengths[-1], tokens[-1]
-        self.lengths = SegmentTree.over(lengths[: after + 1] + [0] * count + lengths[after + 1 :])
-        self.tokens = SegmentTree.over(tokens[: after + 1] + [0] * count + tokens[after + 1 :])
-        self.stale = {leaf + count * (leaf > after): piece for leaf, piece in self.stale.items()}
-        return after + count
+        region = "".join(self.pieces[first : last + 1])
+        pieces = cutter.split(region[: start - low] + inserted + region[end - low :], self._first_character(high))
+        n, room = len(pieces), last + 1 - first
+        if n > _MAX_GROWTH * room:
+            self._make_room(first, last + 1, [(piece, None) for piece in pieces])
+        else:
+            merged = ("".join(pieces[turn * n // room : (turn + 1) * n // room]) for turn in range(room))
+            self._place(first, [(piece, None) for piece in merged])
+
+    def finish(self) -> list[tuple[int, str]]:
+        """Join the text, and return each stale leaf with the character that follows it."""
+        if not self.n_edits:
+            return []
+        self.text, ends = "".join(self.pieces), list(accumulate(map(len, self.pieces)))
+        return [(leaf, self.text[ends[leaf] : ends[leaf] + 1]) for leaf in self.stale]
+
+    def _first_character(self, cut: int) -> str:
+        return self.pieces[self.lengths.find(cut)[0]][0] if cut < self.lengths.total else ""
+
+    def _make_room(self, low: int, high: int, leaves: list[_Leaf]) -> None:
+        """Put more leaves in place of these, by spreading them over the smallest subtree that is empty enough.
+
+        Larger subtrees must be emptier, as in a packed-memory array, so even endless typing at one place
+        moves few leaves per edit. Nothing is encoded for it.
+        """
+        height = self.lengths.width.bit_length()
+        for level in range(1, height):
+            start, end = low - low % 2**level, high + -high % 2**level
+            leaves = [*self._filled(start, low), *leaves, *self._filled(high, end)]
+            low, high = start, end
+            if len(leaves) <= (high - low) * (1 - level / (2 * height)):
+                break
+        else:
+            self.lengths, self.tokens = (SegmentTree.over([0] * 2 * len(leaves)) for _ in range(2))
+            low, high = 0, self.lengths.width
+            self.pieces = [""] * high
+        spread: list[_Leaf] = [("", 0)] * (high - low)
+        for turn, leaf in enumerate(leaves):
+            spread[turn * len(spread) // len(leaves)] = leaf
+        self._place(low, spread)
+
+    def _filled(self, first: int, end: int) -> list[_Leaf]:
+        leaves = zip(range(first, end), self.pieces[first:end], self.tokens.leaves(first, end))
+        return [(piece, None if leaf in self.stale else n_tokens) for leaf, piece, n_tokens in leaves if piece]
+
+    def _place(self, first: int, leaves: list[_Leaf]) -> None:
+        for leaf, (piece, n_tokens) in enumerate(leaves, first):
+            self.pieces[leaf] = piece
+            if n_tokens is None:
+                self.stale.add(leaf)
+            else:
+                self.stale.discard(leaf)
+        self.lengths.assign(first, [len(piece) for piece, _ in leaves])
+        self.tokens.assign(first, [n_tokens or 0 for _, n_tokens in leaves])
 
 
 def index_tokens(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -130,12 +169,17 @@ def apply_edits(
     the text that the edits before it left. Ranges are clipped to the text. A null start is its end, and
     other nulls delete or insert nothing. Edits that tie on ``seq`` go by their other columns; a row that
     repeats counts once. Edits without a document or key are ignored. Of documents that share a key, the
-    one with the greatest text is kept.
+    one with the greatest text is kept. The index's other columns pass through, those of the edits are
+    ignored, and an empty index stays empty.
 
     Documents and edits meet in one shuffle and are streamed in order, so a task holds a few megabytes
     of text at a time, however many edits one document has.
     """
-    documents = index.select(column(key).alias("key"), text_of(text).alias("text"), "length_tree", "token_tree")
+    results = StructType.fromDDL(f"{_TREES}, {_WORK_DONE}")
+    replaced = {name.lower() for name in (key, text, *results.names)}
+    others = [name for name in index.columns if name.lower() not in replaced]
+    kept = F.struct(*(column(name).alias(f"c{place}") for place, name in enumerate([key, *others]))).alias("kept")
+    documents = index.select(column(key).alias("key"), kept, text_of(text).alias("text"), "length_tree", "token_tree")
     documents = documents.withColumn("is_edit", F.lit(False))
     changes = edits.where(column(key).isNotNull()).select(
         column(key).alias("key"),
@@ -148,21 +192,19 @@ def apply_edits(
     rows = documents.unionByName(changes, allowMissingColumns=True)
     # Documents without a key take no edits, so they can be spread by their text.
     rows = rows.repartition("key", F.when(F.col("key").isNull(), F.xxhash64("text")))
-    rows = rows.sortWithinPartitions("key", "is_edit", "seq", "start", "n_deleted", "text")
-    key_type = rows.schema["key"].dataType
-    schema = f"key {key_type.simpleString()}, text string, {_TREES}, {_WORK_DONE}"
+    rows = rows.sortWithinPartitions("key", "is_edit", "seq", "start", "n_deleted", "text", F.to_json("kept"))
     tune_for_text(rows.sparkSession)
-    edited = rows.mapInArrow(partial(_edit_partition, vocabulary, to_arrow_type(key_type)), schema)
-    return edited.toDF(key, text, *edited.columns[2:])
-
-
-def _count(vocabulary: Vocabulary, pieces: list[str]) -> Iterator[int]:
-    return iter(np.diff(offsets_of(vocabulary.encode(pa.array(pieces, pa.large_string())))).tolist())
+    schema = StructType([rows.schema["kept"], rows.schema["text"], *results]).toNullable()
+    edited = rows.mapInArrow(partial(_edit_partition, vocabulary), schema)
+    passed = (f"kept.c{place}" for place in range(1, len(others) + 1))
+    return edited.select("kept.c0", "text", *passed, *results.names).toDF(key, text, *others, *results.names)
 
 
 def _index(vocabulary: Vocabulary, texts: pa.Array) -> tuple:
-    split = [_LEAF.findall(text) for text in texts.to_pylist()]
-    counts = _count(vocabulary, [leaf for leaves in split for leaf in leaves])
+    cutter = LeafCutter(vocabulary)
+    split = list(map(cutter.split, texts.to_pylist()))
+    following = [leaf[:1] for leaves in split if leaves for leaf in (*leaves[1:], "")]
+    counts = iter(cutter.count([leaf for leaves in split for leaf in leaves], following))
     tokens = [SegmentTree.over(list(islice(counts, len(leaves)))) for leaves in split]
     lengths = [SegmentTree.over(list(map(len, leaves))).nodes for leaves in split]
     return [tree.total for tree in tokens], lengths, [tree.nodes for tree in tokens]
@@ -173,53 +215,53 @@ def _lists(lists: pa.ListArray) -> Iterator[list[int]]:
     return (values[start:end] for start, end in zip(offsets, offsets[1:]))
 
 
-def _edited_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[_Document]:
+def _edited_documents(cutter: LeafCutter, batches: Iterable[pa.RecordBatch]) -> Iterator[_Document]:
     document, last_edit = None, None
     for batch in batches:
         plain = (batch[name].to_pylist() for name in ("key", "is_edit", "seq", "start", "n_deleted", "text"))
-        for *row, lengths, tokens in zip(*plain, _lists(batch["length_tree"]), _lists(batch["token_tree"])):
+        kept, trees = batch["kept"], (_lists(batch["length_tree"]), _lists(batch["token_tree"]))
+        for place, (*row, lengths, tokens) in enumerate(zip(*plain, *trees)):
             key, is_edit, _, start, n_deleted, text = row
             if not is_edit:
                 if document and (key is None or key != document.key):
                     yield document
-                document = _Document(key, text, SegmentTree(lengths), SegmentTree(tokens), tokens[1])
+                own = kept.slice(place, 1)
+                document = _Document(key, own, text, SegmentTree(lengths), SegmentTree(tokens), tokens[1])
             elif document and key == document.key and row != last_edit:
-                document.edit(start, n_deleted, text)
+                document.edit(cutter, start, n_deleted, text)
                 last_edit = row
     if document:
         yield document
 
 
-def _edit_partition(
-    vocabulary: Vocabulary, key_type: pa.DataType, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    waiting, size = [], 0
-    for document in _edited_documents(batches):
+def _edit_partition(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cutter, waiting, size = LeafCutter(vocabulary), [], 0
+    for document in _edited_documents(cutter, batches):
         waiting.append(document)
-        size += len(document.text) + LEAF_CHARS
+        size += document.lengths.total + document.kept.nbytes + LEAF_CHARS
         if size >= BATCH_BYTES:
-            yield _recounted(vocabulary, waiting, key_type)
+            yield _recounted(cutter, waiting)
             waiting, size = [], 0
     if waiting:
-        yield _recounted(vocabulary, waiting, key_type)
+        yield _recounted(cutter, waiting)
 
 
-def _recounted(vocabulary: Vocabulary, documents: list[_Document], key_type: pa.DataType) -> pa.RecordBatch:
+def _recounted(cutter: LeafCutter, documents: list[_Document]) -> pa.RecordBatch:
     """Encode the stale leaves of all documents in one call, each once however often it was edited."""
-    counts = _count(vocabulary, [piece for document in documents for piece in document.stale.values()])
-    for document in documents:
-        for leaf in document.stale:
-            document.tokens.set(leaf, next(counts))
+    stale = [(document, leaf, following) for document in documents for leaf, following in document.finish()]
+    counts = cutter.count([document.pieces[leaf] for document, leaf, _ in stale], [after for *_, after in stale])
+    for (document, leaf, _), n_tokens in zip(stale, counts):
+        document.tokens.assign(leaf, [n_tokens])
     trees = pa.list_(pa.int32())
     return pa.record_batch(
         {
-            "key": pa.array([document.key for document in documents], key_type),
+            "kept": pa.concat_arrays([document.kept for document in documents]),
             "text": [document.text for document in documents],
             "n_tokens": [document.tokens.total for document in documents],
             "length_tree": pa.array([document.lengths.nodes for document in documents], trees),
             "token_tree": pa.array([document.tokens.nodes for document in documents], trees),
             "n_edits": [document.n_edits for document in documents],
             "token_change": [document.tokens.total - document.tokens_before for document in documents],
-            "encoded_chars": [sum(map(len, document.stale.values())) for document in documents],
+            "encoded_chars": [sum(len(document.pieces[leaf]) for leaf in document.stale) for document in documents],
         }
     )

@@ -7,11 +7,15 @@ from tokenizers import Tokenizer
 
 from metricloom.llm import token_counts
 from metricloom.llm.bpe import Vocabulary
+from metricloom.llm.leaves import LeafCutter
 from tests.llm.corpus import by_id, documents, noise, odd_documents, prose, with_clashes
 from tests.support import frame
 
 EDITS = "doc_id bigint, seq bigint, start bigint, n_deleted int, inserted string"
 PIECES = ["the", "ing", "É", " ", " ", " ", "\n", "\n", "'s", "'", "12", ".", "\u0301", "😀", "<|endoftext|>", "<|"]
+# Without spaces, and with characters that normalisation merges, splits or turns into several.
+UNSPACED = [*"中文的字。aeqzİ7²'=!{\"\t\t\r\u3000\u0301\u0338\u0958\u1100\u1161\u11a8가😀", "re", "<|endoftext|>", "<|"]
+FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 
 @pytest.fixture(scope="module")
@@ -28,17 +32,18 @@ def count(text: str, file: str = "byte_bpe_50k.json") -> int:
     return len(library(file).encode(text, add_special_tokens=False).ids)
 
 
-@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_counts_after_batches_of_edits_equal_encoding_anew(spark, tmp_path, file):
+@pytest.mark.parametrize("pieces", [PIECES, UNSPACED], ids=["spaced", "unspaced"])
+@pytest.mark.parametrize("file", FILES)
+def test_counts_after_batches_of_edits_equal_encoding_anew(spark, tmp_path, file, pieces):
     vocabulary, draw = Vocabulary.load(file), random.Random(file)
-    texts = [noise(seed, PIECES, 900) for seed in range(60)] + [""]
+    texts = [noise(seed, pieces, 900) for seed in range(60)] + [""]
     index = token_counts.index_tokens(documents(spark, texts), vocabulary)
     for batch in range(2):
         before, edits = list(texts), []
         for seq in range(1_500):
             key = draw.randrange(len(texts))
             start, n_deleted = draw.randint(0, len(texts[key])), draw.choice([0, 0, 1, 2, 30, 700])
-            inserted = noise((batch, seq), PIECES, draw.choice([0, 1, 2, 2, 5, 900]))
+            inserted = noise((batch, seq), pieces, draw.choice([0, 1, 2, 2, 5, 900]))
             texts[key] = texts[key][:start] + inserted + texts[key][start + n_deleted :]
             edits.append((key, seq, start, n_deleted, inserted))
         draw.shuffle(edits)
@@ -71,6 +76,51 @@ def test_odd_rows_and_an_edit_encodes_only_its_surroundings(spark, vocabulary):
     assert 0 < found[4]["encoded_chars"] < 3 * token_counts.LEAF_CHARS and found[5]["encoded_chars"] == 0
 
 
+@pytest.mark.parametrize("file", FILES)
+def test_no_token_spans_any_place_where_a_leaf_may_end(monkeypatch, file):
+    monkeypatch.setattr("metricloom.llm.leaves.LEAF_CHARS", 1)
+    cutter, texts = LeafCutter(Vocabulary.load(file)), [noise(seed, UNSPACED + PIECES, 60) + "." for seed in range(600)]
+    split = list(map(cutter.split, texts))
+    assert sum(map(len, split)) > 8 * len(texts)
+    for text, leaves in zip(texts, split):
+        assert sum(cutter.count(leaves, [leaf[:1] for leaf in (*leaves[1:], "")])) == count(text, file), leaves
+
+
+@pytest.mark.parametrize("file", FILES)
+def test_an_edit_of_a_long_unspaced_text_encodes_only_its_surroundings(spark, file):
+    vocabulary, draw = Vocabulary.load(file), random.Random(1)
+    chinese = "".join(chr(draw.randint(0x4E00, 0x5600)) for _ in range(280_000))
+    texts = [chinese, "".join(f'\t\t"key{number}":{number},\n' for number in range(15_000))]
+    index = token_counts.index_tokens(documents(spark, texts), vocabulary)
+    edits = frame(spark, EDITS, [(key, 0, 140_000, 2, "新x") for key in range(2)])
+    edited = by_id(token_counts.apply_edits(index, edits, vocabulary))
+    for key, text in enumerate(texts):
+        assert edited[key]["n_tokens"] == count(f"{text[:140_000]}新x{text[140_002:]}", file)
+        assert 0 < edited[key]["encoded_chars"] < 3 * token_counts.LEAF_CHARS
+
+
+def test_typing_at_one_place_keeps_leaves_small_and_trees_compact(spark, vocabulary):
+    text, typed = prose(1, 20_000), [f"{prose(seq, 2)} " for seq in range(20_000)]
+    index = token_counts.index_tokens(documents(spark, [text]), vocabulary)
+    edits = frame(spark, EDITS, [(0, seq, 50_000, 0, piece) for seq, piece in enumerate(typed)])
+    (row,) = token_counts.apply_edits(index, edits, vocabulary).collect()
+    expected = text[:50_000] + "".join(typed[::-1]) + text[50_000:]
+    assert (row["text"], row["n_tokens"]) == (expected, count(expected))
+    lengths = row["length_tree"][len(row["length_tree"]) // 2 :]
+    assert max(lengths) < 5 * token_counts.LEAF_CHARS and len(lengths) <= 4 * sum(map(bool, lengths))
+    assert row["encoded_chars"] < len(expected) - len(text) + 3 * token_counts.LEAF_CHARS
+
+
+def test_other_columns_pass_through(spark, vocabulary):
+    rows = with_clashes(documents(spark, ["one", "two"]), "kept", "key", "start")
+    rows = rows.selectExpr("*", "map('k', array(doc_id)) as tags", "timestamp_millis(doc_id) as seen")
+    edits = frame(spark, EDITS, [(1, 0, 0, 1, "")])
+    edited = token_counts.apply_edits(token_counts.index_tokens(rows, vocabulary), edits, vocabulary)
+    found, expected = by_id(edited), by_id(rows)
+    expected[1]["text"] = "wo"
+    assert {key: {name: row[name] for name in rows.columns} for key, row in found.items()} == expected
+
+
 def test_empty_tables(spark, vocabulary):
     index = token_counts.index_tokens(documents(spark, []), vocabulary)
     assert token_counts.apply_edits(index, frame(spark, EDITS, [(1, 0, 0, 0, "a")]), vocabulary).isEmpty()
