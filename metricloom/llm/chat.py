@@ -19,13 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricloom.llm.ranks import with_ranks
+from metricloom.session import materialize, materialize_alone
+
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 RESETS = ("open", "edit", "regenerate", "delete")
 
-# A rendered row holds the messages opened within this many sequence numbers, so no row or task
-# holds all of a very long conversation.
-EVENTS_PER_PART = 4_096
+# A rendered row holds at most this many messages, so no row or task holds all of a very long conversation.
+MESSAGES_PER_PART = 512
 
+_PART = ("conv_id", "part", "n_parts")
 _TO_ESCAPE = r"\\|(?<=#)#|(?<=<)/(?=turn>)"
 
 
@@ -34,14 +37,74 @@ def fold_messages(events: DataFrame) -> DataFrame:
 
     Events may come in any order. Of those that share a message and ``seq``, such as an event delivered
     twice, the least by kind, role and text counts. The role is the last one given. Null roles and texts
-    are empty, and null ids are ids. Events without ``seq`` or of an unknown kind are ignored.
+    are empty, and null ids are ids. Events without ``seq`` or of an unknown kind are ignored, and other
+    columns are dropped.
 
     The log is partitioned by conversation and message, so that a huge conversation is spread out, and
     superseded text is dropped before a message's pieces are gathered.
     """
-    message = ["conv_id", "message_id"]
+    return _folded(_known(events), ["conv_id", "message_id"])
+
+
+def render(messages: DataFrame, loss_role: str = "assistant", messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
+    """``conv_id``, ``part`` of ``n_parts``, ``text`` and ``loss_spans``; a conversation is its parts in order.
+
+    Messages are ordered by ``seq``, then ``message_id``, and every ``messages_per_part`` begin a new part.
+    The spans are the ``start`` (from 0) and ``length``, in code points, of each escaped text of
+    ``loss_role``. Markers are never under the mask. Other columns are dropped.
+    """
+    messages = messages.select("conv_id", "message_id", "seq", "role", "text")
+    return _rendered(_in_parts(messages, messages_per_part), loss_role)
+
+
+def format_conversations(
+    events: DataFrame, loss_role: str = "assistant", messages_per_part: int = MESSAGES_PER_PART
+) -> DataFrame:
+    """:func:`fold_messages` and :func:`render` in one shuffle of the log, by conversation and part.
+
+    Withdrawn messages count towards their part. A part with no message left has no row, nor has an empty log.
+    """
+    return _rendered(_folded(_in_parts(_known(events), messages_per_part), [*_PART, "message_id"]), loss_role)
+
+
+def read_turns(text: str = "text") -> Column:
+    """The ``role`` and ``text`` of each turn of a rendered text, as they were before rendering."""
+
+    def parsed(turn: Column) -> Column:
+        role = F.regexp_extract(turn, rf"(?s)^{TURN_START}((?:[^\\:]++|\\.)*+)", 1)
+        body = F.substr(turn, F.length(role) + len(TURN_START + ROLE_END) + 1)
+        return F.struct(_unescaped(role).alias("role"), _unescaped(body).alias("text"))
+
+    return F.transform(F.array_remove(F.split(text, TURN_END), ""), parsed)
+
+
+def masked_texts(text: str = "text", spans: str = "loss_spans") -> Column:
+    """The text under each span of the loss mask, unescaped."""
+    return F.transform(spans, lambda span: _unescaped(F.substr(F.col(text), span["start"] + 1, span["length"])))
+
+
+def _known(events: DataFrame) -> DataFrame:
     known = events.where(F.col("kind").isin(*RESETS, "delta") & F.col("seq").isNotNull())
-    known = known.select(*message, "seq", "kind", "role", "text")
+    return known.select("conv_id", "message_id", "seq", "kind", "role", "text")
+
+
+def _in_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Events or messages, partitioned by their message's ``part``. Only long conversations are ranked, by ids alone."""
+    conversation, message = F.struct("conv_id").alias("conversation"), F.struct("conv_id", "message_id")
+
+    def parts_of_long_conversations() -> DataFrame:
+        long = materialize(rows.groupBy(conversation).count().where(F.col("count") > size), "long-conversations")
+        own = rows.select(conversation, message.alias("message"), "seq").join(long, "conversation", "left_semi")
+        opened = own.groupBy("conversation", "message").agg(F.min("seq").alias("seq"))
+        ranked = with_ranks(opened, ["conversation"], ["seq", "message"]).where(F.col("n_ranks") > size)
+        return ranked.selectExpr("message", f"rank div {size} as part", f"(n_ranks - 1) div {size} + 1 as n_parts")
+
+    parts = materialize_alone(rows.sparkSession, parts_of_long_conversations, "parts")
+    placed = rows.withColumn("message", message).join(parts, "message", "left").drop("message")
+    return placed.fillna({"part": 0, "n_parts": 1}).repartition("conv_id", "part")
+
+
+def _folded(known: DataFrame, message: list[str]) -> DataFrame:
     in_order = Window.partitionBy(*message).orderBy("seq", "kind", "role", "text")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     once = known.withColumn("is_repeat", F.lag("seq").over(in_order).eqNullSafe(F.col("seq"))).where("not is_repeat")
@@ -61,53 +124,26 @@ def fold_messages(events: DataFrame) -> DataFrame:
     return folded.where("not is_deleted").select(*message, F.col("opened").alias("seq"), role, "text")
 
 
-def render(messages: DataFrame, loss_role: str = "assistant", events_per_part: int = EVENTS_PER_PART) -> DataFrame:
-    """``conv_id``, ``part``, ``text`` and ``loss_spans``; a conversation's text is that of its parts in order.
-
-    The spans are the ``start`` (from 0) and ``length``, in code points, of each escaped text of
-    ``loss_role``. Markers are never under the mask. Messages are ordered by ``seq``, then ``message_id``.
-    """
+def _rendered(messages: DataFrame, loss_role: str) -> DataFrame:
     head = F.concat(F.lit(TURN_START), _escaped("role", f"{_TO_ESCAPE}|:"), F.lit(ROLE_END))
     turns = messages.select(
-        "conv_id",
-        F.floor(F.col("seq").cast("decimal(20,0)") / events_per_part).cast("long").alias("part"),
+        *_PART,
         F.struct("seq", "message_id").alias("place"),
         head.alias("head"),
         _escaped("text", _TO_ESCAPE).alias("body"),
         (F.col("role") == loss_role).alias("has_loss"),
     )
-    so_far = Window.partitionBy("conv_id", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*_PART).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     body_end = F.sum(F.length("head") + F.length("body") + len(TURN_END)).over(so_far) - len(TURN_END)
     span = F.struct((body_end - F.length("body")).cast("int").alias("start"), F.length("body").alias("length"))
     turn = F.struct("place", F.concat("head", "body", F.lit(TURN_END)).alias("text"))
-    placed = turns.select("conv_id", "part", turn.alias("turn"), F.when(F.col("has_loss"), span).alias("span"))
-    return placed.groupBy("conv_id", "part").agg(
+    placed = turns.select(*_PART, turn.alias("turn"), F.when(F.col("has_loss"), span).alias("span"))
+    return placed.groupBy(*_PART).agg(
         F.array_join(F.array_sort(F.collect_list("turn"))["text"], "").alias("text"),
         F.array_sort(F.collect_list("span")).alias("loss_spans"),
     )
 
 
-def format_conversations(events: DataFrame, loss_role: str = "assistant") -> DataFrame:
-    """:func:`fold_messages`, then :func:`render`. A conversation with no message left has no row."""
-    return render(fold_messages(events), loss_role)
-
-
-def read_turns(text: str = "text") -> Column:
-    """The ``role`` and ``text`` of each turn of a rendered text, as they were before rendering."""
-
-    def parsed(turn: Column) -> Column:
-        role = F.regexp_extract(turn, rf"(?s)^{TURN_START}((?:[^\\:]++|\\.)*+)", 1)
-        body = F.substr(turn, F.length(role) + len(TURN_START + ROLE_END) + 1)
-        return F.struct(_unescaped(role).alias("role"), _unescaped(body).alias("text"))
-
-    return F.transform(F.array_remove(F.split(text, TURN_END), ""), parsed)
-
-
-def masked_texts(text: str = "text", spans: str = "loss_spans") -> Column:
-    """The text under each span of the loss mask, unescaped."""
-    return F.transform(spans, lambda span: _unescaped(F.substr(F.col(text), span["start"] + 1, span["length"])))
-
-
 def _escaped(name: str, pattern: str) -> Column:
     return F.regexp_replace(F.coalesce(name, F.lit("")), pattern, r"\\$0")
 

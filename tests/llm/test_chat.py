@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from metricloom.llm import chat
 from tests.llm.corpus import noise, with_clashes
 from tests.support import assert_rows, frame
@@ -54,14 +56,29 @@ def test_a_conversation_with_an_edit_a_regeneration_and_odd_events(spark):
     assert chat.format_conversations(frame(spark, EVENTS, [])).isEmpty()
 
 
+def test_parts_follow_the_rank_of_messages_and_spread_a_hot_conversation(spark):
+    # Times in milliseconds serve as sequence numbers, and the first message is edited last of all.
+    times = [1_740_000_000_000 + 90_000 * n * n for n in range(6_000)]
+    events = [(None, time, -n, "open", "user", noise(n, list("abcdefgh"), 300)) for n, time in enumerate(times)]
+    events += [(None, 2**62, 0, "edit", None, "edited"), (2, times[0], 1, "open", "user", "Q")]
+    events += [(2, times[9], 2, "open", "assistant", "A")]
+    rendered = chat.format_conversations(frame(spark, EVENTS, events), messages_per_part=250)
+    rendered = rendered.withColumns({"texts": chat.read_turns()["text"], "task": F.spark_partition_id()})
+    *hot, short = sorted(rendered.collect(), key=lambda row: (row["conv_id"] or 0, row["part"]))
+    assert (short["part"], short["n_parts"], short["texts"]) == (0, 1, ["Q", "A"])
+    assert [(row["part"], row["n_parts"], len(row["texts"])) for row in hot] == [(n, 24, 250) for n in range(24)]
+    assert [text for row in hot for text in row["texts"]] == ["edited", *(event[5] for event in events[1:6_000])]
+    assert len({row["task"] for row in hot}) > 1
+
+
 def test_any_text_comes_back_and_a_long_conversation_is_cut_into_parts(spark):
     pieces = ["#", "### ", "\\", "<", "/", "turn>", "</turn>\n", "\n", "\r", ": ", "$1", "😀", "assistant"]
     turns = [(noise(-n, pieces, 4) if n % 3 else "assistant", noise(n, pieces, 12)) for n in range(500)]
     turns += [("assistant", "\\" * 200_000), (None, None)]
     messages = frame(spark, MESSAGES, [(1, n, n - 50, role, text) for n, (role, text) in enumerate(turns)])
-    rendered = chat.render(messages, events_per_part=100).orderBy("part")
+    rendered = chat.render(messages, messages_per_part=100).orderBy("part")
     parts = rendered.select("text", chat.read_turns().alias("turns"), chat.masked_texts().alias("loss")).collect()
-    assert [len(part["turns"]) for part in parts] == [50, 100, 100, 100, 100, 52]
+    assert [len(part["turns"]) for part in parts] == [100, 100, 100, 100, 100, 2]
     assert [tuple(turn) for part in parts for turn in part["turns"]] == [*turns[:-1], ("", "")]
     assert [text for part in parts for text in part["loss"]] == [text for role, text in turns if role == "assistant"]
     whole = "".join(part["text"] for part in parts)
