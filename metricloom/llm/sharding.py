@@ -79,9 +79,15 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
-    """Write a new folder with ``shard=N/block=M`` inside: a file per block, which holds its slots in order."""
-    blocks = assigned.withColumn("block", F.expr(f"slot div {rows_per_file}")).repartition("shard", "block")
-    blocks.sortWithinPartitions("shard", "block", "slot").write.parquet(path, partitionBy=["shard", "block"])
+    """Write a new folder with ``shard=N/block=M`` inside: a file per block, which holds its slots in order.
+
+    A column of the rows named ``block`` is kept; the folders are then named ``block_=M``.
+    """
+    block = "block"
+    while block in map(str.lower, assigned.columns):
+        block += "_"
+    blocks = assigned.withColumn(block, F.expr(f"slot div {rows_per_file}")).repartition("shard", block)
+    blocks.sortWithinPartitions("shard", block, "slot").write.parquet(path, partitionBy=["shard", block])
 
 
 def _uniform(hashed: Column) -> Column:

@@ -69,6 +69,12 @@ def test_files_hold_their_slots_in_order(spark, assigned, tmp_path):
     assert spark.read.parquet(str(tmp_path / "shards")).count() == 3_000
 
 
+def test_a_column_named_block_is_written_unchanged(spark, assigned, tmp_path):
+    sharding.write_shards(assigned.withColumn("Block", F.lit("own")), str(tmp_path / "shards"), rows_per_file=300)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert written.where("Block = 'own' and block_ = slot div 300").count() == 3_000
+
+
 def test_the_manifest_of_the_documents(spark):
     folder = data_dir("sf0.01")
     found = by_id(queries.shard_manifest(spark, folder))
