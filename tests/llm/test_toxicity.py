@@ -1,12 +1,13 @@
 import math
 import random
+import re
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from metricloom.llm import queries, toxicity
-from tests.llm.corpus import by_id, documents, odd_documents, prose, with_clashes, words
+from tests.llm.corpus import by_id, documents, noise, odd_documents, prose, with_clashes, words
 from tests.support import data_dir, frame
 
 # Made up for the tests: "blost" and every word that begins with "snarv" are insults.
@@ -43,6 +44,35 @@ def test_scores_are_normalised_by_length_and_cover_the_whole_text(spark):
     assert [(found[n]["predicted"], found[n]["n_hits"]) for n in range(3)] == [(1, 2), (0, 2), (1, 1_000)]
 
 
+def plain_score(text: str) -> tuple[float, int]:
+    """The score and the hits under LEXICON, by a loop over the words."""
+
+    def spelled(run: re.Match) -> str:
+        before, after = plain[run.start() - 1].isalpha(), plain[run.end()].isalpha()
+        kept = run[0] if after else re.sub(r"\D", " ", run[0])
+        return kept.translate(str.maketrans(toxicity.SUBSTITUTIONS)) if before or after else kept
+
+    plain = f" {text} ".lower().replace("\u200b", "").translate(str.maketrans(toxicity.HOMOGLYPHS))
+    found = re.findall(r"[a-z0-9]+", re.sub(r"[0-9!$@]+", spelled, plain))
+    pairs = list(zip(found, [*found[1:], ""]))
+    counts = {
+        "blost": sum(word == "blost" and after != "furnace" for word, after in pairs),
+        "snarv*": sum(word.startswith("snarv") for word in found),
+        "go away": pairs.count(("go", "away")),
+    }
+    log_odds = -4 + sum(LEXICON.weights[term] * min(100 * n / (len(found) + 50), 3) for term, n in counts.items())
+    return 1 / (1 + math.exp(-log_odds)), sum(counts.values())
+
+
+def test_scores_equal_a_loop_over_the_words(spark):
+    pieces = ["blost", "BL0$T", "bl\u043e\u0455\u0442", "5n4rv", "furnace", "go", "@way", "kaki ", "42", "!", "\u200b"]
+    texts = [noise(seed, pieces + [" "] * 8 + [",", "\n"], 20 + seed) for seed in range(400)]
+    found, expected = by_id(toxicity.score_toxicity(documents(spark, texts), LEXICON)), list(map(plain_score, texts))
+    assert [found[key]["n_hits"] for key in range(400)] == [n_hits for _, n_hits in expected]
+    assert [found[key]["score"] for key in range(400)] == pytest.approx([score for score, _ in expected])
+    assert {row["predicted"] for row in found.values()} == {0, 1}
+
+
 def test_odd_rows(spark):
     scored = toxicity.score_toxicity(with_clashes(odd_documents(spark), "score", "predicted"), LEXICON)
     assert [tuple(row) for row in scored.select(F.round("score", 3), "predicted").collect()] == [(0.018, 0)] * 10
