@@ -179,15 +179,11 @@ class EpisodeJob(SlotJob):
 
     def update_slots(self, fresh: DataFrame, batch_id: int) -> None:
         super().update_slots(fresh, batch_id)
-        # Whatever the batch starts, ends, joins or splits has a point in its hours or within one gap of them.
-        zones = fresh.groupBy("server_id").agg(
-            (period_start(F.min("slot"), BLOCK) - self.max_gap).alias("zone_start"),
-            (period_start(F.max("slot") + 1, BLOCK) + self.max_gap).alias("zone_end"),
-        )
         in_zone = (F.col("last_ts") >= F.col("zone_start")) & (F.col("first_ts") <= F.col("zone_end"))
-        with staged(self._zones_with_episodes(zones, in_zone), "zones") as zones:
-            runs = self._stitched(zones).join(zones.select("server_id", "zone_start", "zone_end"), "server_id")
-            runs = runs.where(F.col("is_on") & in_zone).withColumn("day", utc_day("last_ts"))
+        with staged(self._zones_with_episodes(self._zones(fresh), in_zone), "zones") as zones:
+            reach = zones.select(F.col("server_id").alias("owner"), "zone_start", "zone_end")
+            runs = self._stitched(zones).join(reach, (F.col("server_id") == F.col("owner")) & in_zone, "left_semi")
+            runs = runs.where("is_on").withColumn("day", utc_day("last_ts"))
             runs = runs.select(*EPISODE, "last_ts", *self.measures())
             withdrawn = zones.select("server_id", F.inline("stored"))
             # Of a stored episode and its successor under the same key, the successor stays.
@@ -197,6 +193,20 @@ class EpisodeJob(SlotJob):
     def result(self) -> DataFrame:
         return self.describe(self.episodes.read().where(F.col("last_ts").isNotNull()))
 
+    def _zones(self, fresh: DataFrame) -> DataFrame:
+        """A zone per server and run of touched hours, so that the time between a late and a new point is left alone.
+
+        Whatever the batch starts, ends, joins or splits has a point in its hours or within one gap of them.
+        """
+        touched = fresh.groupBy("server_id").agg(F.sort_array(F.collect_set("slot")).alias("slots"))
+        firsts = F.array_except("slots", F.transform("slots", lambda slot: slot + 1)).alias("first")
+        lasts = F.array_except("slots", F.transform("slots", lambda slot: slot - 1)).alias("last")
+        return touched.select("server_id", F.inline(F.arrays_zip(firsts, lasts))).select(
+            "server_id",
+            (period_start(F.col("first"), BLOCK) - self.max_gap).alias("zone_start"),
+            (period_start(F.col("last") + 1, BLOCK) + self.max_gap).alias("zone_end"),
+        )
+
     def _zones_with_episodes(self, zones: DataFrame, in_zone: Column) -> DataFrame:
         """Add the keys of the ``stored`` episodes in each zone, and ``low`` to ``high``, the times that hold both."""
         stored = zones.limit(0).select("server_id", *(F.col("zone_end").alias(end) for end in ("first_ts", "last_ts")))
@@ -213,8 +223,8 @@ class EpisodeJob(SlotJob):
 
     def _stitched(self, zones: DataFrame) -> DataFrame:
         """The runs of each server's hours from ``low`` to ``high``."""
-        first_day, last_day = zones.agg(F.min(utc_day("low")), F.max(utc_day("high"))).first()
-        days = [day for day in self.slots.days() if first_day and first_day <= day <= last_day]
+        reached = zones.select(F.explode(F.sequence(utc_day("low"), utc_day("high")))).distinct()
+        days = sorted(set(self.slots.days()) & {day for (day,) in reached.collect()})
         spans = zones.select(F.col("server_id").alias("owner"), "low", "high")
         in_span = F.col("slot").between(period_index("low", BLOCK), period_index("high", BLOCK))
         is_wanted = (F.col("server_id") == F.col("owner")) & in_span

@@ -146,6 +146,14 @@ def test_one_message_costs_as_much_after_many_episodes_as_after_few(spark, tmp_p
     assert rows_read_and_written(500) == rows_read_and_written(5)
 
 
+def test_a_late_message_beside_a_new_one_leaves_the_sessions_between_alone(spark, tmp_path):
+    history = {n: {"timestamp": epoch(-n * 600)} for n in range(500)}
+    job = derived.PublisherSessions(spark, f"{tmp_path}/job").catch_up(arrive(spark, tmp_path, 0, history))
+    job.catch_up(arrive(spark, tmp_path, 1, {-1: {"timestamp": epoch(10)}, -2: {"timestamp": epoch(10 - 490 * 600)}}))
+    assert_rows(job.result().groupBy(job.result().columns[3]).count(), [(1, 498), (2, 2)])
+    assert 2 <= job.episodes.read().where("batch_id = 1").count() <= 16
+
+
 def test_a_late_low_reading_withdraws_an_alert(spark, tmp_path):
     def reading(seconds, used):
         return {"timestamp": epoch(seconds), "jvm_heap_used_bytes": str(used), "jvm_heap_limit_bytes": "100"}
