@@ -88,6 +88,20 @@ def test_merging_again_changes_no_value(spark, tmp_path):
     assert_rows(history.read().drop("origin"), merged)
 
 
+def test_a_merge_covers_the_days_between_the_ends_and_refuses_a_sample_beyond_them(spark, tmp_path):
+    def merge(*times):
+        body = result_body({"metric": {"job": "app", "instance": "a:1"}, "values": [[epoch(t), "new"] for t in times]})
+        history.merge(frame(spark, "range_responses", [(1, 1, "m", at(0), at(60), 200, body)]))
+
+    history, series = History(spark, str(tmp_path)), frame(spark, "metric_series", [series_row(1, "m")])
+    history.load(frame(spark, "metric_samples", [sample_row(1, 0, "old"), sample_row(1, 15, "old")]), series)
+    with pytest.raises(Exception, match="not in rising time"):
+        merge(90_000, 0, 90_015)
+    merge(-90_000, 0, 90_000)
+    expected = [(at(-90_000), "inserted"), (at(0), "updated"), (at(15), "stored"), (at(90_000), "inserted")]
+    assert_rows(history.read().select("ts", "origin"), expected)
+
+
 def test_a_learned_schema_can_be_loaded_and_says_what_it_left_out(spark, tmp_path):
     texts = {"Heap": "1", "heap": "8000000000", "load": "NaN", "state": "ok", "time": "1", "wide": "9" * 20}
     series = frame(spark, "metric_series", [series_row(number, metric) for number, metric in enumerate(texts)])
