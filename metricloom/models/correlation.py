@@ -86,10 +86,11 @@ def _per_tile(
     def finish(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from kernel(key, parts, min_common, min_strength).to_batches()
 
-    # Whole series are copied to their tiles before the join, so that the samples stay narrow.
-    tiled = chosen.where(F.col("n_values") > 0).withColumn("other", F.explode("blocks"))
+    useful = chosen.where(F.col("n_values") > 0)
+    tiled = useful.withColumn("other", F.explode("blocks"))
     tiled = tiled.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    values = finite_samples(samples, tiled, *_TILE, "metric", "n_parts")
+    # Repeated rows go while the samples are narrow, and only then is each copied to its tiles.
+    values = finite_samples(samples, useful).join(tiled.select("series_id", *_TILE, "metric", "n_parts"), "series_id")
     part = F.pmod(F.xxhash64("ts"), "n_parts").alias("part")
     moments = (
         values.select(*_TILE, part, "metric", F.unix_millis("ts").alias("millis"), "value")
