@@ -112,8 +112,8 @@ def fit_lexicon(
 ) -> Lexicon:
     """Learn terms, exceptions and weights from at most ``sample_rows`` toxic and as many clean documents.
 
-    The ``max_terms`` words and stems most typical of toxic texts are the candidates. Of the pairs of words
-    that hold one and recur in clean texts only, the ``max_terms`` most frequent are added to the ``exceptions``.
+    The ``max_terms`` words and stems most typical of toxic texts are the candidates. Every pair of words
+    that holds one and recurs in the sample's clean texts only is added to the ``exceptions``.
     A logistic fit then gives the weights, and drops the candidates that merely accompany the real terms.
 
     Labels other than 0 and 1, and labels without a document, are ignored; copies of a text count once.
@@ -130,7 +130,7 @@ def fit_lexicon(
         # How many clean documents of the corpus a sampled one stands for, if a sampled toxic one stands for one.
         clean_weight = (population[0] / sizes[0]) / (population[1] / sizes[1])
         candidates = _candidates(sample, sizes, clean_weight, max_terms)
-        exceptions = (*exceptions, *_harmless_pairs(sample, Lexicon(candidates, ()), max_terms))
+        exceptions = (*exceptions, *_harmless_pairs(sample, Lexicon(candidates, ())))
         weights, bias = _fit_weights(sample, Lexicon(candidates, exceptions), clean_weight)
     return Lexicon({term: weight for term, weight in zip(candidates, weights.tolist()) if weight > 0}, exceptions, bias)
 
@@ -203,7 +203,7 @@ def _candidates(sample: DataFrame, sizes: Mapping[int, int], clean_weight: float
     return dict(best.orderBy(F.desc("evidence"), "term").limit(limit).collect())
 
 
-def _harmless_pairs(sample: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
+def _harmless_pairs(sample: DataFrame, lexicon: Lexicon) -> list[str]:
     """Pairs of a matched word and a neighbour that occur in at least three clean texts and in no toxic one."""
 
     def pairs_in(text: str) -> list[str]:
@@ -217,7 +217,7 @@ def _harmless_pairs(sample: DataFrame, lexicon: Lexicon, limit: int) -> list[str
     found = with_results(sample, F.col("text"), lambda b: [list(map(pairs_in, b.to_pylist()))], "pairs array<string>")
     counted = found.select("label", F.explode("pairs").alias("pair")).groupBy("pair")
     harmless = counted.agg(F.count("*").alias("n"), F.max("label").alias("label")).where("label = 0 and n >= 3")
-    return [pair for pair, _, _ in harmless.orderBy(F.desc("n"), "pair").limit(limit).collect()]
+    return sorted(row["pair"] for row in harmless.select("pair").collect())
 
 
 def _term_lists(lexicon: Lexicon, texts: pa.Array) -> tuple:
