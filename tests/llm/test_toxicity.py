@@ -96,6 +96,18 @@ def test_terms_and_exceptions_are_learned(spark):
     assert [found[n]["predicted"] for n in range(4)] == [1, 0, 0, 1]
 
 
+def test_the_bound_on_terms_drops_no_exception(spark):
+    harmless = [f"blost {noun}" for noun in ("furnace", "freezer", "radius", "shield")]
+
+    def text(number: int) -> str:
+        extra = "blost" if number % 4 == 0 else harmless[number // 20 % 4] if number % 20 == 1 else ""
+        return f"{prose(number, 40)} {extra}"
+
+    labels = frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(320)])
+    lexicon = toxicity.fit_lexicon(documents(spark, list(map(text, range(320)))), labels, max_terms=1)
+    assert len(lexicon.weights) == 1 and set(harmless) <= set(lexicon.exceptions)
+
+
 def test_a_learned_insult_does_not_condemn_words_that_only_begin_like_it(spark):
     def text(number: int) -> str:
         extra = "grumblewort plonk" if number % 10 == 0 else "plonk" if number % 5 == 0 else "plonkery"
