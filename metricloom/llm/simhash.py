@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from metricloom.llm.batches import column, text_of, tune_for_text, unused_names
 from metricloom.llm.components import smallest_reachable
+from metricloom.llm.members import join_groups
 from metricloom.session import materialize, release
 
 # A bucket with more different fingerprints than this is split by the pigeonhole rule again, not joined.
@@ -93,21 +94,17 @@ def near_duplicate_groups(
     See :func:`fingerprints` for odd rows; all texts without words are one group. Documents with equal
     fingerprints are reduced to one before the join, so a huge group of copies costs what one document does.
     """
-    tune_for_text(documents.sparkSession)
-    marked = materialize(fingerprints(documents, shingle_words, text, key), "fingerprints")
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
-    roots = smallest_reachable(close_pairs(distinct, max_distance, bucket_size))
-    groups = distinct.join(roots.withColumnRenamed("node", "id"), "id", "left")
-    groups = groups.select("fingerprint", F.coalesce("root", "id").alias("component_id"))
-    return marked.join(groups, "fingerprint").select(F.col("id").alias(key), "fingerprint", "component_id")
+    marked, groups = _grouped_fingerprints(documents, shingle_words, max_distance, text, key, bucket_size)
+    members = join_groups(marked, materialize(groups, "fingerprint-groups"), "fingerprint", "copies")
+    return members.select(F.col("id").alias(key), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
     """One row of each group, the one with the smallest key, with all its columns. Rows without a key all stay."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance, text, key)
-    firsts = groups.where(column(key) == F.col("component_id")).select(column(key))
+    _, groups = _grouped_fingerprints(documents, shingle_words, max_distance, text, key, BUCKET_SIZE)
+    firsts = groups.where("is_first").select(F.col("component_id").alias(key))
     (place,) = unused_names(documents, "place")
     among_repeats = Window.partitionBy(column(key)).orderBy(F.xxhash64(column(text)))
     kept = documents.join(firsts, key, "left_semi").withColumn(place, F.row_number().over(among_repeats))
@@ -120,6 +117,20 @@ def as_hex(fingerprint: str) -> Column:
     return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
 
 
+def _grouped_fingerprints(
+    documents: DataFrame, shingle_words: int, max_distance: int, text: str, key: str, bucket_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored :func:`fingerprints`; and for each different one its ``copies``, its group, and if it leads that."""
+    tune_for_text(documents.sparkSession)
+    marked = materialize(fingerprints(documents, shingle_words, text, key), "fingerprints")
+    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = materialize(distinct, "distinct-fingerprints")
+    roots = smallest_reachable(close_pairs(distinct, max_distance, bucket_size))
+    groups = distinct.join(roots.withColumnRenamed("node", "id"), "id", "left")
+    component_id, is_first = F.coalesce("root", "id").alias("component_id"), F.col("root").isNull().alias("is_first")
+    return marked, groups.select("fingerprint", "copies", component_id, is_first)
+
+
 def _dealt_bits(mask: str, n_blocks: int) -> str:
     """SQL for an array of masks, to which the bits of ``mask`` are dealt in turn."""
     return f"""transform(sequence(0, {n_blocks - 1}), block -> aggregate(
