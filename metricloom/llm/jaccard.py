@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from metricloom.llm.batches import SMALL_SLICE_BYTES, column, running_sums, text_of, with_results
 from metricloom.llm.components import smallest_reachable
+from metricloom.llm.members import join_groups
 from metricloom.llm.shingle_sets import are_similar, possible_pairs, shingle_sets, signature, smallest_linked
 from metricloom.session import materialize, release
 
@@ -69,12 +70,16 @@ def similar_groups(
     classes = sets.select("node", "digest", "first_id", "copies").join(roots, "node", "left")
     classes = classes.join(degrees, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = materialize(classes, "shingle-classes")
-    names = materialize(classes.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-ids")
-    rows = sized.join(classes.join(names, "root"), "digest", "left")
+    names = classes.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_sets"))
+    names = materialize(names, "component-ids")
+    named = join_groups(classes, names, "root", "n_sets").select("digest", "copies", "n_links", "component_id")
+    named = materialize(named, "named-classes")
+    rows = join_groups(sized.where("n_shingles > 0"), named, "digest", "copies")
+    rows = rows.unionByName(sized.where("n_shingles = 0"), allowMissingColumns=True)
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     groups = rows.select("id", "n_shingles", F.coalesce("component_id", "id"), n_links)
     groups = materialize(groups.toDF(key, "n_shingles", "component_id", "n_links"), "similar-groups")
-    release(sized, suspects, sets, linked, classes, names)
+    release(sized, suspects, sets, linked, classes, names, named)
     return groups
 
 
