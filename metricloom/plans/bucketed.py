@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.times import DAY, EPOCH, MILLISECOND, MINUTE, instant, period_index, utc_day
+from metricloom.functions.times import DAY, MINUTE, instant, period_index, utc_day
 from metricloom.operators.align import align, anchored, number_columns, side_by_side
 from metricloom.operators.named import NamedTables
 from metricloom.operators.series import accept, described, first_series, in_job, lookback, of_metrics, of_targets
@@ -58,12 +58,9 @@ class BucketedStore:
     def load(self, samples: DataFrame, series: DataFrame) -> BucketedStore:
         """Add the samples that are not there yet, so a load can be repeated. Those of unknown series drop out."""
         fresh = described(samples, series, "server_id", "metric", "job", "instance")
-        if self._files.partition_values("day"):
-            first_ms, last_ms = samples.agg(F.unix_millis(F.min("ts")), F.unix_millis(F.max("ts"))).first()
-            if first_ms is not None:
-                stored = self.lookback(EPOCH + last_ms * MILLISECOND, (last_ms - first_ms) * MILLISECOND)
-                fresh = fresh.join(stored, ["series_id", "ts"], "left_anti")
         placed = fresh.withColumns({"slot": period_index("ts", SLOT), "day": utc_day("ts")})
+        if self._files.partition_values("day"):
+            placed = placed.join(self._beside(placed), ["series_id", "ts"], "left_anti")
         # With a task per bucket, a load adds one file per bucket and day.
         dealt = placed.repartition(self.n_buckets, *BUCKET_KEY).distinct()
         dealt.select(self.samples().columns).write.insertInto(self.name)
@@ -113,6 +110,12 @@ class BucketedStore:
             export.write(_aligned(in_job(samples, job), columns, end, length, mode), columns, overwrite=overwrite)
         return export
 
+    def _beside(self, placed: DataFrame) -> DataFrame:
+        """The stored samples that share a server and slot with these. What lies between them is never shuffled."""
+        days = [row.day for row in placed.select("day").distinct().collect()]
+        touched = placed.select(*BUCKET_KEY).distinct().repartition(self.n_buckets, *BUCKET_KEY)
+        return self.samples().where(F.col("day").isin(days)).join(touched, list(BUCKET_KEY), "left_semi")
+
 
 def _columns(samples: DataFrame, job: str) -> DataFrame:
     return number_columns(accept(first_series(samples), job))

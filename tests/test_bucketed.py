@@ -72,6 +72,16 @@ def test_the_export_joins_and_aligns_the_samples_where_they_lie(store, fleet_dir
     assert_rows(rows, rows_of(plain.select(rows.columns)))
 
 
+def test_a_late_sample_beside_a_fresh_one_meets_only_the_samples_of_their_own_slots(store):
+    moments = at(-300), at(86_400)
+    arrivals = [(2, int(moment.timestamp()) // 600, moment.date()) for moment in moments]
+    beside = store._beside(frame(store.spark, "server_id bigint, slot bigint, day date", arrivals))
+    plan = final_plan(beside)
+    assert sorted(re.findall(r"/day=([0-9-]+)", plan)) == ["2025-03-01", "2025-03-03"]
+    assert "Exchange" not in steps_above_the_samples(plan)
+    assert_rows(beside.select("server_id", "slot", "day").distinct(), arrivals)
+
+
 def test_one_huge_server_is_spread_over_all_buckets(spark, tmp_path):
     samples = frame(spark, "metric_samples", [sample_row(1, second, 1) for second in range(0, 86_400, 20)])
     store = BucketedStore(spark, str(tmp_path), 4).load(samples, frame(spark, "metric_series", [series_row(1, "up")]))
