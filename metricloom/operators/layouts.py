@@ -22,11 +22,11 @@ def layout_digest(metrics: Column) -> Column:
     return F.substring(F.sha2(F.array_join(names, ""), 256), 1, 32)
 
 
-def server_layouts(columns: DataFrame) -> DataFrame:
-    """(server_id, layout_id, metrics) from a row per server and column with ``column_no`` and ``metric``."""
+def server_layouts(columns: DataFrame, per: Sequence[str] = ("server_id",)) -> DataFrame:
+    """The keys ``per``, layout_id and metrics, from a row per key and column with ``column_no`` and ``metric``."""
     in_order = F.sort_array(F.collect_list(F.struct("column_no", "metric")))["metric"]
-    listed = columns.groupBy("server_id").agg(in_order.alias("metrics"))
-    return listed.select("server_id", layout_digest(F.col("metrics")).alias("layout_id"), "metrics")
+    listed = columns.groupBy(*per).agg(in_order.alias("metrics"))
+    return listed.select(*per, layout_digest(F.col("metrics")).alias("layout_id"), "metrics")
 
 
 def layout_classes(servers: DataFrame) -> DataFrame:

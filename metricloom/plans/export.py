@@ -128,6 +128,12 @@ def store_columns(samples: DataFrame, series: DataFrame, job: str) -> DataFrame:
     return number_columns(exported_series(series, samples, job).where(~is_reserved()))
 
 
+def daily_columns(samples: DataFrame, series: DataFrame, job: str) -> DataFrame:
+    """:func:`store_columns` for each UTC ``day`` by itself."""
+    active = samples.select("series_id", utc_day("ts").alias("day")).distinct().join(series, "series_id")
+    return number_columns(accept(first_series(active, ["server_id", "day", "metric"]), job), per=["server_id", "day"])
+
+
 def store_cells(samples: DataFrame, columns: DataFrame) -> DataFrame:
     return described(samples, columns, "server_id", "column_no", "n_columns")
 
@@ -214,9 +220,7 @@ class DailyExports:
     def _export(self, due: Mapping[date, dict], samples: DataFrame, series: DataFrame, job: str, mode: str) -> None:
         """Align these days in one pass over the samples, and then write and commit each on its own."""
         day, dated = F.col("day"), _dated(samples, list(due))
-        active = dated.select("series_id", "day").distinct().join(series, "series_id")
-        chosen = accept(first_series(active, ["server_id", "day", "metric"]), job)
-        with staged(number_columns(chosen, per=["server_id", "day"]), "columns") as columns:
+        with staged(daily_columns(dated, series, job), "columns") as columns:
             aligned = align(dated.join(columns, ["series_id", "day"]), mode).withColumn("day", utc_day("ts"))
             with staged(aligned, "rows", split_by="day") as rows:
 

@@ -13,8 +13,10 @@ from metricloom.operators import series as select
 from metricloom.operators.align import anchored, side_by_side
 from metricloom.operators.named import KEYS
 from metricloom.operators.series import TARGET
-from metricloom.plans.export import store_tables
+from metricloom.plans.export import daily_columns, store_tables
 from metricloom.queries.settings import JOB, OVERVIEW_METRICS, RESOURCE_METRICS, STORE_END, last_day, open_inputs
+from metricloom.reports import layout_drift
+from metricloom.session import materialize
 from metricloom.sources.inputs import Inputs
 
 
@@ -75,6 +77,18 @@ def export_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.select("layout_id", *columns, "n_servers", "first_server")
 
 
+def export_layout_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's runs of days whose exports have the same columns, so that their files fit together."""
+    inputs = open_inputs(spark, data_dir)
+    return layout_drift.layout_spans(daily_columns(inputs.samples, inputs.series, JOB))
+
+
+def export_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each daily export adds, removes, moves or takes from another series than the one before."""
+    inputs = open_inputs(spark, data_dir)
+    return layout_drift.column_changes(materialize(daily_columns(inputs.samples, inputs.series, JOB), "columns"))
+
+
 def align_wide_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview metrics from the job's own first series, at the times of its scrape results."""
     inputs = open_inputs(spark, data_dir)

@@ -21,6 +21,11 @@ layouts AS (
     SELECT server_id, CAST(len(metrics) AS INT) AS n_columns, metrics,
            sha256(array_to_string([strlen(name) || ':' || name FOR name IN metrics], ''))[:32] AS layout_id
     FROM (SELECT server_id, list(DISTINCT metric ORDER BY metric) AS metrics FROM exported GROUP BY server_id)),
+daily_columns AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY server_id, day ORDER BY metric) AS INT) AS column_no
+    FROM (SELECT DISTINCT server_id, CAST(ts AS DATE) AS day, metric, series_id, job FROM samples
+          QUALIFY series_id = min(series_id) OVER (PARTITION BY server_id, day, metric))
+    WHERE job = 'app' AND metric NOT IN ('time', 'timestamp')),
 exported_cells AS (
     SELECT server_id, ts, metric, column_no,
            CASE WHEN bool_and(value_text IS NOT NULL) OVER (PARTITION BY server_id, ts ORDER BY column_no DESC)
