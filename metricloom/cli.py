@@ -31,6 +31,7 @@ from metricloom.sources.layout_csv import SAVE_MODES, LayoutCsv
 from metricloom.sources.servers import SLICE, Servers
 from metricloom.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from metricloom.streaming import consumers, derived, publisher
+from metricloom.streaming.closed_rows import ClosedRows
 from metricloom.streaming.event_time import PATIENCE, ClosedTicks, EventTimeJob, TickPublisher
 from metricloom.streaming.evolving import EvolvingTable
 from metricloom.streaming.health import MonitoredConsumer
@@ -99,6 +100,7 @@ OPTIONS = {
     "horizon": {"type": duration, "default": HORIZON, "help": "how long file names are remembered (default: 7d)"},
     "overwrite": {"action": "store_true", "help": "replace an existing export"},
     "end": {"type": moment, "default": "now", "help": "the last moment to export (default: now)"},
+    "since": {"type": moment, "required": True, "help": "when the columns found in the lookback before it take over"},
     "lookback": {"type": duration, "default": DAY, "help": "how far back to export (default: 1d)"},
     "slice_length": {"type": duration, "default": SLICE, "help": "the history per request (default: 6h)"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "the UTC days to export (default: all stored)"},
@@ -264,6 +266,14 @@ def close_ticks(spark, input_dir, output_dir, period, staleness, patience, finis
     _watch(ClosedTicks(spark, output_dir, period, staleness, patience), input_dir, horizon, every, finish)
 
 
+@command
+def close_rows(spark, job, job_first, input_dir, output_dir, since, lookback, mode, patience, finish, horizon, every):
+    """Append the export's aligned rows once a watermark has made them final."""
+    (samples, series), rows = _store(spark, input_dir, job, job_first), ClosedRows(spark, output_dir, mode, patience)
+    rows.choose_columns(select.lookback(samples, since, lookback), series, job, since)
+    _watch(rows, input_dir, horizon, every, finish)
+
+
 @command
 def publish_ticks(spark, job, job_first, input_dir, ticks_dir, output_dir, sink, topic, shared_partitions, every):
     """Publish a snapshot for every tick that close-ticks has made final."""

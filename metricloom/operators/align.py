@@ -33,12 +33,23 @@ def align(cells: DataFrame, mode: str = "chain", partitioned_by: Sequence[str] =
 
     Cells that are already ``partitioned_by`` columns which follow from server and time are not shuffled.
     """
+    check_mode(mode)
+    return filled_rows(cells.groupBy("server_id", *partitioned_by, "ts", "n_columns").agg(present_cells()), mode)
+
+
+def check_mode(mode: str) -> None:
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
+
+
+def present_cells() -> Column:
+    """The aggregate ``present``: the cells of one server and time, each once, the last column first."""
+    return F.sort_array(F.collect_set(F.struct("column_no", "value_text")), asc=False).alias("present")
+
+
+def filled_rows(rows: DataFrame, mode: str, *others: str) -> DataFrame:
+    """What :func:`align` makes of rows with :func:`present_cells` and ``n_columns``; the ``others`` pass through."""
     present, width = F.col("present"), F.col("n_columns")
-    rows = cells.groupBy("server_id", *partitioned_by, "ts", "n_columns").agg(
-        F.sort_array(F.collect_set(F.struct("column_no", "value_text")), asc=False).alias("present")
-    )
     if mode != "outer":
         rows = rows.where(F.get(present, 0)["column_no"] == width)
     if mode == "chain":
@@ -48,7 +59,7 @@ def align(cells: DataFrame, mode: str = "chain", partitioned_by: Sequence[str] =
     else:
         rows = rows.withColumn("by_column", F.map_from_entries(present))
         row = F.transform(F.sequence(F.lit(1), width), lambda column_no: F.col("by_column")[column_no])
-    return rows.select("server_id", "ts", row.alias("cells"))
+    return rows.select("server_id", "ts", row.alias("cells"), *others)
 
 
 def chain_outcomes(cells: DataFrame) -> DataFrame:

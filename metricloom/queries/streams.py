@@ -8,10 +8,11 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.times import instant
+from metricloom.functions.times import EPOCH, instant
 from metricloom.operators import snapshots
 from metricloom.operators.documents import typed_members
 from metricloom.operators.fields import Field, collect_fields
+from metricloom.operators.named import KEYS
 from metricloom.operators.series import in_job
 from metricloom.operators.snapshots import MESSAGE_ID, SNAPSHOT_ID, on_topic
 from metricloom.plans.publish import publish_responses, resend
@@ -22,7 +23,8 @@ from metricloom.sources.inputs import SCHEMAS
 from metricloom.sources.landing import LandingFolder, in_loads
 from metricloom.sources.topics import FolderTopic, KafkaTopic
 from metricloom.streaming import consumers, derived
-from metricloom.streaming.event_time import ClosedTicks, TickPublisher, arrival
+from metricloom.streaming.closed_rows import ClosedRows
+from metricloom.streaming.event_time import SLACK, ClosedTicks, TickPublisher, arrival
 from metricloom.streaming.evolving import EvolvingTable
 from metricloom.streaming.health import MonitoredConsumer
 from metricloom.streaming.job import Projection, StreamJob
@@ -207,6 +209,21 @@ def stream_sample_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.summarize(sent).drop("snapshot_ts", "payload")
 
 
+def stream_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the samples into aligned rows that a watermark closes, with new columns after a restart halfway."""
+    inputs, folder = open_inputs(spark, data_dir), work_folder(spark, "closed-rows")
+    landing = LandingFolder(f"{folder}/landing", SCHEMAS["metric_samples"], batch_bytes=None)
+    # No sample that arrives before the cutover, and counts, is dated this late.
+    change = CUTOVER + SLACK
+    periods = (EPOCH, F.col("ts") < instant(change)), (change, F.col("ts") >= instant(change))
+    for load, (since, is_within) in zip(_around_cutover(inputs.samples, arrival()), periods):
+        landing.deliver(load)
+        job = ClosedRows(spark, f"{folder}/job")
+        job.choose_columns(inputs.samples.where(is_within), inputs.series, JOB, since).catch_up(landing.stream(spark))
+    cells = F.to_json(F.map_from_arrays("metrics", "cells")).alias("cells")
+    return job.finish(landing.stream(spark)).rows().select(*KEYS, F.size("metrics").alias("n_columns"), cells)
+
+
 def stream_stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report once each, across a restart, when a series starts, falls silent for five minutes or comes back."""
     return _watch_samples(spark, data_dir, StaleSeries).result()

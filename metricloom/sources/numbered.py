@@ -28,6 +28,10 @@ class NumberedFolders:
         folders = (attempts / attempt for attempt in attempts.names())
         return next((folder.path for folder in folders if (folder / f"{self.last}/_SUCCESS").exists()), None)
 
+    def all_finished(self) -> list[int]:
+        """The numbers that are finished, in rising order."""
+        return [number for number in self._numbers() if self.finished(number)]
+
     def latest(self) -> int | None:
         """The highest number that is finished."""
         return next((number for number in reversed(self._numbers()) if self.finished(number)), None)
