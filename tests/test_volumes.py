@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricloom.operators.bundles import bundled, bundled_once, unbundled
+from metricloom.plans.store import History
 from metricloom.queries.settings import open_inputs
 from metricloom.session import tune
+from metricloom.sources.tables import Table
 from metricloom.streaming.event_time import TickPublisher
 from tests.support import assert_rows, at, epoch, frame, series_row
 
@@ -77,3 +79,18 @@ def test_the_shuffle_partitions_rise_with_the_input_and_are_never_lowered(cluste
             table.truncate(size_mb * 2**20)
         open_inputs(cluster, str(tmp_path))
         assert int(cluster.conf.get("spark.sql.shuffle.partitions")) == expected
+
+
+def test_the_history_shuffles_a_sample_once_unless_its_identity_recurs(cluster, tmp_path, monkeypatch):
+    counts, write = {}, Table._write
+
+    def counted(table, rows):
+        counts[table.day] = shuffled_rows(rows)
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "_write", counted)
+    series = frame(cluster, "metric_series", [series_row(number, f"m{max(number, 1)}") for number in range(N_SERIES)])
+    history = History(cluster, str(tmp_path))
+    history.load(samples_of(cluster), series)
+    assert counts["day"] < 1.2 * N_SAMPLES
+    assert_rows(history.read().select("value_text"), [(str(n),) for n in range(N_SAMPLES) if n % N_SERIES])
