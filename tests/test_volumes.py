@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from metricloom.operators import asof
 from metricloom.operators.bundles import bundled, bundled_once, unbundled
 from metricloom.plans.store import History
 from metricloom.queries.settings import open_inputs
@@ -94,3 +95,11 @@ def test_the_history_shuffles_a_sample_once_unless_its_identity_recurs(cluster,
     history.load(samples_of(cluster), series)
     assert counts["day"] < 1.2 * N_SAMPLES
     assert_rows(history.read().select("value_text"), [(str(n),) for n in range(N_SAMPLES) if n % N_SERIES])
+
+
+def test_a_look_up_shuffles_no_single_samples_and_reaches_into_the_next_stretch(cluster):
+    expected = {-1: None, 0: "0", 29.999: "20", 3600: "4780", 3884.999: "4780", 3885: None}
+    probes = frame(cluster, "server_id bigint, metric string, ts timestamp", [(1, "m0", at(t)) for t in expected])
+    found = asof.look_up(probes, samples_of(cluster), series_of(cluster))
+    assert shuffled_rows(found) < N_SAMPLES / 10
+    assert_rows(found, [(1, "m0", at(seconds), text) for seconds, text in expected.items()])
