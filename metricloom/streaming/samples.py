@@ -35,7 +35,9 @@ class TickSampler(UpsertJob):
     ):
         super().__init__(spark, folder)
         self.period, self.staleness, self.patience = period, staleness, patience
-        self.ticks = self.table("ticks", lambda ticks: keep_first(ticks, ["series_id", "tick"], F.desc("sample_ts")))
+        self.ticks = self.table(
+            "ticks", lambda ticks: keep_first(ticks, ["series_id", "tick"], F.desc("sample_ts")), time="tick"
+        )
         self.too_late = self.table("too_late", DataFrame.distinct)
         self.pending = self.table("pending", day=None)
 

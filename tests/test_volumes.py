@@ -12,7 +12,8 @@ from metricloom.queries.settings import open_inputs
 from metricloom.session import tune
 from metricloom.sources.tables import Table
 from metricloom.streaming.event_time import TickPublisher
-from tests.support import assert_rows, at, epoch, frame, series_row
+from metricloom.streaming.samples import TickSampler
+from tests.support import assert_rows, at, epoch, frame, rows_of, series_row
 
 N_SERIES = 20
 N_SAMPLES = N_SERIES * 240
@@ -103,3 +104,11 @@ def test_a_look_up_shuffles_no_single_samples_and_reaches_into_the_next_stretch(
     found = asof.look_up(probes, samples_of(cluster), series_of(cluster))
     assert shuffled_rows(found) < N_SAMPLES / 10
     assert_rows(found, [(1, "m0", at(seconds), text) for seconds, text in expected.items()])
+
+
+def test_the_last_ticks_do_not_send_their_whole_day_through_a_merge(cluster, tmp_path):
+    sampler, ticks = TickSampler(cluster, str(tmp_path)), asof.values_on_ticks(samples_of(cluster))
+    sampler.process(samples_of(cluster), 0)
+    assert shuffled_rows(ticks) < N_SAMPLES / 10
+    assert shuffled_rows(sampler.finish().result()) < N_SAMPLES / 10
+    assert_rows(sampler.result(), rows_of(ticks))
