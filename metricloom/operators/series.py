@@ -65,9 +65,10 @@ def with_samples(series: DataFrame, samples: DataFrame) -> DataFrame:
     return series.join(samples.select("series_id").distinct(), "series_id", "left_semi")
 
 
-def first_series(series: DataFrame, by: Sequence[str] = ("server_id", "metric")) -> DataFrame:
-    """Per metric, the series that its server lists first (the lowest id), with that series' job."""
-    return series.groupBy(*by).agg(F.min("series_id").alias("series_id"), F.min_by("job", "series_id").alias("job"))
+def first_series(series: DataFrame, by: Sequence[str] = ("server_id", "metric"), *extra: Column) -> DataFrame:
+    """Per metric, the series that its server lists first (the lowest id), its job, and any ``extra`` aggregates."""
+    first = F.min("series_id").alias("series_id"), F.min_by("job", "series_id").alias("job")
+    return series.groupBy(*by).agg(*first, *extra)
 
 
 def exported_series(series: DataFrame, samples: DataFrame, job: str) -> DataFrame:

@@ -90,7 +90,7 @@ class BucketedStore:
         def aligned(servers: Column) -> tuple[DataFrame, DataFrame]:
             samples = self.lookback(end, length).where(servers)
             columns = materialize(_columns(samples, job), "columns")
-            return _aligned(in_job(samples, job), columns, end, length, mode), columns
+            return _aligned(in_job(samples, job), columns, mode), columns
 
         return NamedTables(aligned)
 
@@ -107,7 +107,7 @@ class BucketedStore:
         export, samples = CsvExport(self.spark, output), self.lookback(end, length)
         export.check_writable(overwrite)
         with staged(_columns(samples, job), "columns") as columns:
-            export.write(_aligned(in_job(samples, job), columns, end, length, mode), columns, overwrite=overwrite)
+            export.write(_aligned(in_job(samples, job), columns, mode), columns, overwrite=overwrite)
         return export
 
     def _beside(self, placed: DataFrame) -> DataFrame:
@@ -118,13 +118,16 @@ class BucketedStore:
 
 
 def _columns(samples: DataFrame, job: str) -> DataFrame:
-    return number_columns(accept(first_series(samples), job))
+    slots = F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot")
+    return number_columns(accept(first_series(samples, ("server_id", "metric"), *slots), job))
 
 
-def _aligned(samples: DataFrame, columns: DataFrame, end: datetime, length: timedelta, mode: str) -> DataFrame:
-    """Send each server's columns to its slots. Joined on the bucket key, the samples stay where they are."""
-    slots = F.sequence(period_index(instant(end - length), SLOT), period_index(instant(end), SLOT))
+def _aligned(samples: DataFrame, columns: DataFrame, mode: str) -> DataFrame:
+    """Send each server's columns to the slots that it spans. Joined on the bucket key, the samples stay in place."""
+    slots = F.sequence(F.min("first_slot"), F.max("last_slot")).alias("slot")
     numbers = F.map_from_entries(F.collect_list(F.struct("series_id", "column_no"))).alias("column_of")
-    layouts = columns.groupBy("server_id", "n_columns").agg(numbers).withColumn("slot", F.explode(slots))
-    cells = samples.join(layouts, list(BUCKET_KEY)).withColumn("column_no", F.col("column_of")[F.col("series_id")])
+    layouts = columns.groupBy("server_id", "n_columns").agg(numbers, slots).withColumn("slot", F.explode("slot"))
+    # Spark would size the layouts as they were before they were repeated, and broadcast them to every task.
+    cells = samples.join(layouts.hint("merge"), list(BUCKET_KEY))
+    cells = cells.withColumn("column_no", F.col("column_of")[F.col("series_id")])
     return align(cells.where(F.col("column_no").isNotNull()), mode, ["slot"])

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from metricloom.operators import asof
 from metricloom.operators.bundles import bundled, bundled_once, unbundled
+from metricloom.plans.bucketed import BucketedStore
 from metricloom.plans.store import History
 from metricloom.queries.settings import open_inputs
 from metricloom.session import tune
+from metricloom.sources.csv_export import CsvExport
 from metricloom.sources.tables import Table
 from metricloom.streaming.event_time import TickPublisher
 from metricloom.streaming.samples import TickSampler
@@ -112,3 +114,11 @@ def test_the_last_ticks_do_not_send_their_whole_day_through_a_merge(cluster, tmp
     assert shuffled_rows(ticks) < N_SAMPLES / 10
     assert shuffled_rows(sampler.finish().result()) < N_SAMPLES / 10
     assert_rows(sampler.result(), rows_of(ticks))
+
+
+def test_a_server_s_columns_go_only_to_the_slots_that_it_spans(cluster, tmp_path, monkeypatch):
+    counts = []
+    monkeypatch.setattr(CsvExport, "write", lambda _, rows, *a, **b: counts.extend([shuffled_rows(rows), rows.count()]))
+    store = BucketedStore(cluster, f"{tmp_path}/store").load(samples_of(cluster), series_of(cluster))
+    store.export("app", f"{tmp_path}/export", at(3600))
+    assert counts[0] < 20 and counts[1] == 240
