@@ -42,6 +42,8 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Shuffled metrics grow tenfold or more in a sort, so a task of the default 64 MB would spill.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    # From a file into a sort or aggregate they grow fortyfold, so the default of 128 MB is too much as well.
+    "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

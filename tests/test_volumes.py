@@ -9,13 +9,24 @@ from metricloom.operators import asof
 from metricloom.operators.bundles import bundled, bundled_once, unbundled
 from metricloom.plans.bucketed import BucketedStore
 from metricloom.plans.store import History
+from metricloom.queries import reports
 from metricloom.queries.settings import open_inputs
 from metricloom.session import tune
 from metricloom.sources.csv_export import CsvExport
 from metricloom.sources.tables import Table
 from metricloom.streaming.event_time import TickPublisher
 from metricloom.streaming.samples import TickSampler
-from tests.support import assert_rows, at, epoch, frame, rows_of, series_row
+from tests.support import (
+    assert_rows,
+    at,
+    epoch,
+    frame,
+    rows_of,
+    sample_row,
+    series_row,
+    write_table,
+    write_tables,
+)
 
 N_SERIES = 20
 N_SAMPLES = N_SERIES * 240
@@ -122,3 +133,12 @@ def test_a_server_s_columns_go_only_to_the_slots_that_it_spans(cluster, tmp_path
     store = BucketedStore(cluster, f"{tmp_path}/store").load(samples_of(cluster), series_of(cluster))
     store.export("app", f"{tmp_path}/export", at(3600))
     assert counts[0] < 20 and counts[1] == 240
+
+
+def test_more_files_of_samples_make_more_tasks_and_not_larger_ones(cluster, tmp_path):
+    folder = write_tables(tmp_path, {"metric_series": [series_row(1, "m")]})
+    for part in range(24):
+        write_table(tmp_path, "metric_samples", [sample_row(1, part, part)], part)
+    tasks = open_inputs(cluster, folder).samples.groupBy(F.spark_partition_id()).count()
+    assert max(task["count"] for task in tasks.collect()) <= 4
+    assert_rows(reports.approx_metric_quantiles(cluster, folder).select("n_values", "max_value"), [(24, 23.0)])
