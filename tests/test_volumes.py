@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from metricloom.operators import asof
 from metricloom.operators.bundles import bundled, bundled_once, unbundled
+from metricloom.operators.snapshots import snapshots
 from metricloom.plans.bucketed import BucketedStore
 from metricloom.plans.store import History
-from metricloom.queries import reports
+from metricloom.queries import reports, streams
 from metricloom.queries.settings import open_inputs
 from metricloom.session import tune
 from metricloom.sources.csv_export import CsvExport
@@ -21,6 +22,7 @@ from tests.support import (
     at,
     epoch,
     frame,
+    message_row,
     rows_of,
     sample_row,
     series_row,
@@ -142,3 +144,23 @@ def test_more_files_of_samples_make_more_tasks_and_not_larger_ones(cluster, tmp_
     tasks = open_inputs(cluster, folder).samples.groupBy(F.spark_partition_id()).count()
     assert max(task["count"] for task in tasks.collect()) <= 4
     assert_rows(reports.approx_metric_quantiles(cluster, folder).select("n_values", "max_value"), [(24, 23.0)])
+
+
+@pytest.fixture
+def decoding_tasks(cluster, tmp_path, monkeypatch):
+    """Run a query over 24 files of messages, each task posing as a server, and count the tasks."""
+
+    def count(query, module):
+        folder = write_tables(tmp_path, {})
+        for part in range(24):
+            message = message_row(part, {"timestamp": epoch(10 * part), "up": "1"})
+            write_table(tmp_path, "snapshot_messages", [message], part)
+        task = F.spark_partition_id().cast("bigint")
+        monkeypatch.setattr(f"{module}.snapshots", lambda rows: snapshots(rows.withColumn("server_id", task)))
+        return query(cluster, folder).select("server_id").distinct().count()
+
+    return count
+
+
+def test_latest_values_sort_a_few_files_of_a_backlog_per_task(decoding_tasks):
+    assert decoding_tasks(streams.stream_latest_values, "metricloom.streaming.consumers") >= 6
