@@ -164,3 +164,7 @@ def decoding_tasks(cluster, tmp_path, monkeypatch):
 
 def test_latest_values_sort_a_few_files_of_a_backlog_per_task(decoding_tasks):
     assert decoding_tasks(streams.stream_latest_values, "metricloom.streaming.consumers") >= 6
+
+
+def test_window_statistics_sort_a_few_files_of_a_backlog_per_task(decoding_tasks):
+    assert decoding_tasks(streams.stream_window_stats, "metricloom.streaming.derived") >= 6
