@@ -10,7 +10,7 @@ from metricloom.operators.bundles import bundled, bundled_once, unbundled
 from metricloom.operators.snapshots import snapshots
 from metricloom.plans.bucketed import BucketedStore
 from metricloom.plans.store import History
-from metricloom.queries import reports, streams
+from metricloom.queries import jobs, reports, streams
 from metricloom.queries.settings import open_inputs
 from metricloom.session import tune
 from metricloom.sources.csv_export import CsvExport
@@ -168,3 +168,7 @@ def test_latest_values_sort_a_few_files_of_a_backlog_per_task(decoding_tasks):
 
 def test_window_statistics_sort_a_few_files_of_a_backlog_per_task(decoding_tasks):
     assert decoding_tasks(streams.stream_window_stats, "metricloom.streaming.derived") >= 6
+
+
+def test_a_repair_sorts_a_few_files_of_messages_per_task(decoding_tasks):
+    assert decoding_tasks(jobs.snapshot_gap_backfill, "metricloom.plans.repair") >= 6
