@@ -135,7 +135,8 @@ def to_values(stored: DataFrame, dense: Sequence[StoredField], fields: DataFrame
     """A row per message and key, with its field's type and times and the value in the column of that type.
 
     The ``dense`` fields come from their named columns, and the others straight from the map, so the work
-    grows with the values and not with the number of fields.
+    grows with the values and not with the number of fields. A dense field can be in every message, so its
+    values are never shuffled by name: its row of the schema, which is local already, is sent to them.
     """
     columns, names = list(zip(dense, _column_names(dense))), [field.name for field in dense]
     typed = {kind: ", ".join(name if field.type == kind else "null" for field, name in columns) for kind in TYPES}
@@ -148,10 +149,12 @@ def to_values(stored: DataFrame, dense: Sequence[StoredField], fields: DataFrame
         return F.struct(entry["key"].alias("field_name"), *numbers, entry["value"].alias("as_string"))
 
     rare = F.map_entries(F.map_filter("rare", lambda key, text: ~key.isin(names) | text.isNull()))
-    values = to_named(stored, dense, "rare").select(*MESSAGE_ID, F.inline(F.concat(cells, F.transform(rare, as_cell))))
+    in_columns = to_named(stored, dense).select(*MESSAGE_ID, F.inline(cells))
+    in_columns = in_columns.join(F.broadcast(fields.where(F.col("field_name").isin(names))), "field_name")
+    in_map = stored.select(*MESSAGE_ID, F.inline(F.transform(rare, as_cell))).join(fields, "field_name")
     sources = {"long": "as_bigint", "double": "as_double", "text": "as_string"}
     long, double, text = (F.expr(f"if(field_type = '{k}', {_WIDENED[k].format(**sources)}, null)") for k in TYPES)
-    return values.join(fields, "field_name").select(
+    return in_columns.unionByName(in_map).select(
         *MESSAGE_ID,
         "field_name",
         "field_type",

@@ -16,6 +16,7 @@ from metricloom.session import tune
 from metricloom.sources.csv_export import CsvExport
 from metricloom.sources.tables import Table
 from metricloom.streaming.event_time import TickPublisher
+from metricloom.streaming.evolving import EvolvingTable
 from metricloom.streaming.samples import TickSampler
 from tests.support import (
     assert_rows,
@@ -172,3 +173,12 @@ def test_window_statistics_sort_a_few_files_of_a_backlog_per_task(decoding_tasks
 
 def test_a_repair_sorts_a_few_files_of_messages_per_task(decoding_tasks):
     assert decoding_tasks(jobs.snapshot_gap_backfill, "metricloom.plans.repair") >= 6
+
+
+def test_the_values_of_a_field_that_every_message_has_are_not_gathered_by_its_name(cluster, tmp_path):
+    rows = [message_row(n, {"timestamp": epoch(n), "up": "1", **({} if n else {"once": "x"})}) for n in range(200)]
+    table = EvolvingTable(cluster, str(tmp_path))
+    table.process(table.transform(frame(cluster, "snapshot_messages", rows)), 0)
+    values = table.values().select("field_name", "field_type", "long_value", "text_value")
+    assert shuffled_rows(values) < 20
+    assert_rows(values, [("once", "string", None, "x"), *[("up", "bigint", 1, None)] * 200])
