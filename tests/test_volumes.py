@@ -9,7 +9,7 @@ from metricloom.operators import asof
 from metricloom.operators.bundles import bundled, bundled_once, unbundled
 from metricloom.operators.snapshots import snapshots
 from metricloom.plans.bucketed import BucketedStore
-from metricloom.plans.store import History
+from metricloom.plans.store import History, load_samples
 from metricloom.queries import jobs, reports, streams
 from metricloom.queries.settings import open_inputs
 from metricloom.session import tune
@@ -182,3 +182,11 @@ def test_the_values_of_a_field_that_every_message_has_are_not_gathered_by_its_na
     values = table.values().select("field_name", "field_type", "long_value", "text_value")
     assert shuffled_rows(values) < 20
     assert_rows(values, [("once", "string", None, "x"), *[("up", "bigint", 1, None)] * 200])
+
+
+def test_a_load_does_not_shuffle_the_labels_with_every_sample(cluster, tmp_path, monkeypatch):
+    counts = {}
+    monkeypatch.setattr(Table, "_write", lambda table, rows: counts.update({table.day: shuffled_rows(rows)}) or [])
+    load_samples(samples_of(cluster), series_of(cluster), str(tmp_path))
+    # Once to count the copies, and once to meet the index.
+    assert counts["sample_day"] < 2.1 * N_SAMPLES
