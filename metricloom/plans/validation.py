@@ -35,7 +35,9 @@ def validate_responses(responses: Mapping[Kind, DataFrame], output: str) -> Tabl
         Table(spark, f"{output}/quarantine").replace(rejected)
 
     bodies = _union(rows.withColumn("kind", F.lit(kind.name)) for kind, rows in responses.items())
-    in_use = bodies.join(verdicts.read().where("not is_used"), _RESPONSE_ID, "left_anti")
+    # The bodies stream past a hash table of ids. A merge join would hold them all in a sort.
+    unused = verdicts.read().where("not is_used").select(*_RESPONSE_ID).hint("shuffle_hash")
+    in_use = bodies.join(unused, _RESPONSE_ID, "left_anti")
     Table(spark, f"{output}/in_use").replace(in_use)
     return verdicts
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from metricloom.operators import asof
 from metricloom.operators.bundles import bundled, bundled_once, unbundled
+from metricloom.operators.responses import RANGE
 from metricloom.operators.snapshots import snapshots
 from metricloom.plans.bucketed import BucketedStore
 from metricloom.plans.store import History, load_samples
+from metricloom.plans.validation import validate_responses
 from metricloom.queries import jobs, reports, streams
 from metricloom.queries.settings import open_inputs
 from metricloom.session import tune
@@ -22,8 +24,10 @@ from tests.support import (
     assert_rows,
     at,
     epoch,
+    final_plan,
     frame,
     message_row,
+    result_body,
     rows_of,
     sample_row,
     series_row,
@@ -190,3 +194,13 @@ def test_a_load_does_not_shuffle_the_labels_with_every_sample(cluster, tmp_path,
     load_samples(samples_of(cluster), series_of(cluster), str(tmp_path))
     # Once to count the copies, and once to meet the index.
     assert counts["sample_day"] < 2.1 * N_SAMPLES
+
+
+def test_the_bodies_in_use_are_picked_without_sorting_them(cluster, tmp_path, monkeypatch):
+    written, write = {}, Table._write
+    monkeypatch.setattr(Table, "_write", lambda table, rows: written.update({table.path: rows}) or write(table, rows))
+    responses = frame(cluster, "range_responses", [(n, 1, "m", at(0), at(1), 200, result_body()) for n in range(3)])
+    validate_responses({RANGE: responses}, str(tmp_path))
+    [in_use] = (rows for path, rows in written.items() if path.endswith("in_use"))
+    assert "Sort" not in final_plan(in_use)
+    assert_rows(in_use.select("response_id"), [(2,)])
