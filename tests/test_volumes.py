@@ -204,3 +204,7 @@ def test_the_bodies_in_use_are_picked_without_sorting_them(cluster, tmp_path, mo
     [in_use] = (rows for path, rows in written.items() if path.endswith("in_use"))
     assert "Sort" not in final_plan(in_use)
     assert_rows(in_use.select("response_id"), [(2,)])
+
+
+def test_value_changes_sort_a_few_files_of_messages_per_task(decoding_tasks):
+    assert decoding_tasks(reports.snapshot_changes, "metricloom.reports.delivery") >= 6
