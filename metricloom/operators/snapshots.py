@@ -17,6 +17,7 @@ from metricloom.sources.topics import DEFAULT_TOPIC
 TIME_KEY = "timestamp"
 MESSAGE_ID = ("server_id", "partition_no", "msg_offset")
 SNAPSHOT_ID = ("server_id", "snapshot_ts")
+OFFSETS_PER_RUN = 256
 
 _OPENS_WITH_TIME = rf'\A\{{"{TIME_KEY}": ?[0-9]'
 
@@ -113,6 +114,16 @@ def snapshot_numbers(messages: DataFrame, metrics: Sequence[str] = ()) -> DataFr
     return decoded.select(*MESSAGE_ID, "broker_ts", "snapshot_ts", *numbers)
 
 
+def dealt_out(messages: DataFrame) -> DataFrame:
+    """The same rows, shuffled into tasks of even size, for a step that sorts whatever its task holds.
+
+    A scan cannot split a row group, which may hold hundreds of megabytes of payloads. Short runs of offsets
+    stay together: they compress well, and no server or flood of re-sent copies can fill a task.
+    """
+    runs = messages.withColumn("_run", F.floor(F.col("msg_offset") / OFFSETS_PER_RUN))
+    return runs.hint("rebalance", "server_id", "partition_no", "_run").drop("_run")
+
+
 def first_copies(snapshots: DataFrame) -> DataFrame:
     """Of a server's snapshots with the same time, the one in the lowest partition and offset."""
     return keep_first(snapshots, SNAPSHOT_ID, "partition_no", "msg_offset")

@@ -18,6 +18,7 @@ from metricloom.operators.snapshots import (
     MESSAGE_ID,
     SNAPSHOT_ID,
     TIME_KEY,
+    dealt_out,
     decode,
     first_copies,
     metric_count,
@@ -123,7 +124,8 @@ class LatestValues(UpsertJob):
     """Every server's newest value of each metric; an older snapshot that comes late changes nothing.
 
     The state is a row per server and metric and does not grow with time, so Spark's state store
-    holds it. Each batch upserts the rows that it touched.
+    holds it. Each batch upserts the rows that it touched. Its values are sorted in as many tasks as there
+    were shuffle partitions at the first start, so fit those to the largest backlog.
     """
 
     output_mode = "update"
@@ -139,8 +141,9 @@ class LatestValues(UpsertJob):
         return per_metric.agg(F.min("newest").alias("newest"), F.min("first_ts").alias("first_ts"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        decoded = dealt_out(snapshots(stream))
         # The time key stays in as a metric: its row is the server's newest snapshot.
-        values = snapshots(stream).select(*MESSAGE_ID, "snapshot_ts", F.explode("fields").alias("metric", "value_text"))
+        values = decoded.select(*MESSAGE_ID, "snapshot_ts", F.explode("fields").alias("metric", "value_text"))
         age = (-F.unix_millis("snapshot_ts")).alias("age")
         newest = F.struct(age, "partition_no", "msg_offset", "snapshot_ts", "value_text")
         return self.merge(values.withColumns({"newest": newest, "first_ts": F.col("snapshot_ts")}))

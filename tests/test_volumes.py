@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metricloom.operators import asof
 from metricloom.operators.bundles import bundled, bundled_once, unbundled
 from metricloom.operators.responses import RANGE
-from metricloom.operators.snapshots import snapshots
+from metricloom.operators.snapshots import dealt_out, snapshots
 from metricloom.plans.bucketed import BucketedStore
 from metricloom.plans.store import History, load_samples
 from metricloom.plans.validation import validate_responses
@@ -17,6 +17,7 @@ from metricloom.queries.settings import open_inputs
 from metricloom.session import tune
 from metricloom.sources.csv_export import CsvExport
 from metricloom.sources.tables import Table
+from metricloom.streaming.consumers import LatestValues
 from metricloom.streaming.event_time import TickPublisher
 from metricloom.streaming.evolving import EvolvingTable
 from metricloom.streaming.samples import TickSampler
@@ -37,6 +38,7 @@ from tests.support import (
 
 N_SERIES = 20
 N_SAMPLES = N_SERIES * 240
+N_MESSAGES = 3000
 
 
 @pytest.fixture
@@ -208,3 +210,44 @@ def test_the_bodies_in_use_are_picked_without_sorting_them(cluster, tmp_path, mo
 
 def test_value_changes_sort_a_few_files_of_messages_per_task(decoding_tasks):
     assert decoding_tasks(reports.snapshot_changes, "metricloom.reports.delivery") >= 6
+
+
+@pytest.fixture
+def one_file(cluster, tmp_path):
+    """A server's messages in one row group. Each of 1,000 snapshots is sent three times, with its offset as value."""
+    rows = [message_row(n, {"timestamp": epoch(10 * (n % 1000)), "sent": str(n)}) for n in range(N_MESSAGES)]
+    return open_inputs(cluster, write_tables(tmp_path / "in", {"snapshot_messages": rows})).messages
+
+
+def sorts_a_scan(result):
+    """Compute the result, and tell whether a task sorted what it read from files."""
+
+    def below(node, is_sorted):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan(), is_sorted)
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan(), False)
+        if node.nodeName().startswith("Scan parquet"):
+            return is_sorted
+        is_sorted = is_sorted or node.nodeName() == "Sort"
+        return any(below(node.children().apply(place), is_sorted) for place in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan(), False)
+
+
+def test_copies_of_one_snapshot_in_one_file_are_dealt_out_to_several_tasks(cluster):
+    cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = [message_row(n, {"timestamp": epoch(0)}) for n in range(N_MESSAGES)]
+    messages = frame(cluster, "snapshot_messages", rows).coalesce(1)
+    tasks = dealt_out(messages).groupBy(F.spark_partition_id()).agg(F.collect_list("msg_offset").alias("offsets"))
+    assert max(len(task.offsets) for task in tasks.collect()) < 0.6 * N_MESSAGES
+    assert_rows(dealt_out(messages), rows_of(messages))
+
+
+def test_latest_values_do_not_sort_a_whole_row_group_in_one_task(cluster, one_file, tmp_path):
+    job = LatestValues(cluster, f"{tmp_path}/job")
+    assert not sorts_a_scan(job.transform(one_file))
+    job.process(job.transform(one_file), 0)
+    assert_rows(job.result(), [(1, "sent", at(9990), at(0), "999", False)])
