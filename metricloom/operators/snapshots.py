@@ -126,7 +126,7 @@ def dealt_out(messages: DataFrame) -> DataFrame:
 
 def first_copies(snapshots: DataFrame) -> DataFrame:
     """Of a server's snapshots with the same time, the one in the lowest partition and offset."""
-    return keep_first(snapshots, SNAPSHOT_ID, "partition_no", "msg_offset")
+    return keep_first(dealt_out(snapshots), SNAPSHOT_ID, "partition_no", "msg_offset")
 
 
 def metric_count() -> Column:

@@ -18,6 +18,7 @@ from metricloom.session import tune
 from metricloom.sources.csv_export import CsvExport
 from metricloom.sources.tables import Table
 from metricloom.streaming.consumers import LatestValues
+from metricloom.streaming.derived import WindowStats
 from metricloom.streaming.event_time import TickPublisher
 from metricloom.streaming.evolving import EvolvingTable
 from metricloom.streaming.samples import TickSampler
@@ -251,3 +252,12 @@ def test_latest_values_do_not_sort_a_whole_row_group_in_one_task(cluster, one_fi
     assert not sorts_a_scan(job.transform(one_file))
     job.process(job.transform(one_file), 0)
     assert_rows(job.result(), [(1, "sent", at(9990), at(0), "999", False)])
+
+
+def test_window_statistics_do_not_sort_a_whole_row_group_in_one_task(cluster, one_file, tmp_path, monkeypatch):
+    written, write = {}, Table._write
+    monkeypatch.setattr(Table, "_write", lambda table, rows: written.update({table.path: rows}) or write(table, rows))
+    job = WindowStats(cluster, f"{tmp_path}/job")
+    job.process(job.transform(one_file), 0)
+    assert not sorts_a_scan(written[job.inputs.path])
+    assert_rows(job.result().agg(F.sum("n_values"), F.max("max_value")), [(5 * 1000, 999.0)])
