@@ -10,11 +10,12 @@ from metricloom.operators.bundles import bundled, bundled_once, unbundled
 from metricloom.operators.responses import RANGE
 from metricloom.operators.snapshots import dealt_out, snapshots
 from metricloom.plans.bucketed import BucketedStore
+from metricloom.plans.repair import SnapshotHistory
 from metricloom.plans.store import History, load_samples
 from metricloom.plans.validation import validate_responses
 from metricloom.queries import jobs, reports, streams
 from metricloom.queries.settings import open_inputs
-from metricloom.session import tune
+from metricloom.session import materialize, tune
 from metricloom.sources.csv_export import CsvExport
 from metricloom.sources.tables import Table
 from metricloom.streaming.consumers import LatestValues
@@ -261,3 +262,12 @@ def test_window_statistics_do_not_sort_a_whole_row_group_in_one_task(cluster, on
     job.process(job.transform(one_file), 0)
     assert not sorts_a_scan(written[job.inputs.path])
     assert_rows(job.result().agg(F.sum("n_values"), F.max("max_value")), [(5 * 1000, 999.0)])
+
+
+def test_a_repair_does_not_sort_a_whole_row_group_of_messages_in_one_task(cluster, one_file, tmp_path, monkeypatch):
+    kept = {}
+    monkeypatch.setattr("metricloom.plans.repair.materialize", lambda r, p: materialize(kept.setdefault(p, r), p))
+    history = SnapshotHistory(cluster, f"{tmp_path}/history")
+    history.repair(one_file, samples_of(cluster), series_of(cluster), "app")
+    assert not sorts_a_scan(kept["live"])
+    assert_rows(history.read().select("source", "values.sent"), [("live", str(n)) for n in range(1000)])
