@@ -77,7 +77,9 @@ def in_loads(rows: DataFrame, arrival: Column, period: timedelta = LOAD_PERIOD)
 
     The rows are read once. A load can be used until the loop ends.
     """
-    with staged(rows.withColumn("load_no", period_index(arrival, period)), "loads", split_by="load_no") as loads:
+    # A task sorts all that it writes by load, so it gets a bounded piece of a shuffle and not whole input files.
+    rows = rows.withColumns({"load_no": period_index(arrival, period), "_hour": period_index(arrival, HOUR)})
+    with staged(rows.hint("rebalance", "load_no", "_hour").drop("_hour"), "loads", split_by="load_no") as loads:
         for number in sorted(row.load_no for row in loads.select("load_no").distinct().collect()):
             yield EPOCH + number * period, loads.where(F.col("load_no") == number).drop("load_no")
 

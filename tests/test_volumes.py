@@ -17,6 +17,7 @@ from metricloom.queries import jobs, reports, streams
 from metricloom.queries.settings import open_inputs
 from metricloom.session import materialize, tune
 from metricloom.sources.csv_export import CsvExport
+from metricloom.sources.landing import in_loads
 from metricloom.sources.tables import Table
 from metricloom.streaming.consumers import LatestValues
 from metricloom.streaming.derived import WindowStats
@@ -271,3 +272,14 @@ def test_a_repair_does_not_sort_a_whole_row_group_of_messages_in_one_task(cluste
     history.repair(one_file, samples_of(cluster), series_of(cluster), "app")
     assert not sorts_a_scan(kept["live"])
     assert_rows(history.read().select("source", "values.sent"), [("live", str(n)) for n in range(1000)])
+
+
+def test_the_loads_of_one_file_are_not_sorted_in_one_task(cluster, tmp_path):
+    cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = [sample_row(1, seconds, seconds, delay=0) for seconds in range(0, 24 * 3600, 30)]
+    samples, found = open_inputs(cluster, write_tables(tmp_path, {"metric_samples": rows})).samples, []
+    for _, load in in_loads(samples, F.col("received_at")):
+        assert load.select("_metadata.file_path").distinct().count() > 1
+        found += rows_of(load)
+    assert_rows(found, rows)
