@@ -15,6 +15,7 @@ from metricloom.plans.store import History, load_samples
 from metricloom.plans.validation import validate_responses
 from metricloom.queries import jobs, reports, streams
 from metricloom.queries.settings import open_inputs
+from metricloom.reports.delivery import value_changes
 from metricloom.session import materialize, tune
 from metricloom.sources.csv_export import CsvExport
 from metricloom.sources.landing import in_loads
@@ -283,3 +284,9 @@ def test_the_loads_of_one_file_are_not_sorted_in_one_task(cluster, tmp_path):
         assert load.select("_metadata.file_path").distinct().count() > 1
         found += rows_of(load)
     assert_rows(found, rows)
+
+
+def test_value_changes_do_not_sort_a_whole_row_group_in_one_task(one_file):
+    changes = value_changes(one_file).select("valid_from", "value_text", "n_snapshots")
+    assert not sorts_a_scan(changes)
+    assert_rows(changes, [(at(10 * n), str(n), 1) for n in range(1000)])
