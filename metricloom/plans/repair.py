@@ -12,7 +12,7 @@ from metricloom.operators.asof import PUBLISH_PERIOD, STALENESS, first_described
 from metricloom.operators.ordered import BLOCK, keep_first, with_predecessor
 from metricloom.operators.series import accept, described, is_reserved
 from metricloom.operators.snapshots import SNAPSHOT_ID, TIME_KEY, assemble, first_copies, snapshots
-from metricloom.session import materialize, together, workspace
+from metricloom.session import materialize, spread, together, workspace
 from metricloom.sources.tables import Table
 
 _GAP = ["server_id", "gap_start", "gap_end"]
@@ -59,6 +59,8 @@ class SnapshotHistory:
             both = live.withColumn("source", F.lit("live")).unionByName(
                 filled.select(*SNAPSHOT_ID, "values", F.lit("backfill").alias("source")), allowMissingColumns=True
             )
+            # The write sorts by day, which straight after a scan would unpack all of a task's files at once.
+            both = spread(both, "server_id", period_index("snapshot_ts", BLOCK))
             both = both.withColumn("day", utc_day("snapshot_ts"))
             together(self.spark, lambda: self.snapshots.upsert(both), lambda: self.holes.replace(holes))
 

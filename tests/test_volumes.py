@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metricloom.operators import asof
 from metricloom.operators.bundles import bundled, bundled_once, unbundled
 from metricloom.operators.responses import RANGE
-from metricloom.operators.snapshots import dealt_out, snapshots
+from metricloom.operators.snapshots import dealt_out, first_copies, snapshots
 from metricloom.plans.bucketed import BucketedStore
 from metricloom.plans.repair import SnapshotHistory
 from metricloom.plans.store import History, load_samples
@@ -290,3 +290,48 @@ def test_value_changes_do_not_sort_a_whole_row_group_in_one_task(one_file):
     changes = value_changes(one_file).select("valid_from", "value_text", "n_snapshots")
     assert not sorts_a_scan(changes)
     assert_rows(changes, [(at(10 * n), str(n), 1) for n in range(1000)])
+
+
+def fewest_sorting_tasks(result):
+    """Compute the result, and count the tasks of the sort that had the fewest. A sort after a scan counts as none."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = [node.outputPartitioning().numPartitions()] if node.nodeName() == "Sort" else []
+        return own + [tasks for place in range(node.children().size()) for tasks in below(node.children().apply(place))]
+
+    result.collect()
+    return min(below(result._jdf.queryExecution().executedPlan()))
+
+
+def test_a_repair_sorts_snapshots_and_samples_in_every_shuffle_partition(cluster, tmp_path, monkeypatch):
+    cluster.conf.set("spark.sql.shuffle.partitions", 8)
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    tasks, upsert = {}, Table.upsert
+
+    def counted(rows, purpose):
+        tasks[purpose] = fewest_sorting_tasks(rows)
+        return rows
+
+    monkeypatch.setattr("metricloom.plans.repair.materialize", lambda rows, use: materialize(counted(rows, use), use))
+    monkeypatch.setattr(Table, "upsert", lambda it, rows: upsert(it, counted(rows.sortWithinPartitions("day"), "both")))
+    tables = {
+        "snapshot_messages": [message_row(n, {"timestamp": epoch(600 * n), "m": "sent"}) for n in range(2)],
+        "metric_samples": [sample_row(n % 2, 10 * (n // 2), n) for n in range(120)],
+        "metric_series": [series_row(number, "m") for number in range(2)],
+    }
+    inputs, history = open_inputs(cluster, write_tables(tmp_path / "in", tables)), SnapshotHistory(cluster, tmp_path)
+    history.repair(inputs.messages, inputs.samples, inputs.series, "app")
+    assert (tasks["live"], tasks["backfill"], tasks["both"]) == (8, 8, 8)
+    expected = [(at(0), "sent"), *((at(10 * n), str(2 * n)) for n in range(1, 60)), (at(600), "sent")]
+    assert_rows(history.read().select("snapshot_ts", "values.m"), expected)
+
+
+def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(cluster):
+    rows = [message_row(n, {"timestamp": epoch(0)}) for n in range(N_MESSAGES)]
+    first = first_copies(snapshots(frame(cluster, "snapshot_messages", rows))).select("msg_offset")
+    assert shuffled_rows(first) < N_MESSAGES + 10
+    assert_rows(first, [(0,)])
