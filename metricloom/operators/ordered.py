@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.times import HOUR, millis_between, ms, period_index
-from metricloom.session import materialize
+from metricloom.session import materialize, spread
 
 BLOCK = HOUR
 
@@ -154,7 +154,7 @@ def run_fragments(
     """The runs inside each block; :func:`stitch_runs` joins them up."""
     window = Window.partitionBy(*keys, "block").orderBy("first_ts")
     single = rows.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts"), "block": period_index("ts", BLOCK)})
-    marked = single.withColumns(
+    marked = spread(single, *keys, "block").withColumns(
         {
             "next_ts": F.lead("first_ts").over(window),
             "opens_block": F.lag("first_ts").over(window).isNull(),
@@ -170,7 +170,8 @@ def stitch_runs(
     """Join the fragments at the ends of neighbouring blocks; those in between are runs already."""
     is_inner = ~F.col("opens_block") & F.col("next_ts").isNotNull()
     window = Window.partitionBy(*keys, "inner_block").orderBy("first_ts")
-    marked = fragments.withColumn("inner_block", F.when(is_inner, F.col("block"))).withColumns(
+    placed = fragments.withColumn("inner_block", F.when(is_inner, F.col("block")))
+    marked = spread(placed, *keys, "inner_block").withColumns(
         {
             "next_ts": F.coalesce("next_ts", F.lead("first_ts").over(window)),
             "continues": F.col("opens_block") & _continues(window, state, max_gap),

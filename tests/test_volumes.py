@@ -335,3 +335,10 @@ def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(cluster):
     first = first_copies(snapshots(frame(cluster, "snapshot_messages", rows))).select("msg_offset")
     assert shuffled_rows(first) < N_MESSAGES + 10
     assert_rows(first, [(0,)])
+
+
+def test_value_changes_are_sorted_in_every_shuffle_partition_however_well_they_compress(cluster, one_file):
+    cluster.conf.set("spark.sql.shuffle.partitions", 8)
+    changes = value_changes(one_file).select("valid_from", "valid_to", "value_text")
+    assert fewest_sorting_tasks(changes) == 8
+    assert_rows(changes, [(at(10 * n), at(10 * n + 10) if n < 999 else None, str(n)) for n in range(1000)])
