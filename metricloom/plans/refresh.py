@@ -8,10 +8,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.times import instant, utc_day
+from metricloom.functions.times import HOUR, MINUTE, days_of, instant, period_index, utc_day
 from metricloom.operators.align import align, number_columns
-from metricloom.operators.series import accept, described, first_series
-from metricloom.session import cached, materialize, workspace
+from metricloom.operators.series import TARGET, accept, described, first_series
+from metricloom.session import cached, materialize, spread, workspace
 from metricloom.sources.csv_export import ROWS_PER_FILE, VERBATIM, csv_line
 from metricloom.sources.files import SharedPath
 from metricloom.sources.landing import LOAD_PERIOD, in_loads
@@ -19,6 +19,8 @@ from metricloom.sources.numbered import NumberedFolders
 
 # What is exported as a whole, and so what a late sample makes stale.
 UNIT = ["server_id", "export_day"]
+# A target's samples of this much time go to one task and one file. That does not grow with the server or the load.
+STORE_BLOCK = 2 * MINUTE
 
 _SAMPLES = "server_id bigint, export_day date, series_id bigint, ts timestamp, value_text string"
 _SIZES = ["n_stored", "n_columns", "n_rows", "n_filled"]
@@ -48,21 +50,16 @@ class Refresher:
 
         Samples that the store has already, and those of unknown series, drop out.
         """
-        known = described(samples, series, "server_id").withColumn("export_day", utc_day("ts"))
-        days = [row[0] for row in samples.select(utc_day("ts")).distinct().collect()]
-        stored, folder = self.store(days), self.loads.new_attempt()
-        fresh = known.dropDuplicates(["series_id", "ts"]).join(stored, ["series_id", "ts"], "left_anti")
-        files = fresh.withColumn("day", F.col("export_day")).hint("rebalance", *UNIT)
-        files.sortWithinPartitions("day", "server_id", "series_id", "ts").write.parquet(
-            f"{folder}/samples", partitionBy="day"
-        )
+        hour = period_index("ts", HOUR)
+        hours = [row[0] for row in samples.select(hour).distinct().collect() if row[0] is not None]
+        stored, folder = self.store(days_of(hours)), self.loads.new_attempt()
+        fresh = _new_samples(samples, stored.where(hour.isin(hours)), series)
+        fresh.write.parquet(f"{folder}/samples", partitionBy="day")
         changed = SharedPath(self.spark, f"{folder}/samples").partition_values("day")
         if changed:
             fresh = self.spark.read.schema(_SAMPLES).parquet(f"{folder}/samples").drop("day")
-            earlier = stored.join(fresh.select(UNIT).distinct(), UNIT, "left_semi")
-            current = fresh.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
             with workspace(self.spark):
-                self._export(current, series, load_start, folder)
+                self._export(fresh, stored, series, load_start, folder)
         return [date.fromisoformat(day) for day in changed]
 
     def replay(self, samples: DataFrame, series: DataFrame, period: timedelta = LOAD_PERIOD) -> None:
@@ -86,14 +83,17 @@ class Refresher:
         entries = entries.agg(F.sum("n_new").alias("n_new"), F.max(F.struct(*_SIZES)).alias("sizes"))
         return entries.select("load_start", *UNIT, "n_new", "sizes.*")
 
-    def _export(self, samples: DataFrame, series: DataFrame, load_start: datetime, folder: str) -> None:
-        """Export and log the servers and days of which these are all the samples."""
-        counts = samples.groupBy("series_id", "export_day").agg(F.count_if("is_new"), F.count("*"))
-        counts = counts.toDF("series_id", "export_day", "n_new", "n_stored")
+    def _export(
+        self, fresh: DataFrame, stored: DataFrame, series: DataFrame, load_start: datetime, folder: str
+    ) -> None:
+        """Export and log the servers and days that have ``fresh`` samples. ``stored`` may also hold others."""
+        counts = _series_counts(fresh, stored)
         own = materialize(counts.join(series.select("series_id", "server_id", "metric", "job"), "series_id"), "series")
         chosen = accept(first_series(own, [*UNIT, "metric"]), self.job)
         columns = materialize(number_columns(chosen, per=UNIT), "columns")
-        rows = align(samples.join(columns, [*UNIT, "series_id"])).withColumn("export_day", utc_day("ts"))
+        # Only the servers and days that changed have columns, so this join also drops the samples of the others.
+        cells = fresh.unionByName(stored).join(columns, [*UNIT, "series_id"])
+        rows = align(cells).withColumn("export_day", utc_day("ts"))
         measured = csv_line("ts", F.col("cells")).alias("line"), F.size(F.array_compact("cells")).alias("n_filled")
         with cached(rows.select(*UNIT, "ts", *measured).hint("rebalance", *UNIT)) as lines:
             files = lines.sortWithinPartitions("export_day", "server_id", "ts").select(*UNIT, "line").write
@@ -108,3 +108,27 @@ class Refresher:
             place = F.format_string("%s/exports/export_day=%s/server_id=%d", F.lit(folder), day, "server_id")
             entries = entries.join(sizes, UNIT, "left").fillna(0, _SIZES)
             entries.withColumns({"load_start": instant(load_start), "folder": place}).write.parquet(f"{folder}/log")
+
+
+def _new_samples(samples: DataFrame, stored: DataFrame, series: DataFrame) -> DataFrame:
+    """Each sample of a known series that is not ``stored``, once, with its ``day``.
+
+    One shuffle drops the copies, meets the stored samples and gathers the rest for their files.
+    """
+    targets, columns = series.withColumn("target", F.hash(*TARGET)), ("server_id", "target")
+    arrived = described(samples, targets, *columns).withColumn("is_new", F.lit(True))
+    # Both sides take the target from the index, so they meet even if a series has moved since it was stored.
+    held = described(stored, targets, *columns).withColumns({"value_text": F.lit(None), "is_new": F.lit(False)})
+    block = F.hash("target", period_index("ts", STORE_BLOCK)).alias("block")
+    both = arrived.unionByName(held).select("server_id", block, "is_new", "ts", "series_id", "value_text")
+    # The keys are in the order of the files, so the aggregate's sort also serves the write.
+    copies = spread(both, "block").groupBy(utc_day("ts").alias("day"), "server_id", "series_id", "ts", "block")
+    new = copies.agg(F.first("value_text").alias("value_text"), F.bool_and("is_new").alias("is_new")).where("is_new")
+    return new.select("day", "series_id", "ts", "value_text", "server_id", utc_day("ts").alias("export_day"))
+
+
+def _series_counts(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows that add up to ``n_new`` and ``n_stored`` per series and day, where its server has ``fresh`` samples."""
+    new, old = (rows.groupBy(*UNIT, "series_id").agg(F.count("*").alias("n_stored")) for rows in (fresh, stored))
+    old = old.join(fresh.select(UNIT).distinct(), UNIT)
+    return new.withColumn("n_new", F.col("n_stored")).unionByName(old.withColumn("n_new", F.lit(0))).drop("server_id")

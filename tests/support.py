@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
@@ -126,6 +127,20 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Run ``job``, and return Spark's counters for each stage of all the queries that it made."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, counters = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return [counters.lastStageAttempt(stage) for stage in stages]
+
+
 def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[object, Future]]:
     """For a module's fixture: start ``check`` for every selected ``case``, a few at a time.
 

@@ -207,6 +207,21 @@ def test_a_stopped_or_repeated_load_loses_and_doubles_nothing(spark, tmp_path, m
     assert_rows(refresher.history().select("load_start", "export_day", "n_new", "n_stored", "n_rows"), expected)
 
 
+def test_a_load_stores_odd_rows_once_even_after_their_series_has_moved(spark, tmp_path):
+    refresher, day = Refresher(spark, str(tmp_path), "app"), at(0).date()
+    series = frame(spark, "metric_series", [*[series_row(1, "up")] * 2, series_row(2, "up", server=None)])
+    unknown = [(None, 1, at(0), "1", None), (9, 1, None, "1", at(0))]
+    rows = [(1, 1, at(0), None, None), sample_row(1, 300, ""), sample_row(2, 0, 1), *unknown]
+    samples = frame(spark, "metric_samples", rows * 2)
+    assert refresher.load(samples.limit(0), series, at(0)) == []
+    assert refresher.load(samples, series, at(0)) == [day]
+    moved = frame(spark, "metric_series", [series_row(1, "up", server=7), series_row(2, "up", server=None)])
+    assert refresher.load(samples, moved, at(60)) == []
+    assert_rows(refresher.store(), [(1, day, 1, at(0), None), (1, day, 1, at(300), ""), (None, day, 2, at(0), "1")])
+    # A series that the index lists twice is stored once, and counted for both entries.
+    assert_rows(refresher.history(), [(at(0), 1, day, 4, 4, 1, 2, 1), (at(0), None, day, 1, 1, 0, 0, 0)])
+
+
 def test_silences_are_filled_once_and_the_rest_is_reported(spark, tmp_path):
     seconds = [0, 20, 40.001, 1_000]
     sent = [message_row(n, {"timestamp": epoch(t), "up": "live"}) for n, t in enumerate(seconds)]

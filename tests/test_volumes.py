@@ -10,6 +10,7 @@ from metricloom.operators.bundles import bundled, bundled_once, unbundled
 from metricloom.operators.responses import RANGE
 from metricloom.operators.snapshots import dealt_out, first_copies, snapshots
 from metricloom.plans.bucketed import BucketedStore
+from metricloom.plans.refresh import Refresher
 from metricloom.plans.repair import SnapshotHistory
 from metricloom.plans.store import History, load_samples
 from metricloom.plans.validation import validate_responses
@@ -36,6 +37,7 @@ from tests.support import (
     rows_of,
     sample_row,
     series_row,
+    stages_of,
     write_table,
     write_tables,
 )
@@ -342,3 +344,27 @@ def test_value_changes_are_sorted_in_every_shuffle_partition_however_well_they_c
     changes = value_changes(one_file).select("valid_from", "valid_to", "value_text")
     assert fewest_sorting_tasks(changes) == 8
     assert_rows(changes, [(at(10 * n), at(10 * n + 10) if n < 999 else None, str(n)) for n in range(1000)])
+
+
+def test_a_refresh_shuffles_a_load_once_and_leaves_the_other_stored_hours_in_place(cluster, tmp_path):
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    refresher, series = Refresher(cluster, str(tmp_path), "app"), materialize(series_of(cluster), "series")
+
+    def shuffled_by(samples):
+        stages = stages_of(cluster, lambda: refresher.load(samples, series, at(0)))
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    assert shuffled_by(materialize(samples_of(cluster), "samples")) < 1.2 * N_SAMPLES
+    assert shuffled_by(frame(cluster, "metric_samples", [sample_row(0, 7200, 1)])) < 0.2 * N_SAMPLES
+    assert_rows(refresher.history().select("n_stored", "n_rows", "n_filled"), [(N_SAMPLES + 1, 240, N_SAMPLES)])
+
+
+@pytest.mark.parametrize("busy", ["server", "series"])
+def test_a_refresh_stores_a_busy_server_or_series_from_several_tasks(cluster, tmp_path, busy):
+    """Either many targets of one server are scraped at the same moment, or one series has all the samples."""
+    rows = [sample_row(n, 0, 1) if busy == "server" else sample_row(0, n, 1) for n in range(N_SAMPLES)]
+    series = frame(cluster, "metric_series", [series_row(n, "up", instance=f"host:{n}") for n in range(N_SAMPLES)])
+    refresher = Refresher(cluster, str(tmp_path), "app")
+    refresher.load(frame(cluster, "metric_samples", rows), series, at(0))
+    files = refresher.store().groupBy("_metadata.file_path").count()
+    assert max(file["count"] for file in files.collect()) < 0.6 * N_SAMPLES
