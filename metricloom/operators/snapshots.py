snapshot_history_reconcile: shuffle keys and raw payloads

Symptom: Reconciling snapshots with the store shuffled 805 MB for 54 MB of input.
Evidence: Every bundle of samples was shuffled again only to get its server and metric (184 MB), and decoded snapshots were scattered to count their copies (110 MB), so their values compressed badly.
Fix: Only the bundles' keys go to meet the index, and copies are counted on the undecoded payloads in runs of offsets; nothing is broadcast by hint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1494 -> 1188 s, shuffle 7.82 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.55 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 806 -> 806 MB; at 6 GB of input CPU 8268 -> 6424 s, shuffle 62.49 -> 33.10 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 3.32 GB, longest task 15 -> 30 s, peak JVM execution memory of a task 974 -> 974 MB; with hot keys, at 1 GB of input CPU 1581 -> 1402 s, shuffle 7.87 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.53 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 806 -> 806 MB.

@@ -137,6 +137,16 @@ def first_copies(snapshots: DataFrame) -> DataFrame:
     return keep_first(spread(thinned, *SNAPSHOT_ID), SNAPSHOT_ID, "partition_no", "msg_offset")
 
 
+def counted_payloads(messages: DataFrame) -> DataFrame:
+    """server_id, payload and ``n``, a number of copies. A flood of them shrinks to one row per lane.
+
+    A server's payloads stay in their runs of offsets, so they and the values made from them compress well.
+    """
+    lane = ("server_id", "partition_no", "_lane")
+    lanes = spread(messages.withColumn("_lane", _lane(messages)), *lane)
+    return lanes.groupBy(*lane, "payload").agg(F.count("*").alias("n")).select("server_id", "payload", "n")
+
+
 def metric_count() -> Column:
     """The number of metrics in a decoded snapshot."""
     return F.size("fields") - 1

@@ -11,7 +11,15 @@ from metricloom.functions.times import HOUR, MINUTE, floor_to, millis_between, m
 from metricloom.functions.values import whole_int32
 from metricloom.operators.asof import PUBLISH_PERIOD, STALENESS, look_up
 from metricloom.operators.ordered import BLOCK, runs, with_predecessor
-from metricloom.operators.snapshots import TIME_KEY, decode, first_copies, snapshot_numbers, snapshot_values, snapshots
+from metricloom.operators.snapshots import (
+    TIME_KEY,
+    counted_payloads,
+    decode,
+    first_copies,
+    snapshot_numbers,
+    snapshot_values,
+    snapshots,
+)
 from metricloom.session import materialize
 
 OFFSETS_PER_BLOCK = 65_536
@@ -184,9 +192,7 @@ def reconcile(
 ) -> DataFrame:
     """Per server and metric, how many published values equal what the store held at their time."""
     # Re-sent copies are counted while they are still one row each, so a flood of them stays small.
-    entries = F.map_entries("fields").alias("entries")
-    copies = snapshots(messages).groupBy("server_id", F.col("snapshot_ts").alias("ts"), entries)
-    copies = copies.agg(F.count("*").alias("n")).withColumn("fields", F.map_from_entries("entries"))
+    copies = snapshots(counted_payloads(messages)).withColumnRenamed("snapshot_ts", "ts")
     answered = look_up(snapshot_values(copies, "server_id", "ts", "n"), samples, series, staleness)
     stored, published = F.col("stored_text"), F.col("value_text")
     classes = {

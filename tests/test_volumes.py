@@ -16,7 +16,7 @@ from metricloom.plans.store import History, load_samples
 from metricloom.plans.validation import validate_responses
 from metricloom.queries import jobs, reports, streams
 from metricloom.queries.settings import open_inputs
-from metricloom.reports.delivery import value_changes
+from metricloom.reports.delivery import reconcile, value_changes
 from metricloom.session import materialize, tune
 from metricloom.sources.csv_export import CsvExport
 from metricloom.sources.landing import in_loads
@@ -368,3 +368,48 @@ def test_a_refresh_stores_a_busy_server_or_series_from_several_tasks(cluster, tm
     refresher.load(frame(cluster, "metric_samples", rows), series, at(0))
     files = refresher.store().groupBy("_metadata.file_path").count()
     assert max(file["count"] for file in files.collect()) < 0.6 * N_SAMPLES
+
+
+def shuffled_columns(result):
+    """Compute the result, and list the names of the columns of all its shuffles."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = list(node.schema().fieldNames()) if node.nodeName() == "Exchange" else []
+        return own + [name for place in range(node.children().size()) for name in below(node.children().apply(place))]
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+def test_reconciling_shuffles_payloads_undecoded_and_no_bundle_to_meet_the_index(cluster, one_file):
+    samples = materialize(samples_of(cluster), "samples")
+    columns = shuffled_columns(reconcile(one_file, samples, series_of(cluster)))
+    # A finished bundle moves only to meet the published values.
+    assert (columns.count("bundle"), columns.count("payload")) == (1, 1)
+
+
+def test_reconciling_counts_a_flood_of_copies_before_their_values_are_shuffled(cluster):
+    payload = {"timestamp": epoch(0), **{f"m{number}": str(number) for number in range(N_SERIES)}}
+    messages = frame(cluster, "snapshot_messages", [message_row(n, payload) for n in range(N_MESSAGES)])
+    report = reconcile(messages, samples_of(cluster), series_of(cluster))
+    assert shuffled_rows(report) < 1.2 * N_MESSAGES
+    assert_rows(report, [(1, f"m{number}", N_MESSAGES, N_MESSAGES, 0, 0) for number in range(N_SERIES)])
+
+
+def test_reconciling_counts_odd_messages_and_tolerates_odd_samples(cluster):
+    payload = {"timestamp": epoch(1), "m": "1", "blank": "1", "unset": None}
+    sent = [message_row(0, payload)] * 2 + [message_row(None, payload, partition=None), message_row(1, None)]
+    messages = frame(cluster, "snapshot_messages", [*sent, message_row(0, payload, server=None)])
+    named = [(1, "m"), (1, "m"), (1, "unset"), (2, "blank"), (3, None), (None, "m")]
+    series = frame(cluster, "metric_series", [series_row(*entry) for entry in named])
+    odd = [(2, 1, at(0), None, None), (1, 1, None, "2", None), sample_row(None, 0, 2), sample_row(3, 0, 2)]
+    samples = frame(cluster, "metric_samples", [sample_row(1, -1, 1), *odd] * 2)
+    known = [(1, "m", 3, 3, 0, 0), (1, "blank", 3, 0, 0, 3), (1, "unset", 3, 0, 3, 0)]
+    unknown = [(None, metric, 1, 0, 0, 1) for metric in ("m", "blank", "unset")]
+    assert_rows(reconcile(messages, samples, series), known + unknown)
+    assert_rows(reconcile(messages, samples.limit(0), series).agg(F.sum("n_unmatched")), [(12,)])
+    assert_rows(reconcile(messages.limit(0), samples, series), [])
