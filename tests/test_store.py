@@ -7,8 +7,9 @@ from metricloom.operators.responses import RANGE
 from metricloom.plans.schema import LearnedSchema
 from metricloom.plans.store import History, downsample, load_samples
 from metricloom.plans.validation import validate_responses
+from metricloom.session import materialize, tune
 from metricloom.sources.tables import Table
-from tests.support import assert_rows, at, epoch, frame, result_body, rows_of, sample_row, series_row
+from tests.support import assert_rows, at, epoch, frame, result_body, rows_of, sample_row, series_row, stages_of
 
 
 def test_loading_twice_gives_one_file_per_day_and_quarantines_unknown_series(spark, tmp_path):
@@ -102,6 +103,55 @@ def test_a_merge_covers_the_days_between_the_ends_and_refuses_a_sample_beyond_th
     assert_rows(history.read().select("ts", "origin"), expected)
 
 
+def fetch_of(spark, *series):
+    """One response for the metric ``m``, from pairs of an instance and its samples."""
+    listed = ({"metric": {"job": "app", "instance": instance}, "values": values} for instance, values in series)
+    return frame(spark, "range_responses", [(1, 1, "m", at(0), at(60), 200, result_body(*listed))])
+
+
+def test_a_merge_reads_each_stored_sample_of_its_days_about_once(spark, tmp_path):
+    session = tune(spark.newSession())
+    session.conf.set("parquet.page.row.count.limit", 100)
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    samples = [sample_row(number, seconds, "old") for number in range(50) for seconds in range(0, 86_400, 600)]
+    series = [series_row(number, "m", instance=f"a:{number}") for number in range(50)]
+    history = History(session, str(tmp_path))
+    history.load(frame(session, "metric_samples", samples), frame(session, "metric_series", series))
+    fetched = fetch_of(session, ("a:0", [[epoch(3600), "new"]]), ("a:1", [[epoch(t), "new"] for t in (43_200, 64_200)]))
+
+    stages = stages_of(session, lambda: history.merge(fetched))
+    assert sum(stage.inputRecords() for stage in stages) < 1.2 * len(samples)
+    assert_rows(history.read().groupBy("origin").count(), [("stored", len(samples) - 3), ("updated", 3)])
+
+
+def test_the_history_reads_the_index_once_and_fetched_series_once_for_each_table(spark, tmp_path, monkeypatch):
+    inputs, write = [], Table._write
+    monkeypatch.setattr(Table, "_write", lambda table, rows: inputs.extend(rows.inputFiles()) or write(table, rows))
+    series = materialize(frame(spark, "metric_series", [series_row(1, "m")]), "index")
+    history = History(spark, str(tmp_path))
+    history.load(frame(spark, "metric_samples", []), series)
+    assert not set(inputs) & set(series.inputFiles())
+
+    stages = stages_of(spark, lambda: history.merge(fetch_of(spark, ("a:1", [[epoch(0), "new"]]))))
+    assert sum(stage.inputRecords() for stage in stages) == 2
+
+
+def test_a_merge_keeps_odd_rows_and_an_empty_fetch_changes_nothing(spark, tmp_path):
+    samples = [sample_row(1, 0, "a"), (1, 1, at(15), None, None), sample_row(2, 3600, "b"), sample_row(None, 0, "c")]
+    series = [series_row(1, "m"), series_row(1, "m"), (2, None, None, None, None, None)]
+    history, labels = History(spark, str(tmp_path)), "instance=a:1,job=app"
+    history.load(frame(spark, "metric_samples", samples * 2), frame(spark, "metric_series", series))
+    history.merge(frame(spark, "range_responses", []))
+    history.merge(fetch_of(spark))
+    history.merge(fetch_of(spark, ("a:1", []), ("a:2", None)))
+    kept = [(1, "m", labels, at(0), "a", "stored"), (None, None, "", at(3600), "b", "stored")]
+    assert_rows(history.read(), [*kept, (1, "m", labels, at(15), None, "stored")])
+
+    history.merge(fetch_of(spark, ("a:1", [[epoch(7200), "late"], [epoch(15), "x"], [epoch(0), None]])))
+    added = [(1, "m", labels, at(15), "x", "inserted"), (1, "m", labels, at(7200), "late", "inserted")]
+    assert_rows(history.read(), kept + added)
+
+
 def test_a_learned_schema_can_be_loaded_and_says_what_it_left_out(spark, tmp_path):
     texts = {"Heap": "1", "heap": "8000000000", "load": "NaN", "state": "ok", "time": "1", "wide": "9" * 20}
     series = frame(spark, "metric_series", [series_row(number, metric) for number, metric in enumerate(texts)])
